@@ -1,0 +1,53 @@
+"""What jobs store about a training run, and how they lay out vectors in their results."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.operators.fitting import fit
+from slopewise.optimizers import Runs, named_runs
+from slopewise.plans.execution import concurrently, small_frame
+from slopewise.storage.tables import Workspace
+from slopewise.training_set import TrainingSet
+
+logger = logging.getLogger("slopewise.jobs")
+
+
+def recorded_fit(training: TrainingSet, runs: Runs, output_dir: str | None) -> DataFrame:
+    """Train, store the tables ``weight_trace`` and ``validation``, and return the trace as read back."""
+    workspace = Workspace(training.spark, output_dir)
+    trace = fit(training, runs)
+
+    def report() -> None:
+        first_epoch = trace.where((F.col("run") == min(named_runs(runs))) & (F.col("epoch") == 1))
+        report_left_out(workspace, training, sum(row.n_rows for row in first_epoch.select("n_rows").collect()))
+
+    stored, _ = concurrently(
+        training.spark, [lambda: workspace.table("weight_trace").replace(trace.coalesce(1)), report]
+    )
+    return stored
+
+
+def report_left_out(workspace: Workspace, training: TrainingSet, n_used: int) -> None:
+    """Log and store how many input rows were unusable or repeated. Counting the input reads no column."""
+    n_read = training.source.count()
+    logger.info("%s: trained on %d of %d rows, %d left out", workspace.root, n_used, n_read, n_read - n_used)
+    counts = small_frame(
+        workspace.spark, [(n_read, n_used, n_read - n_used)], "n_read bigint, n_used bigint, n_left_out bigint"
+    )
+    workspace.table("validation").replace(counts)
+
+
+def pair(vector: str = "weights", name: str = "weight") -> list[Column]:
+    """The two elements of a vector as the columns ``<name>_1`` and ``<name>_2``."""
+    return [F.expr(f"{vector}[{i}] AS {name}_{i + 1}") for i in range(2)]
+
+
+def by_feature(frame: DataFrame, *kept: str, velocity: bool = False) -> DataFrame:
+    """One row per element of ``weights``: the ``kept`` columns, ``feature_no`` (from 1) and ``weight``."""
+    elements = frame.selectExpr("*", "posexplode(weights) AS (index, weight)")
+    extra = ["velocity[index] AS velocity"] if velocity else []
+    return elements.selectExpr(*kept, "index + 1 AS feature_no", "weight", *extra)

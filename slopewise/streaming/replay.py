@@ -1,0 +1,55 @@
+"""Backfilling a streaming job from stored history, in arrival order."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.plans.execution import union_all
+from slopewise.storage.folders import make_folder, matching_paths, move
+from slopewise.storage.tables import Workspace
+
+#: The history is cut into periods of about this many rows, which bounds a micro-batch and its state.
+ROWS_PER_PERIOD = 500_000_000
+
+
+class Replay:
+    """Offers stored tables as streams that advance together by ``arrived_at``.
+
+    Stored files are in no particular order, so one pass files the rows, unchanged, by period. The periods
+    are then moved one at a time into an inbox that the streams watch. An interrupted replay goes on with
+    the periods that are left.
+    """
+
+    def __init__(self, workspace: Workspace, tables: Mapping[str, DataFrame], min_periods: int = 2) -> None:
+        self._spark = workspace.spark
+        self._tables = tables
+        self._min_periods = min_periods
+        self._waiting = workspace.table("replay/waiting", partition_by=["period", "table"])
+        self._inbox = workspace.path("replay/inbox")
+
+    def stream(self, name: str) -> DataFrame:
+        """The stream of one of the tables."""
+        return self._spark.readStream.schema(self._tables[name].schema).parquet(f"{self._inbox}/*/table={name}")
+
+    def run(self, catch_up: Callable[[], DataFrame]) -> DataFrame:
+        """Deliver the periods, starting the job anew after each, and return its last result."""
+        if not self._waiting.commits():
+            self._waiting.replace(self._by_period())
+        (folder,) = self._waiting.commits().values()
+        make_folder(self._spark, self._inbox)
+        periods = {int(path.rpartition("=")[2]): path for path in matching_paths(self._spark, f"{folder}/period=*")}
+        result = None
+        for number in sorted(periods):
+            move(self._spark, periods[number], f"{self._inbox}/{number}")
+            result = catch_up()
+        return catch_up() if result is None else result
+
+    def _by_period(self) -> DataFrame:
+        rows = union_all(table.withColumn("table", F.lit(name)) for name, table in self._tables.items())
+        micros = F.unix_micros("arrived_at")
+        n_rows, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
+        length = (last - first) // max(self._min_periods, n_rows // ROWS_PER_PERIOD) + 1
+        return rows.withColumn("period", F.expr(f"(unix_micros(arrived_at) - {first}L) DIV {length}L"))
