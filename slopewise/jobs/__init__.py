@@ -4,3 +4,24 @@ A job is a public function of a module in this package. It takes ``(spark, data_
 A job that stores tables also takes ``output_dir``, which defaults to a fresh folder under the cluster's
 shared checkpoint folder.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name."""
+    names = (info.name for info in pkgutil.iter_modules(__path__) if not info.ispkg)
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names if not name.startswith("_")]
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -27,6 +28,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def distinct_in_arrival_order(stream: DataFrame, identifier: str) -> DataFrame:
@@ -73,11 +75,13 @@ def add_to_totals(table: SnapshotTable, amounts: DataFrame, keys: Sequence[str],
 
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    """A starting query copies its session's settings, so they need to hold only while it starts."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
