@@ -15,25 +15,26 @@ from slopewise.training_set import TrainingSet
 
 logger = logging.getLogger("slopewise.jobs")
 
+VISITS_PER_FILE = 1_000_000
+
 
 def recorded_fit(training: TrainingSet, runs: Runs, output_dir: str | None) -> DataFrame:
-    """Train, store the tables ``weight_trace`` and ``validation``, and return the trace as read back."""
-    workspace = Workspace(training.spark, output_dir)
-    trace = fit(training, runs)
+    """Train, store the tables ``weight_trace`` and ``validation``, and return the trace."""
+    spark, workspace, runs = training.spark, Workspace(training.spark, output_dir), named_runs(runs)
+    trace, _ = concurrently(spark, [lambda: fit(training, runs), training.origin.count])
 
     def report() -> None:
-        first_epoch = trace.where((F.col("run") == min(named_runs(runs))) & (F.col("epoch") == 1))
+        first_epoch = trace.where(F.col("run") == min(runs)).where("epoch = 1")
         report_left_out(workspace, training, sum(row.n_rows for row in first_epoch.select("n_rows").collect()))
 
-    stored, _ = concurrently(
-        training.spark, [lambda: workspace.table("weight_trace").replace(trace.coalesce(1)), report]
-    )
-    return stored
+    files = 1 + sum(run.epochs * run.visited_blocks for run in runs.values()) // VISITS_PER_FILE
+    concurrently(spark, [lambda: workspace.table("weight_trace").replace(trace.coalesce(files)), report])
+    return trace
 
 
 def report_left_out(workspace: Workspace, training: TrainingSet, n_used: int) -> None:
-    """Log and store how many input rows were unusable or repeated. Counting the input reads no column."""
-    n_read = training.source.count()
+    """Log, and store in the table ``validation``, how many input rows were unusable or repeated."""
+    n_read = training.origin.count()
     logger.info("%s: trained on %d of %d rows, %d left out", workspace.root, n_used, n_read, n_read - n_used)
     counts = small_frame(
         workspace.spark, [(n_read, n_used, n_read - n_used)], "n_read bigint, n_used bigint, n_left_out bigint"

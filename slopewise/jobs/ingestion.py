@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.operators.blocks import assign_blocks, in_visiting_order
+from slopewise.operators.blocks import assign_blocks
 from slopewise.operators.preparation import (
     OK,
     OUTCOME,
@@ -15,6 +15,7 @@ from slopewise.operators.preparation import (
     assemble,
     check_examples,
     first_bad_element,
+    sortable,
     with_outcome,
 )
 from slopewise.plans.execution import union_all
@@ -79,10 +80,11 @@ def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | N
     Each block has its own folder, whose files are sorted by id and cover consecutive ranges, so a block can
     be read alone. Unusable rows go to the quarantine with the reason. A rerun replaces the table.
     """
-    examples = assign_blocks(flat_examples(read_table(spark, data_dir, "observations")))
+    examples = assign_blocks(flat_examples(sortable(read_table(spark, data_dir, "observations"))))
     checked = with_outcome(check_examples(examples, FLAT_WIDTH))
     table = Workspace(spark, output_dir).table("training", partition_by=[OUTCOME, "block_id"])
-    stored = table.replace(in_visiting_order(checked, OUTCOME))
+    layout = [OUTCOME, "block_id", "row_id"]
+    stored = table.replace(checked.repartitionByRange(*layout).dropDuplicates(layout).sortWithinPartitions(*layout))
     return accepted(stored).select("row_id", "block_id", "features", "label")
 
 

@@ -36,8 +36,7 @@ def run_configured_fits(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     workspace = Workspace(spark, output_dir)
     valid, problems = read_requests(read_table(spark, data_dir, "run_settings"))
-    with flat_set(spark, data_dir).cached() as training:
-        trace = fit(training, {str(run_id): optimizer for run_id, optimizer in valid.items()})
+    trace = fit(flat_set(spark, data_dir), {str(run_id): optimizer for run_id, optimizer in valid.items()})
     reached = {int(row.run): row.weights for row in last_visits(trace).collect()}
 
     outcomes = [(run_id, "invalid", None, problem) for run_id, problem in problems.items()]
@@ -72,7 +71,7 @@ def resume_training(
     with it but the stored tables, and ends where an uninterrupted run would.
     """
     workspace = Workspace(spark, output_dir)
-    ResumableRun(workspace, vector_set(spark, data_dir), MOMENTUM).attempt(stop_before=pause_before)
+    ResumableRun(workspace, vector_set(spark, data_dir), MOMENTUM).attempt(stop_before=tuple(pause_before))
     resumed = ResumableRun(workspace, vector_set(spark, data_dir), MOMENTUM)
     resumed.attempt()
     return by_feature(resumed.trace(), "step", "epoch", "block_id", "attempt", velocity=True)
@@ -97,7 +96,7 @@ def refit_with_late_labels(spark: SparkSession, data_dir: str, output_dir: str |
         weights = final_weights(training, BOLD_BATCH)
         return [(stage, training.moments().n_rows, *weights, *mean_squared_errors(training, weights))]
 
-    delivered = store(flat_examples(read_table(spark, data_dir, "observations")))
+    delivered = store(flat_examples(read_table(spark, data_dir, "observations").dropDuplicates(["row_id"])))
     before, after = concurrently(
         spark, [lambda: train("before", delivered), lambda: train("after", store(merge_labels(delivered, updates)))]
     )

@@ -32,19 +32,19 @@ def best_optimizer_per_source(spark: SparkSession, data_dir: str, output_dir: st
 
     Sources need rows of both kinds. Ties go to the first name in the alphabet.
     """
-    with sourced_set(spark, data_dir).cached() as observations:
-        training = observations.where(block_of() != HELD_OUT_BLOCK)
-        held_out = observations.where(block_of() == HELD_OUT_BLOCK)
-        models = fit_per_key(training, "source_id", [SGD, MOMENTUM, NORMALIZED])
-        tests = moment_sums(held_out.rows, held_out.width, ["source_id"]).withColumnRenamed("n_rows", "n_test")
-        test_mse = mean_squared_error("moments", "n_test", "weights", held_out.width)
-        candidate = F.struct(test_mse.alias("test_mse"), F.col("run").alias("optimizer"), "weights")
-        best = (
-            models.join(tests, "source_id")
-            .groupBy("source_id", F.col("n_rows").alias("n_train"), "n_test")
-            .agg(F.min(candidate).alias("best"))
-        )
-        stored = Workspace(spark, output_dir).table("models").replace(best.select("*", "best.*").drop("best"))
+    observations = sourced_set(spark, data_dir)
+    training = observations.where(block_of() != HELD_OUT_BLOCK)
+    held_out = observations.where(block_of() == HELD_OUT_BLOCK)
+    models = fit_per_key(training, "source_id", [SGD, MOMENTUM, NORMALIZED])
+    tests = moment_sums(held_out.rows, held_out.width, ["source_id"]).withColumnRenamed("n_rows", "n_test")
+    test_mse = mean_squared_error("moments", "n_test", "weights", held_out.width)
+    candidate = F.struct(test_mse.alias("test_mse"), F.col("run").alias("optimizer"), "weights")
+    best = (
+        models.join(tests, "source_id")
+        .groupBy("source_id", F.col("n_rows").alias("n_train"), "n_test")
+        .agg(F.min(candidate).alias("best"))
+    )
+    stored = Workspace(spark, output_dir).table("models").replace(best.select("*", "best.*").drop("best"))
     return stored.select("source_id", "n_train", "n_test", "optimizer", "test_mse", *pair())
 
 
@@ -61,8 +61,8 @@ def warm_start_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
         )
     )
     observations = sourced_set(spark, data_dir, keep=["arrived_at"])
-    dated = lookup(observations.rows, states.select("source_id", "valid_from"), "source_id")
-    newer = observations.with_rows(dated.where("valid_from IS NULL OR arrived_at >= valid_from"))
+    dated = lookup(observations.deliveries, states.select("source_id", "valid_from"), "source_id")
+    newer = observations.derive(dated.where("valid_from IS NULL OR arrived_at >= valid_from"))
     trained = continue_per_key(states, newer, "source_id", MOMENTUM.replace(epochs=1, blocks=1))
     changes = trained.selectExpr(
         "source_id", "IF(had_model, 'updated', 'inserted') AS outcome", "n_rows", "weights", "velocity"

@@ -11,13 +11,20 @@ from slopewise.functions.numbers import is_finite, is_finite_vector, vector_lite
 from slopewise.jobs._settings import HELD_OUT_BLOCK
 from slopewise.operators.joins import as_of, lookup
 from slopewise.operators.pooling import fit_pooled
-from slopewise.operators.preparation import all_finite
+from slopewise.operators.preparation import all_finite, sortable
 from slopewise.operators.selection import best_of, cross_validate, fit_on_blocks
 from slopewise.operators.standardization import standardize
 from slopewise.optimizers import DEFAULT_BLOCKS, Batch, MiniBatch
 from slopewise.plans.execution import concurrently, small_frame
 from slopewise.sources.tables import read_table
-from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_WIDTH, VECTOR_WIDTH, flat_examples, model_versions
+from slopewise.sources.training_sets import (
+    FLAT_FEATURES,
+    FLAT_WIDTH,
+    VECTOR_WIDTH,
+    flat_examples,
+    flat_set,
+    model_versions,
+)
 from slopewise.storage.tables import Workspace
 from slopewise.training_set import TrainingSet
 
@@ -35,8 +42,7 @@ def score_observations(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     observations = read_table(spark, data_dir, "observations").drop("arrived_at")
     versions = model_versions(spark, data_dir).drop("velocity")
-    distinct = observations.dropDuplicates(["row_id"])
-    matched = as_of(distinct, versions, "source_id", "observed_at", "valid_from", "state_id", observations)
+    matched = as_of(sortable(observations), versions, "source_id", "observed_at", "valid_from", "state_id")
     predicted = F.when(all_finite(*FLAT_FEATURES), F.expr("v1 * weights[0] + v2 * weights[1]"))
     residual = F.when(is_finite("w"), predicted - F.col("w"))
     scores = matched.select("row_id", "state_id", predicted.alias("prediction"), residual.alias("residual"))
@@ -85,9 +91,8 @@ def predict_per_source(spark: SparkSession, data_dir: str, output_dir: str | Non
     The models are adaptations of a shared one, which serves rows of unknown sources. They are stored in the
     tables ``source_models`` and ``shared_model``, and the predictions come from those.
     """
-    observations = read_table(spark, data_dir, "observations").where(all_finite(*FLAT_FEATURES))
-    training_rows = flat_examples(observations.where(_is_training_row("w")), keep=["source_id"])
-    pooled = fit_pooled(TrainingSet(training_rows, FLAT_WIDTH), "source_id")
+    training = flat_set(spark, data_dir, keep=["source_id"]).where(_is_training_row("label"))
+    pooled = fit_pooled(training, "source_id")
     if pooled is None:
         return small_frame(spark, [], _PREDICTIONS)
 
@@ -100,7 +105,8 @@ def predict_per_source(spark: SparkSession, data_dir: str, output_dir: str | Non
             lambda: workspace.table("source_models").replace(pooled.models),
         ],
     )
-    wanted = flat_examples(observations.where(~_is_training_row("w")), keep=["source_id"])
+    others = read_table(spark, data_dir, "observations").where(all_finite(*FLAT_FEATURES) & ~_is_training_row("w"))
+    wanted = flat_examples(others.dropDuplicates(["row_id"]), keep=["source_id"])
     modelled = lookup(wanted, models.select("source_id", "weights"), "source_id")
     return modelled.withColumn("weights", F.coalesce("weights", vector_literal(shared.weights))).select(
         "row_id",

@@ -17,10 +17,10 @@ from slopewise.functions.model import prediction
 from slopewise.functions.numbers import is_finite
 from slopewise.jobs._reporting import pair
 from slopewise.jobs._settings import BOLD_BATCH, FLAT_PROBE, RATE
-from slopewise.operators.preparation import ACCEPTED, OUTCOME, all_finite, assemble, from_columns
+from slopewise.operators.preparation import ACCEPTED, OUTCOME, all_finite, from_columns
 from slopewise.optimizers import Batch
 from slopewise.sources.tables import read_table, stream_table
-from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_LABEL, FLAT_WIDTH, current_models
+from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_LABEL, FLAT_WIDTH, current_models, flat_examples
 from slopewise.storage.tables import Workspace
 from slopewise.streaming.monitoring import watch_hourly_error, watch_late_labels
 from slopewise.streaming.online import learn_per_key
@@ -40,7 +40,7 @@ def stream_training_table(
 ) -> DataFrame:
     """Stream the observations into the table ``training``, each once, and count it by arrival day and block."""
     arrivals = stream_table(spark, data_dir, "observations", batch_bytes)
-    examples = assemble(arrivals, FLAT_FEATURES, FLAT_LABEL, keep=[utc_day("arrived_at").alias("arrival_day")])
+    examples = flat_examples(arrivals, keep=[utc_day("arrived_at").alias("arrival_day")])
     stored = collect_examples(examples, FLAT_WIDTH, Workspace(spark, output_dir))
     is_accepted = F.col(OUTCOME) == ACCEPTED
     return stored.groupBy("arrival_day", "block_id").agg(
@@ -104,7 +104,7 @@ def stream_late_label_error(
     workspace = Workspace(spark, output_dir)
     replay = _replay(workspace, data_dir, periods, "observations", "label_updates")
     predictable = replay.stream("observations").where(all_finite(*FLAT_FEATURES))
-    predictions = assemble(predictable, FLAT_FEATURES, FLAT_LABEL, keep=["arrived_at"]).select(
+    predictions = flat_examples(predictable, keep=["arrived_at"]).select(
         "row_id", "arrived_at", prediction("features", FLAT_PROBE).alias("prediction")
     )
     updates = replay.stream("label_updates").where(is_finite(FLAT_LABEL)).withColumnRenamed(FLAT_LABEL, "label")

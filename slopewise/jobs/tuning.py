@@ -14,7 +14,8 @@ from slopewise.operators.evaluation import mean_squared_errors
 from slopewise.operators.fitting import Fitted, fit_final
 from slopewise.operators.selection import best_of, cross_validate
 from slopewise.optimizers import Momentum, Optimizer
-from slopewise.plans.execution import small_frame
+from slopewise.plans.execution import concurrently, small_frame
+from slopewise.plans.moments import Moments
 from slopewise.sources.training_sets import flat_set, vector_set
 from slopewise.training_set import TrainingSet
 
@@ -25,11 +26,12 @@ def learning_rate_sweep(spark: SparkSession, data_dir: str, n_rates: int = 10) -
     A run has diverged if its error is not finite or is above that of zero weights.
     """
     training = vector_set(spark, data_dir)
+    moments = Moments.total(training.block_moments(MINIBATCH.blocks).values(), training.width)
     rows = []
-    for optimizer in (MINIBATCH, BATCH):
+    for optimizer in (BATCH, MINIBATCH):
         runs = [optimizer.replace(learning_rate=RATE * 2**rate_no) for rate_no in range(n_rates)]
         errors = {rate_no: mse for rate_no, (_, mse) in enumerate(_try_all(training, runs))}
-        stable = {no: mse for no, mse in errors.items() if math.isfinite(mse) and mse <= training.moments().label_square}
+        stable = {no: mse for no, mse in errors.items() if math.isfinite(mse) and mse <= moments.label_square}
         best = min(stable, key=stable.get, default=None)
         rows += [
             (optimizer.name, no, runs[no].learning_rate, stable.get(no), no not in stable, no == best)
@@ -48,8 +50,7 @@ def momentum_sweep(
 ) -> DataFrame:
     """Train on the observations with every pair of learning rate and momentum coefficient."""
     runs = [Momentum(rate, momentum=momentum) for rate, momentum in product(rates, coefficients)]
-    with flat_set(spark, data_dir).cached() as training:
-        results = _try_all(training, runs)
+    results = _try_all(flat_set(spark, data_dir), runs)
     rows = [
         (no + 1, runs[no].learning_rate, runs[no].momentum, *fitted.weights, mse)
         for no, (fitted, mse) in enumerate(results)
@@ -91,8 +92,10 @@ def cross_validate_rates(spark: SparkSession, data_dir: str, n_rates: int = 5) -
 
 def _try_all(training: TrainingSet, runs: Sequence[Optimizer]) -> list[tuple[Fitted, float]]:
     """The outcome and the final error of each run, or nothing if there are no rows to train on."""
-    outcomes = list(fit_final(training, {str(no): run for no, run in enumerate(runs)}).values())
-    if not training.moments():
+    named = {str(no): run for no, run in enumerate(runs)}
+    fitted, moments = concurrently(training.spark, [lambda: fit_final(training, named), training.moments])
+    if not moments:
         return []
+    outcomes = list(fitted.values())
     errors = mean_squared_errors(training, [outcome.weights for outcome in outcomes])
     return list(zip(outcomes, errors.tolist(), strict=True))

@@ -139,7 +139,8 @@ def _row_step_epochs(training: TrainingSet, optimizers: Sequence[Sgd | Momentum]
     layouts = {f"block_of_{run.blocks}": block_of(run.blocks).cast("bigint") for run in optimizers}
     # Id order is the visiting order within the blocks of any layout, so different layouts share a sort.
     leading = list(layouts) if len(layouts) == 1 else []
-    ordered = training.rows.withColumns(layouts).orderBy(*leading, "row_id")
+    ranges = training.sortable().withColumns(layouts).repartitionByRange(*leading, "row_id")
+    ordered = ranges.sortWithinPartitions("row_id")
     maps = row_step_maps(ordered, training.width, [(run, f"block_of_{run.blocks}") for run in optimizers])
     return _as_epochs(maps, [run.blocks for run in optimizers], map_size(training.width, optimizers))
 
@@ -171,9 +172,12 @@ def _linear_visits(
 
 
 def _adaptive_visits(training: TrainingSet, name: str, optimizer: Adaptive, start: Sequence[float]) -> DataFrame:
-    ordered = in_visiting_order(assign_blocks(training.rows, optimizer.blocks))
-    visits = relay(pack(ordered.withColumn("lane", F.lit(0))), training.width, optimizer, start)
-    return visits.withColumn("run", F.lit(name))
+    ordered = in_visiting_order(assign_blocks(training.sortable(), optimizer.blocks))
+    packs = pack(ordered.withColumn("lane", F.lit(0)))
+    visits = relay(packs, training.width, optimizer, start, training.origin.count()).withColumn("run", F.lit(name))
+    if optimizer.epochs * optimizer.blocks <= collectable(training.width + 1):
+        return training.spark.createDataFrame(visits.toArrow())
+    return materialize(visits)
 
 
 def _sampled_visits(

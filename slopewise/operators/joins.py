@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slopewise.plans.execution import small_frame, union_all
+
 #: A table of narrow rows, such as models, is broadcast up to this many rows.
 BROADCAST_ROWS = 500_000
 #: Beyond that, this many of the busiest keys are each spread over this many partitions.
@@ -42,56 +46,53 @@ def latest_per_key(versions: DataFrame, key: str, *order: str) -> DataFrame:
 
 
 def as_of(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    event_time: str,
-    version_time: str,
-    version_id: str,
-    like_events: DataFrame | None = None,
+    events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str, version_id: str
 ) -> DataFrame:
     """Give every event the columns of the last version of its key at or before its time, or else nulls.
 
-    Events have a unique ``row_id``. Among versions of the same time, the greatest ``version_id`` counts.
+    Events that are equal in ``row_id`` are copies and give one row. Among versions of the same time, the
+    greatest ``version_id`` counts.
 
     Events and versions are merged into one timeline per key, along which versions are carried forward, so no
     event is ever paired with all versions of its key. The timeline of a busy key is cut into slices, and each
-    slice starts with a copy of the version in force. The cuts come from a sample. ``like_events`` may offer
-    a table for it that is cheaper to read than ``events`` and spread alike. It cannot change the result.
+    slice starts with a copy of the version in force. The cuts come from a sample but cannot change the result.
     """
 
-    def placed(frame: DataFrame, time: str, rank: int, identifier: str, *payload: Column) -> DataFrame:
-        position = F.struct(F.col(time).alias("time"), F.lit(rank).alias("rank"), F.col(identifier).alias("id"))
-        return frame.select(F.col(key).alias("key"), position.alias("position"), *payload)
+    def placed(frame: DataFrame, time: str, rank: int, identifier: str, payload: Column) -> DataFrame:
+        position = F.expr(f"struct(unix_micros(`{time}`) AS time, {rank} AS rank, `{identifier}` AS id) AS position")
+        return frame.select(F.col(key).alias("key"), position, payload)
 
     dated = versions.where(F.isnotnull(key) & F.isnotnull(version_time))
     changes = placed(dated, version_time, 0, version_id, F.struct(*dated.drop(key).columns).alias("version"))
     uses = placed(events, event_time, 1, "row_id", F.struct("*").alias("event"))
-    profile = placed(events if like_events is None else like_events, event_time, 1, "row_id")
-    cuts, most_cuts = _cuts_per_key(profile.unionByName(changes.drop("version")))
+    cuts, most_cuts = _cuts_per_key(union_all([uses, changes]).select("key", "position"))
 
     changes = _with_slices(changes, cuts, most_cuts)
-    timeline = (
-        _with_slices(uses, cuts, most_cuts)
-        .unionByName(changes, allowMissingColumns=True)
-        .unionByName(_carried_over(changes), allowMissingColumns=True)
+    timeline = union_all([_with_slices(uses, cuts, most_cuts), changes, _carried_over(changes)])
+    in_order = Window.partitionBy("key", "slice").orderBy("time", "rank", "id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = timeline.select("key", "slice", "position.*", "event", "version").select(
+        "event",
+        F.last("version", ignorenulls=True).over(so_far).alias("version"),
+        F.lag("event.row_id").over(in_order).alias("previous_id"),
     )
-    so_far = Window.partitionBy("key", "slice").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    filled = timeline.select("event", F.last("version", ignorenulls=True).over(so_far).alias("version"))
-    return filled.where("event IS NOT NULL").select("event.*", "version.*")
+    return filled.where("event IS NOT NULL AND NOT event.row_id <=> previous_id").select("event.*", "version.*")
 
 
 def _cuts_per_key(timeline: DataFrame) -> tuple[DataFrame, int]:
-    """Evenly spaced positions of the timeline, as one sorted list per key that has any, and their number."""
+    """Evenly spaced positions of the timeline, as one sorted list per key that has any, and the greatest length."""
     spark = timeline.sparkSession
     slices = min(MOST_SLICES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     share = min(1.0, slices * SAMPLES_PER_SLICE / max(1, timeline.count()))
     sample = timeline.sample(share, seed=0).toArrow()
     fields = sample.flatten()
     order = pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names])
-    cuts = sample.take(order[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])
-    by_key = spark.createDataFrame(cuts).groupBy(F.col("key").alias("cut_key"))
-    return by_key.agg(F.sort_array(F.collect_list("position")).alias("cuts")), cuts.num_rows
+    cuts = defaultdict(list)
+    for cut in sample.take(order[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]).to_pylist():
+        cuts[cut["key"]].append(cut["position"])
+    types = dict(timeline.dtypes)
+    by_key = small_frame(spark, cuts.items(), f"cut_key {types['key']}, cuts array<{types['position']}>")
+    return by_key, max(map(len, cuts.values()), default=0)
 
 
 def _with_slices(timeline: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:

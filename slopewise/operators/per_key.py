@@ -35,20 +35,19 @@ def fit_per_key(training: TrainingSet, key: str, runs: Runs, start: Sequence[flo
 
     Each model equals the one that ``fit`` gives on the rows of its key alone.
     """
-    width = training.width
-    rows = training.rows.select(F.col(key).alias("key"), "row_id", "features", "label")
+    keyed = training.derive(training.deliveries.select(F.col(key).alias("key"), "row_id", "features", "label"))
     models, sharing_a_sort = [], defaultdict(dict)
     for name, run in named_runs(runs).items():
         if isinstance(run, Sgd | Momentum):
             sharing_a_sort[run.blocks, run.epochs][name] = run
         elif isinstance(run, Batch | MiniBatch):
-            models.append(_by_mean_steps(rows, width, run, start).withColumn("run", F.lit(name)))
+            models.append(_by_mean_steps(keyed, run, start).withColumn("run", F.lit(name)))
         elif isinstance(run, Adaptive):
-            models.append(_by_relay(rows, width, run, start).withColumn("run", F.lit(name)))
+            models.append(_by_relay(keyed, run, start).withColumn("run", F.lit(name)))
         else:
             raise TypeError(f"{run.name} cannot be trained per key")
-    models += [_by_row_steps(rows, width, group, start) for group in sharing_a_sort.values()]
-    weights = F.slice("state", 1, width).alias("weights")
+    models += [_by_row_steps(keyed, group, start) for group in sharing_a_sort.values()]
+    weights = F.slice("state", 1, training.width).alias("weights")
     return union_all(model.select("run", F.col("key").alias(key), "n_rows", weights) for model in models)
 
 
@@ -59,7 +58,7 @@ def continue_per_key(models: DataFrame, training: TrainingSet, key: str, optimiz
     ``n_rows``, ``had_model``, and the new ``weights`` and ``velocity``.
     """
     width = training.width
-    ordered = in_visiting_order(assign_blocks(training.rows, optimizer.blocks), key)
+    ordered = in_visiting_order(assign_blocks(training.sortable(), optimizer.blocks), key)
     maps = row_step_maps(ordered, width, [(optimizer, key)]).withColumnRenamed("key", key)
     stored = models.select(key, F.concat("weights", "velocity").alias("stored"))
     zero = vector_literal(optimizer.initial_state(width))
@@ -114,8 +113,9 @@ def _from_start(maps: DataFrame, state: Sequence[float], epochs: int) -> DataFra
     return started.withColumn("state", after_epochs("matrix", "state", len(state), epochs))
 
 
-def _by_mean_steps(rows: DataFrame, width: int, run: Batch | MiniBatch, start: Sequence[float]) -> DataFrame:
-    sums = moment_sums(assign_blocks(rows, run.visited_blocks), width, ["key", "block_id"])
+def _by_mean_steps(keyed: TrainingSet, run: Batch | MiniBatch, start: Sequence[float]) -> DataFrame:
+    width = keyed.width
+    sums = moment_sums(assign_blocks(keyed.rows, run.visited_blocks), width, ["key", "block_id"])
     maps = sums.withColumn("matrix", mean_step_map("moments", "n_rows", width, run.learning_rate))
     if run.visited_blocks > 1:
         in_order = maps.withColumn("position", F.col("block_id").cast("bigint"))
@@ -123,19 +123,18 @@ def _by_mean_steps(rows: DataFrame, width: int, run: Batch | MiniBatch, start: S
     return _from_start(maps, run.initial_state(width, start), run.epochs)
 
 
-def _by_row_steps(
-    rows: DataFrame, width: int, runs: Mapping[str, Sgd | Momentum], start: Sequence[float]
-) -> DataFrame:
-    optimizers = list(runs.values())
+def _by_row_steps(keyed: TrainingSet, runs: Mapping[str, Sgd | Momentum], start: Sequence[float]) -> DataFrame:
+    width, optimizers = keyed.width, list(runs.values())
     widest = max(optimizers, key=lambda run: map_size(width, [run]))
-    ordered = in_visiting_order(assign_blocks(rows, widest.blocks), "key")
+    ordered = in_visiting_order(assign_blocks(keyed.sortable(), widest.blocks), "key")
     maps = row_step_maps(ordered, width, [(run, "key") for run in optimizers])
     named = maps.withColumn("run", F.lit(list(runs))[F.col("run_no")])
     return _from_start(named, widest.initial_state(width, start), widest.epochs)
 
 
-def _by_relay(rows: DataFrame, width: int, run: Adaptive, start: Sequence[float]) -> DataFrame:
-    ordered = in_visiting_order(assign_blocks(rows, run.blocks), "key")
+def _by_relay(keyed: TrainingSet, run: Adaptive, start: Sequence[float]) -> DataFrame:
+    ordered = in_visiting_order(assign_blocks(keyed.sortable(), run.blocks), "key")
     # Blocks only set the order here. Forgetting them afterwards keeps a small key in a single pack.
     packs = pack(ordered.withColumns({"lane": F.col("key"), "block_id": F.lit(0)}))
-    return relay(packs, width, run, start).where("is_last").withColumnRenamed("lane", "key")
+    visits = relay(packs, keyed.width, run, start, keyed.origin.count())
+    return visits.where("is_last").withColumnRenamed("lane", "key")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.numbers import ColumnOrName, as_column, is_finite, is_finite_vector
-from slopewise.training_set import TrainingSet
+from slopewise.training_set import Origin, TrainingSet
 
 OK = "ok"
 
@@ -52,23 +52,25 @@ def from_columns(
     label: ColumnOrName,
     row_id: str | None = "row_id",
     keep: Sequence[ColumnOrName] = (),
-    drop_repeats: bool = False,
+    has_repeats: bool = False,
 ) -> TrainingSet:
     """The training set of the rows whose feature columns and label are all finite.
 
-    Set ``drop_repeats`` for a table that may hold a row more than once. It costs a shuffle, before which
-    every task drops its own repeats, so a row with very many copies burdens no single task.
+    Set ``has_repeats`` for a table that may deliver a row more than once. Each row then counts once.
     """
-    usable = table.where(all_finite(*features, label))
-    if drop_repeats:
-        usable = usable.dropDuplicates([row_id])
-    return TrainingSet(assemble(usable, features, label, row_id, keep), len(features), table)
+    usable = assemble(table.where(all_finite(*features, label)), features, label, row_id, keep)
+    return TrainingSet(usable, len(features), Origin(table, row_id if has_repeats else None))
 
 
-def from_vectors(examples: DataFrame, width: int) -> TrainingSet:
+def from_vectors(examples: DataFrame, width: int, has_repeats: bool = False) -> TrainingSet:
     """The training set of the examples with exactly ``width`` finite features and a finite label."""
     usable = examples.where(is_finite("label") & is_finite_vector("features", width))
-    return TrainingSet(usable, width, examples)
+    return TrainingSet(usable, width, Origin(examples, "row_id" if has_repeats else None))
+
+
+def sortable(table: DataFrame) -> DataFrame:
+    """A table with repeated rows, made safe for a sort by ``row_id`` that drops the repeats itself."""
+    return table.dropDuplicates(["row_id"]) if Origin(table, "row_id").is_crowded() else table
 
 
 def check_examples(examples: DataFrame, width: int) -> DataFrame:

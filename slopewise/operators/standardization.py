@@ -38,11 +38,11 @@ def standardize(training: TrainingSet, blocks: int = 1) -> Standardized | None:
     The sums are taken around one of the examples. That keeps the variance of a feature with a large offset
     from cancelling, and makes that of a constant feature exactly zero.
     """
-    anchor = training.rows.select("features").first()
+    anchor = training.deliveries.select("features").first()
     if anchor is None:
         return None
     features = F.array_prepend(vectors.subtract("features", vector_literal(anchor.features)), 1.0)
-    anchored = TrainingSet(training.rows.withColumn("features", features), training.width + 1)
+    anchored = TrainingSet(training.deliveries.withColumn("features", features), training.width + 1, training.origin)
     by_block = anchored.block_moments(blocks)
 
     gram = anchored.moments().gram

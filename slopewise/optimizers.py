@@ -158,6 +158,8 @@ class Adagrad(Adaptive):
     memory = "squares"
 
 
+OPTIMIZERS = {kind.name: kind for kind in (Batch, MiniBatch, SampledMiniBatch, Sgd, Momentum, Normalized, Adagrad)}
+
 Runs = Optimizer | Iterable[Optimizer] | Mapping[str, Optimizer]
 
 

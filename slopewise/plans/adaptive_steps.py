@@ -6,59 +6,81 @@ order, with sums taken left to right, and gives the same bits on every machine a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable
+from functools import partial
 from math import sqrt
 
+import numpy as np
+
 from slopewise.optimizers import Adagrad, Adaptive
 
-Examples = Iterable[Sequence[float]]
+#: A sweep covers at least this many rows and, beyond that, at most this many numbers of state.
+_SHORTEST_WINDOW = 32
+_WINDOW_CELLS = 4_096
 
 
-def advance(optimizer: Adaptive, state: list[float], examples: Examples) -> list[float]:
-    """The state after one update per example. An example is its features followed by its label."""
+def advance(optimizer: Adaptive, state: list[float], examples: np.ndarray) -> list[float]:
+    """The state after one update per row ``[x, y]`` of ``examples``."""
     if isinstance(optimizer, Adagrad):
-        steps = _adagrad
-    else:
-        steps = _normalized_pair if len(state) == 2 else _normalized
-    return steps(state, examples, optimizer.learning_rate, optimizer.epsilon)
-
-
-def _normalized(weights: list[float], examples: Examples, rate: float, epsilon: float) -> list[float]:
-    for *features, label in examples:
-        prediction = 0.0
-        for feature, weight in zip(features, weights):
-            prediction += feature * weight
-        slope = 2.0 * (prediction - label)
-        gradient = [feature * slope for feature in features]
-        squared_norm = 0.0
-        for element in gradient:
-            squared_norm += element * element
-        size = rate * (1.0 / sqrt(squared_norm + epsilon))
-        weights = [weight - element * size for weight, element in zip(weights, gradient)]
-    return weights
-
-
-def _normalized_pair(weights: list[float], examples: Examples, rate: float, epsilon: float) -> list[float]:
-    """``_normalized`` for two features. Without the inner loops it is four times as fast."""
-    b1, b2 = weights
-    for x1, x2, label in examples:
+        return _settle(partial(_adagrad_changes, optimizer), state, examples)
+    if len(state) == 2:
+        return _normalized_pair(optimizer, state, examples)
+    return _settle(partial(_normalized_changes, optimizer), state, examples)
+
+
+def _settle(changes: Callable[..., np.ndarray], state: list[float], examples: np.ndarray) -> list[float]:
+    """Do what a loop over the rows would, bit for bit, with array operations.
+
+    Guess the states along a window of rows, take every row's change at its guessed state, and add the changes
+    up in order. The result is exact up to and including its first difference from the guess, and beyond that
+    it is a better guess. So each sweep settles at least one row, and typically dozens to hundreds.
+    """
+    x, y = np.ascontiguousarray(examples[:, :-1].T), examples[:, -1]
+    path = np.empty((len(state), len(y) + 1))
+    path[:, 0] = state
+    settled, guessed, window = 0, 0, _SHORTEST_WINDOW
+    with np.errstate(all="ignore"):
+        while settled < len(y):
+            end = min(len(y), max(guessed, settled + window))
+            path[:, guessed + 1 : end + 1] = path[:, guessed, None]
+            steps = changes(x[:, settled:end], y[settled:end], path[:, settled:end])
+            steps[:, 0] += path[:, settled]
+            guess, result = path[:, settled + 1 : end + 1], steps.cumsum(axis=1)
+            differs = (guess.view(np.int64) != result.view(np.int64)).any(axis=0)
+            gained = int(differs.argmax()) + 1 if differs.any() else len(differs)
+            guess[:] = result
+            settled, guessed = settled + gained, end
+            window = max(_SHORTEST_WINDOW, min(window * 7 // 8 + 2 * gained, _WINDOW_CELLS // len(state)))
+    return path[:, -1].tolist()
+
+
+def _in_order_sum(terms: np.ndarray) -> np.ndarray:
+    """The sum over the first axis. ``sum`` may regroup its terms, but ``cumsum`` cannot."""
+    return terms.cumsum(axis=0)[-1]
+
+
+def _gradients(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return x * (2.0 * (_in_order_sum(x * weights) - y))
+
+
+def _normalized_changes(optimizer: Adaptive, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    g = _gradients(x, y, weights)
+    return g * (-optimizer.learning_rate * (1.0 / np.sqrt(_in_order_sum(g * g) + optimizer.epsilon)))
+
+
+def _adagrad_changes(optimizer: Adaptive, x: np.ndarray, y: np.ndarray, states: np.ndarray) -> np.ndarray:
+    g = _gradients(x, y, states[: len(x)])
+    squares = g * g
+    steps = -optimizer.learning_rate * g / np.sqrt(states[len(x) :] + squares + optimizer.epsilon)
+    return np.concatenate([steps, squares])
+
+
+def _normalized_pair(optimizer: Adaptive, weights: list[float], examples: np.ndarray) -> list[float]:
+    """With only two features, a plain loop is faster than ``_settle``."""
+    (b1, b2), rate, epsilon = weights, optimizer.learning_rate, optimizer.epsilon
+    for x1, x2, label in zip(*examples.T.tolist()):
         slope = 2.0 * (x1 * b1 + x2 * b2 - label)
         g1, g2 = x1 * slope, x2 * slope
         size = rate * (1.0 / sqrt(g1 * g1 + g2 * g2 + epsilon))
         b1, b2 = b1 - g1 * size, b2 - g2 * size
     return [b1, b2]
-
-
-def _adagrad(state: list[float], examples: Examples, rate: float, epsilon: float) -> list[float]:
-    width = len(state) // 2
-    weights, squares, indexes = state[:width], state[width:], tuple(range(width))
-    for example in examples:
-        prediction = 0.0
-        for i in indexes:
-            prediction += example[i] * weights[i]
-        slope = 2.0 * (prediction - example[width])
-        for i in indexes:
-            element = example[i] * slope
-            squares[i] += element * element
-            weights[i] -= rate * element / sqrt(squares[i] + epsilon)
-    return weights + squares

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.optimizers import Momentum, Sgd
-from slopewise.plans.batches import example_columns, example_matrix, with_positions, without_ties
+from slopewise.plans.batches import example_columns, example_matrix, with_positions, without_repeats
 from slopewise.plans.panels import Panels
 from slopewise.plans.summaries import SUMMARY_COLUMNS, Merger, join_stretches, summary_batch
 
@@ -54,7 +54,7 @@ def row_step_maps(ordered: DataFrame, width: int, runs: Sequence[tuple[Sgd | Mom
                 )
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for position, batch in with_positions(without_ties(batches)):
+        for position, batch in with_positions(without_repeats(batches)):
             for column in columns:
                 for part, starts in merger.stretches(batch, [column]):
                     yield pa.concat_batches(list(summaries(part, starts, column, position)))

@@ -22,17 +22,21 @@ def with_positions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.
         position += batch.num_rows
 
 
-def without_ties(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass sorted batches through, but fail on a repeated ``row_id``, which would leave the order open."""
-    last_id = np.empty(0, np.int64)
+def without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Skip the neighbouring copies in sorted batches. Different rows with one id have no order, and fail."""
+    last_row: list[pa.RecordBatch] = []
     for batch in batches:
         if "row_id" in batch.column_names:
-            ids = np.concatenate([last_id, batch["row_id"].to_numpy()])
-            repeated = ids[1:][ids[1:] == ids[:-1]]
-            if len(repeated):
-                raise ValueError(f"row_id {repeated[0]} occurs more than once in the training set")
-            last_id = ids[-1:]
-        yield batch
+            rows = pa.concat_batches([*last_row, batch])
+            ids = rows["row_id"].to_numpy()
+            is_new = np.append(True, ids[1:] != ids[:-1])
+            if len(repeats := np.flatnonzero(~is_new)):
+                if not rows.take(repeats).equals(rows.take(repeats - 1)):
+                    raise ValueError("the training set holds different examples with the same row_id")
+                batch = batch.filter(is_new[len(last_row) :])
+            last_row = [rows[-1:]]
+        if batch.num_rows:
+            yield batch
 
 
 def example_columns(frame: DataFrame) -> list[str]:

@@ -8,7 +8,6 @@ the shared folder. A lost executor costs one leg.
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
@@ -28,7 +27,7 @@ from slopewise.plans.batches import (
     example_matrix,
     stretch_starts,
     with_positions,
-    without_ties,
+    without_repeats,
 )
 from slopewise.plans.epochs import VISIT_COLUMNS
 from slopewise.plans.execution import cached
@@ -50,7 +49,7 @@ def pack(ordered: DataFrame) -> DataFrame:
     """
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for position, batch in with_positions(without_ties(batches)):
+        for position, batch in with_positions(without_repeats(batches)):
             starts = stretch_starts(batch, ["lane", "block_id"])
             examples = example_matrix(batch)
             edges = np.append(starts, len(batch))
@@ -77,9 +76,14 @@ def leg_rows(packs: DataFrame, width: int) -> int:
     return max(1, leg_bytes // (8 * (width + 1)))
 
 
-def relay(packs: DataFrame, width: int, optimizer: Adaptive, start: Sequence[float] = ()) -> DataFrame:
-    """Train every lane from ``start``, and return ``lane``, ``VISIT_COLUMNS`` and ``is_last`` per visit."""
+def relay(packs: DataFrame, width: int, optimizer: Adaptive, start: Sequence[float], most_rows: int) -> DataFrame:
+    """Train every lane from ``start``, and return ``lane``, ``VISIT_COLUMNS`` and ``is_last`` per visit.
+
+    ``most_rows`` is an upper bound on the examples in all packs together.
+    """
     limit = leg_rows(packs, width)
+    if most_rows <= limit:
+        return visit(packs, width, optimizer, start)
     with cached(packs):
         if packs.groupBy("lane").agg(F.sum("n_rows").alias("n_rows")).where(f"n_rows > {limit}").isEmpty():
             return materialize(visit(packs, width, optimizer, start))
@@ -126,7 +130,6 @@ def _visit_leg(
     leg: list[dict], current: dict, width: int, optimizer: Adaptive, epochs: Iterable[int]
 ) -> Iterator[dict]:
     """Yield each visit once the next begins. The last may go on in the next leg, so it is marked."""
-    layout = f"{width + 1}d"
     for epoch in epochs:
         for packed in leg:
             if (epoch, packed["block_id"]) != (current["epoch"], current["block_id"]):
@@ -134,7 +137,7 @@ def _visit_leg(
                     yield {**current, "is_last": False}
                 current.update(step=current["step"] + 1, epoch=epoch, block_id=packed["block_id"], n_rows=0)
             current["n_rows"] += packed["n_rows"]
-            examples = struct.iter_unpack(layout, packed["examples"])
+            examples = np.frombuffer(packed["examples"]).reshape(-1, width + 1)
             current["state"] = advance(optimizer, current["state"], examples)
     yield {**current, "is_last": True}
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.functions.numbers import is_finite_vector, vector_literal
+from slopewise.functions.numbers import ColumnOrName, is_finite_vector, vector_literal
 from slopewise.operators.joins import latest_per_key
 from slopewise.operators.preparation import all_finite, assemble, from_columns, from_vectors
 from slopewise.sources.tables import read_table
@@ -29,18 +29,17 @@ PRICE_UNIT = 100_000
 def flat_set(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> TrainingSet:
     """The distinct observations with finite features and label, and their ``keep`` columns."""
     observations = read_table(spark, data_dir, "observations")
-    return from_columns(observations, FLAT_FEATURES, FLAT_LABEL, keep=keep, drop_repeats=True)
+    return from_columns(observations, FLAT_FEATURES, FLAT_LABEL, keep=keep, has_repeats=True)
 
 
 def sourced_set(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> TrainingSet:
     """The part of ``flat_set`` that names its source, with ``source_id``."""
-    observations = read_table(spark, data_dir, "observations").where("source_id IS NOT NULL")
-    return from_columns(observations, FLAT_FEATURES, FLAT_LABEL, keep=["source_id", *keep], drop_repeats=True)
+    return flat_set(spark, data_dir, ["source_id", *keep]).where("source_id IS NOT NULL")
 
 
-def flat_examples(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The distinct observations as examples, usable or not."""
-    return assemble(observations.dropDuplicates(["row_id"]), FLAT_FEATURES, FLAT_LABEL, keep=keep)
+def flat_examples(observations: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Observations as examples, usable or not, with their ``keep`` columns."""
+    return assemble(observations, FLAT_FEATURES, FLAT_LABEL, keep=keep)
 
 
 def vector_set(spark: SparkSession, data_dir: str) -> TrainingSet:

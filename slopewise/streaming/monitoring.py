@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.calendar import utc_day, utc_hour
@@ -63,13 +63,13 @@ def watch_late_labels(
     """
     table = workspace.table("daily_error", "arrival_day date, n_labels bigint, n_matched bigint, squared_error double")
     labels = distinct_in_arrival_order(updates, "update_id")
-    predicted = distinct_in_arrival_order(predictions, "row_id").withColumnsRenamed(
-        {"row_id": "predicted_id", "arrived_at": "predicted_at"}
+    predicted = distinct_in_arrival_order(predictions, "row_id").selectExpr(
+        "row_id AS predicted_id", "clock AS predicted_at", "prediction"
     )
     in_time = F.expr(
         f"""row_id = predicted_id
-        AND arrived_at >= predicted_at + make_interval(0, 0, 0, 0, 0, 0, {earliest.total_seconds()})
-        AND arrived_at <= predicted_at + make_interval(0, 0, 0, 0, 0, 0, {latest.total_seconds()})"""
+        AND clock >= predicted_at + INTERVAL {_micros(earliest)} MICROSECONDS
+        AND clock <= predicted_at + INTERVAL {_micros(latest)} MICROSECONDS"""
     )
     day = utc_day("arrived_at").alias("arrival_day")
     matches = labels.join(predicted, in_time).select(
@@ -87,5 +87,5 @@ def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def _micros_between(start: str, end: str):
+def _micros_between(start: str, end: str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)

@@ -11,7 +11,7 @@ from slopewise.optimizers import Batch
 from slopewise.plans.execution import small_frame
 from slopewise.plans.moments import Moments, collect_moments, moment_sums
 from slopewise.storage.tables import Workspace
-from slopewise.streaming.runner import catch_up, distinct_in_arrival_order
+from slopewise.streaming.runner import CLOCK_SHIFT_MICROS, catch_up, distinct_in_arrival_order
 from slopewise.training_set import TrainingSet
 
 _TRACE = (
@@ -66,9 +66,9 @@ def learn_by_period(
         rows = revise(changed, number) if changed else []
         table.append(small_frame(workspace.spark, rows, _TRACE).coalesce(1), number)
 
-    rows = distinct_in_arrival_order(arrivals.rows, "row_id").withColumn("period", F.window("arrived_at", period))
-    sums = moment_sums(rows, width, ["period"])
-    catch_up(sums.selectExpr("unix_micros(period.start) AS start", "n_rows", "moments"), table, publish, "update")
+    rows = distinct_in_arrival_order(arrivals.rows, "row_id").withColumn("period", F.window("clock", period))
+    start = F.unix_micros("period.start") - CLOCK_SHIFT_MICROS
+    catch_up(moment_sums(rows, width, ["period"]).select(start, "n_rows", "moments"), table, publish, "update")
     return published().selectExpr(
         "timestamp_micros(start_micros) AS period_start", "n_new", "n_rows", "weights", "mse_before", "mse_after"
     )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.functions.calendar import DAY_MICROS
 from slopewise.storage.tables import SnapshotTable, Table
 
 logger = logging.getLogger(__name__)
@@ -17,6 +18,10 @@ logger = logging.getLogger(__name__)
 #: How far a stream that is ordered by arrival may fall out of order before rows count as too late.
 DISORDER = "1 hour"
 
+#: Spark's watermark starts at 1970 and would drop every row up to then, such as one with a zeroed clock. Streams
+#: therefore run on ``clock``, the arrival time plus 2,000 years. That is a whole number of weeks.
+CLOCK_SHIFT_MICROS = 730_485 * DAY_MICROS
+
 #: Used where the session does not say otherwise. RocksDB keeps large state off the heap. No job here waits
 #: for a watermark to emit results, so batches without data would be wasted.
 STREAM_SETTINGS = {
@@ -32,11 +37,12 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 def distinct_in_arrival_order(stream: DataFrame, identifier: str) -> DataFrame:
-    """Drop repeated deliveries from a stream that is ordered by ``arrived_at``.
+    """Drop repeated deliveries from a stream that is ordered by ``arrived_at``, and add the watermarked ``clock``.
 
     Copies of a row share their arrival time, so an id can be forgotten once the watermark has passed it.
     """
-    return stream.withWatermark("arrived_at", DISORDER).dropDuplicates([identifier, "arrived_at"])
+    clocked = stream.withColumn("clock", F.timestamp_micros(F.unix_micros("arrived_at") + CLOCK_SHIFT_MICROS))
+    return clocked.withWatermark("clock", DISORDER).dropDuplicates([identifier, "clock"])
 
 
 def catch_up(
@@ -56,7 +62,7 @@ def catch_up(
             commit_batch(batch, number)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(once).trigger(availableNow=True)
-    with _session_defaults(stream.sparkSession, STREAM_SETTINGS):
+    with _stream_defaults(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{table.path}_checkpoint").start()
     try:
         query.awaitTermination()
@@ -74,8 +80,16 @@ def add_to_totals(table: SnapshotTable, amounts: DataFrame, keys: Sequence[str],
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A starting query copies its session's settings, so they need to hold only while it starts."""
+    context = spark.sparkContext
+    settings = {
+        **STREAM_SETTINGS,
+        # Spark cannot resize the partitions of stateful operators at run time.
+        "spark.sql.shuffle.partitions": context.defaultParallelism,
+        # In local mode the executor is this JVM, which a store that is still compacting can crash on exit.
+        "spark.sql.streaming.stateStore.unloadOnCommit": context.master.startswith("local"),
+    }
     with _SETTINGS_LOCK:
         unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:

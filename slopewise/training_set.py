@@ -2,56 +2,118 @@
 
 from __future__ import annotations
 
+import threading
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.functions.blocks import block_of
+from slopewise.functions.model import UNROLLED_FEATURES
 from slopewise.plans.execution import cached
 from slopewise.plans.moments import Moments, collect_moments, collectable, moment_sums
 
+#: A task can easily take this many copies of one row.
+HARMLESS_COPIES = 1_000_000
+#: Rows with more are found in a sample of the ids, in which they show up about this often or more.
+SAMPLED_COPIES = 100
+
+
+class Origin:
+    """The table that examples are chosen from. With ``repeated_id``, rows equal in that column are copies."""
+
+    def __init__(
+        self, table: DataFrame, repeated_id: str | None = None, harmless_copies: int = HARMLESS_COPIES
+    ) -> None:
+        self.table = table
+        self.repeated_id = repeated_id
+        self._harmless_copies = harmless_copies
+        self._n_rows: int | None = None
+        self._is_crowded: bool | None = None
+        self._lock = threading.RLock()
+
+    def count(self) -> int:
+        """The number of rows, copies included. For a stored table this reads no column."""
+        with self._lock:
+            if self._n_rows is None:
+                self._n_rows = self.table.count()
+            return self._n_rows
+
+    def is_crowded(self) -> bool:
+        """Whether some row has so many copies that they must not meet in one task."""
+        with self._lock:
+            if self._is_crowded is None:
+                self._is_crowded = bool(self.repeated_id) and self._has_crowded_id()
+            return self._is_crowded
+
+    def _has_crowded_id(self) -> bool:
+        if self.count() <= self._harmless_copies:
+            return False
+        share = min(1.0, SAMPLED_COPIES / self._harmless_copies)
+        counts = self.table.select(self.repeated_id).sample(share, seed=0).groupBy(self.repeated_id).count()
+        return not counts.where(F.col("count") > self._harmless_copies * share).isEmpty()
+
 
 class TrainingSet:
     """Examples that are fit for training.
 
-    ``rows`` has a unique ``row_id``, ``features`` of exactly ``width`` finite doubles and a finite
-    ``label``. Other columns, such as a key, pass through. ``source`` is the table that the rows were
-    chosen from. Build one with the functions in ``slopewise.operators.preparation``.
+    ``deliveries`` has ``row_id``, ``features`` of exactly ``width`` finite doubles and a finite ``label``.
+    Other columns, such as a key, pass through. Ids are unique unless the ``origin`` says that rows repeat.
+    Build one with the functions in ``slopewise.operators.preparation``.
     """
 
-    def __init__(self, rows: DataFrame, width: int, source: DataFrame | None = None) -> None:
-        self.rows = rows
+    def __init__(self, deliveries: DataFrame, width: int, origin: Origin | None = None) -> None:
+        self.deliveries = deliveries
         self.width = width
-        self.source = rows if source is None else source
+        self.origin = origin or Origin(deliveries)
         self._block_moments: dict[int, dict[int, Moments]] = {}
 
     @property
     def spark(self) -> SparkSession:
-        """The session of the rows."""
-        return self.rows.sparkSession
+        """The session of the examples."""
+        return self.deliveries.sparkSession
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Every example once. Dropping repeats costs a shuffle, before which each task drops its own."""
+        if not self.origin.repeated_id:
+            return self.deliveries
+        kept = {name: f"first(`{name}`)" for name in self.deliveries.columns if name != "row_id"}
+        if self.width <= UNROLLED_FEATURES:
+            # Spark can keep numbers in a hash table, whereas keeping a list would make it sort.
+            kept["features"] = "array(" + ", ".join(f"first(features[{i}])" for i in range(self.width)) + ")"
+        return self.deliveries.groupBy("row_id").agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in kept.items()))
+
+    def sortable(self) -> DataFrame:
+        """The examples for a plan that sorts them by id and skips neighbouring copies.
+
+        Such a plan saves the shuffle of ``rows``, unless a row has more copies than one task should get.
+        """
+        return self.rows if self.origin.is_crowded() else self.deliveries
 
-    def with_rows(self, rows: DataFrame) -> TrainingSet:
-        """A training set of rows that were derived from these."""
-        return TrainingSet(rows, self.width, self.source)
+    def derive(self, deliveries: DataFrame) -> TrainingSet:
+        """A training set of ``deliveries`` that were made from these row by row."""
+        return TrainingSet(deliveries, self.width, self.origin)
 
     def where(self, condition: Column | str) -> TrainingSet:
         """The examples that meet a condition."""
-        return self.with_rows(self.rows.where(condition))
+        return self.derive(self.deliveries.where(condition))
 
     def with_column(self, name: str, value: Column) -> TrainingSet:
         """The same examples with a column added or replaced."""
-        return self.with_rows(self.rows.withColumn(name, value))
+        return self.derive(self.deliveries.withColumn(name, value))
 
     @contextmanager
     def cached(self) -> Iterator[TrainingSet]:
-        """Keep the rows on the executors while the block runs, for work that reads them several times."""
-        with cached(self.rows):
-            yield self
+        """The distinct examples, kept on the executors while the block runs, for work of many passes."""
+        with cached(self.rows) as rows:
+            yield TrainingSet(rows, self.width)
 
     def moments(self) -> Moments:
-        """The moments of all rows."""
+        """The moments of all examples."""
         return Moments.total(self.block_moments(1).values(), self.width)
 
     def block_moments(self, blocks: int) -> dict[int, Moments]:
@@ -61,7 +123,7 @@ class TrainingSet:
         """
         if blocks > collectable(self.width + 1):
             raise ValueError(f"the moments of {blocks} blocks of {self.width} features are too large to collect")
-        finer = next((known for known in self._block_moments if known % blocks == 0), None)
+        finer = next((known for known in list(self._block_moments) if known % blocks == 0), None)
         if finer is None:
             sums = moment_sums(self.rows.withColumn("block_id", block_of(blocks)), self.width, ["block_id"])
             found = collect_moments(sums, self.width)

@@ -3,15 +3,29 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 
+import duckdb
 from pyspark.sql import DataFrame
 
+from slopewise.jobs.sql import statements
+from slopewise.sources.tables import SCHEMAS
+from tests.support.tables import Tables
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def sql_rows(job: str, t: Tables) -> list[dict]:
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            path = t.folder / f"{name}.parquet"
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        relation = database.sql(statements()[job])
+        return [dict(zip(relation.columns, row, strict=True)) for row in relation.fetchall()]
+
+
 def assert_same_rows(actual, expected, rel=1e-9, absolute=1e-9):
     """Rows are dicts or tuples. They are matched by their values other than floats and lists."""
     actual, expected = (sorted(map(_plain, rows), key=_identity) for rows in (actual, expected))
@@ -26,7 +40,7 @@ def _plain(value):
     if hasattr(value, "tolist"):
         value = value.tolist()
     if isinstance(value, datetime):
-        return str(value.timestamp())
+        return str(value.replace(tzinfo=value.tzinfo or UTC).timestamp())
     return [_plain(part) for part in value] if isinstance(value, list | tuple) else value
 
 

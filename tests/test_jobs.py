@@ -5,17 +5,14 @@ from __future__ import annotations
 import inspect
 import math
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
 
-import duckdb
 import numpy as np
 import pytest
 
 from slopewise.jobs import all_jobs
 from slopewise.jobs.sql import statements
-from slopewise.sources.tables import SCHEMAS
 from tests.support import expected, sequential, tables
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.sequential import Example, final, grouped, mse
 from tests.support.tables import Tables, finite, finite_vector
 
@@ -65,14 +62,8 @@ def test_matches_brute_force(job, t, result):
 
 @pytest.mark.parametrize("job", statements())
 def test_matches_sql(job, t, result):
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = t.folder / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        relation = database.sql(statements()[job])
-        columns, rows = relation.columns, relation.fetchall()
-    rows = [[value.replace(tzinfo=UTC) if isinstance(value, datetime) else value for value in row] for row in rows]
-    assert all(list(row) == columns for row in result(job))
+    rows = sql_rows(job, t)
+    assert [list(row) for row in result(job)] == [list(row) for row in rows]
     assert_same_rows(result(job), rows)
 
 
