@@ -9,6 +9,7 @@ from slopewise.jobs.training import fit_order_value
 from slopewise.optimizers import Adagrad, Batch, MiniBatch, Momentum, Normalized, SampledMiniBatch, Sgd
 from slopewise.sources.line import line
 from slopewise.sources.training_sets import order_value_set
+from tests.support import sequential
 
 
 def line_set(spark, n_rows, offset):
@@ -44,7 +45,12 @@ def test_line_with_offset_5(spark):
 
 
 def test_sgd_at_a_rate_that_amplifies_rounding(spark):
-    assert_final(line_set(spark, 1000, 5), {Sgd(1e-6): (2.4673952, 2.5220637, 37.716)}, rel=1e-6)
+    """The late rows of each block overshoot, so even a plain loop keeps only about eight digits."""
+    training = line_set(spark, 1000, 5)
+    end = with_mse(training, last_visits(fit(training, Sgd(1e-6)))).first()
+    assert end.weights == pytest.approx([2.4673952, 2.5220637], rel=1e-6)
+    examples = [sequential.Example(i, [i, i + 5], 5 * i + 2) for i in range(1, 1001)]
+    assert end.mse == pytest.approx(sequential.mse(examples, end.weights), rel=1e-9)
 
 
 def test_large_samples_end_near_plain_minibatch_descent(spark):
