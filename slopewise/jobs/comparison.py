@@ -31,7 +31,7 @@ from slopewise.optimizers import Batch, MiniBatch, Momentum, Normalized, Optimiz
 from slopewise.plans.execution import small_frame
 from slopewise.sources.line import line
 from slopewise.sources.tables import read_table
-from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_LABEL, flat_set, order_value_set, vector_set
+from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_LABEL, flat_set, vector_set
 from slopewise.training_set import TrainingSet
 
 #: The generated line runs from 0 to this position, whatever its number of rows.
@@ -79,10 +79,8 @@ def compare_optimizers_vectors(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def weight_trace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the path of all five optimizers on the order-value model, one row per visit and weight, to plot."""
-    runs = [Batch(0.1, epochs=20), MiniBatch(0.1), Sgd(0.001), Momentum(0.001), NORMALIZED]
-    with order_value_set(spark, data_dir).cached() as training:
-        trace = recorded_fit(training, runs, output_dir)
+    """Give the path of all five optimizers on the observations, one row per visit and weight, for plotting."""
+    trace = recorded_fit(flat_set(spark, data_dir), ALL_FIVE, output_dir)
     return by_feature(trace, "run AS optimizer", "step", "epoch", "block_id")
 
 
@@ -111,10 +109,10 @@ def time_to_target(spark: SparkSession, data_dir: str, max_instalments: int = 4)
     of as many epochs as its plan gives for the price of one pass, and the clock stops after the instalment
     that reaches the target. ``epochs`` and ``mse`` tell where that happened, or else where the run gave up.
     """
-    judge = vector_set(spark, data_dir)
+    scoring = vector_set(spark, data_dir)
     rows = []
-    if moments := judge.moments():
-        target = TARGET_FACTOR * lowest_error(judge)
+    if moments := scoring.moments():
+        target = TARGET_FACTOR * lowest_error(scoring)
         curvature = moments.eigenvalues()[-1]
         safe_rate = float(0.5 / curvature) if curvature > 0 else RATE
         for run in (
@@ -124,18 +122,18 @@ def time_to_target(spark: SparkSession, data_dir: str, max_instalments: int = 4)
             Momentum(RATE / 10, epochs=50),
             Normalized(STEP_LENGTH, epochs=1),
         ):
-            rows.append(_race(vector_set(spark, data_dir), judge, run, target, max_instalments))
+            rows.append(_race(vector_set(spark, data_dir), scoring, run, target, max_instalments))
     results = small_frame(spark, rows, "optimizer string, reached boolean, seconds double, epochs int, mse double")
     return results.selectExpr("*", "row_number() OVER (ORDER BY reached DESC, seconds) AS place")
 
 
-def _race(training: TrainingSet, judge: TrainingSet, run: Optimizer, target: float, instalments: int) -> tuple:
+def _race(training: TrainingSet, scoring: TrainingSet, run: Optimizer, target: float, instalments: int) -> tuple:
     state, seconds = [], 0.0
     for instalment in range(instalments):
         began = time.perf_counter()
         trace = fit(training, run, state)
         seconds += time.perf_counter() - began
-        visits = sorted(with_mse(judge, trace).collect(), key=lambda visit: visit.step)
+        visits = sorted(with_mse(scoring, trace).collect(), key=lambda visit: visit.step)
         visit = next((visit for visit in visits if visit.mse <= target), visits[-1])
         if visit.mse <= target:
             break

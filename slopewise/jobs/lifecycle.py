@@ -100,4 +100,5 @@ def refit_with_late_labels(spark: SparkSession, data_dir: str, output_dir: str |
     before, after = concurrently(
         spark, [lambda: train("before", delivered), lambda: train("after", store(merge_labels(delivered, updates)))]
     )
-    return small_frame(spark, before + after, "stage string, n_rows bigint, weight_1 double, weight_2 double, mse double")
+    schema = "stage string, n_rows bigint, weight_1 double, weight_2 double, mse double"
+    return small_frame(spark, before + after, schema)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.operators.blocks import assign_blocks, blocks_for, in_visiting_order
 from slopewise.operators.fitting import plan_epochs
 from slopewise.optimizers import Normalized, Sgd
-from slopewise.plans.execution import cached
+from slopewise.plans.execution import cached, top
 from slopewise.plans.moments import collectable
 from slopewise.plans.relay import leg_rows, pack, visit
 from slopewise.training_set import TrainingSet
@@ -57,7 +58,7 @@ def fit_normalized_in_parallel(training: TrainingSet, optimizer: Normalized) ->
     lengthening = np.geomspace(shards, min(shards, SMALL_TABLE_SHARDS), optimizer.epochs)
     lengthening[-1] *= 1 - n_closing / n_rows
 
-    def averaged_pass(packs, factor: float) -> list[float]:
+    def averaged_pass(packs: DataFrame, factor: float) -> list[float]:
         one_epoch = optimizer.replace(learning_rate=optimizer.learning_rate * float(factor), epochs=1)
         ends = visit(packs, width, one_epoch, weights).where("is_last")
         means = ends.select(F.posexplode("state")).groupBy("pos").agg(F.avg("col"))
@@ -69,6 +70,6 @@ def fit_normalized_in_parallel(training: TrainingSet, optimizer: Normalized) ->
         for factor in lengthening:
             weights = averaged_pass(packs, factor)
     if n_closing:
-        closing = blocked.orderBy(F.desc("block_id"), F.desc("row_id")).limit(n_closing)
+        closing = top(blocked, n_closing, F.desc("block_id"), F.desc("row_id"))
         weights = averaged_pass(pack(in_visiting_order(closing).withColumn("lane", F.lit(0))), 1.0)
     return np.array(weights), n_rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.blocks import block_of
 from slopewise.optimizers import DEFAULT_BLOCKS
+from slopewise.plans.execution import top
 
 #: How many ids ``first_rows`` fetches for each one that it needs, to get past repeats in one scan.
 _ID_SURPLUS = 8
@@ -52,7 +53,7 @@ def first_rows(rows: DataFrame, count: int = 20) -> DataFrame:
     ids: list[int] = []
     remaining = rows.select("row_id")
     while len(ids) < count:
-        smallest = remaining.orderBy("row_id").take(count * _ID_SURPLUS)
+        smallest = top(remaining, count * _ID_SURPLUS, "row_id").collect()
         ids += sorted({row.row_id for row in smallest})
         if len(smallest) < count * _ID_SURPLUS:
             break

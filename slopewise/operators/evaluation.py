@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.model import prediction
 from slopewise.operators.gradients import with_residuals
+from slopewise.plans.execution import top
 from slopewise.plans.moments import COLLECTED_CELLS
 from slopewise.training_set import TrainingSet
 
@@ -72,7 +73,7 @@ def error_report(training: TrainingSet, weights: Sequence[float], by: Sequence[s
 def largest_residuals(training: TrainingSet, weights: Sequence[float], count: int) -> DataFrame:
     """The ``count`` examples that fit worst, numbered by ``place``. Ties go to the smaller id."""
     residuals = with_residuals(training.rows, weights).drop("features")
-    worst = residuals.orderBy(F.abs("residual").desc(), "row_id").limit(count)
+    worst = top(residuals, count, F.abs("residual").desc(), "row_id")
     return worst.selectExpr("row_number() OVER (ORDER BY abs(residual) DESC, row_id) AS place", "*")
 
 

@@ -8,36 +8,35 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.plans.execution import small_frame, union_all
+from slopewise.plans.execution import shuffle_partitions, small_frame, union_all
 
 #: A table of narrow rows, such as models, is broadcast up to this many rows.
 BROADCAST_ROWS = 500_000
-#: Beyond that, this many of the busiest keys are each spread over this many partitions.
-BUSY_KEYS = 1_000
-SALTS = 512
-#: The share of the rows that is inspected to find the busiest keys.
+#: Beyond that, this share of the rows is inspected to find the busy keys.
 INSPECTED_SHARE = 0.01
 
 #: An as-of join cuts its timeline into at most this many slices, placed by this many sampled rows each.
-MOST_SLICES = 4_096
+MOST_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Left-join rows that have a ``row_id`` to a table with one narrow row per key.
 
-    The table is counted first, so it should be stored or cached. If it is too large to broadcast, the busiest
-    keys are salted. Any other key then holds at most about a thousandth of the rows.
+    The table is counted first, so it should be stored or cached. If it is too large to broadcast, every key
+    with more rows than a partition's fair share is salted over as many partitions as it would fill.
     """
     if table.count() <= broadcast_rows:
         return rows.join(F.broadcast(table), key, "left")
-    counts = rows.select(key).sample(INSPECTED_SHARE, seed=0).groupBy(key).count()
-    busiest = [row[key] for row in counts.orderBy(F.desc("count")).take(BUSY_KEYS)]
-    is_busy = F.isnull(key) | F.col(key).isin(busiest)
-    salt = F.when(is_busy, F.pmod(F.hash("row_id"), F.lit(SALTS))).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_busy, SALTS - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", all_salts), [key, "_salt"], "left")
-    return salted.drop("_salt")
+    busy = F.broadcast(_busy_keys(rows, key))
+
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        marked = frame.join(busy, F.expr(f"`{key}` <=> _busy_key"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_busy_key", "_salts")
+
+    spread = salted(rows, "pmod(hash(row_id), coalesce(_salts, 1))")
+    repeated = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
 def latest_per_key(versions: DataFrame, key: str, *order: str) -> DataFrame:
@@ -79,10 +78,20 @@ def as_of(
     return filled.where("event IS NOT NULL AND NOT event.row_id <=> previous_id").select("event.*", "version.*")
 
 
+def _busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that would fill more than one partition, and how many. They are fewer than the partitions."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    sample = rows.select(key).sample(INSPECTED_SHARE, seed=0)
+    fair_share = sample.count() // partitions + 1
+    counts = sample.groupBy(key).count().where(f"count > {fair_share}").collect()
+    salts = [(value, -(-count // fair_share)) for value, count in counts]
+    return small_frame(rows.sparkSession, salts, f"_busy_key {dict(rows.dtypes)[key]}, _salts int")
+
+
 def _cuts_per_key(timeline: DataFrame) -> tuple[DataFrame, int]:
     """Evenly spaced positions of the timeline, as one sorted list per key that has any, and the greatest length."""
     spark = timeline.sparkSession
-    slices = min(MOST_SLICES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = min(MOST_SLICES, 4 * shuffle_partitions(spark))
     share = min(1.0, slices * SAMPLES_PER_SLICE / max(1, timeline.count()))
     sample = timeline.sample(share, seed=0).toArrow()
     fields = sample.flatten()

@@ -10,13 +10,15 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
+#: At most this many tasks send their candidates to the final merge of a top-k.
+TOP_TASKS = 4_096
 
 
 @contextmanager
@@ -45,6 +47,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def top(frame: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The first ``count`` rows in the given order. The final merge does not grow with the number of files."""
+    return frame.coalesce(TOP_TASKS).orderBy(*order).limit(count)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any] | Mapping[str, Any]], schema: str
 ) -> DataFrame:

@@ -122,8 +122,9 @@ def visit(
 
     if batons is not None:
         packs = packs.unionByName(batons, allowMissingColumns=True)
-    by_lane = packs.repartition("lane").sortWithinPartitions("lane", F.asc_nulls_first("position"))
-    return by_lane.mapInArrow(in_batches, schema)
+    # Ranges spread a few lanes more evenly than hashes do, but finding them reads the packs once more.
+    by_lane = packs.repartitionByRange("lane") if packs.is_cached else packs.repartition("lane")
+    return by_lane.sortWithinPartitions("lane", F.asc_nulls_first("position")).mapInArrow(in_batches, schema)
 
 
 def _visit_leg(

@@ -46,7 +46,8 @@ def learn_by_period(
     def revise(changed: dict[int, Moments], revision: int) -> list[tuple]:
         weights, everything = np.zeros(width), Moments.total([], width)
         first = min(changed)
-        for row in sorted(published().collect()) if revision else []:
+        previous = published().where(F.col("start_micros") < first).orderBy(F.desc("start_micros")).limit(1)
+        for row in previous.unionByName(published().where(F.col("start_micros") >= first)).collect():
             if row.start_micros < first:
                 weights, everything = row.weights, unpack(row.n_rows, row.all_moments)
             else:

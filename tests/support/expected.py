@@ -187,9 +187,7 @@ def compare_optimizers_vectors(t):
 
 
 def weight_trace(t):
-    settings = [("batch", 0.1, 20), ("minibatch", 0.1), ("sgd", 0.001), ("momentum", 0.001), ("normalized", 0.0025)]
-    orders = _orders(t)
-    return [(rule, *row) for rule, *rest in settings for row in _long_trace(train(orders, rule, *rest))]
+    return [(rule, *row) for rule, visits in _all_five(t.flat).items() for row in _long_trace(visits)]
 
 
 def block_pass(t):

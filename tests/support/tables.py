@@ -49,7 +49,8 @@ RUN_SETTINGS = (
     *(("SGD", 1e-7, None, 1, 3), ("sgd", 1e-7, None, 1, 3), ("sgd", 2e-7, 0.5, 2, 5_000), ("sgd", 0.01, None, 2, 4)),
     *(("momentum", 5e-8, 0.5, 2, 1), ("momentum", 1e-7, None, None, 12), ("batch", 1.0, None, 200, 1)),
     *(("normalized", 0.004, None, 1, 5), ("Normalized", 1e15, None, 2, 50), (None, 1e-7, None, 1, 1)),
-    *(("\tsgd", 1e-7, None, 1, 1), ("adagrad", 1e-7, None, 1, 1), ("sgd", 1e-7, None, 0, 1), ("batch", 1e-7, 0.5, 1, -1)),
+    *(("\tsgd", 1e-7, None, 1, 1), ("adagrad", 1e-7, None, 1, 1), ("sgd", 1e-7, None, 0, 1)),
+    ("batch", 1e-7, 0.5, 1, -1),
     *(("sgd", rate, None, 1, 1) for rate in (*BAD_NUMBERS, 0.0, -1e-7)),
     *(("batch", 1e-7, momentum, 1, 1) for momentum in (NAN, 1.0, -0.1)),
 )
@@ -120,8 +121,9 @@ def empty() -> dict[str, list[tuple]]:
 def minimal() -> dict[str, list[tuple]]:
     """One usable row per table, delivered twice where that is allowed, beside unusable ones."""
     usable = (-7, 5, 120.0, 80.0, 310.0, START, START + HOUR)
+    unusable = [(20, 5, 100.0, 90.0, None, None, START), (3, None, NAN, 1.0, 2.0, START, START)]
     return {
-        "observations": [usable, usable, (20, 5, 100.0, 90.0, None, None, START), (3, None, NAN, 1.0, 2.0, START, START)],
+        "observations": [usable, usable, *unusable],
         "label_updates": [(1, -7, None, START + 2 * HOUR)],
         "examples": [(13, [float(i) for i in range(12)], 4.0), (14, [1.0] * 12, None), (15, None, 1.0)],
         "wide_examples": [(1, [float(i % 3) for i in range(512)], 9.0), (2, [], 1.0)],
@@ -143,7 +145,7 @@ def awkward() -> dict[str, list[tuple]]:
         "flat_lines": numbered(("upload.csv", text) for text in CSV_LINES * 2),
         "vector_lines": numbered(("upload.jsonl", text) for text in JSON_LINES * 2),
         "run_settings": numbered(RUN_SETTINGS),
-        "lineitem": [(rng.randrange(40), _spoil(rng, rng.uniform(1, 50)), rng.uniform(1e3, 9e4)) for _ in range(150)] * 2,
+        "lineitem": _order_lines(rng) * 2,
         "embeddings": [(1, [0.5, None, NAN], 3), (2, None, None), (3, [], 0)],
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
@@ -212,6 +214,10 @@ def _examples(rng: random.Random, width: int, count: int, spread: float) -> list
     return rows + [(1_000_005 + 10 * i, *rows[i][1:]) for i in range(5)]
 
 
+def _order_lines(rng: random.Random) -> list[tuple]:
+    return [(rng.randrange(40), _spoil(rng, rng.uniform(1, 50)), rng.uniform(1e3, 9e4)) for _ in range(150)]
+
+
 def _vector_pairs() -> list[tuple]:
     vectors = [None, [], [1.5], [1.0, 2.0], [None, 3.0], [NAN, -0.0], [INF, 1e308], [-INF, 1e-320], [0.1] * 3_000]
     factors = [2.5, 0.0, *BAD_NUMBERS, -1e300]
