@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
 
 
+def in_micros(span: timedelta) -> int:
+    """A length of time in the unit of ``unix_micros``."""
+    return span // timedelta(microseconds=1)
+
+
 def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date((_floor_micros(timestamp, DAY_MICROS) / DAY_MICROS).cast("int"))

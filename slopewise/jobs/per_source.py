@@ -61,7 +61,7 @@ def warm_start_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
         )
     )
     observations = sourced_set(spark, data_dir, keep=["arrived_at"])
-    dated = lookup(observations.deliveries, states.select("source_id", "valid_from"), "source_id")
+    dated = lookup(observations.sortable(), states.select("source_id", "valid_from"), "source_id")
     newer = observations.derive(dated.where("valid_from IS NULL OR arrived_at >= valid_from"))
     trained = continue_per_key(states, newer, "source_id", MOMENTUM.replace(epochs=1, blocks=1))
     changes = trained.selectExpr(

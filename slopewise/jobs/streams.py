@@ -22,7 +22,8 @@ from slopewise.optimizers import Batch
 from slopewise.sources.tables import read_table, stream_table
 from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_LABEL, FLAT_WIDTH, current_models, flat_examples
 from slopewise.storage.tables import Workspace
-from slopewise.streaming.monitoring import watch_hourly_error, watch_late_labels
+from slopewise.streaming.late_labels import watch_late_labels
+from slopewise.streaming.monitoring import watch_hourly_error
 from slopewise.streaming.online import learn_per_key
 from slopewise.streaming.periodic import learn_by_period
 from slopewise.streaming.replay import Replay

@@ -20,8 +20,10 @@ MOST_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Left-join rows that have a ``row_id`` to a table with one narrow row per key.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str = "row_id", broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Left-join rows, which ``spread_by`` tells apart, to a table with one narrow row per key.
 
     The table is counted first, so it should be stored or cached. If it is too large to broadcast, every key
     with more rows than a partition's fair share is salted over as many partitions as it would fill.
@@ -34,7 +36,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, broadcast_rows: int = BR
         marked = frame.join(busy, F.expr(f"`{key}` <=> _busy_key"), "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_busy_key", "_salts")
 
-    spread = salted(rows, "pmod(hash(row_id), coalesce(_salts, 1))")
+    spread = salted(rows, f"pmod(hash(`{spread_by}`), coalesce(_salts, 1))")
     repeated = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return spread.join(repeated, [key, "_salt"], "left").drop("_salt")
 

@@ -93,9 +93,9 @@ class SnapshotTable(Table):
 class LogTable(Table):
     """A table that is the union of its commits."""
 
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return self._load(list(self.commits().values()))
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows appended so far, from the commit with the number ``since`` on."""
+        return self._load([folder for number, folder in self.commits().items() if number >= since])
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. A repeated ``number`` is ignored, which makes a retried append harmless."""

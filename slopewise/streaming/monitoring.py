@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.calendar import utc_day, utc_hour
+from slopewise.functions.calendar import in_micros, utc_hour
 from slopewise.functions.model import prediction_by_row
 from slopewise.operators.joins import lookup
 from slopewise.plans.execution import cached
 from slopewise.storage.tables import Workspace
-from slopewise.streaming.runner import add_to_totals, catch_up, distinct_in_arrival_order
+from slopewise.streaming.runner import catch_up
 from slopewise.training_set import TrainingSet
 
 
@@ -32,60 +32,19 @@ def watch_hourly_error(
         with cached(batch):
             scored = lookup(batch, weights, key).where("weights IS NOT NULL")
             error = prediction_by_row("features", "weights", arrivals.width) - F.col("label")
+            delay = F.unix_micros("arrived_at") - F.unix_micros("observed_at")
             amounts = scored.select(
                 utc_hour("observed_at").alias("hour_start"),
                 F.lit(1).alias("n_rows"),
-                (_micros_between("observed_at", "arrived_at") > _micros(late_after)).cast("int").alias("n_late"),
+                (delay > in_micros(late_after)).cast("int").alias("n_late"),
                 error.alias("error"),
                 (error * error).alias("squared_error"),
             )
-            add_to_totals(table, amounts, ["hour_start"], number)
+            sums = [F.sum(name).alias(name) for name in amounts.columns[1:]]
+            table.replace(amounts.unionByName(table.read()).groupBy("hour_start").agg(*sums).coalesce(1), number)
 
     with cached(models.select(key, "weights")) as weights:
         catch_up(arrivals.rows.where("observed_at IS NOT NULL").dropDuplicates(["row_id"]), table, add)
     return table.read().selectExpr(
         "hour_start", "n_rows", "n_late", "error / n_rows AS bias", "squared_error / n_rows AS mse"
     )
-
-
-def watch_late_labels(
-    predictions: DataFrame, updates: DataFrame, workspace: Workspace, earliest: timedelta, latest: timedelta
-) -> DataFrame:
-    """Match a stream of predictions with a stream of labels and keep totals per UTC day of the labels.
-
-    Both streams have ``row_id`` and ``arrived_at`` and advance together in arrival order. The first has
-    ``prediction``, the second ``update_id`` and ``label``. A label matches if it arrives between ``earliest``
-    and ``latest`` after its prediction, and those limits also bound the state of the join. The result has
-    ``arrival_day``, ``n_matched``, ``n_unmatched`` and ``mse``.
-
-    Every label is counted when it comes and again if it matches. An outer join would instead hold back the
-    unmatched ones until the watermark has passed, which never happens at the end of a stream.
-    """
-    table = workspace.table("daily_error", "arrival_day date, n_labels bigint, n_matched bigint, squared_error double")
-    labels = distinct_in_arrival_order(updates, "update_id")
-    predicted = distinct_in_arrival_order(predictions, "row_id").selectExpr(
-        "row_id AS predicted_id", "clock AS predicted_at", "prediction"
-    )
-    in_time = F.expr(
-        f"""row_id = predicted_id
-        AND clock >= predicted_at + INTERVAL {_micros(earliest)} MICROSECONDS
-        AND clock <= predicted_at + INTERVAL {_micros(latest)} MICROSECONDS"""
-    )
-    day = utc_day("arrived_at").alias("arrival_day")
-    matches = labels.join(predicted, in_time).select(
-        day, F.expr("0 AS n_labels"), F.expr("1 AS n_matched"), F.expr("pow(prediction - label, 2) AS squared_error")
-    )
-    arrivals = labels.select(day, F.expr("1 AS n_labels"), F.expr("0 AS n_matched"), F.expr("0D AS squared_error"))
-
-    catch_up(arrivals.unionByName(matches), table, lambda batch, no: add_to_totals(table, batch, ["arrival_day"], no))
-    return table.read().selectExpr(
-        "arrival_day", "n_matched", "n_labels - n_matched AS n_unmatched", "try_divide(squared_error, n_matched) AS mse"
-    )
-
-
-def _micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
-
-
-def _micros_between(start: str, end: str) -> Column:
-    return F.unix_micros(end) - F.unix_micros(start)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.calendar import DAY_MICROS
-from slopewise.storage.tables import SnapshotTable, Table
+from slopewise.storage.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +31,6 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _SETTINGS_LOCK = threading.Lock()
 
@@ -73,12 +72,6 @@ def catch_up(
         logger.warning("%s: %d rows came more than %s out of order and were ignored", table.path, dropped, DISORDER)
 
 
-def add_to_totals(table: SnapshotTable, amounts: DataFrame, keys: Sequence[str], number: int) -> None:
-    """Upsert running sums: add the other columns of ``amounts`` to those stored under the same keys."""
-    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
-    table.replace(amounts.unionByName(table.read()).groupBy(*keys).agg(*sums).coalesce(1), number)
-
-
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A starting query copies its session's settings, so they need to hold only while it starts."""

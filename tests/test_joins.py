@@ -18,7 +18,7 @@ def test_lookup_keeps_every_row_on_either_path(spark, settings, broadcast_rows):
     rows = [(row_id, [7, 7, None, row_id % 500][row_id % 4]) for row_id in range(3_000)]
     values = {key: key / 2 for key in range(300)}
     table = small_frame(spark, values.items(), "key int, value double")
-    joined = lookup(small_frame(spark, rows, "row_id bigint, key int"), table, "key", broadcast_rows)
+    joined = lookup(small_frame(spark, rows, "row_id bigint, key int"), table, "key", "row_id", broadcast_rows)
     assert sorted(joined.select("row_id", "value").collect()) == [(row_id, values.get(key)) for row_id, key in rows]
 
 

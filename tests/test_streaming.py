@@ -7,8 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from slopewise import Batch, from_columns
 from slopewise.jobs import streams
+from slopewise.operators.preparation import all_finite
 from slopewise.sources.tables import stream_table
 from slopewise.storage.tables import Table, Workspace
+from slopewise.streaming.late_labels import watch_late_labels
 from slopewise.streaming.periodic import learn_by_period
 from tests.support import expected, tables
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
@@ -50,6 +52,16 @@ def test_crashes_before_and_after_a_commit(spark, tmp_path, monkeypatch, job):
     assert_same_rows(rows_of(run()), getattr(expected, job)(t) if hasattr(expected, job) else sql_rows(job, t))
 
 
+def test_late_labels_match_in_any_order(spark, tmp_path):
+    t = tables.write_tables(tmp_path / "data", tables.awkward(), files=3)
+    observations = stream_table(spark, str(t.folder), "observations", batch_bytes=1).where(all_finite("v1", "v2"))
+    predictions = observations.selectExpr("row_id", "arrived_at", "1.5D * v1 + v2 AS prediction")
+    updates = stream_table(spark, str(t.folder), "label_updates", batch_bytes=1).where(all_finite("w"))
+    labels = updates.withColumnRenamed("w", "label")
+    days = watch_late_labels(predictions, labels, Workspace(spark, tmp_path / "output"), -HOUR, 72 * HOUR)
+    assert_same_rows(rows_of(days), sql_rows("stream_late_label_error", t))
+
+
 def test_a_straggler_revises_its_hour_and_the_later_ones(spark, tmp_path):
     def arrive(file, *minutes):
         rows = [(m, 1, 100.0 + m, 90.0, 300.0 - m, None, START + m * HOUR / 60) for m in minutes]
