@@ -15,7 +15,7 @@ from slopewise.operators.preparation import (
     assemble,
     check_examples,
     first_bad_element,
-    sortable,
+    uncrowded,
     with_outcome,
 )
 from slopewise.plans.execution import union_all
@@ -80,7 +80,7 @@ def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | N
     Each block has its own folder, whose files are sorted by id and cover consecutive ranges, so a block can
     be read alone. Unusable rows go to the quarantine with the reason. A rerun replaces the table.
     """
-    examples = assign_blocks(flat_examples(sortable(read_table(spark, data_dir, "observations"))))
+    examples = assign_blocks(flat_examples(uncrowded(read_table(spark, data_dir, "observations"))))
     checked = with_outcome(check_examples(examples, FLAT_WIDTH))
     table = Workspace(spark, output_dir).table("training", partition_by=[OUTCOME, "block_id"])
     layout = [OUTCOME, "block_id", "row_id"]

@@ -11,7 +11,7 @@ from slopewise.functions.numbers import is_finite, is_finite_vector, vector_lite
 from slopewise.jobs._settings import HELD_OUT_BLOCK
 from slopewise.operators.joins import as_of, lookup
 from slopewise.operators.pooling import fit_pooled
-from slopewise.operators.preparation import all_finite, sortable
+from slopewise.operators.preparation import all_finite, uncrowded
 from slopewise.operators.selection import best_of, cross_validate, fit_on_blocks
 from slopewise.operators.standardization import standardize
 from slopewise.optimizers import DEFAULT_BLOCKS, Batch, MiniBatch
@@ -42,7 +42,7 @@ def score_observations(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     observations = read_table(spark, data_dir, "observations").drop("arrived_at")
     versions = model_versions(spark, data_dir).drop("velocity")
-    matched = as_of(sortable(observations), versions, "source_id", "observed_at", "valid_from", "state_id")
+    matched = as_of(uncrowded(observations), versions, "source_id", "observed_at", "valid_from", "state_id")
     predicted = F.when(all_finite(*FLAT_FEATURES), F.expr("v1 * weights[0] + v2 * weights[1]"))
     residual = F.when(is_finite("w"), predicted - F.col("w"))
     scores = matched.select("row_id", "state_id", predicted.alias("prediction"), residual.alias("residual"))

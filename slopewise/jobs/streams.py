@@ -17,7 +17,7 @@ from slopewise.functions.model import prediction
 from slopewise.functions.numbers import is_finite
 from slopewise.jobs._reporting import pair
 from slopewise.jobs._settings import BOLD_BATCH, FLAT_PROBE, RATE
-from slopewise.operators.preparation import ACCEPTED, OUTCOME, all_finite, from_columns
+from slopewise.operators.preparation import ACCEPTED, OUTCOME, all_finite, from_columns, uncrowded
 from slopewise.optimizers import Batch
 from slopewise.sources.tables import read_table, stream_table
 from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_LABEL, FLAT_WIDTH, current_models, flat_examples
@@ -31,7 +31,7 @@ from slopewise.streaming.training_table import collect_examples
 from slopewise.training_set import TrainingSet
 
 #: About this much of a table's files makes one micro-batch.
-BATCH_BYTES = 64 << 30
+BATCH_BYTES = 4 << 40
 #: A replay has at least this many periods.
 PERIODS = 2
 
@@ -41,10 +41,9 @@ def stream_training_table(
 ) -> DataFrame:
     """Stream the observations into the table ``training``, each once, and count it by arrival day and block."""
     arrivals = stream_table(spark, data_dir, "observations", batch_bytes)
-    examples = flat_examples(arrivals, keep=[utc_day("arrived_at").alias("arrival_day")])
-    stored = collect_examples(examples, FLAT_WIDTH, Workspace(spark, output_dir))
+    stored = collect_examples(flat_examples(arrivals, keep=["arrived_at"]), FLAT_WIDTH, Workspace(spark, output_dir))
     is_accepted = F.col(OUTCOME) == ACCEPTED
-    return stored.groupBy("arrival_day", "block_id").agg(
+    return stored.groupBy(utc_day(F.timestamp_micros("arrived_micros")).alias("arrival_day"), "block_id").agg(
         F.count_if(is_accepted).alias("n_stored"),
         F.count_if(~is_accepted).alias("n_quarantined"),
         F.sum(F.when(is_accepted, F.col("label"))).alias("label_sum"),
@@ -65,7 +64,7 @@ def stream_batch_refit(
 ) -> DataFrame:
     """After each day of arrivals, continue full-batch descent on everything so far and publish the weights."""
     workspace = Workspace(spark, output_dir)
-    replay = _replay(workspace, data_dir, periods, "observations")
+    replay = _replay_observations(workspace, data_dir, periods)
     arrivals = _usable(replay.stream("observations"))
     days = replay.run(lambda: learn_by_period(arrivals, workspace, "1 day", BOLD_BATCH, cumulative=True))
     day = utc_day("period_start").alias("arrival_day")
@@ -77,7 +76,7 @@ def stream_hourly_minibatch(
 ) -> DataFrame:
     """Test the model on each hour of arrivals, then make one mini-batch update from that hour."""
     workspace = Workspace(spark, output_dir)
-    replay = _replay(workspace, data_dir, periods, "observations")
+    replay = _replay_observations(workspace, data_dir, periods)
     arrivals, one_update = _usable(replay.stream("observations")), Batch(RATE, epochs=1)
     hours = replay.run(lambda: learn_by_period(arrivals, workspace, "1 hour", one_update, cumulative=False))
     return hours.select(F.expr("period_start AS hour_start"), F.expr("n_new AS n_rows"), "mse_before", *pair())
@@ -88,7 +87,7 @@ def stream_sgd_per_source(
 ) -> DataFrame:
     """Keep one model per source that predicts each arriving row and then learns from it."""
     workspace = Workspace(spark, output_dir)
-    replay = _replay(workspace, data_dir, periods, "observations")
+    replay = _replay_observations(workspace, data_dir, periods)
     arrivals = _usable(replay.stream("observations"), "source_id")
     models = replay.run(lambda: learn_per_key(arrivals, "source_id", workspace, RATE))
     online_mse = F.expr("squared_error / n_rows AS online_mse")
@@ -103,7 +102,8 @@ def stream_late_label_error(
     A label matches from one hour before to 72 hours after the arrival of its observation.
     """
     workspace = Workspace(spark, output_dir)
-    replay = _replay(workspace, data_dir, periods, "observations", "label_updates")
+    tables = {name: read_table(spark, data_dir, name) for name in ("observations", "label_updates")}
+    replay = Replay(workspace, tables, periods)
     predictable = replay.stream("observations").where(all_finite(*FLAT_FEATURES))
     predictions = flat_examples(predictable, keep=["arrived_at"]).select(
         "row_id", "arrived_at", prediction("features", FLAT_PROBE).alias("prediction")
@@ -113,8 +113,10 @@ def stream_late_label_error(
     return replay.run(lambda: watch_late_labels(predictions, updates, workspace, earliest, latest))
 
 
-def _replay(workspace: Workspace, data_dir: str, periods: int, *tables: str) -> Replay:
-    return Replay(workspace, {name: read_table(workspace.spark, data_dir, name) for name in tables}, periods)
+def _replay_observations(workspace: Workspace, data_dir: str, periods: int) -> Replay:
+    """Stateful deduplication sends all copies of a row to one task, so a flood of copies is not replayed."""
+    history = uncrowded(read_table(workspace.spark, data_dir, "observations"))
+    return Replay(workspace, {"observations": history}, periods)
 
 
 def _usable(observations: DataFrame, *keep: str) -> TrainingSet:

@@ -68,8 +68,8 @@ def from_vectors(examples: DataFrame, width: int, has_repeats: bool = False) ->
     return TrainingSet(usable, width, Origin(examples, "row_id" if has_repeats else None))
 
 
-def sortable(table: DataFrame) -> DataFrame:
-    """A table with repeated rows, made safe for a sort by ``row_id`` that drops the repeats itself."""
+def uncrowded(table: DataFrame) -> DataFrame:
+    """A table with repeated rows, made safe for a step that brings a row's copies together to drop them."""
     return table.dropDuplicates(["row_id"]) if Origin(table, "row_id").is_crowded() else table
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,9 +93,10 @@ class SnapshotTable(Table):
 class LogTable(Table):
     """A table that is the union of its commits."""
 
-    def read(self, since: int = 0) -> DataFrame:
-        """The rows appended so far, from the commit with the number ``since`` on."""
-        return self._load([folder for number, folder in self.commits().items() if number >= since])
+    def read(self, numbers: Container[int] | None = None) -> DataFrame:
+        """All rows appended so far, or those of the commits with the given numbers."""
+        commits = self.commits().items()
+        return self._load([folder for number, folder in commits if numbers is None or number in numbers])
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. A repeated ``number`` is ignored, which makes a retried append harmless."""

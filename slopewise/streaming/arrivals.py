@@ -1,0 +1,60 @@
+"""Storing each row of a stream once, however late its copies come."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from slopewise.plans.execution import small_frame
+from slopewise.storage.tables import Workspace
+
+_SPANS = "batch bigint, first_micros bigint, last_micros bigint"
+
+
+def arrived_micros() -> Column:
+    """``arrived_at`` as a number, for which Parquet keeps the statistics that let a scan skip files."""
+    return F.unix_micros("arrived_at").alias("arrived_micros")
+
+
+class ArrivalLog:
+    """An append-only table of rows with ``arrived_micros``, in which the ``identifier`` columns are unique.
+
+    Without a limit on lateness, Spark's streaming deduplication would hold every id as state for good. But the
+    copies of a row share its arrival time. The log therefore notes the span of arrival times of each batch, and
+    checks a new batch only against the stored batches that overlap it. Order affects the cost, not the result.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: StructType,
+        identifier: Sequence[str] = ("row_id",),
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        self.table = workspace.log(name, schema, partition_by)
+        self._spans = workspace.table(f"{name}_spans", _SPANS)
+        self._identifier = list(identifier)
+
+    def add(self, batch: DataFrame, number: int, reach_micros: int = 0) -> tuple[DataFrame, DataFrame]:
+        """Store the unseen rows of a batch. Repeating the call for the same batch changes nothing.
+
+        The result is those rows, and the rows of earlier batches up to ``reach_micros`` around their span.
+        """
+        spark, earlier_spans = self.table.spark, self._spans.read().where(f"batch < {number}")
+        first, last = batch.agg(*(F.zeroifnull(end("arrived_micros")) for end in (F.min, F.max))).first()
+        low, high = first - reach_micros, last + reach_micros
+        overlapping = earlier_spans.where(f"first_micros <= {high} AND last_micros >= {low}").collect()
+        nearby = self.table.read({span.batch for span in overlapping}).where(F.col("arrived_micros").between(low, high))
+
+        unseen = batch.dropDuplicates(self._identifier).join(nearby, self._identifier, "left_anti")
+        if self.table.partition_by:
+            unseen = unseen.sortWithinPartitions(*self.table.partition_by, *self._identifier)
+        spans = earlier_spans.union(small_frame(spark, [(number, first, last)], _SPANS)).coalesce(1)
+        # The span goes first, since a batch counts as done once its rows are stored.
+        self._spans.replace(spans, number)
+        self.table.append(unseen, number)
+        return self.table.read({number}), nearby

@@ -1,8 +1,8 @@
 """Measuring predictions against labels that arrive on a stream of their own.
 
 Spark's stream-stream join would hold days of predictions as state and send all labels of one row to one task.
-Here each micro-batch is appended to a columnar log instead, and is matched against the days of the log that it
-can reach with an ordinary join, which can be salted. The order in which rows come affects only the cost.
+Here each micro-batch is appended to an arrival log instead, and is matched against the part of the log that it
+can reach with an ordinary join, which can be salted.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from slopewise.functions.calendar import in_micros, utc_day
 from slopewise.operators.joins import lookup
 from slopewise.plans.execution import cached, union_all
 from slopewise.storage.tables import Workspace
-from slopewise.streaming.runner import catch_up
-
-_DAILY = "arrival_day date, first_batch bigint, n_labels bigint, n_matched bigint, squared_error double"
+from slopewise.streaming.arrivals import ArrivalLog, arrived_micros
+from slopewise.streaming.runner import add_to_totals, catch_up
 
 
 def watch_late_labels(
@@ -30,49 +29,37 @@ def watch_late_labels(
     ``update_id`` and ``label``. A label matches if it arrives between ``earliest`` and ``latest`` after its
     prediction. The result has ``arrival_day``, ``n_matched``, ``n_unmatched`` and ``mse``.
     """
+    both = union_all(
+        [
+            predictions.selectExpr("false AS is_label", "row_id AS id", "row_id", "arrived_at", "prediction"),
+            updates.selectExpr("true AS is_label", "update_id AS id", "row_id", "arrived_at", "label"),
+        ]
+    )
+    arrivals = both.select("*", arrived_micros()).drop("arrived_at")
+    log = ArrivalLog(workspace, "arrivals", arrivals.schema, identifier=["id", "is_label"])
+    daily = workspace.table("daily_error", "arrival_day date, n_labels bigint, n_matched bigint, squared_error double")
     delays = in_micros(earliest), in_micros(latest)
-    reach = max(map(abs, delays))
-    log, daily = workspace.log("arrivals"), workspace.table("daily_error", _DAILY)
-    arrival_day = utc_day(F.timestamp_micros("micros")).alias("arrival_day")
-
-    def within_reach(new: DataFrame, number: int) -> DataFrame:
-        first, last = new.agg(F.zeroifnull(F.min("micros")) - reach, F.zeroifnull(F.max("micros")) + reach).first()
-        days = daily.read().where(F.col("arrival_day") >= utc_day(F.timestamp_micros(F.lit(first))))
-        (oldest,) = days.agg(F.least(F.min("first_batch"), F.lit(number))).first()
-        return log.read(since=oldest).where(F.col("micros").between(first, last))
 
     def add(batch: DataFrame, number: int) -> None:
-        log.append(batch.withColumn("first_batch", F.lit(number).cast("bigint")), number)
-        new = log.read(since=number)
-        nearby = within_reach(new, number)
-        labels = _first_deliveries(nearby.where("update_id IS NOT NULL"), "update_id", "row_id", "label")
-        predicted = _first_deliveries(nearby.where("update_id IS NULL"), "row_id", "prediction")
-        with cached(predicted.join(labels.select("row_id").distinct(), "row_id", "left_semi")) as wanted:
-            amounts = _new_amounts(labels, wanted, number, delays).withColumn("arrival_day", arrival_day)
-            rows = union_all([daily.read(), amounts, new.select(arrival_day, "first_batch")])
-            sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_labels", "n_matched", "squared_error")]
-            totals = rows.groupBy("arrival_day").agg(F.min("first_batch").alias("first_batch"), *sums)
-            daily.replace(totals.coalesce(1), number)
-
-    both = union_all([predictions, updates]).withColumn("micros", F.unix_micros("arrived_at"))
-    catch_up(both.select("row_id", "micros", "prediction", "update_id", "label"), daily, add)
-    labelled_days = daily.read().where("n_labels > 0").withColumn("mse", F.try_divide("squared_error", "n_matched"))
-    return labelled_days.selectExpr("arrival_day", "n_matched", "n_labels - n_matched AS n_unmatched", "mse")
-
+        new, earlier = log.add(batch, number, reach_micros=max(map(abs, delays)))
+        rows = union_all([new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))])
+        labels = rows.where("is_label").drop("prediction")
+        labelled = rows.where("NOT is_label").join(labels.select("row_id").distinct(), "row_id", "left_semi")
+        with cached(labelled):
+            add_to_totals(daily, _new_amounts(labels, labelled, delays), "arrival_day", number)
 
-def _first_deliveries(rows: DataFrame, identifier: str, *values: str) -> DataFrame:
-    """Each row once, with the number of the batch that brought it first."""
-    return rows.groupBy(identifier).agg(*(F.min(name).alias(name) for name in ("first_batch", "micros", *values)))
+    catch_up(arrivals, daily, add)
+    days = daily.read().withColumn("mse", F.try_divide("squared_error", "n_matched"))
+    return days.selectExpr("arrival_day", "n_matched", "n_labels - n_matched AS n_unmatched", "mse")
 
 
-def _new_amounts(labels: DataFrame, predictions: DataFrame, number: int, delays: tuple[int, int]) -> DataFrame:
+def _new_amounts(labels: DataFrame, predictions: DataFrame, delays: tuple[int, int]) -> DataFrame:
     """What a batch adds. A label counts when it comes, and a match when the later of its two rows comes."""
-    renamed = predictions.withColumnsRenamed({"micros": "predicted_at", "first_batch": "predicted_in"})
-    in_time = f"micros - predicted_at BETWEEN {delays[0]} AND {delays[1]}"
-    is_new_match = f"{in_time} AND greatest(first_batch, predicted_in) = {number}"
-    return lookup(labels, renamed, "row_id", spread_by="update_id").selectExpr(
-        "micros",
-        f"int(first_batch = {number}) AS n_labels",
-        f"int({is_new_match}) AS n_matched",
-        f"IF({is_new_match}, pow(prediction - label, 2), 0) AS squared_error",
+    partners = predictions.selectExpr("row_id", "prediction", "arrived_micros AS made_micros", "is_new AS just_made")
+    is_new_match = f"(is_new OR just_made) AND arrived_micros - made_micros BETWEEN {delays[0]} AND {delays[1]}"
+    return lookup(labels, partners, "row_id", spread_by="id").select(
+        utc_day(F.timestamp_micros("arrived_micros")).alias("arrival_day"),
+        F.expr("IF(is_new, 1, 0) AS n_labels"),
+        F.expr(f"IF({is_new_match}, 1, 0) AS n_matched"),
+        F.expr(f"IF({is_new_match}, pow(prediction - label, 2), 0) AS squared_error"),
     )

@@ -12,39 +12,40 @@ from slopewise.functions.model import prediction_by_row
 from slopewise.operators.joins import lookup
 from slopewise.plans.execution import cached
 from slopewise.storage.tables import Workspace
-from slopewise.streaming.runner import catch_up
+from slopewise.streaming.arrivals import ArrivalLog, arrived_micros
+from slopewise.streaming.runner import add_to_totals, catch_up
 from slopewise.training_set import TrainingSet
 
 
 def watch_hourly_error(
     arrivals: TrainingSet, models: DataFrame, key: str, workspace: Workspace, late_after: timedelta
 ) -> DataFrame:
-    """Score a stream with the ``weights`` of each row's key and keep totals per UTC hour of ``observed_at``.
+    """Score a stream with the ``weights`` of each row's key, and keep the table ``hourly_error``.
 
-    The stream may come in any order. A row counts in its own hour however late it is, and rows without a
-    model or a time are skipped. The result has ``hour_start``, ``n_rows``, ``n_late``, ``bias`` and ``mse``.
+    The stream may come in any order and repeat rows. A row counts in the UTC hour of its ``observed_at``, however
+    late it is. Rows without a model or a time are skipped. The result has ``hour_start``, ``n_rows``, ``n_late``,
+    ``bias`` and ``mse``.
     """
-    table = workspace.table(
+    delay = F.unix_micros("arrived_at") - F.unix_micros("observed_at")
+    timing = [utc_hour("observed_at").alias("hour_start"), (delay > in_micros(late_after)).alias("is_late")]
+    timed = arrivals.rows.where("observed_at IS NOT NULL")
+    rows = timed.select("row_id", key, "features", "label", arrived_micros(), *timing)
+    log = ArrivalLog(workspace, "arrivals", rows.schema)
+    hourly = workspace.table(
         "hourly_error", "hour_start timestamp, n_rows bigint, n_late bigint, error double, squared_error double"
     )
 
     def add(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            scored = lookup(batch, weights, key).where("weights IS NOT NULL")
-            error = prediction_by_row("features", "weights", arrivals.width) - F.col("label")
-            delay = F.unix_micros("arrived_at") - F.unix_micros("observed_at")
-            amounts = scored.select(
-                utc_hour("observed_at").alias("hour_start"),
-                F.lit(1).alias("n_rows"),
-                (delay > in_micros(late_after)).cast("int").alias("n_late"),
-                error.alias("error"),
-                (error * error).alias("squared_error"),
-            )
-            sums = [F.sum(name).alias(name) for name in amounts.columns[1:]]
-            table.replace(amounts.unionByName(table.read()).groupBy("hour_start").agg(*sums).coalesce(1), number)
+        new, _ = log.add(batch, number)
+        error = prediction_by_row("features", "weights", arrivals.width) - F.col("label")
+        scored = lookup(new, weights, key).where("weights IS NOT NULL").withColumn("error", error)
+        amounts = scored.selectExpr(
+            "hour_start", "1 AS n_rows", "int(is_late) AS n_late", "error", "error * error AS squared_error"
+        )
+        add_to_totals(hourly, amounts, "hour_start", number)
 
     with cached(models.select(key, "weights")) as weights:
-        catch_up(arrivals.rows.where("observed_at IS NOT NULL").dropDuplicates(["row_id"]), table, add)
-    return table.read().selectExpr(
+        catch_up(rows, hourly, add)
+    return hourly.read().selectExpr(
         "hour_start", "n_rows", "n_late", "error / n_rows AS bias", "squared_error / n_rows AS mse"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.calendar import DAY_MICROS
-from slopewise.storage.tables import Table
+from slopewise.storage.tables import SnapshotTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def catch_up(
 
     def once(batch: DataFrame, number: int) -> None:
         if number in table.commits():
-            # The stateful operators upstream still have to see the batch.
+            # Any stateful operators upstream still have to see the batch.
             batch.write.format("noop").mode("append").save()
         else:
             commit_batch(batch, number)
@@ -72,6 +72,12 @@ def catch_up(
         logger.warning("%s: %d rows came more than %s out of order and were ignored", table.path, dropped, DISORDER)
 
 
+def add_to_totals(table: SnapshotTable, amounts: DataFrame, key: str, number: int) -> None:
+    """Upsert running sums per period: add the other columns of ``amounts`` to those stored under the same key."""
+    sums = [F.sum(name).alias(name) for name in amounts.columns if name != key]
+    table.replace(amounts.unionByName(table.read()).groupBy(key).agg(*sums).coalesce(1), number)
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A starting query copies its session's settings, so they need to hold only while it starts."""
