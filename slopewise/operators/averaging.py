@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.operators.blocks import assign_blocks, blocks_for, in_visiting_order
+from slopewise.operators.blocks import assign_blocks, blocks_for
 from slopewise.operators.fitting import plan_epochs
 from slopewise.optimizers import Normalized, Sgd
 from slopewise.plans.execution import cached, top
@@ -65,11 +65,12 @@ def fit_normalized_in_parallel(training: TrainingSet, optimizer: Normalized) ->
         return [mean for _, mean in sorted(means.collect())]
 
     blocked = assign_blocks(training.rows, optimizer.blocks)
-    sharded = blocked.withColumn("lane", F.pmod(F.xxhash64("row_id"), F.lit(shards)))
-    with cached(pack(in_visiting_order(sharded, "lane"))) as packs:
+    sharded = blocked.withColumn("lane", F.pmod(F.hash("row_id"), F.lit(shards))).repartitionById(shards, "lane")
+    with cached(pack(sharded.sortWithinPartitions("block_id", "row_id"))) as packs:
         for factor in lengthening:
             weights = averaged_pass(packs, factor)
     if n_closing:
         closing = top(blocked, n_closing, F.desc("block_id"), F.desc("row_id"))
-        weights = averaged_pass(pack(in_visiting_order(closing).withColumn("lane", F.lit(0))), 1.0)
+        in_order = closing.coalesce(1).sortWithinPartitions("block_id", "row_id")
+        weights = averaged_pass(pack(in_order.withColumn("lane", F.lit(0))), 1.0)
     return np.array(weights), n_rows

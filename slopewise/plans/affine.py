@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.optimizers import Momentum, Sgd
-from slopewise.plans.batches import example_columns, example_matrix, with_positions, without_repeats
+from slopewise.plans.batches import example_column, to_matrix, with_positions, without_repeats
 from slopewise.plans.panels import Panels
 from slopewise.plans.summaries import SUMMARY_COLUMNS, Merger, join_stretches, summary_batch
 
@@ -34,15 +34,15 @@ def row_step_maps(ordered: DataFrame, width: int, runs: Sequence[tuple[Sgd | Mom
     """The step map of one pass over each group of rows, for several runs at once.
 
     Each run pairs an optimizer with the column that groups the rows for it, and these columns share a type.
-    Within a group, rows are taken in the order of ``ordered``. The result has the columns ``run_no`` (an
-    index into ``runs``), ``key``, ``n_rows`` and ``matrix``.
+    Within a group, rows are taken in the order of ``ordered``, and neighbours with the same ``row_id`` count
+    once. The result has the columns ``run_no`` (an index into ``runs``), ``key``, ``n_rows`` and ``matrix``.
     """
     size = map_size(width, [optimizer for optimizer, _ in runs])
     merger = Merger((size, size), compose)
     columns = sorted({column for _, column in runs})
 
     def summaries(part: pa.RecordBatch, starts: np.ndarray, column: str, position: int):
-        panels = Panels(example_matrix(part), starts)
+        panels = Panels(to_matrix(part["example"]), starts)
         for run_no, (optimizer, grouped_by) in enumerate(runs):
             if grouped_by == column:
                 maps, _ = panels.solve(optimizer.learning_rate, optimizer.momentum, size > width + 1)
@@ -60,7 +60,8 @@ def row_step_maps(ordered: DataFrame, width: int, runs: Sequence[tuple[Sgd | Mom
                     yield pa.concat_batches(list(summaries(part, starts, column, position)))
 
     groups = ["run_no", "key"]
-    partial = ordered.select(*columns, *example_columns(ordered)).mapInArrow(
+    ids = ["row_id"] if "row_id" in ordered.columns else []
+    partial = ordered.select(*columns, *ids, example_column()).mapInArrow(
         lambda batches: merger.within_task(summarize(batches), groups),
         f"run_no int, key {dict(ordered.dtypes)[columns[0]]}, {SUMMARY_COLUMNS}",
     )
@@ -78,7 +79,7 @@ def online_step_maps(ordered: DataFrame, width: int, key: str, learning_rate: fl
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for position, batch in with_positions(batches):
             for part, starts in merger.stretches(batch, [key]):
-                panels = Panels(example_matrix(part), starts)
+                panels = Panels(to_matrix(part["example"]), starts)
                 maps, residuals = panels.solve(learning_rate, momentum=0.0, velocity=False)
                 pairs = np.stack([maps, residuals.mT @ residuals], axis=1)
                 yield summary_batch(
@@ -88,7 +89,7 @@ def online_step_maps(ordered: DataFrame, width: int, key: str, learning_rate: fl
                     join_stretches(pairs, panels.first_panels, merger.join),
                 )
 
-    partial = ordered.select(key, "features", "label").mapInArrow(
+    partial = ordered.select(key, example_column()).mapInArrow(
         lambda batches: merger.within_task(summarize(batches), [key]),
         f"`{key}` {dict(ordered.dtypes)[key]}, {SUMMARY_COLUMNS}",
     )

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: A position holds the partition number above this many bits, and the offset in the partition below.
 OFFSET_BITS = 36
@@ -39,9 +40,9 @@ def without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield batch
 
 
-def example_columns(frame: DataFrame) -> list[str]:
-    """The columns of an example that a task needs. Rows taken in stored order have no ``row_id``."""
-    return [name for name in ("row_id", "features", "label") if name in frame.columns]
+def example_column() -> Column:
+    """``[x, y]`` as the single column ``example``. Spark's cost of sending a row to Arrow grows with its columns."""
+    return F.expr("array_append(features, label) AS example")
 
 
 def to_matrix(lists: pa.Array) -> np.ndarray:
@@ -55,11 +56,6 @@ def to_lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
-def example_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """One row ``[x, y]`` per example of the batch."""
-    return np.column_stack([to_matrix(batch["features"]), batch["label"].to_numpy()])
-
-
 def stretch_starts(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """The offsets at which a new stretch of rows with equal ``columns`` begins. Nulls are equal."""
     begins = np.zeros(batch.num_rows, dtype=bool)

@@ -15,7 +15,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.plans.batches import column_definitions, example_matrix, to_matrix, with_positions
+from slopewise.plans.batches import column_definitions, example_column, to_matrix, with_positions
 from slopewise.plans.summaries import SUMMARY_COLUMNS, Merger, summary_batch
 
 #: Up to this many features, plain ``sum`` columns beat matrix products over Arrow batches.
@@ -162,7 +162,7 @@ def _matrix_sums(rows: DataFrame, width: int, by: Sequence[str], copies: str | N
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for position, batch in with_positions(batches):
             for part, starts in merger.stretches(batch, by):
-                plain = example_matrix(part)
+                plain = to_matrix(part["example"])
                 counts = part[copies].to_numpy().astype(np.int64) if copies else np.ones(len(part), np.int64)
                 weighted = plain * counts[:, None] if copies else plain
                 pairs = zip(np.split(weighted, starts[1:]), np.split(plain, starts[1:]), strict=True)
@@ -173,7 +173,7 @@ def _matrix_sums(rows: DataFrame, width: int, by: Sequence[str], copies: str | N
                     np.stack([left.T @ right for left, right in pairs]),
                 )
 
-    partial = rows.select(*by, "features", "label", *([copies] if copies else [])).mapInArrow(
+    partial = rows.select(*by, example_column(), *([copies] if copies else [])).mapInArrow(
         lambda batches: merger.within_task(summarize(batches), by),
         ", ".join([*column_definitions(rows, by), SUMMARY_COLUMNS]),
     )

@@ -9,7 +9,7 @@ the shared folder. A lost executor costs one leg.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby, islice, product
 from operator import itemgetter
 
 import numpy as np
@@ -24,13 +24,14 @@ from slopewise.plans.adaptive_steps import advance
 from slopewise.plans.batches import (
     OFFSET_BITS,
     column_definitions,
-    example_matrix,
+    example_column,
     stretch_starts,
+    to_matrix,
     with_positions,
     without_repeats,
 )
 from slopewise.plans.epochs import VISIT_COLUMNS
-from slopewise.plans.execution import cached
+from slopewise.plans.execution import cached, union_all
 from slopewise.storage.folders import materialize, scratch_folder
 
 #: Session setting for the size of a leg, in bytes of features and labels.
@@ -51,7 +52,7 @@ def pack(ordered: DataFrame) -> DataFrame:
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for position, batch in with_positions(without_repeats(batches)):
             starts = stretch_starts(batch, ["lane", "block_id"])
-            examples = example_matrix(batch)
+            examples = to_matrix(batch["example"])
             edges = np.append(starts, len(batch))
             offsets = (edges * examples[0].nbytes).astype(np.int32)
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(examples.tobytes())]
@@ -65,7 +66,7 @@ def pack(ordered: DataFrame) -> DataFrame:
                 }
             )
 
-    rows = ordered.select("lane", F.col("block_id").cast("bigint"), "row_id", "features", "label")
+    rows = ordered.select("lane", F.col("block_id").cast("bigint"), "row_id", example_column())
     header = ", ".join(column_definitions(rows, ["lane", "block_id"]))
     return rows.mapInArrow(pack_batches, f"{header}, position bigint, n_rows bigint, examples binary")
 
@@ -83,25 +84,21 @@ def relay(packs: DataFrame, width: int, optimizer: Adaptive, start: Sequence[flo
     """
     limit = leg_rows(packs, width)
     if most_rows <= limit:
-        return visit(packs, width, optimizer, start)
+        return visit(packs.repartition("lane"), width, optimizer, start)
     with cached(packs):
         if packs.groupBy("lane").agg(F.sum("n_rows").alias("n_rows")).where(f"n_rows > {limit}").isEmpty():
-            return materialize(visit(packs, width, optimizer, start))
+            # Ranges spread a few long lanes more evenly than hashes do.
+            return materialize(visit(packs.repartitionByRange("lane"), width, optimizer, start))
         with scratch_folder(packs.sparkSession) as folder:
             return materialize(_visit_in_legs(_with_legs(packs, limit), width, optimizer, start, folder))
 
 
 def visit(
-    packs: DataFrame,
-    width: int,
-    optimizer: Adaptive,
-    start: Sequence[float] = (),
-    epoch: int | None = None,
-    batons: DataFrame | None = None,
+    packs: DataFrame, width: int, optimizer: Adaptive, start: Sequence[float], epoch: int | None = None
 ) -> DataFrame:
-    """Visit packs that hold at most one leg of each lane, in all epochs or in the given one.
+    """Visit packs that are partitioned by lane and hold at most one leg of each, in all epochs or in one.
 
-    A lane with a row in ``batons``, which is its last visit so far, goes on from there.
+    Among the packs of a lane may be a *baton*, its last visit so far. The lane then goes on from there.
     """
     schema = StructType.fromDDL(f"{column_definitions(packs, ['lane'])[0]}, {VISIT_COLUMNS}, is_last boolean")
     arrow_schema = to_arrow_schema(schema)
@@ -120,11 +117,7 @@ def visit(
         while some := list(islice(visits, _VISITS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    if batons is not None:
-        packs = packs.unionByName(batons, allowMissingColumns=True)
-    # Ranges spread a few lanes more evenly than hashes do, but finding them reads the packs once more.
-    by_lane = packs.repartitionByRange("lane") if packs.is_cached else packs.repartition("lane")
-    return by_lane.sortWithinPartitions("lane", F.asc_nulls_first("position")).mapInArrow(in_batches, schema)
+    return packs.sortWithinPartitions("lane", F.asc_nulls_first("position")).mapInArrow(in_batches, schema)
 
 
 def _visit_leg(
@@ -168,13 +161,13 @@ def _visit_in_legs(
     packs.write.partitionBy("leg").parquet(f"{folder}/packs", compression="none")
     stored = spark.read.schema(packs.schema).parquet(f"{folder}/packs")
     legs = sorted(row.leg for row in stored.select("leg").distinct().collect() if row.leg != _WHOLE)
-    short_lanes = visit(stored.where(f"leg = {_WHOLE}"), width, optimizer, start)
-
-    batons = None
-    for epoch in range(1, optimizer.epochs + 1):
-        for leg in legs:
-            path = f"{folder}/visits/{epoch}-{leg}"
-            visit(stored.where(f"leg = {leg}"), width, optimizer, start, epoch, batons).write.parquet(path)
-            batons = spark.read.schema(short_lanes.schema).parquet(path).where("is_last")
+    short_lanes = visit(stored.where(f"leg = {_WHOLE}").repartition("lane"), width, optimizer, start)
+
+    batons = []
+    for epoch, leg in product(range(1, optimizer.epochs + 1), legs):
+        path = f"{folder}/visits/{epoch}-{leg}"
+        due = union_all([stored.where(f"leg = {leg}"), *batons]).repartition("lane")
+        visit(due, width, optimizer, start, epoch).write.parquet(path)
+        batons = [spark.read.schema(short_lanes.schema).parquet(path).where("is_last")]
     finished = spark.read.schema(short_lanes.schema).parquet(f"{folder}/visits", recursiveFileLookup=True)
-    return short_lanes.unionByName(finished.where("NOT is_last")).unionByName(batons)
+    return union_all([short_lanes, finished.where("NOT is_last"), *batons])
