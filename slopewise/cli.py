@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.jobs import all_jobs
-from slopewise.jobs._reporting import recorded_fit
 from slopewise.operators.evaluation import with_mse
 from slopewise.operators.fitting import last_visits
 from slopewise.operators.preparation import assemble, from_columns, from_vectors
+from slopewise.operators.recording import recorded_fit
 from slopewise.optimizers import OPTIMIZERS
 from slopewise.storage.tables import Workspace
 

@@ -34,6 +34,11 @@ def dot(left: ColumnOrName, right: ColumnOrName, strict: bool = False) -> Column
     return _if_aligned(left, right, total, strict)
 
 
+def squared_norm(vector: ColumnOrName) -> Column:
+    """The dot product of a vector with itself."""
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, element: so_far + element * element)
+
+
 def scale(vector: ColumnOrName, factor: ColumnOrName | float) -> Column:
     """Every element times ``factor``. A null factor gives a null vector."""
     factor = F.lit(as_column(factor))

@@ -58,6 +58,7 @@ def block_sizes(spark: SparkSession, data_dir: str, blocks: int = 12) -> DataFra
         F.count("*").alias("n_rows"),
         F.count_if("usable").alias("n_usable"),
     )
+    # The unpartitioned window sees one row per block.
     return sizes.selectExpr("*", "int(count(*) OVER ()) AS n_blocks", "sum(n_usable) OVER () AS total_usable")
 
 

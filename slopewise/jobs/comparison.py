@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.blocks import block_of
-from slopewise.jobs._reporting import by_feature, pair, recorded_fit
+from slopewise.jobs._columns import by_feature, pair
 from slopewise.jobs._settings import (
     ALL_FIVE,
     BLOCKWISE,
@@ -27,6 +27,7 @@ from slopewise.operators.evaluation import lowest_error, with_mse
 from slopewise.operators.fitting import fit, last_visits
 from slopewise.operators.per_key import fit_per_key
 from slopewise.operators.preparation import from_columns
+from slopewise.operators.recording import recorded_fit
 from slopewise.optimizers import Batch, MiniBatch, Momentum, Normalized, Optimizer, Sgd
 from slopewise.plans.execution import small_frame
 from slopewise.sources.line import line

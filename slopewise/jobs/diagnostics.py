@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.model import prediction_by_row
-from slopewise.jobs._reporting import pair
+from slopewise.jobs._columns import pair
 from slopewise.jobs._settings import BATCH, BOLD_BATCH, SGD
 from slopewise.operators import evaluation
 from slopewise.operators.fitting import final_weights

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slopewise.jobs._reporting import pair
+from slopewise.jobs._columns import pair
 from slopewise.jobs._settings import FLAT_PROBE, NORMALIZED, VECTOR_PROBE, WIDE_PROBE
 from slopewise.operators.blocks import assign_blocks
 from slopewise.operators.gradients import gradient_totals, with_gradients, with_normalized_steps

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.jobs._reporting import by_feature, pair
+from slopewise.jobs._columns import by_feature, pair
 from slopewise.jobs._settings import BOLD_BATCH, MOMENTUM
 from slopewise.operators.evaluation import mean_squared_errors
 from slopewise.operators.fitting import final_weights, fit, last_visits

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.blocks import block_of
 from slopewise.functions.matrices import mean_squared_error
-from slopewise.jobs._reporting import pair
+from slopewise.jobs._columns import pair
 from slopewise.jobs._settings import BOLD_BATCH, HELD_OUT_BLOCK, MOMENTUM, NORMALIZED, SGD
 from slopewise.operators.joins import lookup
 from slopewise.operators.per_key import continue_per_key, fit_per_key

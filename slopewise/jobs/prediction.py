@@ -12,9 +12,9 @@ from slopewise.jobs._settings import HELD_OUT_BLOCK
 from slopewise.operators.joins import as_of, lookup
 from slopewise.operators.pooling import fit_pooled
 from slopewise.operators.preparation import all_finite, uncrowded
-from slopewise.operators.selection import best_of, cross_validate, fit_on_blocks
+from slopewise.operators.selection import choose_optimizer, fit_on_blocks
 from slopewise.operators.standardization import standardize
-from slopewise.optimizers import DEFAULT_BLOCKS, Batch, MiniBatch
+from slopewise.optimizers import DEFAULT_BLOCKS
 from slopewise.plans.execution import concurrently, small_frame
 from slopewise.sources.tables import read_table
 from slopewise.sources.training_sets import (
@@ -28,10 +28,6 @@ from slopewise.sources.training_sets import (
 from slopewise.storage.tables import Workspace
 from slopewise.training_set import TrainingSet
 
-#: The settings that ``predict_missing_labels`` tries: shares of the highest stable rate, and epochs.
-RATE_SHARES = (0.9, 0.1)
-EPOCH_COUNTS = (2**8, 2**16, 2**32)
-
 _PREDICTIONS = "row_id bigint, held_out boolean, prediction double"
 
 
@@ -61,14 +57,7 @@ def predict_missing_labels(spark: SparkSession, data_dir: str, output_dir: str |
     if standardized is None:
         return small_frame(spark, [], _PREDICTIONS)
 
-    highest_rate = float(1 / standardized.moments.eigenvalues()[-1])
-    candidates = [
-        kind(share * highest_rate, epochs)
-        for epochs in sorted(EPOCH_COUNTS, reverse=True)
-        for kind in (Batch, MiniBatch)
-        for share in RATE_SHARES
-    ]
-    chosen = candidates[best_of([cross_validate(standardized.blocks, candidate) for candidate in candidates])]
+    chosen = choose_optimizer(standardized.blocks)
     intercept, *weights = standardized.in_original_units(fit_on_blocks(standardized.blocks, chosen))
     model = small_frame(
         spark,

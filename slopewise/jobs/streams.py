@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slopewise.functions.calendar import utc_day
 from slopewise.functions.model import prediction
 from slopewise.functions.numbers import is_finite
-from slopewise.jobs._reporting import pair
+from slopewise.jobs._columns import pair
 from slopewise.jobs._settings import BOLD_BATCH, FLAT_PROBE, RATE
 from slopewise.operators.preparation import ACCEPTED, OUTCOME, all_finite, from_columns, uncrowded
 from slopewise.optimizers import Batch

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slopewise.jobs._reporting import by_feature, pair, recorded_fit, report_left_out
+from slopewise.jobs._columns import by_feature, pair
 from slopewise.jobs._settings import (
     ADAGRAD,
     BATCH,
@@ -24,6 +24,7 @@ from slopewise.operators import averaging, fitting
 from slopewise.operators.convergence import conjugate_descent, descend_until_flat
 from slopewise.operators.evaluation import mean_squared_errors, with_mse
 from slopewise.operators.preparation import from_columns
+from slopewise.operators.recording import recorded_fit, report_left_out
 from slopewise.operators.standardization import standardize
 from slopewise.optimizers import Batch
 from slopewise.plans.execution import concurrently, small_frame

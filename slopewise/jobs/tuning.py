@@ -64,8 +64,8 @@ def batch_size_sweep(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (10, 100, 1_000, 10_000)
 ) -> DataFrame:
     """Train on the observations by mini-batch descent with blocks of about each of the given sizes."""
-    with flat_set(spark, data_dir).cached() as training:
-        n_rows = training.moments().n_rows
+    with flat_set(spark, data_dir).stored() as training:
+        n_rows = training.rows.count()
         results = _try_all(training, [MINIBATCH.replace(blocks=blocks_for(n_rows, size)) for size in sizes])
     rows = [(sizes[no], fitted.n_visits, *fitted.weights, mse) for no, (fitted, mse) in enumerate(results)]
     return small_frame(spark, rows, "batch_size int, n_updates bigint, weight_1 double, weight_2 double, mse double")

@@ -1 +1 @@
-"""Operators on frames and training sets. They know no table names and no paths."""
+"""Operators on frames and training sets. They know nothing about the input tables of the jobs."""

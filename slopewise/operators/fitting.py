@@ -121,9 +121,9 @@ def plan_epochs(training: TrainingSet, runs: Runs) -> dict[str, Epoch | SpreadEp
     return {name: planned[run] for name, run in runs.items()}
 
 
-def last_visits(trace: DataFrame, *by: str) -> DataFrame:
-    """The last row of each run of a trace, or of each run and ``by``."""
-    return trace.groupBy("run", *by).agg(F.max_by(F.struct("*"), "step").alias("last")).select("last.*")
+def last_visits(trace: DataFrame) -> DataFrame:
+    """The last row of each run of a trace."""
+    return trace.groupBy("run").agg(F.max_by(F.struct("*"), "step").alias("last")).select("last.*")
 
 
 def _mean_step_epoch(training: TrainingSet, optimizer: Batch | MiniBatch) -> Epoch | SpreadEpoch:

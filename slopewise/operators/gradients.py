@@ -24,7 +24,7 @@ def with_gradients(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
 
 def with_normalized_steps(examples: DataFrame, weights: Sequence[float], optimizer: Normalized) -> DataFrame:
     """Add the ``gradient_norm``, the ``rate`` and the ``step_length`` of a normalized step on each row."""
-    measured = with_gradients(examples, weights).withColumn("_square", vectors.dot("gradient", "gradient"))
+    measured = with_gradients(examples, weights).withColumn("_square", vectors.squared_norm("gradient"))
     norm = F.sqrt("_square")
     rate = model.normalized_rate("_square", optimizer.learning_rate, optimizer.epsilon)
     return measured.withColumns({"gradient_norm": norm, "rate": rate, "step_length": rate * norm}).drop("_square")

@@ -107,7 +107,11 @@ def _cuts_per_key(timeline: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _with_slices(timeline: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
-    """Add ``slice``, the number of the key's cuts at or before the position, by binary search."""
+    """Add ``slice``, the number of the key's cuts at or before the position, by binary search.
+
+    Each halving is its own projection, which keeps the search in generated code. Do not filter on ``slice``
+    directly: pushing that filter down would write all the halvings out as one exponentially large expression.
+    """
     sliced = timeline.join(F.broadcast(cuts), F.expr("key <=> cut_key"), "left").withColumn("slice", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = f"slice + {1 << bit}"
@@ -118,11 +122,10 @@ def _with_slices(timeline: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFr
 def _carried_over(changes: DataFrame) -> DataFrame:
     """Copy the last version of each slice into the following slices, up to the next that has a version."""
     closing = (
-        changes.where("slice < last_slice")
+        changes.where("last_slice IS NOT NULL")
         .groupBy("key", "slice", "last_slice")
         .agg(F.max("position").alias("position"), F.max_by("version", "position").alias("version"))
     )
     reach = F.coalesce(F.lead("slice").over(Window.partitionBy("key").orderBy("slice")), "last_slice")
-    return closing.withColumn("reach", reach).selectExpr(
-        "key", "position", "version", "explode(sequence(slice + 1, reach)) AS slice"
-    )
+    handed_on = closing.withColumn("reach", reach).where("slice < reach")
+    return handed_on.selectExpr("key", "position", "version", "explode(sequence(slice + 1, reach)) AS slice")

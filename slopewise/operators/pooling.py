@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import vectors
-from slopewise.functions.matrices import element_sums, mean_step_map
+from slopewise.functions.matrices import element_sums, mean_squared_error, mean_step_map
 from slopewise.functions.numbers import vector_literal
 from slopewise.operators.convergence import conjugate_descent
 from slopewise.operators.per_key import after_epochs
-from slopewise.plans.moments import collect_moments, moment_sums
+from slopewise.plans.moments import Moments, collect_moments, moment_sums
 from slopewise.storage.folders import materialize
 from slopewise.training_set import TrainingSet
 
 #: Enough for badly conditioned keys to settle. Repeated squaring makes the count cheap.
 ADAPTATION_EPOCHS = 2**24
+#: Limits on the weight of the shared model in the training of a key.
+FEWEST_PRIOR_ROWS = 1e-6
+MOST_PRIOR_ROWS = 100.0
 
 
 class Pooled(NamedTuple):
@@ -28,12 +31,12 @@ class Pooled(NamedTuple):
     models: DataFrame
 
 
-def fit_pooled(training: TrainingSet, key: str, prior_rows: float = 1.0) -> Pooled | None:
+def fit_pooled(training: TrainingSet, key: str) -> Pooled | None:
     """Train a shared model and adapt it to every key. None if there are no examples.
 
-    Each key runs batch descent from the shared weights on its own rows plus ``prior_rows`` average rows of
-    the whole table. A key with a row or two therefore stays near the shared model, and a large key follows
-    its own data. Rows with a null key count only towards the shared model. One aggregation serves both.
+    Each key runs batch descent from the shared weights on its own rows plus a few *prior rows*, which are average
+    rows of the whole table. A key with a row or two therefore stays near the shared model, and a large key follows
+    its own data. Rows with a null key count only towards the shared model. One aggregation serves all of it.
     """
     width = training.width
     sums = materialize(moment_sums(training.rows, width, [key]))
@@ -41,17 +44,33 @@ def fit_pooled(training: TrainingSet, key: str, prior_rows: float = 1.0) -> Pool
     everything = collect_moments(total, width).get(())
     if everything is None:
         return None
-    shared = conjugate_descent(everything)[-1]
+    shared, keyed = conjugate_descent(everything)[-1], sums.where(F.isnotnull(key))
+    models = _adapt(keyed, everything, shared, _prior_rows(keyed, everything, shared))
+    return Pooled(shared, models.select(key, "n_rows", "weights"))
 
+
+def _adapt(sums: DataFrame, everything: Moments, shared: np.ndarray, prior_rows: float) -> DataFrame:
+    width = everything.width
     prior = vector_literal((everything.sums * prior_rows / everything.n_rows).ravel())
     # The trace bounds the largest eigenvalue, so half its inverse is a safe rate for every key.
-    trace = " + ".join(f"moments[{i * (width + 2)}]" for i in range(width))
-    models = (
-        sums.where(F.isnotnull(key))
-        .withColumns({"moments": vectors.add("moments", prior), "mass": F.col("n_rows") + prior_rows})
+    trace = " + ".join(f"blend[{i * (width + 2)}]" for i in range(width))
+    return (
+        sums.withColumns({"blend": vectors.add("moments", prior), "mass": F.col("n_rows") + prior_rows})
         .withColumn("rate", F.expr(f"zeroifnull(try_divide(mass / 2, {trace}))"))
-        .withColumn("step_map", mean_step_map("moments", "mass", width, F.col("rate")))
+        .withColumn("step_map", mean_step_map("blend", "mass", width, F.col("rate")))
         .withColumn("weights", vector_literal(shared))
-        .select(key, "n_rows", after_epochs("step_map", "weights", width, ADAPTATION_EPOCHS).alias("weights"))
+        .withColumn("weights", after_epochs("step_map", "weights", width, ADAPTATION_EPOCHS))
     )
-    return Pooled(shared, models)
+
+
+def _prior_rows(sums: DataFrame, everything: Moments, shared: np.ndarray) -> float:
+    """How many rows the shared model is worth: the noise within keys, set against how much the keys differ."""
+    width = everything.width
+    own = _adapt(sums.where(f"n_rows > {width}"), everything, shared, FEWEST_PRIOR_ROWS)
+    squares = mean_squared_error("moments", "n_rows", "weights", width) * F.col("n_rows")
+    (noise,) = own.agg(F.sum(squares) / F.sum(F.col("n_rows") - width)).first()
+    if noise is None:
+        return float(width)
+    difference = float(everything.mse(shared)) - noise
+    worth = width * noise / difference if difference > 0 else MOST_PRIOR_ROWS
+    return min(max(worth, FEWEST_PRIOR_ROWS), MOST_PRIOR_ROWS)

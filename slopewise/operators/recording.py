@@ -1,10 +1,10 @@
-"""What jobs store about a training run, and how they lay out vectors in their results."""
+"""Keeping the record of a training run: its weight trace, and how many input rows it left out."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.operators.fitting import fit
@@ -13,7 +13,7 @@ from slopewise.plans.execution import concurrently, small_frame
 from slopewise.storage.tables import Workspace
 from slopewise.training_set import TrainingSet
 
-logger = logging.getLogger("slopewise.jobs")
+logger = logging.getLogger(__name__)
 
 VISITS_PER_FILE = 1_000_000
 
@@ -22,13 +22,13 @@ def recorded_fit(training: TrainingSet, runs: Runs, output_dir: str | None) -> D
     """Train, store the tables ``weight_trace`` and ``validation``, and return the trace."""
     spark, workspace, runs = training.spark, Workspace(training.spark, output_dir), named_runs(runs)
     trace, _ = concurrently(spark, [lambda: fit(training, runs), training.origin.count])
+    trace = trace.coalesce(1 + sum(run.epochs * run.visited_blocks for run in runs.values()) // VISITS_PER_FILE)
 
     def report() -> None:
         first_epoch = trace.where(F.col("run") == min(runs)).where("epoch = 1")
-        report_left_out(workspace, training, sum(row.n_rows for row in first_epoch.select("n_rows").collect()))
+        report_left_out(workspace, training, first_epoch.agg(F.expr("zeroifnull(sum(n_rows))")).first()[0])
 
-    files = 1 + sum(run.epochs * run.visited_blocks for run in runs.values()) // VISITS_PER_FILE
-    concurrently(spark, [lambda: workspace.table("weight_trace").replace(trace.coalesce(files)), report])
+    concurrently(spark, [lambda: workspace.table("weight_trace").replace(trace), report])
     return trace
 
 
@@ -36,19 +36,5 @@ def report_left_out(workspace: Workspace, training: TrainingSet, n_used: int) ->
     """Log, and store in the table ``validation``, how many input rows were unusable or repeated."""
     n_read = training.origin.count()
     logger.info("%s: trained on %d of %d rows, %d left out", workspace.root, n_used, n_read, n_read - n_used)
-    counts = small_frame(
-        workspace.spark, [(n_read, n_used, n_read - n_used)], "n_read bigint, n_used bigint, n_left_out bigint"
-    )
-    workspace.table("validation").replace(counts)
-
-
-def pair(vector: str = "weights", name: str = "weight") -> list[Column]:
-    """The two elements of a vector as the columns ``<name>_1`` and ``<name>_2``."""
-    return [F.expr(f"{vector}[{i}] AS {name}_{i + 1}") for i in range(2)]
-
-
-def by_feature(frame: DataFrame, *kept: str, velocity: bool = False) -> DataFrame:
-    """One row per element of ``weights``: the ``kept`` columns, ``feature_no`` (from 1) and ``weight``."""
-    elements = frame.selectExpr("*", "posexplode(weights) AS (index, weight)")
-    extra = ["velocity[index] AS velocity"] if velocity else []
-    return elements.selectExpr(*kept, "index + 1 AS feature_no", "weight", *extra)
+    schema = "n_read bigint, n_used bigint, n_left_out bigint"
+    workspace.table("validation").replace(small_frame(workspace.spark, [(n_read, n_used, n_read - n_used)], schema))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import compress, product
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +21,13 @@ from slopewise.plans.epochs import Epoch
 from slopewise.plans.moments import Moments, moment_sums
 from slopewise.training_set import TrainingSet
 
+#: The settings that ``choose_optimizer`` tries: epochs, which repeated squaring makes cheap, and shares of the
+#: highest stable rate.
+EPOCH_COUNTS = (2**32, 2**16, 2**8)
+RATE_SHARES = (0.9, 0.1)
+#: A run has converged if its training error is at most this multiple of the lowest among the runs.
+CONVERGED_FACTOR = 1.005
+
 
 class Fold(NamedTuple):
     """The result of holding out one block."""
@@ -30,9 +40,9 @@ class Fold(NamedTuple):
 
 def fit_on_blocks(blocks: Mapping[int, Moments], optimizer: Batch | MiniBatch) -> np.ndarray:
     """The final weights of a run from zero on the given blocks, of which there must be at least one."""
-    width = next(iter(blocks.values())).width
-    visited = {0: Moments.total(blocks.values(), width)} if isinstance(optimizer, Batch) else blocks
-    return Epoch.from_moments(visited, width, optimizer.learning_rate).finish((), optimizer.epochs)[0]
+    total = reduce(add, blocks.values())
+    visited = {0: total} if isinstance(optimizer, Batch) else blocks
+    return Epoch.from_moments(visited, total.width, optimizer.learning_rate).finish((), optimizer.epochs)[0]
 
 
 def cross_validate(blocks: Mapping[int, Moments], optimizer: Batch | MiniBatch) -> list[Fold]:
@@ -41,7 +51,7 @@ def cross_validate(blocks: Mapping[int, Moments], optimizer: Batch | MiniBatch)
     for block_id, test in blocks.items():
         if others := {other: moments for other, moments in blocks.items() if other != block_id}:
             weights = fit_on_blocks(others, optimizer)
-            train = Moments.total(others.values(), test.width)
+            train = reduce(add, others.values())
             folds.append(Fold(block_id, test.n_rows, float(train.mse(weights)), float(test.mse(weights))))
     return folds
 
@@ -52,6 +62,20 @@ def best_of(candidates: Sequence[Sequence[Fold]]) -> int:
     return int(np.argsort(totals, kind="stable")[0])
 
 
+def choose_optimizer(blocks: Mapping[int, Moments]) -> Batch | MiniBatch:
+    """The optimizer, rate and epochs that do best in cross-validation over blocks of standardized features.
+
+    All rates are stable on every block. Settings that end clearly above the lowest training error are not
+    considered, because with a few tiny blocks they could win by luck.
+    """
+    highest_rate = float(1 / max(moments.eigenvalues()[-1] for moments in blocks.values()))
+    grid = product(EPOCH_COUNTS, (Batch, MiniBatch), RATE_SHARES)
+    candidates = [kind(share * highest_rate, epochs) for epochs, kind, share in grid]
+    errors = reduce(add, blocks.values()).mse([fit_on_blocks(blocks, candidate) for candidate in candidates])
+    converged = list(compress(candidates, ~(errors > CONVERGED_FACTOR * errors.min())))
+    return converged[best_of([cross_validate(blocks, candidate) for candidate in converged])]
+
+
 def backtest_daily(
     training: TrainingSet, optimizer: Batch, days: int, observed_at: str, arrived_at: str
 ) -> DataFrame:

@@ -56,7 +56,8 @@ def read_json_lines(lines: DataFrame, width: int) -> DataFrame:
         decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
         return pa.array([_json_example(decoder, text or "", width) for text in texts.to_pylist()], _PARSED_JSON)
 
-    parsed = lines.withColumn("_parsed", parse("line_text")).select("*", "_parsed.*").drop("_parsed")
+    parsed = lines.withColumn("_parsed", parse(F.try_validate_utf8("line_text")))
+    parsed = parsed.select("*", "_parsed.*").drop("_parsed")
     return parsed.withColumn("status", F.when(_is_blank(), "blank").otherwise(F.col("status")))
 
 

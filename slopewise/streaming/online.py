@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.operators.per_key import learn_online
+from slopewise.plans.execution import cached
 from slopewise.storage.tables import Workspace
 from slopewise.streaming.runner import catch_up, distinct_in_arrival_order
 from slopewise.training_set import TrainingSet
@@ -27,8 +28,8 @@ def learn_per_key(arrivals: TrainingSet, key: str, workspace: Workspace, learnin
     )
 
     def learn(batch: DataFrame, number: int) -> None:
-        with TrainingSet(batch, arrivals.width).cached() as training:
-            learned = learn_online(table.read(), training, key, _ORDER, learning_rate)
+        with cached(batch):
+            learned = learn_online(table.read(), TrainingSet(batch, arrivals.width), key, _ORDER, learning_rate)
             last_rows = batch.groupBy(key).agg(F.max_by("row_id", F.struct(*_ORDER)).alias("last_row_id"))
             table.upsert(learned.join(last_rows, key), key, number)
 

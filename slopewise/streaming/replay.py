@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,9 @@ class Replay:
 
     def _by_period(self) -> DataFrame:
         rows = union_all(table.withColumn("table", F.lit(name)) for name, table in self._tables.items())
-        micros = F.unix_micros("arrived_at")
-        n_rows, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
-        length = (last - first) // max(self._min_periods, n_rows // ROWS_PER_PERIOD) + 1
-        return rows.withColumn("period", F.expr(f"(unix_micros(arrived_at) - {first}L) DIV {length}L"))
+        rows = rows.withColumn("micros", F.unix_micros("arrived_at"))
+        periods = max(self._min_periods, rows.count() // ROWS_PER_PERIOD)
+        cuts = rows.approxQuantile("micros", [i / periods for i in range(1, periods)], 0.1 / periods)
+        splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+        numbered = Bucketizer(splits=splits, inputCol="micros", outputCol="period").transform(rows)
+        return numbered.withColumn("period", F.col("period").cast("int")).drop("micros")

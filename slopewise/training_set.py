@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.blocks import block_of
 from slopewise.functions.model import UNROLLED_FEATURES
-from slopewise.plans.execution import cached
 from slopewise.plans.moments import Moments, collect_moments, collectable, moment_sums
+from slopewise.storage.folders import scratch_folder
 
 #: A task can easily take this many copies of one row.
 HARMLESS_COPIES = 1_000_000
@@ -107,10 +107,11 @@ class TrainingSet:
         return self.derive(self.deliveries.withColumn(name, value))
 
     @contextmanager
-    def cached(self) -> Iterator[TrainingSet]:
-        """The distinct examples, kept on the executors while the block runs, for work of many passes."""
-        with cached(self.rows) as rows:
-            yield TrainingSet(rows, self.width)
+    def stored(self) -> Iterator[TrainingSet]:
+        """The distinct examples, kept in the shared folder while the block runs, for work of many passes."""
+        with scratch_folder(self.spark) as folder:
+            self.rows.write.parquet(folder)
+            yield TrainingSet(self.spark.read.schema(self.rows.schema).parquet(folder), self.width)
 
     def moments(self) -> Moments:
         """The moments of all examples."""

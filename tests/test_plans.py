@@ -8,6 +8,7 @@ import pytest
 
 from slopewise import Batch, MiniBatch, Momentum, SampledMiniBatch, Sgd, fit, fit_per_key
 from slopewise.jobs import all_jobs
+from slopewise.operators.joins import as_of
 from slopewise.sources.training_sets import sourced_set
 from tests.support.frames import random_examples, training_set
 
@@ -50,6 +51,13 @@ def test_per_key_runs_share_one_sort_that_also_drops_the_repeats(spark, data_dir
     assert "hashpartitioning(row_id" not in plan
 
 
+def test_the_as_of_plan_stays_small_with_thousands_of_slices(spark, settings, plan_of):
+    settings("spark.sql.shuffle.partitions", "2000")
+    events = spark.range(100_000).selectExpr("id AS row_id", "1 AS shop", "timestamp_seconds(id) AS at")
+    versions = spark.range(100).selectExpr("id AS version", "1 AS shop", "timestamp_seconds(1000 * id) AS since")
+    assert len(plan_of(as_of(events, versions, "shop", "at", "since", "version"))) < 30_000
+
+
 @pytest.mark.parametrize("kind", [Batch, MiniBatch, SampledMiniBatch, Sgd, Momentum])
 def test_more_epochs_cost_no_more_spark_jobs(spark, kind):
     def spark_jobs(epochs):
