@@ -52,7 +52,7 @@ def fit_normalized_in_parallel(training: TrainingSet, optimizer: Normalized) ->
         return np.array(weights), 0
     shards = max(
         min(SMALL_TABLE_SHARDS, n_rows // SMALLEST_SHARD),
-        blocks_for(n_rows, max(1, leg_rows(training.rows, width) // 2)),
+        blocks_for(n_rows, max(1, leg_rows(training.spark, width) // 2)),
     )
     n_closing = min(CLOSING_ROWS, int(n_rows * CLOSING_SHARE)) if shards > 1 else 0
     lengthening = np.geomspace(shards, min(shards, SMALL_TABLE_SHARDS), optimizer.epochs)

@@ -28,6 +28,7 @@ from slopewise.optimizers import (
     named_runs,
 )
 from slopewise.plans.affine import map_size, row_step_maps
+from slopewise.plans.batches import sending_rows_of
 from slopewise.plans.epochs import VISIT_COLUMNS, Epoch, SpreadEpoch
 from slopewise.plans.execution import concurrently, small_frame, union_all
 from slopewise.plans.moments import collect_moments, collectable, moment_sums
@@ -147,7 +148,8 @@ def _row_step_epochs(training: TrainingSet, optimizers: Sequence[Sgd | Momentum]
 
 def _as_epochs(maps: DataFrame, blocks: Sequence[int], size: int) -> list[Epoch | SpreadEpoch]:
     if sum(blocks) <= collectable(size):
-        table = maps.toArrow()
+        with sending_rows_of(maps.sparkSession, size**2):
+            table = maps.toArrow()
         return [Epoch.from_arrow(table.filter(pc.field("run_no") == no), size) for no in range(len(blocks))]
     maps = materialize(maps) if len(blocks) > 1 else maps
     return [SpreadEpoch(maps.where(f"run_no = {no}"), count, size) for no, count in enumerate(blocks)]

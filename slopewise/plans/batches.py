@@ -3,17 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A position holds the partition number above this many bits, and the offset in the partition below.
 OFFSET_BITS = 36
 
+#: With at most this many numbers per row, Spark's limit on the rows of a batch also keeps its bytes in bounds.
+NARROW_ROW = 800
+_BYTE_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_NO_BYTE_LIMIT = str(2**31 - 1)
+
+
+@contextmanager
+def sending_rows_of(spark: SparkSession, numbers: int) -> Iterator[None]:
+    """Declare that the actions in the block send Python no row with more than so many numbers.
+
+    Spark measures a batch after every row that it adds, which costs several times the transfer of a narrow row.
+    For such rows this turns the measuring off. It affects only this thread, and a session's own setting wins.
+    """
+    context = spark.sparkContext
+    previous = context.getLocalProperty(_BYTE_LIMIT_SETTING)
+    context.setLocalProperty(_BYTE_LIMIT_SETTING, _NO_BYTE_LIMIT if numbers <= NARROW_ROW else None)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BYTE_LIMIT_SETTING, previous)
+
 
 def with_positions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Pair each batch with the position of its first row. Positions ascend through a frame."""

@@ -15,7 +15,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.plans.batches import column_definitions, example_column, to_matrix, with_positions
+from slopewise.plans.batches import column_definitions, example_column, sending_rows_of, to_matrix, with_positions
 from slopewise.plans.summaries import SUMMARY_COLUMNS, Merger, summary_batch
 
 #: Up to this many features, plain ``sum`` columns beat matrix products over Arrow batches.
@@ -137,7 +137,8 @@ def moment_sums(rows: DataFrame, width: int, by: Sequence[str] = (), copies: str
 
 def collect_moments(sums: DataFrame, width: int) -> dict[tuple, Moments]:
     """The result of ``moment_sums`` by ascending group. The caller must have bounded the groups."""
-    table = sums.where("n_rows > 0").toArrow()
+    with sending_rows_of(sums.sparkSession, (width + 1) ** 2):
+        table = sums.where("n_rows > 0").toArrow()
     if not table.num_rows:
         return {}
     groups = [tuple(row.values()) for row in table.drop_columns(["n_rows", "moments"]).to_pylist()]

@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,7 @@ from slopewise.plans.batches import (
     OFFSET_BITS,
     column_definitions,
     example_column,
+    sending_rows_of,
     stretch_starts,
     to_matrix,
     with_positions,
@@ -71,9 +72,9 @@ def pack(ordered: DataFrame) -> DataFrame:
     return rows.mapInArrow(pack_batches, f"{header}, position bigint, n_rows bigint, examples binary")
 
 
-def leg_rows(packs: DataFrame, width: int) -> int:
-    """How many examples make a leg in the session of ``packs``."""
-    leg_bytes = int(packs.sparkSession.conf.get(LEG_BYTES_SETTING, str(DEFAULT_LEG_BYTES)))
+def leg_rows(spark: SparkSession, width: int) -> int:
+    """How many examples make a leg."""
+    leg_bytes = int(spark.conf.get(LEG_BYTES_SETTING, str(DEFAULT_LEG_BYTES)))
     return max(1, leg_bytes // (8 * (width + 1)))
 
 
@@ -82,11 +83,13 @@ def relay(packs: DataFrame, width: int, optimizer: Adaptive, start: Sequence[flo
 
     ``most_rows`` is an upper bound on the examples in all packs together.
     """
-    limit = leg_rows(packs, width)
+    limit = leg_rows(packs.sparkSession, width)
     if most_rows <= limit:
         return visit(packs.repartition("lane"), width, optimizer, start)
     with cached(packs):
-        if packs.groupBy("lane").agg(F.sum("n_rows").alias("n_rows")).where(f"n_rows > {limit}").isEmpty():
+        with sending_rows_of(packs.sparkSession, width + 1):
+            all_short = packs.groupBy("lane").agg(F.sum("n_rows").alias("total")).where(f"total > {limit}").isEmpty()
+        if all_short:
             # Ranges spread a few long lanes more evenly than hashes do.
             return materialize(visit(packs.repartitionByRange("lane"), width, optimizer, start))
         with scratch_folder(packs.sparkSession) as folder:

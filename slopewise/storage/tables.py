@@ -81,7 +81,10 @@ class SnapshotTable(Table):
         return self._load([self._commit(rows, number)])
 
     def upsert(self, changes: DataFrame, key: str, number: int | None = None) -> DataFrame:
-        """Replace the rows whose key is in ``changes`` and add the others. Repeating it changes nothing."""
+        """Replace the rows whose key is in ``changes`` and add the others. Repeating it changes nothing.
+
+        The table then has the columns of ``changes``, in which a key occurs once.
+        """
         if not self.commits():
             return self.replace(changes, number)
         old = self.read().select(key, F.struct(*changes.columns).alias("old"))

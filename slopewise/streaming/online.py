@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.operators.per_key import learn_online
-from slopewise.plans.execution import cached
 from slopewise.storage.tables import Workspace
 from slopewise.streaming.runner import catch_up, distinct_in_arrival_order
 from slopewise.training_set import TrainingSet
@@ -28,9 +27,10 @@ def learn_per_key(arrivals: TrainingSet, key: str, workspace: Workspace, learnin
     )
 
     def learn(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            learned = learn_online(table.read(), TrainingSet(batch, arrivals.width), key, _ORDER, learning_rate)
-            last_rows = batch.groupBy(key).agg(F.max_by("row_id", F.struct(*_ORDER)).alias("last_row_id"))
+        # The batch is read several times, and the stateful step before it must run only once.
+        with TrainingSet(batch.drop("clock"), arrivals.width).stored() as new:
+            learned = learn_online(table.read(), new, key, _ORDER, learning_rate)
+            last_rows = new.rows.groupBy(key).agg(F.max_by("row_id", F.struct(*_ORDER)).alias("last_row_id"))
             table.upsert(learned.join(last_rows, key), key, number)
 
     catch_up(distinct_in_arrival_order(arrivals.rows.where(F.isnotnull(key)), "row_id"), table, learn)
