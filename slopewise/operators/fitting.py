@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.blocks import block_of
@@ -17,6 +17,7 @@ from slopewise.functions.matrices import mean_step_map
 from slopewise.operators.blocks import assign_blocks, in_visiting_order
 from slopewise.operators.sampling import UNSAMPLED, sampled_moments
 from slopewise.optimizers import (
+    Adagrad,
     Adaptive,
     Batch,
     MiniBatch,
@@ -30,9 +31,10 @@ from slopewise.optimizers import (
 from slopewise.plans.affine import map_size, row_step_maps
 from slopewise.plans.batches import sending_rows_of
 from slopewise.plans.epochs import VISIT_COLUMNS, Epoch, SpreadEpoch
-from slopewise.plans.execution import concurrently, small_frame, union_all
+from slopewise.plans.execution import cached, concurrently, small_frame, union_all
 from slopewise.plans.moments import collect_moments, collectable, moment_sums
-from slopewise.plans.relay import pack, relay
+from slopewise.plans.relay import leg_rows, pack, relay
+from slopewise.plans.shooting import shoot, shooting_pays
 from slopewise.storage.folders import materialize
 from slopewise.training_set import TrainingSet
 
@@ -174,11 +176,16 @@ def _linear_visits(
 
 
 def _adaptive_visits(training: TrainingSet, name: str, optimizer: Adaptive, start: Sequence[float]) -> DataFrame:
+    spark, width, most_rows = training.spark, training.width, training.origin.count()
     ordered = in_visiting_order(assign_blocks(training.sortable(), optimizer.blocks))
     packs = pack(ordered.withColumn("lane", F.lit(0)))
-    visits = relay(packs, training.width, optimizer, start, training.origin.count()).withColumn("run", F.lit(name))
-    if optimizer.epochs * optimizer.blocks <= collectable(training.width + 1):
-        return training.spark.createDataFrame(visits.toArrow())
+    if isinstance(optimizer, Adagrad) and most_rows > leg_rows(spark, width) and shooting_pays(spark, width, optimizer):
+        with cached(packs):
+            if (settled := shoot(packs, width, optimizer, start)) is not None:
+                return spark.createDataFrame(pa.table(settled)).withColumn("run", F.lit(name))
+    visits = relay(packs, width, optimizer, start, most_rows).withColumn("run", F.lit(name))
+    if optimizer.epochs * optimizer.blocks <= collectable(width + 1):
+        return spark.createDataFrame(visits.toArrow())
     return materialize(visits)
 
 
@@ -202,7 +209,7 @@ def _sampled_visits(
 
 
 def _as_trace(visits: DataFrame, runs: Mapping[str, Optimizer], width: int) -> DataFrame:
-    def only_in(names: list[str], value: str):
+    def only_in(names: list[str], value: str) -> Column:
         return F.when(F.col("run").isin(names), F.expr(value))
 
     memory = f"slice(state, {width + 1}, {width})"

@@ -9,4 +9,6 @@
     Turns the matrices of either kind into a weight trace.
 ``relay``
     Adaptive steps are not linear. Their rows are prepared in parallel and then visited in bounded legs.
+``shooting``
+    On a large cluster, Adagrad instead runs all stretches at once from guessed states until they fit together.
 """

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.plans.affine import compose
@@ -64,13 +64,8 @@ class Epoch:
 
     def trace(self, start: Sequence[float], epochs: int) -> pa.RecordBatch:
         """One row of ``VISIT_COLUMNS`` per visit."""
-        return _visits(
-            np.arange(1, epochs * len(self) + 1),
-            np.repeat(np.arange(1, epochs + 1), len(self)),
-            np.tile(self.block_ids, epochs),
-            np.tile(self.n_rows, epochs),
-            self.states(start, epochs)[1:],
-        )
+        states = self.states(start, epochs)[1:, :-1]
+        return epochs_of_visits(self.block_ids, self.n_rows, states.reshape(epochs, len(self), states.shape[-1]))
 
     def finish(self, start: Sequence[float], epochs: int) -> tuple[np.ndarray, int]:
         """The final state and the number of visits. The cost grows with the logarithm of ``epochs``."""
@@ -122,13 +117,13 @@ class SpreadEpoch:
                         np.full(len(batch), epoch + 1),
                         batch["key"].to_numpy(),
                         batch["n_rows"].to_numpy(),
-                        states[epoch],
+                        states[epoch, :, :-1],
                     )
 
         by_span = maps.withColumn("span", self._span()).repartition("span").sortWithinPartitions("key")
         return by_span.mapInArrow(replay, VISIT_COLUMNS)
 
-    def _span(self):
+    def _span(self) -> Column:
         return F.expr(f"key DIV {-(-self.blocks // collectable(self.size))}")
 
     def _spans(self, maps: DataFrame) -> Epoch:
@@ -143,6 +138,18 @@ class SpreadEpoch:
         return Epoch.from_arrow(products.toArrow(), self.size)
 
 
+def epochs_of_visits(block_ids: np.ndarray, n_rows: np.ndarray, states: np.ndarray) -> pa.RecordBatch:
+    """The rows of ``VISIT_COLUMNS`` for a whole run, from its states by epoch and block."""
+    epochs, blocks, length = states.shape
+    return _visits(
+        np.arange(1, epochs * blocks + 1),
+        np.repeat(np.arange(1, epochs + 1), blocks),
+        np.tile(block_ids, epochs),
+        np.tile(n_rows, epochs),
+        states.reshape(-1, length),
+    )
+
+
 def _visits(
     steps: np.ndarray, epochs: np.ndarray, block_ids: np.ndarray, n_rows: np.ndarray, states: np.ndarray
 ) -> pa.RecordBatch:
@@ -152,6 +159,6 @@ def _visits(
             "epoch": epochs.astype(np.int32),
             "block_id": block_ids.astype(np.int64),
             "n_rows": n_rows,
-            "state": to_lists(states[:, :-1]),
+            "state": to_lists(states),
         }
     )

@@ -9,12 +9,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.plans.execution import union_all
+from slopewise.plans.execution import shuffle_partitions, union_all
 from slopewise.storage.folders import make_folder, matching_paths, move
 from slopewise.storage.tables import Workspace
 
-#: The history is cut into periods of about this many rows, which bounds a micro-batch and its state.
-ROWS_PER_PERIOD = 500_000_000
+#: A period holds about this many rows per shuffle partition, which bounds the tasks and the state of a micro-batch.
+ROWS_PER_PARTITION = 5_000_000
 
 
 class Replay:
@@ -52,7 +52,7 @@ class Replay:
     def _by_period(self) -> DataFrame:
         rows = union_all(table.withColumn("table", F.lit(name)) for name, table in self._tables.items())
         rows = rows.withColumn("micros", F.unix_micros("arrived_at"))
-        periods = max(self._min_periods, rows.count() // ROWS_PER_PERIOD)
+        periods = max(self._min_periods, rows.count() // (ROWS_PER_PARTITION * shuffle_partitions(self._spark)))
         cuts = rows.approxQuantile("micros", [i / periods for i in range(1, periods)], 0.1 / periods)
         splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
         numbered = Bucketizer(splits=splits, inputCol="micros", outputCol="period").transform(rows)

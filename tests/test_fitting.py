@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slopewise import fit, fit_final, fit_in_stored_order, fit_per_key, from_vectors, last_visits, mean_squared_errors
 from slopewise.operators.averaging import fit_normalized_in_parallel
 from slopewise.optimizers import Adagrad, Batch, MiniBatch, Momentum, Normalized, SampledMiniBatch, Sgd
+from slopewise.plans import shooting
 from slopewise.plans.relay import LEG_BYTES_SETTING
 from slopewise.storage.folders import shared_folder
 from slopewise.training_set import Origin, TrainingSet
@@ -135,6 +136,24 @@ def test_a_long_run_is_relayed_in_legs_and_cleans_up(spark, fragmented, settings
     assert not list(Path(shared_folder(spark)).glob("slopewise/scratch-*"))
 
 
+@pytest.mark.parametrize(("width", "rate"), [(2, 0.02), (5, 0.5)])
+def test_adagrad_by_shooting_matches_the_sequential_run(spark, fragmented, settings, monkeypatch, width, rate):
+    settings(LEG_BYTES_SETTING, 1_000)
+    settings(shooting.MIN_CORES_SETTING, 1)
+    monkeypatch.delattr("slopewise.operators.fitting.relay")
+    examples = [e._replace(x=[*e.x, 0.0]) for e in random_examples(1_500, width)]
+    run = Adagrad(rate, blocks=4)
+    assert_trace(fit(training_set(spark, examples), run).collect(), train_plainly(examples, run), rel=1e-9)
+
+
+def test_shooting_that_does_not_settle_gives_way_to_the_relay(spark, settings, monkeypatch):
+    settings(LEG_BYTES_SETTING, 24 * 150)
+    settings(shooting.MIN_CORES_SETTING, 1)
+    monkeypatch.setattr(shooting, "MOST_PASSES", 2)
+    examples, runs = random_examples(200, 2), by_name([Adagrad(0.05, epochs=1)])
+    assert_all_traces(fit(training_set(spark, examples), runs), examples, runs)
+
+
 @pytest.mark.parametrize("leg_rows", [90, 400])
 def test_each_key_gets_the_model_of_its_own_rows(spark, fragmented, settings, leg_rows):
     settings(LEG_BYTES_SETTING, 48 * leg_rows)
