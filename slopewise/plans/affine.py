@@ -21,8 +21,12 @@ from slopewise.plans.summaries import SUMMARY_COLUMNS, Merger, join_stretches, s
 
 
 def compose(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """The step map of doing ``earlier`` and then ``later``."""
-    return later @ earlier
+    """The step maps of doing ``earlier`` and then ``later``, for two stacks of maps."""
+    product = later @ earlier
+    # A state that is still zero is not affected by entries that have overflowed, but 0 * inf would be NaN.
+    keeps_zero = ~earlier[:, :-1, -1].any(axis=1)
+    product[keeps_zero, :, -1] = later[keeps_zero, :, -1]
+    return product
 
 
 def map_size(width: int, optimizers: Sequence[Sgd | Momentum]) -> int:
@@ -41,7 +45,7 @@ def row_step_maps(ordered: DataFrame, width: int, runs: Sequence[tuple[Sgd | Mom
     merger = Merger((size, size), compose)
     columns = sorted({column for _, column in runs})
 
-    def summaries(part: pa.RecordBatch, starts: np.ndarray, column: str, position: int):
+    def summaries(part: pa.RecordBatch, starts: np.ndarray, column: str, position: int) -> Iterator[pa.RecordBatch]:
         panels = Panels(to_matrix(part["example"]), starts)
         for run_no, (optimizer, grouped_by) in enumerate(runs):
             if grouped_by == column:

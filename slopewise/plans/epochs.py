@@ -54,12 +54,16 @@ class Epoch:
         return Epoch(self.block_ids[chosen], self.n_rows[chosen], self.maps[chosen])
 
     def states(self, start: Sequence[float], epochs: int) -> np.ndarray:
-        """The starting state and the state after every visit, each with its trailing 1."""
+        """The starting state and the state after every visit, each with its trailing 1.
+
+        As in ``compose``, a zero state takes only the last column of a map, in case the others have overflowed.
+        """
         states = np.zeros((epochs * len(self) + 1, self.maps.shape[-1]))
         states[0, : len(start)], states[0, -1] = start, 1.0
         with np.errstate(all="ignore"):
             for visit in range(len(states) - 1):
-                states[visit + 1] = self.maps[visit % len(self)] @ states[visit]
+                step_map, state = self.maps[visit % len(self)], states[visit]
+                states[visit + 1] = step_map @ state if state[:-1].any() else step_map[:, -1]
         return states
 
     def trace(self, start: Sequence[float], epochs: int) -> pa.RecordBatch:
@@ -72,8 +76,9 @@ class Epoch:
         state = self.states(start, epochs=0)[0]
         if len(self):
             whole = join_stretches(self.maps, np.array([0]), compose)[0]
-            with np.errstate(all="ignore"):
-                state = np.linalg.matrix_power(whole, epochs) @ state
+            if state[:-1].any() or whole[:-1, -1].any():
+                with np.errstate(all="ignore"):
+                    state = np.linalg.matrix_power(whole, epochs) @ state
         return state[:-1], epochs * len(self)
 
 

@@ -114,6 +114,12 @@ def test_a_diverging_run_leaves_the_others_alone(spark):
     assert ends["tame"] == pytest.approx(train_plainly(examples, Sgd(0.002))[-1].weights)
 
 
+def test_zero_labels_keep_zero_weights_even_at_an_unstable_rate(spark):
+    training = training_set(spark, [e._replace(y=0.0) for e in random_examples(900, 2)])
+    wild = Sgd(50.0, blocks=2)
+    assert final_weights(fit(training, wild))["sgd"] == fit_final(training, wild)["sgd"].weights.tolist() == [0, 0]
+
+
 def test_an_empty_sample_leaves_the_weights_unchanged(spark):
     run = SampledMiniBatch(0.01, epochs=5, fraction=0.2)
     rows = sorted(fit(training_set(spark, random_examples(30, 2)), run).collect())
