@@ -33,6 +33,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting at a value while the block runs. If blocks overlap, the first one restores it."""
+    previous = spark.conf.get(name)
+    if previous == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent actions side by side, so that a narrow one does not leave the cluster idle."""
     if len(actions) < 2:

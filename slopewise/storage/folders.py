@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.plans.execution import session_setting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+#: A function that computes a frame once and returns it without its lineage.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -40,14 +45,39 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function that works like :func:`materialize`, but whose tables are removed when the block ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda frame: _store(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder. The result has no lineage and outlives executors."""
+    """Compute a frame once into the shared folder, where it stays until the application ends.
+
+    The result has no lineage and outlives executors.
+    """
+    folder = fresh_folder(frame.sparkSession, "result")
+    stored = _store(frame, folder)
+    file_system, path = _locate(frame.sparkSession, folder)
+    file_system.deleteOnExit(path)
+    return stored
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a frame and read it back. Nothing needs its shuffle files after that, so they are freed at once."""
     spark = frame.sparkSession
-    folder = fresh_folder(spark, "result")
-    frame.write.parquet(folder)
+    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and the absolute path that Spark would give it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted by name."""
     file_system, path = _locate(spark, pattern)
