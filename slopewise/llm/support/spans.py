@@ -107,9 +107,10 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals
 
 
-def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """One Arrow list per owner. Hashes become signed, as Spark has no unsigned integers."""
-    return pa.ListArray.from_arrays(bounds, values.view(np.int64) if values.dtype == np.uint64 else values)
+    values = pa.array(values)
+    return pa.ListArray.from_arrays(bounds, values.view(pa.int64()) if values.type == pa.uint64() else values)
 
 
 def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
