@@ -5,14 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.corpus import doc_id, read_documents, whole_text
+from slopewise.llm.corpus import doc_id, in_fold, read_benchmark, read_documents, read_labels, whole_text
+from slopewise.llm.decontamination import flag_contamination
+from slopewise.llm.line_dedup import deduplicate_lines
+from slopewise.llm.lm_scoring import score_with_language_model
+from slopewise.llm.minhash import MinHash
+from slopewise.llm.near_dedup import near_duplicate_groups
 from slopewise.llm.packing import CAPACITY, cut_pieces, pack_pieces
+from slopewise.llm.quality import fit_classifier, score_documents
 from slopewise.llm.sharding import assign_shards, shard_of
 from slopewise.llm.token_counts import LongestMatch, count_tokens, read_pieces
 from slopewise.llm.token_files import read_token_files, write_token_files
 from slopewise.storage.folders import fresh_folder
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 80) -> DataFrame:
+    """Group the documents whose word shingles are nearly the same, and mark the one of each group to keep."""
+    return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words, percent))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality. The labels of a third of the ids are held out, to judge the scores by."""
+    docs = read_documents(spark, data_dir)
+    model = fit_classifier(docs, read_labels(spark, data_dir).where(~in_fold(3)))
+    return _with_fold(score_documents(docs, model), 3)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds a benchmark item, word for word or with other values."""
+    return flag_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Give every document its shard and slot, and show where one more shard would put it.
 
@@ -42,6 +65,11 @@ def token_files(
     return _with_checksum(read_token_files(spark, folder))
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the runs of lines that the corpus has had before, and list those runs."""
+    return deduplicate_lines(read_documents(spark, data_dir))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, capacity: int = CAPACITY, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -50,5 +78,15 @@ def packed_sequences(
     return pack_pieces(_with_checksum(pieces), capacity)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model of the corpus, which a fifth of the ids is held out from."""
+    docs = read_documents(spark, data_dir)
+    return _with_fold(score_with_language_model(docs, docs.where(~in_fold(5))), 5)
+
+
+def _with_fold(scores: DataFrame, folds: int) -> DataFrame:
+    return scores.select("doc_id", in_fold(folds).alias("held_out"), *scores.drop("doc_id").columns)
+
+
 def _with_checksum(tokenized: DataFrame) -> DataFrame:
     return tokenized.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
