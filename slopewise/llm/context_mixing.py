@@ -17,17 +17,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from slopewise.llm.support.spans import bounds_of, is_space, lower_ascii, owners, text_bytes
+from slopewise.llm.support.spans import bounds_of, is_space, lower_ascii, owners, ranges, text_bytes
+from slopewise.llm.support.tasks import portions
 
 #: The contexts are this many preceding bytes, then the word so far, and then that with the word before it.
 ORDERS = (2, 3, 5)
 N_CONTEXTS = len(ORDERS) + 2
-#: The gate tells apart this many degrees of familiarity of each of the last three contexts, and a byte's first nibble.
+#: The gate tells apart this many degrees of familiarity of each of the two word contexts, and a byte's first nibble.
 DEGREES = 4
-N_GATES = 2 * DEGREES**3
+N_GATES = 2 * DEGREES**2
 #: Log odds are rounded to steps of one over this, and to at most this many steps either way.
 STEPS_PER_NAT, MOST_STEPS = 10, 127
-#: A mini-batch of the mixer.
+#: A mini-batch of the mixer has about this many bytes.
 BATCH_BYTES = 1 << 15
 
 _BLANK, _END = 32, 10
@@ -63,16 +64,28 @@ class Speller:
         """The nibbles of the texts, a mini-batch at a time."""
         stream = byte_stream(texts)
         bounds = np.append(0, np.flatnonzero(stream == _END) + 1)
-        text, previous, contexts = owners(bounds), np.roll(stream, 1), _context_hashes(stream, bounds)
-        tables = np.arange(N_CONTEXTS, dtype=np.uint32)[:, None] * np.uint32(16 << self.table_bits)
-        for start in range(0, len(stream), BATCH_BYTES):
-            symbols = stream[start : start + BATCH_BYTES].astype(np.intp)
-            by_depth = [np.flatnonzero(self.n_nibbles[symbols] > depth) for depth in range(3)]
-            codes = np.concatenate([256 * depth + symbols[places] for depth, places in enumerate(by_depth)])
-            at = start + np.concatenate(by_depth)
-            hashes = (contexts.take(at, axis=1) ^ self.salts.take(codes)) * np.uint32(_SPREAD)
-            cells = (hashes >> np.uint32(32 - self.table_bits) << np.uint32(4)) + self.nibbles.take(codes) + tables
-            yield Nibbles(cells.astype(np.intp), text[at], previous[at], codes < 256)
+        for rows in portions(bounds, BATCH_BYTES):
+            edges = bounds[rows.start : rows.stop + 1]
+            symbols, text = stream[edges[0] : edges[-1]], rows.start + owners(edges)
+            previous, contexts = np.roll(symbols, 1), _context_hashes(symbols, edges - edges[0])
+            for start in range(0, len(symbols), 2 * BATCH_BYTES):
+                part = slice(start, start + 2 * BATCH_BYTES)
+                yield self._nibbles(symbols[part], contexts[:, part], text[part], previous[part])
+
+    def _nibbles(self, symbols: np.ndarray, contexts: np.ndarray, text: np.ndarray, previous: np.ndarray) -> Nibbles:
+        """The first nibbles of all bytes, then the second and third ones of those that have them."""
+        symbols = symbols.astype(np.intp)
+        sizes = self.n_nibbles.take(symbols)
+        second, third = np.flatnonzero(sizes > 1), np.flatnonzero(sizes > 2)
+        codes, later = np.concatenate([symbols, 256 + symbols[second], 512 + symbols[third]]), np.append(second, third)
+        cells, text, previous = (np.append(known, known.take(later, -1), -1) for known in (contexts, text, previous))
+        cells ^= self.salts.take(codes)
+        cells *= _SPREAD
+        cells >>= 32 - self.table_bits
+        cells <<= 4
+        cells += self.nibbles.take(codes)
+        tables = np.arange(N_CONTEXTS)[:, None] * (16 << self.table_bits)
+        return Nibbles(cells + tables, text, previous, codes < 256)
 
 
 def byte_stream(texts: pa.Array) -> np.ndarray:
@@ -85,20 +98,24 @@ def byte_stream(texts: pa.Array) -> np.ndarray:
 
 def _context_hashes(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per context and byte, a polynomial hash of what precedes the byte in its own text."""
-    rising, falling = (np.full(len(stream), pow(_BASE, sign, 1 << 32), np.uint32).cumprod(dtype=np.uint32) for sign in (1, -1))
-    terms = rising * stream + rising
-    before = terms.cumsum(dtype=np.uint32) - terms
-
-    origins = []
-    for order in ORDERS:
-        origin = np.roll(before, order)
-        for step in range(order):
-            origin[np.minimum(bounds[:-1] + step, bounds[1:] - 1)] = before[bounds[:-1]]
-        origins.append(origin)
+    contexts, values = np.empty((N_CONTEXTS, len(stream)), np.uint32), stream + np.uint32(1)
+    recent = np.zeros_like(values)
+    for order in range(1, ORDERS[-1] + 1):
+        recent[1:] = (recent[:-1] + values[:-1]) * _BASE
+        recent[bounds[:-1]] = 0
+        if order in ORDERS:
+            contexts[ORDERS.index(order)] = recent
+
     words = np.append(0, np.flatnonzero(is_space(stream)) + 1)
-    pairs = np.where(stream[words[:-1] - 1] == _END, words[:-1], np.roll(words[:-1], 1))
-    origins += [np.repeat(before[starts], np.diff(words)) for starts in (words[:-1], pairs)]
-    return (before - np.stack(origins)) * falling
+    starts, lengths = words[:-1], np.diff(words)
+    powers = np.full(lengths.max(), _BASE, np.uint32).cumprod(dtype=np.uint32)
+    terms = values * powers.take(ranges(np.zeros_like(starts), lengths))
+    through = terms.cumsum(dtype=np.uint32)
+    before = through - terms
+    word_before = np.roll(through[words[1:] - 1] - before[starts], 1) * (stream[starts - 1] != _END)
+    contexts[-2] = before - np.repeat(before[starts], lengths)
+    contexts[-1] = contexts[-2] + np.repeat(word_before * _SPREAD, lengths)
+    return contexts
 
 
 class Predictors:
@@ -114,8 +131,8 @@ class Predictors:
         odds = np.empty((len(buckets), 16, 4), np.int8)
         for start in range(0, len(buckets), 4096):
             for bit in range(4):
-                sides = buckets[start : start + 4096].reshape(-1, 1 << bit, 2, 8 >> bit).sum(axis=3)
-                steps = _steps(np.log((np.maximum(sides - leave_out, 0) + 0.4) / (sides[..., ::-1] + 0.4)))
+                sides = (buckets[start : start + 4096].reshape(-1, 8 >> bit) @ np.ones(8 >> bit)).reshape(-1, 1 << bit, 2)
+                steps = _rounded(STEPS_PER_NAT * np.log((np.maximum(sides - leave_out, 0) + 0.4) / (sides[..., ::-1] + 0.4)))
                 odds[start : start + 4096, :, bit] = np.repeat(steps.reshape(len(sides), -1), 8 >> bit, axis=1)
         self.odds = odds.view(np.int32).ravel()
 
@@ -125,15 +142,14 @@ class Predictors:
         self.familiarity = np.searchsorted([0.9, 3, 20], above_noise).astype(np.uint8).ravel()
 
     def by_gate(self, nibbles: Nibbles) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-        """An order of the nibbles, and in it each gate with its inputs: a row per context, a column per bit."""
+        """An order of the nibbles, and in it each gate with its inputs in steps: a row per context, a column per bit."""
         gates = nibbles.opens_byte.astype(np.uint8)
-        for cells in nibbles.cells[-3:]:
-            gates = gates * DEGREES + self.familiarity[cells >> 4]
+        for cells in nibbles.cells[-2:]:
+            gates = gates * DEGREES + self.familiarity.take(cells >> 4)
         order = np.argsort(gates, kind="stable")
-        inputs = self.odds.take(nibbles.cells).take(order, axis=1).view(np.int8).astype(np.float32)
-        inputs /= STEPS_PER_NAT
-        columns = pairwise(4 * bounds_of(np.bincount(gates)))
-        return order, [(gate, inputs[:, start:end]) for gate, (start, end) in enumerate(columns) if start < end]
+        inputs = self.odds.take(nibbles.cells).take(order, axis=1).view(np.int8)
+        columns = enumerate(pairwise(4 * bounds_of(np.bincount(gates))))
+        return order, [(gate, inputs[:, start:end].astype(np.float32)) for gate, (start, end) in columns if start < end]
 
 
 class Mixer:
@@ -151,14 +167,18 @@ class Mixer:
         self.outcomes = np.zeros(_MAP_SHAPE).ravel()
 
     def learn(self, predictors: Predictors, nibbles: Nibbles) -> None:
-        """Take one step."""
+        """Take one step. Every bit enters the gradient, while evenly spaced ones suffice to size the step."""
         order, gated = predictors.by_gate(nibbles)
-        mixed = [self.weights[gate] @ inputs for gate, inputs in gated]
+        mixed, slopes = [], np.zeros((N_GATES, N_CONTEXTS, 1))
+        for gate, inputs in gated:
+            mixed.append(self.weights[gate] @ inputs)
+            errors = 1 / (1 + np.exp(np.minimum(mixed[-1], MOST_STEPS) / STEPS_PER_NAT))
+            slopes[gate, :, 0] = inputs @ errors / STEPS_PER_NAT
+            stride = len(errors) // 1024 | 1
+            some, errors = inputs[:, ::stride] / STEPS_PER_NAT, errors[::stride]
+            self.curvature[gate] += stride * (some * (errors * np.maximum(errors, 1 - errors))) @ some.T
+        self.weights += np.linalg.solve(self.curvature, slopes)[:, :, 0]
         self.outcomes += np.bincount(_map_cells(nibbles, order, mixed), minlength=len(self.outcomes))
-        for (gate, inputs), odds in zip(gated, mixed, strict=True):
-            error = 0.5 - 0.5 * np.tanh(odds / 2)
-            self.curvature[gate] += (inputs * (error * np.maximum(error, 1 - error))) @ inputs.T
-            self.weights[gate] += np.linalg.solve(self.curvature[gate], inputs @ error)
 
     def summary(self) -> np.ndarray:
         """All that was learned, in a form that adds up."""
@@ -173,7 +193,8 @@ class ContextModel:
         self.predictors = predictors
         systems, outcomes = np.split(summary + Mixer().summary(), [N_GATES * N_CONTEXTS * (N_CONTEXTS + 1)])
         systems, outcomes = systems.reshape(N_GATES, N_CONTEXTS, -1), outcomes.reshape(_MAP_SHAPE)
-        self.weights = np.linalg.solve(systems[:, :, :-1], systems[:, :, -1:]).astype(np.float32)
+        # With weights of ten binary places, mixing is exact in single precision and so the same on every machine.
+        self.weights = np.float32(np.rint(1024 * np.linalg.solve(systems[:, :, :-1], systems[:, :, -1:])[:, :, 0]) / 1024)
 
         # Odds of x for the bit that came were odds of -x for the other. Until it has seen some, the map believes them.
         right = outcomes + 50 / (1 + np.exp(-np.arange(-MOST_STEPS, MOST_STEPS + 1) / STEPS_PER_NAT))
@@ -184,18 +205,18 @@ class ContextModel:
         bits, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         for nibbles in self.predictors.speller.spell(texts):
             order, gated = self.predictors.by_gate(nibbles)
-            mixed = [(self.weights[gate] * inputs).sum(axis=0) for gate, inputs in gated]
+            mixed = [self.weights[gate] @ inputs for gate, inputs in gated]
             costs = self.costs.take(_map_cells(nibbles, order, mixed)).reshape(-1, 4) @ np.ones(4)
             bits += np.bincount(nibbles.text[order], costs, len(texts))
             n_bytes += np.bincount(nibbles.text[nibbles.opens_byte], minlength=len(texts))
         return bits, n_bytes
 
 
-def _steps(odds: np.ndarray) -> np.ndarray:
-    return np.rint(odds * STEPS_PER_NAT).clip(-MOST_STEPS, MOST_STEPS)
+def _rounded(steps: np.ndarray) -> np.ndarray:
+    return np.rint(steps).clip(-MOST_STEPS, MOST_STEPS)
 
 
 def _map_cells(nibbles: Nibbles, order: np.ndarray, mixed: list[np.ndarray]) -> np.ndarray:
     """Each bit's place in the probability map, which has a row per preceding byte."""
     middles = nibbles.previous_byte[order].astype(np.float32) * _MAP_SHAPE[1] + MOST_STEPS
-    return (_steps(np.concatenate(mixed)) + np.repeat(middles, 4)).astype(np.intp)
+    return (_rounded(np.concatenate(mixed)) + np.repeat(middles, 4)).astype(np.intp)
