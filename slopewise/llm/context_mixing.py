@@ -37,7 +37,7 @@ _MAP_SHAPE = (256, 2 * MOST_STEPS + 1)
 
 
 class Nibbles(NamedTuple):
-    """A stretch of spelling: per nibble, its cell in every context, its text, the byte before and if it opens a byte."""
+    """Per nibble: its cell in every context, its text, the byte before its own, and whether it opens its byte."""
 
     cells: np.ndarray
     text: np.ndarray
@@ -128,13 +128,8 @@ class Predictors:
     def __init__(self, speller: Speller, counts: np.ndarray, leave_out: bool = False) -> None:
         self.speller = speller
         buckets = counts.reshape(-1, 16)
-        odds = np.empty((len(buckets), 16, 4), np.int8)
-        for start in range(0, len(buckets), 4096):
-            for bit in range(4):
-                sides = (buckets[start : start + 4096].reshape(-1, 8 >> bit) @ np.ones(8 >> bit)).reshape(-1, 1 << bit, 2)
-                steps = _rounded(STEPS_PER_NAT * np.log((np.maximum(sides - leave_out, 0) + 0.4) / (sides[..., ::-1] + 0.4)))
-                odds[start : start + 4096, :, bit] = np.repeat(steps.reshape(len(sides), -1), 8 >> bit, axis=1)
-        self.odds = odds.view(np.int32).ravel()
+        parts = np.array_split(buckets, 1 + len(buckets) // 4096)
+        self.odds = np.concatenate([_bit_odds(part, leave_out) for part in parts]).view(np.int32).ravel()
 
         # A bucket says little about its context until it holds clearly more than the collisions that all buckets get.
         seen = np.maximum(buckets.sum(axis=1) - leave_out, 0).reshape(N_CONTEXTS, -1)
@@ -142,7 +137,7 @@ class Predictors:
         self.familiarity = np.searchsorted([0.9, 3, 20], above_noise).astype(np.uint8).ravel()
 
     def by_gate(self, nibbles: Nibbles) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-        """An order of the nibbles, and in it each gate with its inputs in steps: a row per context, a column per bit."""
+        """An order of the nibbles, and in it each gate with its inputs: a row per context, a column per bit."""
         gates = nibbles.opens_byte.astype(np.uint8)
         for cells in nibbles.cells[-2:]:
             gates = gates * DEGREES + self.familiarity.take(cells >> 4)
@@ -194,7 +189,8 @@ class ContextModel:
         systems, outcomes = np.split(summary + Mixer().summary(), [N_GATES * N_CONTEXTS * (N_CONTEXTS + 1)])
         systems, outcomes = systems.reshape(N_GATES, N_CONTEXTS, -1), outcomes.reshape(_MAP_SHAPE)
         # With weights of ten binary places, mixing is exact in single precision and so the same on every machine.
-        self.weights = np.float32(np.rint(1024 * np.linalg.solve(systems[:, :, :-1], systems[:, :, -1:])[:, :, 0]) / 1024)
+        merged = np.linalg.solve(systems[:, :, :-1], systems[:, :, -1:])[:, :, 0]
+        self.weights = np.float32(np.rint(1024 * merged) / 1024)
 
         # Odds of x for the bit that came were odds of -x for the other. Until it has seen some, the map believes them.
         right = outcomes + 50 / (1 + np.exp(-np.arange(-MOST_STEPS, MOST_STEPS + 1) / STEPS_PER_NAT))
@@ -212,6 +208,17 @@ class ContextModel:
         return bits, n_bytes
 
 
+def _bit_odds(buckets: np.ndarray, leave_out: bool) -> np.ndarray:
+    """Per bucket, nibble and bit: the log odds, in steps, of that bit after the nibble's earlier ones."""
+    odds = np.empty((len(buckets), 16, 4), np.int8)
+    for bit in range(4):
+        alike = 8 >> bit
+        sides = (buckets.reshape(-1, alike) @ np.ones(alike)).reshape(-1, 2)
+        ratios = (np.maximum(sides - leave_out, 0) + 0.4) / (sides[:, ::-1] + 0.4)
+        odds[:, :, bit] = np.repeat(_rounded(STEPS_PER_NAT * np.log(ratios)), alike).reshape(-1, 16)
+    return odds
+
+
 def _rounded(steps: np.ndarray) -> np.ndarray:
     return np.rint(steps).clip(-MOST_STEPS, MOST_STEPS)
 

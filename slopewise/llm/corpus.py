@@ -38,7 +38,8 @@ def digest(text: Column) -> Column:
 
 def record() -> Column:
     """A key that is never null, is equal only for rows with the same id and text, and sorts in corpus order."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), doc_id(), F.xxhash64("text").alias("text_hash")).alias("record")
+    parts = F.isnull("doc_id").alias("unnamed"), doc_id(), F.xxhash64("text").alias("text_hash")
+    return F.struct(*parts).alias("record")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

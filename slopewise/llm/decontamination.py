@@ -61,7 +61,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     documents there are no rows, and without items all documents are clean.
     """
     match = F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "reparameterized")
-    found = _matches(docs, benchmark, overlap).groupBy("record").agg(F.count("*").alias("n"), F.min(match).alias("best"))
+    by_record = _matches(docs, benchmark, overlap).groupBy("record")
+    found = by_record.agg(F.count("*").alias("n"), F.min(match).alias("best"))
     return (
         docs.select(record())
         .join(found, "record", "left")
@@ -113,7 +114,7 @@ def _windows(
     widths: list[int],
     is_wanted: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
 ) -> DataFrame:
-    """The windows of each ``owner``'s text that ``is_wanted`` picks by their keys, their text's size and their width."""
+    """The windows of each ``owner``'s text that ``is_wanted`` picks by their keys, text sizes and width."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
@@ -159,7 +160,8 @@ def _consistent_overlaps(asked: DataFrame, found: DataFrame, overlap: Overlap) -
     )
     counted = alignments.select("*", F.inline("covered")).where("verbatim or repeats_alike and names_differ")
     totals = counted.groupBy("record", "item", "n_tokens").agg(
-        F.expr("size(collect_set(at)) as n_covered"), F.expr("size(collect_set(at) filter (where verbatim)) as n_verbatim")
+        F.expr("size(collect_set(at)) as n_covered"),
+        F.expr("size(collect_set(at) filter (where verbatim)) as n_verbatim"),
     )
     enough = F.col("n_covered") >= F.least(F.col("n_tokens") * overlap.share, F.lit(overlap.tokens))
     return totals.where(enough).selectExpr(

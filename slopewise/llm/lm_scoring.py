@@ -47,7 +47,9 @@ def score_with_language_model(docs: DataFrame, training: DataFrame, table_bits:
     return unigram_scores(docs, training, doc_id(), mixed).select("*", "mixed.*").drop("mixed")
 
 
-def train_context_model(training: DataFrame, table_bits: int = TABLE_BITS, stream_bytes: int = STREAM_BYTES) -> ContextModel:
+def train_context_model(
+    training: DataFrame, table_bits: int = TABLE_BITS, stream_bytes: int = STREAM_BYTES
+) -> ContextModel:
     """Count bytes, count contexts and learn to mix them. The model does not depend on how the rows are partitioned."""
     texts = training.select(whole_text())
     byte_counts = sum_over_tasks(texts, _count_bytes, 256)

@@ -48,7 +48,7 @@ def pack_documents(
 def cut_pieces(
     docs: DataFrame, capacity: int = CAPACITY, tokenizer_file: str | None = None, end_id: int = 0
 ) -> DataFrame:
-    """The ids of each document, with ``end_id``, as rows of ``doc_id``, ``piece``, ``start``, ``length``, ``token_ids``.
+    """Each document's ids and ``end_id``, as rows of ``doc_id``, ``piece``, ``start``, ``length`` and ``token_ids``.
 
     Only a document longer than ``capacity`` is cut. Its first piece takes the remainder and the others are full.
     ``token_ids`` is binary: little-endian unsigned 32-bit integers. A null or empty text is the end id alone.
@@ -131,7 +131,7 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Placement
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces for attention masks."""
+    """One row per sequence: its ``token_ids`` and, for attention masks, its pieces' ``doc_ids`` and ``lengths``."""
     members = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids"))).alias("members")
     return (
         packed.groupBy("sequence_id")

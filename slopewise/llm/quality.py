@@ -82,13 +82,14 @@ def _judgement(docs: DataFrame, model: GatedAttention) -> Column:
 
 def _sample(docs: DataFrame, labels: DataFrame, label: str, max_documents: int, max_bytes: int) -> pa.Table:
     """Labelled texts in the order of their hashes. They are chosen by size first, so that no other text is moved."""
-    known = labels.groupBy(doc_id()).agg(F.avg(F.col(label).cast("double")).alias("label")).where("label between 0 and 1")
+    means = labels.groupBy(doc_id()).agg(F.avg(F.col(label).cast("double")).alias("label"))
+    known = means.where("label between 0 and 1")
     texts = docs.select(doc_id(), F.xxhash64(record()).alias("draw"), whole_text())
     sized = texts.select("doc_id", "draw", F.octet_length("text").alias("size")).join(known, "doc_id").distinct()
     chosen, room = [], max_bytes
-    for row in top(sized, max_documents, "draw").collect():
-        if row.size <= room:
-            chosen.append((row.doc_id, row.draw, row.label))
-            room -= row.size
+    for row in top(sized, max_documents, "draw").toArrow().to_pylist():
+        if row["size"] <= room:
+            chosen.append(row)
+            room -= row["size"]
     wanted = F.broadcast(small_frame(docs.sparkSession, chosen, "doc_id long, draw long, label double"))
     return texts.join(wanted, ["doc_id", "draw"]).dropDuplicates(["doc_id", "draw"]).toArrow().sort_by("draw")

@@ -49,7 +49,7 @@ class Spots:
 
 
 class Matches(NamedTuple):
-    """``members`` has each ``doc_id`` with its ``class_id``; ``pairs`` has ``class_id``, ``other_id`` and ``likeness``."""
+    """``members`` has each ``doc_id`` and its ``class_id``. ``pairs`` has ``class_id``, ``other_id``, ``likeness``."""
 
     members: DataFrame
     pairs: DataFrame
@@ -68,7 +68,8 @@ def fingerprint(text: Column | str, spots: Spots = Spots()) -> Column:
     def of_words(words: Column) -> Column:
         def of_content(content: Column) -> Column:
             def spot(anchor: Column, first: Column) -> Column:
-                return F.xxhash64(anchor, *(F.get(content, first + link * spots.distance) for link in range(spots.chain)))
+                links = range(0, spots.chain * spots.distance, spots.distance)
+                return F.xxhash64(anchor, *(F.get(content, first + link) for link in links))
 
             def after(place: Column, common_before: Column) -> Column:
                 first = place - common_before + (spots.distance - 1)
@@ -91,7 +92,7 @@ def fingerprint(text: Column | str, spots: Spots = Spots()) -> Column:
 
 
 def likeness(one: Column | str, other: Column | str, threshold: float = 0.0) -> Column:
-    """The Jaccard similarity of two fingerprints, or 0 where their lengths rule out ``threshold``. Equal ones give 1."""
+    """The Jaccard similarity of two fingerprints: 1 for equal ones, and 0 if their lengths rule out ``threshold``."""
     sizes = n_spots(one), n_spots(other)
     shared = F.size(F.array_intersect(F.split(one, " "), F.split(other, " ")))
     return (
@@ -103,7 +104,8 @@ def likeness(one: Column | str, other: Column | str, threshold: float = 0.0) ->
 
 def n_spots(printed: Column | str) -> Column:
     """The length of the set that a fingerprint lists."""
-    return F.when(F.octet_length(printed) > 0, F.octet_length(printed) - F.octet_length(F.replace(printed, F.lit(" "))) + 1).otherwise(0)
+    blanks = F.octet_length(printed) - F.octet_length(F.replace(printed, F.lit(" ")))
+    return F.when(F.octet_length(printed) > 0, blanks + 1).otherwise(0)
 
 
 def length_partition(length: Column, threshold: float = THRESHOLD) -> Column:
@@ -121,7 +123,8 @@ def fingerprint_documents(
     thus need no care. Columns of the added names are replaced, and an empty table stays empty.
     """
     others = {name: f"{name}_fingerprint" for name in compare_with}
-    printed = docs.withColumns({own: fingerprint(name, spots) for name, own in {"text": "fingerprint", **others}.items()})
+    targets = {"text": "fingerprint", **others}
+    printed = docs.withColumns({target: fingerprint(name, spots) for name, target in targets.items()})
     return (
         printed.withColumn("n_spots", n_spots("fingerprint"))
         .withColumn("length_partition", length_partition(F.col("n_spots"), threshold))
@@ -131,7 +134,7 @@ def fingerprint_documents(
 
 
 def match_documents(docs: DataFrame, spots: Spots = Spots(), threshold: float = THRESHOLD) -> Matches:
-    """All matches in a corpus: classes of equal fingerprints, named by their smallest id, and the similar pairs of them.
+    """All matches in a corpus: classes of equal fingerprints, named by their smallest id, and their similar pairs.
 
     A class is indexed under its length partition and just enough of its rarest spots that any match must share one.
     It looks for longer classes there and in the next partition. Rows without an id can be neither named nor paired
@@ -141,7 +144,9 @@ def match_documents(docs: DataFrame, spots: Spots = Spots(), threshold: float =
         raise ValueError("the threshold must be above 0 and at most 1")
     named = docs.where("doc_id is not null").select(doc_id(), fingerprint("text", spots).alias("fingerprint"))
     printed = materialize(named.withColumn("key", digest(F.col("fingerprint"))))
-    distinct = printed.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.first("fingerprint").alias("fingerprint"))
+    distinct = printed.groupBy("key").agg(
+        F.min("doc_id").alias("class_id"), F.first("fingerprint").alias("fingerprint")
+    )
     classes = materialize(distinct.withColumn("length", n_spots("fingerprint")))
 
     postings = classes.where("length > 0").select("key", "length", F.explode(F.split("fingerprint", " ")).alias("spot"))
@@ -150,7 +155,8 @@ def match_documents(docs: DataFrame, spots: Spots = Spots(), threshold: float =
         postings.join(postings.groupBy("spot").count(), "spot")
         .withColumn("rarity", rarity)
         .where((F.col("count") > 1) & (F.expr("(length - rarity + 1) / length") >= threshold))
-        .select("spot", length_partition(F.col("length"), threshold).alias("part"), F.struct("length", "key").alias("long"))
+        .withColumn("part", length_partition(F.col("length"), threshold))
+        .select("spot", "part", F.struct("length", "key").alias("long"))
     )
     probes = index.selectExpr("spot", "explode(array(part, part + 1)) as part", "long as short")
     candidates = (

@@ -96,7 +96,8 @@ def _frequent_part(frequent: DataFrame) -> Column:
             others=as_lists(listed, bounds_of(np.bincount(others["text"], minlength=len(texts)))),
         )
 
-    return per_text(look_up, "n_tokens long, n_frequent long, gain double, others array<struct<token: long, times: long>>")
+    others = "others array<struct<token: long, times: long>>"
+    return per_text(look_up, f"n_tokens long, n_frequent long, gain double, {others}")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -63,7 +63,7 @@ def frame_of(spark: SparkSession, documents: Iterable[Document]) -> DataFrame:
     """The documents over a few partitions, with extra columns that are null or clash with the operators' own."""
     plain = small_frame(spark, documents, "doc_id long, text string").coalesce(3)
     extras = [F.lit("extra").alias(name) for name in CLASHING]
-    return plain.select("*", F.length("text").cast("long").alias("n_chars"), F.lit(None).cast("string").alias("lang"), *extras)
+    return plain.selectExpr("*", "bigint(length(text)) as n_chars", "string(null) as lang").select("*", *extras)
 
 
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -11,7 +11,9 @@ from slopewise.plans.execution import small_frame
 from tests.llm.corpora import awkward, frame_of, in_any_order, prose, tuples
 
 # The questions are made up for the test.
-RIDE = "{} rides {} {} to the market while {} walks {} {} to the lake. How much farther does {} travel than {} in total?"
+RIDE = (
+    "{} rides {} {} to the market while {} walks {} {} to the lake. How much farther does {} travel than {} in total?"
+)
 ITEMS = [
     (1, RIDE.format("Tom", 12, "km", "Anna", 3.5, "km", "Tom", "Anna")),
     (2, "Which gas do green plants take in from the air when the sun is shining on their leaves?"),
@@ -47,7 +49,8 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def items(spark):
-    return small_frame(spark, ITEMS + ITEMS[:2], "item_id long, text string").selectExpr("*", "1 as doc_id", "2 as owner")
+    repeated = small_frame(spark, ITEMS + ITEMS[:2], "item_id long, text string")
+    return repeated.selectExpr("*", "1 as doc_id", "2 as owner")
 
 
 @pytest.fixture(scope="module")

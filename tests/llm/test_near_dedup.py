@@ -26,8 +26,9 @@ def groups_by_all_pairs(documents, width):
     for one, other in combinations(range(len(documents)), 2):
         if sets[one] and 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other]):
             groups = [groups[one] if group == groups[other] else group for group in groups]
-    ids = [[key for (key, _), other in zip(documents, groups) if other == group and key is not None] for group in groups]
-    return in_any_order((key, len(found), min(keys, default=None)) for (key, _), found, keys in zip(documents, sets, ids))
+    named = sorted((key, group) for (key, _), group in zip(documents, groups) if key is not None)
+    smallest = {group: key for key, group in reversed(named)}
+    return in_any_order((key, len(own), smallest.get(group)) for (key, _), own, group in zip(documents, sets, groups))
 
 
 def edited(rng, text, changes):

@@ -37,7 +37,8 @@ def labels_of(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     documents, spoiled = labelled_corpus(400)
-    return fit_classifier(frame_of(spark, documents), labels_of(spark, [(key, int(spoiled[key] is None)) for key in range(400)]))
+    labels = labels_of(spark, [(key, int(place is None)) for key, place in spoiled.items()])
+    return fit_classifier(frame_of(spark, documents), labels)
 
 
 def test_held_out_documents_are_classified_and_attention_finds_the_bad_passage(spark, model):
@@ -49,7 +50,8 @@ def test_held_out_documents_are_classified_and_attention_finds_the_bad_passage(s
 
 def test_the_end_of_a_long_document_counts(spark, model):
     long = prose(random.Random(1), 40 * PASSAGE_WORDS)
-    scores = dict(tuples(score_documents(frame_of(spark, [(0, long), (1, long + " BUY!!" * 96)]), model), "doc_id", "score"))
+    docs = frame_of(spark, [(0, long), (1, long + " BUY!!" * 96)])
+    scores = dict(tuples(score_documents(docs, model), "doc_id", "score"))
     assert scores[0] > 0.5 > scores[1]
 
 
@@ -83,10 +85,8 @@ def test_awkward_documents_score_as_they_would_alone(spark, model):
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = frame_of(spark, awkward())
     labels = labels_of(spark, [(1, 0), (4, None), (5, 1), (8, 1), (8, 0), (None, 1), (77, 1)])
-    assert in_any_order(zip(*_sample(docs, labels, "quality", 10, 1000).select(["doc_id", "label"]).to_pydict().values())) == [
-        (1, 0.0),
-        (8, 0.5),
-    ]
+    sample = _sample(docs, labels, "quality", 10, 1000).to_pylist()
+    assert sorted((row["doc_id"], row["label"]) for row in sample) == [(1, 0.0), (8, 0.5)]
     assert len(_sample(docs, labels, "quality", 2, 10**9)) == 2
 
 

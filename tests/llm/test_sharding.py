@@ -22,7 +22,8 @@ def slots_by_shard(rows):
 
 def test_shards_fill_by_weight_and_slots_have_no_gaps(records):
     slots = slots_by_shard(assign_shards(records, {0: 1, 3: 2, 7: 5, 9: 0}).collect())
-    assert {shard: len(taken) for shard, taken in slots.items()} == pytest.approx({0: 2500, 3: 5000, 7: 12500}, rel=0.06)
+    sizes = {shard: len(taken) for shard, taken in slots.items()}
+    assert sizes == pytest.approx({0: 2500, 3: 5000, 7: 12500}, rel=0.06)
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 

@@ -18,7 +18,8 @@ def spots_of(text, spots=Spots()):
     def chain(following, first):
         return tuple([word for word in following if word not in common][first :: spots.distance][: spots.chain])
 
-    anchored = {(word, chain(words[at : at + 60], spots.distance - 1)) for at, word in enumerate(words) if word in spots.anchors}
+    anchors = [(at, word) for at, word in enumerate(words) if word in spots.anchors]
+    anchored = {(word, chain(words[at : at + 60], spots.distance - 1)) for at, word in anchors}
     if anchored := {spot for spot in anchored if spot[1]}:
         return frozenset(anchored | {("", chain(words, 0))})
     everywhere = {("", chain(words[at : at + 60], 0)) for at, word in enumerate(words) if word not in common}
@@ -37,7 +38,7 @@ def test_sizes_and_likenesses_equal_those_of_plain_sets(spark, spots):
     frame = small_frame(spark, pairs, "text string, other string")
     rows = fingerprint_documents(frame, ["other"], spots).collect()
     assert [row.n_spots for row in rows] == [len(spots_of(text, spots)) for text, _ in pairs]
-    assert [row.near_other for row in rows] == [jaccard(spots_of(one, spots), spots_of(two, spots)) for one, two in pairs]
+    assert [row.near_other for row in rows] == [jaccard(*(spots_of(text, spots) for text in pair)) for pair in pairs]
 
 
 def test_case_punctuation_and_menus_hardly_matter(spark):
@@ -60,7 +61,8 @@ def test_matches_equal_those_from_comparing_all_pairs(spark, threshold):
     named = [(key, spots_of(text)) for key, text in documents if key is not None]
     classes = {found: min(key for key, other in named if other == found) for _, found in named}
     assert in_any_order(members.collect()) == in_any_order((key, classes[found]) for key, found in named)
-    similar = [(*sorted([classes[a], classes[b]]), jaccard(a, b)) for a, b in combinations(classes, 2) if jaccard(a, b) >= threshold]
+    compared = [(*sorted([classes[a], classes[b]]), jaccard(a, b)) for a, b in combinations(classes, 2)]
+    similar = [pair for pair in compared if pair[2] >= threshold]
     assert len(similar) > 50
     assert_same_rows(pairs.collect(), similar)
 
@@ -69,7 +71,7 @@ def test_rows_keep_their_columns_and_no_python_runs(spark):
     docs = frame_of(spark, awkward())
     result = fingerprint_documents(docs)
     assert result.columns == [*docs.columns, "n_spots", "length_partition"]
-    assert [(row.doc_id, row.fingerprint == "") for row in result.collect()] == [(key, not text) for key, text in awkward()]
+    assert [(row.doc_id, not row.fingerprint) for row in result.collect()] == [(k, not text) for k, text in awkward()]
     nothing = frame_of(spark, [])
     assert fingerprint_documents(nothing).collect() == match_documents(nothing).pairs.collect() == []
     assert not regex.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
