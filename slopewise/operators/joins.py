@@ -97,7 +97,8 @@ def _cuts_per_key(timeline: DataFrame) -> tuple[DataFrame, int]:
     share = min(1.0, slices * SAMPLES_PER_SLICE / max(1, timeline.count()))
     sample = timeline.sample(share, seed=0).toArrow()
     fields = sample.flatten()
-    order = pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names])
+    # Spark will search the cuts, so they need its order, in which nulls come first.
+    order = pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names], null_placement="at_start")
     cuts = defaultdict(list)
     for cut in sample.take(order[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]).to_pylist():
         cuts[cut["key"]].append(cut["position"])

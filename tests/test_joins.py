@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from slopewise.operators.joins import as_of, lookup
+from slopewise.operators.joins import _cuts_per_key, _with_slices, as_of, lookup
 from slopewise.operators.labels import merge_labels
 from slopewise.plans.execution import small_frame
 from tests.support.tables import HOUR, START
@@ -44,6 +44,18 @@ def test_as_of_carries_versions_across_the_slices_of_a_busy_key(spark, n_version
     assert sorted(joined.select("row_id", "version").collect()) == expected
 
 
+@pytest.mark.parametrize("partitions", [8, 66, 200])
+@pytest.mark.parametrize("null_percent", [5, 60])
+def test_the_slices_of_a_busy_key_are_even_despite_null_times(spark, settings, partitions, null_percent):
+    settings("spark.sql.shuffle.partitions", partitions)
+    time = f"IF(id % 100 < {null_percent}, NULL, xxhash64(id))"
+    timeline = spark.range(200_000).selectExpr("1 AS key", f"struct({time} AS time, 1 AS rank, id) AS position")
+    sliced = _with_slices(timeline, *_cuts_per_key(timeline))
+    sizes = [size for _, size in sliced.groupBy("slice").count().collect()]
+    assert len(sizes) > 3 * partitions
+    assert max(sizes) <= 3 * sum(sizes) / len(sizes)
+
+
 def test_merging_labels_again_or_out_of_order_changes_nothing(spark):
     def merged(table, *updates):
         schema = "update_id bigint, row_id bigint, label double, arrived_at timestamp"
