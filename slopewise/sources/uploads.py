@@ -5,21 +5,19 @@ Both readers keep every line and give it a ``status``. The typed columns are nul
 
 from __future__ import annotations
 
-import json
-import math
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.functions.numbers import is_finite, is_finite_vector
 from slopewise.operators.preparation import OK, all_finite
 
 #: A plain decimal number. A cast alone would also take words, hexadecimal, type suffixes and tabs.
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-
-_PARSED_JSON = pa.struct({"status": pa.string(), "features": pa.list_(pa.float64()), "label": pa.float64()})
+#: The types that a JSON number has as a variant. A cast alone would also take strings and booleans.
+_NUMBER_TYPE = r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
 
 
 def read_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,39 +46,38 @@ def read_json_lines(lines: DataFrame, width: int) -> DataFrame:
 
     The status is the first that applies of ``blank``, ``bad_json`` (not exactly one standard object),
     ``bad_features`` (not ``width`` finite numbers), ``bad_label`` and ``ok``. Of repeated members the last
-    counts. ``from_json`` is too lenient for this: it ignores whatever follows the first object.
+    counts, for which this turns on the session's ``spark.sql.variant.allowDuplicateKeys``.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark's parsers ignore whatever follows the first value. A line is therefore put in a list with its own hash,
+    # which it cannot contain. The hash is the second element only if the line is exactly one value.
+    seal = F.md5("line_text")
+    sealed = F.concat(F.lit("["), _with_short_numbers(F.try_validate_utf8("line_text")), F.lit(',"'), seal, F.lit('"]'))
+    is_object = F.try_variant_get("_list", "$[1]", "string").eqNullSafe(seal) & F.col("line_text").rlike(r"\A\s*+\{")
+
+    def member(name: str, json_type: str, data_type: str) -> Column:
+        found_type = F.schema_of_variant(F.try_variant_get("_list", f"$[0].{name}", "variant"))
+        return F.when(found_type.rlike(f"^{json_type}$"), F.try_variant_get("_list", f"$[0].{name}", data_type))
+
+    members = {
+        "features": member("features", f"ARRAY<{_NUMBER_TYPE}>", "array<double>"),
+        "label": member("label", _NUMBER_TYPE, "double"),
+    }
+    status = (
+        F.when(_is_blank(), "blank")
+        .when(~is_object, "bad_json")
+        .when(~is_finite_vector("features", width), "bad_features")
+        .when(~is_finite("label"), "bad_label")
+        .otherwise(OK)
+    )
+    checked = lines.withColumn("_list", F.try_parse_json(sealed)).withColumns(members).withColumn("status", status)
+    return checked.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in members}).drop("_list")
 
-    @F.arrow_udf("status string, features array<double>, label double")
-    def parse(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
-        return pa.array([_json_example(decoder, text or "", width) for text in texts.to_pylist()], _PARSED_JSON)
 
-    parsed = lines.withColumn("_parsed", parse(F.try_validate_utf8("line_text")))
-    parsed = parsed.select("*", "_parsed.*").drop("_parsed")
-    return parsed.withColumn("status", F.when(_is_blank(), "blank").otherwise(F.col("status")))
+def _with_short_numbers(text: Column) -> Column:
+    """Spark's parser refuses numbers of over 1,000 characters. 400 digits are beyond a double's range and precision."""
+    return F.when(F.octet_length(text) > 1000, F.regexp_replace(text, r"(?<!\d)(\d{400})\d++", "$1")).otherwise(text)
 
 
 def _is_blank() -> Column:
     return F.expr("coalesce(trim(line_text), '') = ''")
-
-
-def _refuse_constant(word: str) -> None:
-    raise ValueError(f"{word} is not standard JSON")
-
-
-def _is_number(value: object) -> bool:
-    return isinstance(value, float) and math.isfinite(value)
-
-
-def _json_example(decoder: json.JSONDecoder, text: str, width: int) -> tuple[str, list | None, float | None]:
-    try:
-        document = decoder.decode(text)
-    except (ValueError, RecursionError):
-        document = None
-    if not isinstance(document, dict):
-        return "bad_json", None, None
-    features, label = document.get("features"), document.get("label")
-    if not (isinstance(features, list) and len(features) == width and all(map(_is_number, features))):
-        return "bad_features", None, None
-    return (OK, features, label) if _is_number(label) else ("bad_label", None, None)
