@@ -177,16 +177,17 @@ def fit_normalized_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_wide_to_convergence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on the wide examples until the error is as low as it gets, and give the weights and that error.
 
-    It stores the error of every epoch in ``epoch_errors`` and the final weights in ``model``.
+    It stores the error of every epoch in ``epoch_errors`` and the final weights in ``model``, which also says
+    whether the descent ``converged``.
     """
     training, workspace = wide_set(spark, data_dir), Workspace(spark, output_dir)
     errors, model = [], []
     if moments := training.moments():
-        path = conjugate_descent(moments)
+        path, converged = conjugate_descent(moments)
         errors = mean_squared_errors(training, path)
-        model = [(moments.n_rows, path[-1], errors[-1])]
+        model = [(moments.n_rows, path[-1], errors[-1], converged)]
     epoch_errors = small_frame(spark, enumerate(errors), "epoch int, mse double").coalesce(1)
-    final = small_frame(spark, model, "n_rows bigint, weights array<double>, mse double")
+    final = small_frame(spark, model, "n_rows bigint, weights array<double>, mse double, converged boolean")
     stored, *_ = concurrently(
         spark,
         [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,8 @@ import numpy as np
 from slopewise.optimizers import Batch
 from slopewise.plans.moments import Moments
 
+logger = logging.getLogger(__name__)
+
 
 class Stopped(NamedTuple):
     """Where a descent stopped, and whether it stopped because the gradient had become small."""
@@ -18,6 +21,13 @@ class Stopped(NamedTuple):
     converged: bool
 
 
+class Path(NamedTuple):
+    """The weights at the start and after each epoch of a descent, and whether the gradient became small."""
+
+    weights: np.ndarray
+    converged: bool
+
+
 def descend_until_flat(moments: Moments, optimizer: Batch, tolerance: float) -> Stopped:
     """Descend from zero until the gradient is ``tolerance`` times its first length, or the epochs run out."""
     weights = np.zeros(moments.width)
@@ -32,12 +42,12 @@ def descend_until_flat(moments: Moments, optimizer: Batch, tolerance: float) ->
     return Stopped(weights, optimizer.epochs, False)
 
 
-def conjugate_descent(moments: Moments, tolerance: float = 1e-9, max_epochs: int = 20_000) -> np.ndarray:
-    """The weights at the start and after each epoch of a descent that needs no learning rate.
+def conjugate_descent(moments: Moments, tolerance: float = 1e-9, max_epochs: int = 20_000) -> Path:
+    """A descent that needs no learning rate.
 
     This is momentum descent in which every epoch takes the best rate and the best momentum (conjugate
     gradients), on features of equal scale. The epochs needed grow only with the root of the condition
-    number. It stops once the gradient is ``tolerance`` times its first length.
+    number. It stops once the gradient is ``tolerance`` times its first length, and logs a warning if it has to give up.
     """
     gram = moments.gram
     scale = np.where(np.diag(gram) > 0, np.diag(gram), 1.0)
@@ -56,4 +66,6 @@ def conjugate_descent(moments: Moments, tolerance: float = 1e-9, max_epochs: int
         gradient = gradient - rate * change
         size, previous_size = gradient @ (gradient / scale), size
         velocity = gradient / scale + size / previous_size * velocity
-    return np.array(path)
+    if not (converged := bool(size <= target < np.inf)):
+        logger.warning("the descent stopped after %d epochs without converging", len(path) - 1)
+    return Path(np.array(path), converged)

@@ -44,7 +44,7 @@ def fit_pooled(training: TrainingSet, key: str) -> Pooled | None:
     everything = collect_moments(total, width).get(())
     if everything is None:
         return None
-    shared, keyed = conjugate_descent(everything)[-1], sums.where(F.isnotnull(key))
+    shared, keyed = conjugate_descent(everything).weights[-1], sums.where(F.isnotnull(key))
     models = _adapt(keyed, everything, shared, _prior_rows(keyed, everything, shared))
     return Pooled(shared, models.select(key, "n_rows", "weights"))
 

@@ -74,7 +74,9 @@ def test_tiny_units_are_not_taken_for_collinearity():
     x = np.random.default_rng(0).normal(size=(50, 3)) * [1e-9, 1, 1e6]
     moments = moments_of(x, x @ [2e9, 3, 4e-6])
     assert moments.optimum() == pytest.approx([2e9, 3, 4e-6])
-    assert conjugate_descent(moments)[-1] == pytest.approx([2e9, 3, 4e-6])
+    path, converged = conjugate_descent(moments)
+    assert converged and path[-1] == pytest.approx([2e9, 3, 4e-6])
+    assert not conjugate_descent(moments, max_epochs=1).converged
 
 
 def test_descent_reports_whether_it_converged():
