@@ -20,14 +20,15 @@ def in_micros(span: timedelta) -> int:
 
 def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date((_floor_micros(timestamp, DAY_MICROS) / DAY_MICROS).cast("int"))
+    return F.date_from_unix_date((floor_micros(timestamp, DAY_MICROS) / DAY_MICROS).cast("int"))
 
 
 def utc_hour(timestamp: ColumnOrName) -> Column:
     """The start of the UTC hour of an instant."""
-    return F.timestamp_micros(_floor_micros(timestamp, HOUR_MICROS))
+    return F.timestamp_micros(floor_micros(timestamp, HOUR_MICROS))
 
 
-def _floor_micros(timestamp: ColumnOrName, unit: int) -> Column:
+def floor_micros(timestamp: ColumnOrName, unit: int) -> Column:
+    """The start of an instant's period of ``unit`` microseconds, in microseconds since 1970."""
     micros = F.unix_micros(timestamp)
     return micros - F.pmod(micros, F.lit(unit))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.blocks import block_of
-from slopewise.functions.matrices import mean_squared_error
+from slopewise.functions.model import prediction_by_row
 from slopewise.jobs._columns import pair
 from slopewise.jobs._settings import BOLD_BATCH, HELD_OUT_BLOCK, MOMENTUM, NORMALIZED, SGD
 from slopewise.operators.joins import lookup
 from slopewise.operators.per_key import continue_per_key, fit_per_key
 from slopewise.optimizers import Optimizer
-from slopewise.plans.moments import moment_sums
+from slopewise.plans.execution import cached
 from slopewise.sources.training_sets import current_models, sourced_set
 from slopewise.storage.tables import Workspace
 
@@ -35,16 +35,20 @@ def best_optimizer_per_source(spark: SparkSession, data_dir: str, output_dir: st
     observations = sourced_set(spark, data_dir)
     training = observations.where(block_of() != HELD_OUT_BLOCK)
     held_out = observations.where(block_of() == HELD_OUT_BLOCK)
-    models = fit_per_key(training, "source_id", [SGD, MOMENTUM, NORMALIZED])
-    tests = moment_sums(held_out.rows, held_out.width, ["source_id"]).withColumnRenamed("n_rows", "n_test")
-    test_mse = mean_squared_error("moments", "n_test", "weights", held_out.width)
-    candidate = F.struct(test_mse.alias("test_mse"), F.col("run").alias("optimizer"), "weights")
-    best = (
-        models.join(tests, "source_id")
-        .groupBy("source_id", F.col("n_rows").alias("n_train"), "n_test")
-        .agg(F.min(candidate).alias("best"))
-    )
-    stored = Workspace(spark, output_dir).table("models").replace(best.select("*", "best.*").drop("best"))
+    runs = [SGD, MOMENTUM, NORMALIZED]
+    trained = fit_per_key(training, "source_id", runs).groupBy("source_id", F.col("n_rows").alias("n_train"))
+    side_by_side = trained.pivot("run", [run.name for run in runs]).agg(F.max("weights"))
+
+    def candidate(name: str) -> Column:
+        error = prediction_by_row("features", name, held_out.width) - F.col("label")
+        test_mse = F.avg(error * error).alias("test_mse")
+        return F.struct(test_mse, F.lit(name).alias("optimizer"), F.col(name).alias("weights"))
+
+    with cached(side_by_side) as models:
+        tested = lookup(held_out.rows, models, "source_id").where("n_train > 0").groupBy(*models.columns)
+        best = tested.agg(F.count("*").alias("n_test"), F.least(*(candidate(run.name) for run in runs)).alias("best"))
+        table = Workspace(spark, output_dir).table("models")
+        stored = table.replace(best.select("source_id", "n_train", "n_test", "best.*"))
     return stored.select("source_id", "n_train", "n_test", "optimizer", "test_mse", *pair())
 
 

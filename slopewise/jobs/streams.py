@@ -1,8 +1,7 @@
 """The input tables as streams.
 
-Jobs that accept any order stream the table's files directly, and a rerun with the same ``output_dir`` picks up
-the files that are new. Jobs that need arrival order replay the table period by period, stopping and restarting
-from their checkpoint in between, and a rerun finishes an interrupted replay.
+Every job streams the table's files as they are. A rerun with the same ``output_dir`` finishes what was interrupted and
+picks up the files that are new. Rows that belong before others revise what followed from those.
 """
 
 from __future__ import annotations
@@ -17,23 +16,20 @@ from slopewise.functions.model import prediction
 from slopewise.functions.numbers import is_finite
 from slopewise.jobs._columns import pair
 from slopewise.jobs._settings import BOLD_BATCH, FLAT_PROBE, RATE
-from slopewise.operators.preparation import ACCEPTED, OUTCOME, all_finite, from_columns, uncrowded
+from slopewise.operators.preparation import ACCEPTED, OUTCOME, all_finite, from_columns
 from slopewise.optimizers import Batch
-from slopewise.sources.tables import read_table, stream_table
+from slopewise.sources.tables import stream_table
 from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_LABEL, FLAT_WIDTH, current_models, flat_examples
 from slopewise.storage.tables import Workspace
 from slopewise.streaming.late_labels import watch_late_labels
 from slopewise.streaming.monitoring import watch_hourly_error
 from slopewise.streaming.online import learn_per_key
 from slopewise.streaming.periodic import learn_by_period
-from slopewise.streaming.replay import Replay
 from slopewise.streaming.training_table import collect_examples
 from slopewise.training_set import TrainingSet
 
 #: About this much of a table's files makes one micro-batch.
 BATCH_BYTES = 4 << 40
-#: A replay has at least this many periods.
-PERIODS = 2
 
 
 def stream_training_table(
@@ -43,7 +39,7 @@ def stream_training_table(
     arrivals = stream_table(spark, data_dir, "observations", batch_bytes)
     stored = collect_examples(flat_examples(arrivals, keep=["arrived_at"]), FLAT_WIDTH, Workspace(spark, output_dir))
     is_accepted = F.col(OUTCOME) == ACCEPTED
-    return stored.groupBy(utc_day(F.timestamp_micros("arrived_micros")).alias("arrival_day"), "block_id").agg(
+    return stored.groupBy(utc_day("arrived_at").alias("arrival_day"), "block_id").agg(
         F.count_if(is_accepted).alias("n_stored"),
         F.count_if(~is_accepted).alias("n_quarantined"),
         F.sum(F.when(is_accepted, F.col("label"))).alias("label_sum"),
@@ -60,63 +56,48 @@ def stream_hourly_error(
 
 
 def stream_batch_refit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: int = PERIODS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """After each day of arrivals, continue full-batch descent on everything so far and publish the weights."""
-    workspace = Workspace(spark, output_dir)
-    replay = _replay_observations(workspace, data_dir, periods)
-    arrivals = _usable(replay.stream("observations"))
-    days = replay.run(lambda: learn_by_period(arrivals, workspace, "1 day", BOLD_BATCH, cumulative=True))
+    arrivals = _usable(stream_table(spark, data_dir, "observations", batch_bytes))
+    days = learn_by_period(arrivals, Workspace(spark, output_dir), timedelta(days=1), BOLD_BATCH, cumulative=True)
     day = utc_day("period_start").alias("arrival_day")
     return days.select(day, "n_new", "n_rows", *pair(), F.col("mse_after").alias("mse"))
 
 
 def stream_hourly_minibatch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: int = PERIODS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Test the model on each hour of arrivals, then make one mini-batch update from that hour."""
-    workspace = Workspace(spark, output_dir)
-    replay = _replay_observations(workspace, data_dir, periods)
-    arrivals, one_update = _usable(replay.stream("observations")), Batch(RATE, epochs=1)
-    hours = replay.run(lambda: learn_by_period(arrivals, workspace, "1 hour", one_update, cumulative=False))
+    arrivals, one_update = _usable(stream_table(spark, data_dir, "observations", batch_bytes)), Batch(RATE, epochs=1)
+    hours = learn_by_period(arrivals, Workspace(spark, output_dir), timedelta(hours=1), one_update, cumulative=False)
     return hours.select(F.expr("period_start AS hour_start"), F.expr("n_new AS n_rows"), "mse_before", *pair())
 
 
 def stream_sgd_per_source(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: int = PERIODS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep one model per source that predicts each arriving row and then learns from it."""
-    workspace = Workspace(spark, output_dir)
-    replay = _replay_observations(workspace, data_dir, periods)
-    arrivals = _usable(replay.stream("observations"), "source_id")
-    models = replay.run(lambda: learn_per_key(arrivals, "source_id", workspace, RATE))
+    arrivals = _usable(stream_table(spark, data_dir, "observations", batch_bytes), "source_id")
+    models = learn_per_key(arrivals, "source_id", Workspace(spark, output_dir), RATE)
     online_mse = F.expr("squared_error / n_rows AS online_mse")
-    return models.select("source_id", "n_rows", "last_row_id", *pair(), online_mse)
+    return models.select("source_id", "n_rows", F.expr("last.row_id AS last_row_id"), *pair(), online_mse)
 
 
 def stream_late_label_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: int = PERIODS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Match predictions at fixed weights with the labels that follow them, and give the error per day.
 
     A label matches from one hour before to 72 hours after the arrival of its observation.
     """
-    workspace = Workspace(spark, output_dir)
-    tables = {name: read_table(spark, data_dir, name) for name in ("observations", "label_updates")}
-    replay = Replay(workspace, tables, periods)
-    predictable = replay.stream("observations").where(all_finite(*FLAT_FEATURES))
+    predictable = stream_table(spark, data_dir, "observations", batch_bytes).where(all_finite(*FLAT_FEATURES))
     predictions = flat_examples(predictable, keep=["arrived_at"]).select(
         "row_id", "arrived_at", prediction("features", FLAT_PROBE).alias("prediction")
     )
-    updates = replay.stream("label_updates").where(is_finite(FLAT_LABEL)).withColumnRenamed(FLAT_LABEL, "label")
-    earliest, latest = timedelta(hours=-1), timedelta(hours=72)
-    return replay.run(lambda: watch_late_labels(predictions, updates, workspace, earliest, latest))
-
-
-def _replay_observations(workspace: Workspace, data_dir: str, periods: int) -> Replay:
-    """Stateful deduplication sends all copies of a row to one task, so a flood of copies is not replayed."""
-    history = uncrowded(read_table(workspace.spark, data_dir, "observations"))
-    return Replay(workspace, {"observations": history}, periods)
+    updates = stream_table(spark, data_dir, "label_updates", batch_bytes).withColumnRenamed(FLAT_LABEL, "label")
+    labels, workspace = updates.where(is_finite("label")), Workspace(spark, output_dir)
+    return watch_late_labels(predictions, labels, workspace, earliest=timedelta(hours=-1), latest=timedelta(hours=72))
 
 
 def _usable(observations: DataFrame, *keep: str) -> TrainingSet:

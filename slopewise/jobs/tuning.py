@@ -9,13 +9,13 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.jobs._settings import BATCH, MINIBATCH, RATE
-from slopewise.operators.blocks import blocks_for
+from slopewise.operators.blocks import assign_blocks, blocks_for
 from slopewise.operators.evaluation import mean_squared_errors
 from slopewise.operators.fitting import Fitted, fit_final
 from slopewise.operators.selection import best_of, cross_validate
 from slopewise.optimizers import Momentum, Optimizer
 from slopewise.plans.execution import concurrently, small_frame
-from slopewise.plans.moments import Moments
+from slopewise.plans.moments import Moments, precise_moments
 from slopewise.sources.training_sets import flat_set, vector_set
 from slopewise.training_set import TrainingSet
 
@@ -73,7 +73,8 @@ def batch_size_sweep(
 
 def cross_validate_rates(spark: SparkSession, data_dir: str, n_rates: int = 5) -> DataFrame:
     """Choose a rate for full-batch descent on the examples by holding out each block in turn."""
-    blocks = vector_set(spark, data_dir).block_moments(BATCH.blocks)
+    training = vector_set(spark, data_dir)
+    blocks = precise_moments(assign_blocks(training.rows, BATCH.blocks), training.width, "block_id")
     rates = [RATE * 4**rate_no for rate_no in range(n_rates)]
     results = [cross_validate(blocks, BATCH.replace(learning_rate=rate)) for rate in rates]
     chosen = best_of(results)

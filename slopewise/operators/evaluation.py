@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.model import prediction
 from slopewise.operators.gradients import with_residuals
+from slopewise.plans.batches import to_matrix
 from slopewise.plans.execution import top
-from slopewise.plans.moments import COLLECTED_CELLS
+from slopewise.plans.moments import COLLECTED_CELLS, CenteredMoments, Moments
 from slopewise.training_set import TrainingSet
 
-#: An error below this share of the mean ``y²`` has lost too many digits to cancellation.
-CLOSE_FIT = 1e-6
 #: Quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -29,15 +28,16 @@ def mean_squared_errors(training: TrainingSet, weights: ArrayLike) -> np.ndarray
     sums, so a second pass then takes the moments of the best model's residuals and measures from there.
     """
     weights = np.reshape(weights, (-1, training.width))
-    if not len(weights):
-        return np.empty(0)
+    return _moments_near(training, weights).mse(weights) if len(weights) else np.empty(0)
+
+
+def _moments_near(training: TrainingSet, weights: np.ndarray) -> Moments:
     moments = training.moments()
-    errors = moments.mse(weights)
-    if not (moments and (errors < CLOSE_FIT * moments.label_square).any()):
-        return errors
-    best = weights[np.nanargmin(errors)]
+    if not (moments and moments.fit_closely(weights).any()):
+        return moments
+    best = weights[np.nanargmin(moments.mse(weights))]
     residuals = training.with_column("label", F.col("label") - prediction("features", best))
-    return residuals.moments().mse(weights - best)
+    return CenteredMoments(moments.n_rows, moments.sums, best, residuals.moments())
 
 
 def lowest_error(training: TrainingSet) -> float:
@@ -47,13 +47,20 @@ def lowest_error(training: TrainingSet) -> float:
 
 
 def with_mse(training: TrainingSet, models: DataFrame) -> DataFrame:
-    """Add ``mse`` to a small frame with a ``weights`` column, such as a trace."""
+    """Add ``mse`` to a frame with a ``weights`` column, such as a trace. Too many to collect are scored in place."""
     limit = COLLECTED_CELLS // training.width
-    table = models.coalesce(1).limit(limit + 1).toArrow()
-    if table.num_rows > limit:
-        raise ValueError(f"cannot score more than {limit} models at once")
-    errors = mean_squared_errors(training, table["weights"].combine_chunks().flatten().to_numpy())
-    return training.spark.createDataFrame(table.append_column("mse", pa.array(errors)))
+    table = models.limit(limit + 1).toArrow()
+    weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, training.width)
+    if table.num_rows <= limit:
+        errors = pa.array(mean_squared_errors(training, weights))
+        return training.spark.createDataFrame(table.append_column("mse", errors))
+    moments = _moments_near(training, weights)
+
+    @F.arrow_udf("double")
+    def error_at(vectors: pa.Array) -> pa.Array:
+        return pa.array(moments.mse(to_matrix(vectors)))
+
+    return models.withColumn("mse", error_at("weights"))
 
 
 def error_report(training: TrainingSet, weights: Sequence[float], by: Sequence[str]) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.calendar import utc_day
 from slopewise.functions.matrices import element_sums, mean_squared_error, mean_step_map
+from slopewise.functions.model import prediction_by_row
 from slopewise.functions.numbers import vector_literal
+from slopewise.operators.joins import lookup
 from slopewise.operators.per_key import after_epochs
 from slopewise.optimizers import Batch, MiniBatch
 from slopewise.plans.epochs import Epoch
-from slopewise.plans.moments import Moments, moment_sums
+from slopewise.plans.moments import CLOSE_FIT, Moments, moment_sums
+from slopewise.storage.folders import materialize
 from slopewise.training_set import TrainingSet
 
 #: The settings that ``choose_optimizer`` tries: epochs, which repeated squaring makes cheap, and shares of the
@@ -83,7 +86,8 @@ def backtest_daily(
 
     A day trains only on rows that had arrived when it began. The result has ``test_day``, ``n_train``,
     ``n_test``, ``weights`` and ``test_mse`` for every day with both kinds of rows. Rows are summed once by
-    their day and their delay, and only those sums are handed to the several days that they serve.
+    their day and their delay, and only those sums are handed to the several days that they serve. If a day
+    is fitted too closely for the sums to give its error, a second scan measures the errors on the rows themselves.
     """
     width = training.width
     delay = F.datediff(utc_day(arrived_at), utc_day(observed_at))
@@ -102,11 +106,18 @@ def backtest_daily(
         *(F.sum(name).alias(name) for name in ("n_train", "n_test")),
         *(element_sums(name, (width + 1) ** 2).alias(name) for name in ("train", "test")),
     )
-    return (
+    results = materialize(
         by_day.where("n_train > 0 AND n_test > 0")
         .withColumn("step_map", mean_step_map("train", "n_train", width, optimizer.learning_rate))
         .withColumn("weights", vector_literal(optimizer.initial_state(width)))
         .withColumn("weights", after_epochs("step_map", "weights", width, optimizer.epochs))
         .withColumn("test_mse", mean_squared_error("test", "n_test", "weights", width))
+        .withColumn("is_close", F.col("test_mse") * F.col("n_test") < CLOSE_FIT * F.element_at("test", -1))
         .drop("train", "test", "step_map")
     )
+    if results.where("is_close").isEmpty():
+        return results.drop("is_close")
+    models = results.drop("test_mse", "is_close")
+    error = prediction_by_row("features", "weights", width) - F.col("label")
+    tested = lookup(dated.withColumnRenamed("day", "test_day"), models, "test_day").where("n_train > 0")
+    return tested.groupBy(*models.columns).agg(F.avg(error * error).alias("test_mse"))

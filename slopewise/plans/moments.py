@@ -15,6 +15,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.functions.model import prediction
 from slopewise.plans.batches import column_definitions, example_column, sending_rows_of, to_matrix, with_positions
 from slopewise.plans.summaries import SUMMARY_COLUMNS, Merger, summary_batch
 
@@ -25,6 +26,8 @@ COLLECTED_MATRICES = 4_096
 COLLECTED_CELLS = 1 << 24
 #: Directions with less than this share of the largest curvature count as flat.
 RANK_TOLERANCE = 1e-13
+#: An error below this share of the mean ``y²`` has lost too many digits to cancellation.
+CLOSE_FIT = 1e-6
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,6 +78,16 @@ class Moments:
         with np.errstate(all="ignore"):
             return np.abs(np.vecdot(extended @ self.sums, extended)) / self.n_rows
 
+    def fit_closely(self, weights: ArrayLike) -> np.ndarray:
+        """Whether the error at some weights is too small to be taken from the plain sums."""
+        return Moments.mse(self, weights) < CLOSE_FIT * self.label_square
+
+    def of_residuals(self, weights: np.ndarray) -> Moments:
+        """The moments of the same rows with the label ``y - x·weights``."""
+        transform = np.eye(self.width + 1)
+        transform[-1, :-1] = -weights
+        return Moments(self.n_rows, transform @ self.sums @ transform.T)
+
     def step_map(self, learning_rate: float) -> np.ndarray:
         """The matrix that takes ``[b, 1]`` one step down the mean gradient. Without rows it stays put."""
         matrix = np.eye(self.width + 1)
@@ -120,6 +133,30 @@ class Moments:
         return Moments(self.n_rows, extended @ self.sums @ extended.T)
 
 
+@dataclass(frozen=True, eq=False)
+class CenteredMoments(Moments):
+    """Moments that also hold those of the ``residuals`` at some ``center``, summed from the rows themselves.
+
+    Near the center, an error is then a sum of small terms instead of a difference of large ones.
+    """
+
+    center: np.ndarray
+    residuals: Moments
+
+    def __add__(self, other: Moments) -> CenteredMoments:
+        center = other.center if isinstance(other, CenteredMoments) and other.n_rows > self.n_rows else self.center
+        residuals = self.of_residuals(center) + other.of_residuals(center)
+        return CenteredMoments(residuals.n_rows, self.sums + other.sums, center, residuals)
+
+    __radd__ = __add__
+
+    def mse(self, weights: ArrayLike) -> np.ndarray:
+        return np.where(self.fit_closely(weights), self.residuals.mse(weights - self.center), super().mse(weights))
+
+    def of_residuals(self, weights: np.ndarray) -> Moments:
+        return self.residuals.of_residuals(weights - self.center)
+
+
 def collectable(size: int) -> int:
     """How many square matrices of this size a job may collect."""
     return max(1, min(COLLECTED_MATRICES, COLLECTED_CELLS // size**2))
@@ -130,7 +167,7 @@ def moment_sums(rows: DataFrame, width: int, by: Sequence[str] = (), copies: str
 
     ``copies`` names a column that says how often each row counts. Groups are pre-aggregated in every task.
     """
-    if width <= SCALAR_FEATURES or rows.isStreaming:
+    if width <= SCALAR_FEATURES:
         return _scalar_sums(rows, width, by, copies)
     return _matrix_sums(rows, width, by, copies)
 
@@ -147,6 +184,24 @@ def collect_moments(sums: DataFrame, width: int) -> dict[tuple, Moments]:
     return {group: found[group] for group in sorted(found)}
 
 
+def precise_moments(rows: DataFrame, width: int, key: str) -> dict[int, Moments]:
+    """Moments by ascending ``key`` whose errors keep their digits. The caller must have bounded the keys.
+
+    If all rows, or those of some key, can be fitted closely, a second pass centers the moments on that fit.
+    """
+
+    def by_key(labelled: DataFrame) -> dict[int, Moments]:
+        return {value: part for (value,), part in collect_moments(moment_sums(labelled, width, [key]), width).items()}
+
+    plain = by_key(rows)
+    largest_first = sorted([Moments.total(plain.values(), width), *plain.values()], key=lambda part: -part.n_rows)
+    for part in largest_first:
+        if part.n_rows > 2 * width and part.fit_closely(center := part.optimum()):
+            residuals = by_key(rows.withColumn("label", F.col("label") - prediction("features", center)))
+            return {of: CenteredMoments(own.n_rows, own.sums, center, residuals[of]) for of, own in plain.items()}
+    return plain
+
+
 def _scalar_sums(rows: DataFrame, width: int, by: Sequence[str], copies: str | None) -> DataFrame:
     values = [f"features[{i}]" for i in range(width)] + ["label"]
     flat = rows.selectExpr("*", *(f"{value} AS _value_{i}" for i, value in enumerate(values)))

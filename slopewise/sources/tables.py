@@ -38,7 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
     """Read an input table as a stream of its files, about ``batch_bytes`` of them per micro-batch."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark would skip a new file that was last changed over a week before the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     if is_folder(spark, f"{data_dir}/{name}.parquet"):
         return reader.parquet(f"{data_dir}/{name}.parquet")
     # The file source takes a folder or a pattern, so a single file is given as a pattern of one name.

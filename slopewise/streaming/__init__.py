@@ -1,5 +1,6 @@
 """Training and monitoring on Structured Streaming.
 
 Each function here takes streaming frames and a workspace, processes whatever has arrived, and stops. Calling
-it again with the same workspace, after a clean stop or a crash, goes on where it left off.
+it again with the same workspace, after a clean stop or a crash, goes on where it left off. Rows may come
+in any order and any number of times. The results are always those of the distinct rows in arrival order.
 """

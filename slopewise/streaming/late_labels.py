@@ -1,12 +1,13 @@
 """Measuring predictions against labels that arrive on a stream of their own.
 
-Spark's stream-stream join would hold days of predictions as state and send all labels of one row to one task.
-Here each micro-batch is appended to an arrival log instead, and is matched against the part of the log that it
-can reach with an ordinary join, which can be salted.
+Spark's stream-stream join would send all labels of one row to one task, and needs a watermark that drops late rows.
+Here each micro-batch is appended to a table by day of arrival instead, and is matched against the days that it can
+reach with an ordinary join, which can be salted.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 from slopewise.functions.calendar import in_micros, utc_day
 from slopewise.operators.joins import lookup
 from slopewise.plans.execution import cached, union_all
-from slopewise.storage.tables import Workspace
-from slopewise.streaming.arrivals import ArrivalLog, arrived_micros
-from slopewise.streaming.runner import add_to_totals, catch_up
+from slopewise.storage.tables import LogTable, Workspace
+from slopewise.streaming.runner import add_to_totals, catch_up, each_once
 
 
 def watch_late_labels(
@@ -35,14 +35,16 @@ def watch_late_labels(
             updates.selectExpr("true AS is_label", "update_id AS id", "row_id", "arrived_at", "label"),
         ]
     )
-    arrivals = both.select("*", arrived_micros()).drop("arrived_at")
-    log = ArrivalLog(workspace, "arrivals", arrivals.schema, identifier=["id", "is_label"])
+    times = [F.unix_micros("arrived_at").alias("arrived_micros"), F.unix_date(utc_day("arrived_at")).alias("day")]
+    arrivals = each_once(both, "id", "is_label").select("*", *times).drop("arrived_at")
+    log = workspace.log("arrivals", arrivals.schema, partition_by=["day"])
     daily = workspace.table("daily_error", "arrival_day date, n_labels bigint, n_matched bigint, squared_error double")
     delays = in_micros(earliest), in_micros(latest)
 
     def add(batch: DataFrame, number: int) -> None:
-        new, earlier = log.add(batch, number, reach_micros=max(map(abs, delays)))
-        rows = union_all([new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))])
+        log.append(batch.repartitionByRange("day", "id"), number)
+        earlier = _within_reach(log, batch, number, max(abs(earliest), abs(latest)))
+        rows = union_all([batch.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))])
         labels = rows.where("is_label").drop("prediction")
         labelled = rows.where("NOT is_label").join(labels.select("row_id").distinct(), "row_id", "left_semi")
         with cached(labelled):
@@ -53,6 +55,13 @@ def watch_late_labels(
     return days.selectExpr("arrival_day", "n_matched", "n_labels - n_matched AS n_unmatched", "mse")
 
 
+def _within_reach(log: LogTable, batch: DataFrame, number: int, reach: timedelta) -> DataFrame:
+    """The rows of earlier batches on the days around those that the batch has. No other day's files are opened."""
+    margin = math.ceil(reach / timedelta(days=1))
+    days = {day + step for (day,) in batch.select("day").distinct().collect() for step in range(-margin, margin + 1)}
+    return log.read(range(number)).where(F.col("day").isin(days))
+
+
 def _new_amounts(labels: DataFrame, predictions: DataFrame, delays: tuple[int, int]) -> DataFrame:
     """What a batch adds. A label counts when it comes, and a match when the later of its two rows comes."""
     partners = predictions.selectExpr("row_id", "prediction", "arrived_micros AS made_micros", "is_new AS just_made")

@@ -12,8 +12,7 @@ from slopewise.functions.model import prediction_by_row
 from slopewise.operators.joins import lookup
 from slopewise.plans.execution import cached
 from slopewise.storage.tables import Workspace
-from slopewise.streaming.arrivals import ArrivalLog, arrived_micros
-from slopewise.streaming.runner import add_to_totals, catch_up
+from slopewise.streaming.runner import add_to_totals, catch_up, each_once
 from slopewise.training_set import TrainingSet
 
 
@@ -29,16 +28,14 @@ def watch_hourly_error(
     delay = F.unix_micros("arrived_at") - F.unix_micros("observed_at")
     timing = [utc_hour("observed_at").alias("hour_start"), (delay > in_micros(late_after)).alias("is_late")]
     timed = arrivals.rows.where("observed_at IS NOT NULL")
-    rows = timed.select("row_id", key, "features", "label", arrived_micros(), *timing)
-    log = ArrivalLog(workspace, "arrivals", rows.schema)
+    rows = each_once(timed.select("row_id", key, "features", "label", *timing), "row_id")
     hourly = workspace.table(
         "hourly_error", "hour_start timestamp, n_rows bigint, n_late bigint, error double, squared_error double"
     )
 
     def add(batch: DataFrame, number: int) -> None:
-        new, _ = log.add(batch, number)
         error = prediction_by_row("features", "weights", arrivals.width) - F.col("label")
-        scored = lookup(new, weights, key).where("weights IS NOT NULL").withColumn("error", error)
+        scored = lookup(batch, weights, key).where("weights IS NOT NULL").withColumn("error", error)
         amounts = scored.selectExpr(
             "hour_start", "1 AS n_rows", "int(is_late) AS n_late", "error", "error * error AS squared_error"
         )

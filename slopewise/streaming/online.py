@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slopewise.operators.per_key import learn_online
 from slopewise.storage.tables import Workspace
-from slopewise.streaming.runner import catch_up, distinct_in_arrival_order
+from slopewise.streaming.runner import catch_up, each_once
 from slopewise.training_set import TrainingSet
 
 _ORDER = ("arrived_at", "row_id")
@@ -16,22 +16,29 @@ _ORDER = ("arrived_at", "row_id")
 def learn_per_key(arrivals: TrainingSet, key: str, workspace: Workspace, learning_rate: float) -> DataFrame:
     """Predict each row with the model of its key, then learn from it by SGD, and return the table ``models``.
 
-    ``arrivals`` is a stream in ``(arrived_at, row_id)`` order. The table has the key, ``weights``,
-    ``n_rows``, ``squared_error`` and ``last_row_id``, and it is the whole state of the models. Spark's
-    per-group state would send all rows of a busy key to one task. Step maps spread them over the cluster.
+    A model takes its rows in ``(arrived_at, row_id)`` order. The table has the key, ``weights``, ``n_rows``,
+    ``squared_error`` and the ``last`` row's place in that order. If a row comes that belongs before the last, its key
+    learns again from the table ``examples``, which keeps all rows. Spark's per-group state would send all rows of a
+    busy key to one task. Step maps spread them over the cluster.
     """
+    stream = each_once(arrivals.rows.where(F.isnotnull(key)).select(key, *_ORDER, "features", "label"), "row_id")
+    history = workspace.log("examples", stream.schema)
     table = workspace.table(
         "models",
-        f"`{key}` {dict(arrivals.rows.dtypes)[key]}, weights array<double>, n_rows bigint, "
-        "squared_error double, last_row_id bigint",
+        f"`{key}` {dict(stream.dtypes)[key]}, weights array<double>, n_rows bigint, squared_error double, "
+        "last struct<arrived_at: timestamp, row_id: bigint>",
     )
 
     def learn(batch: DataFrame, number: int) -> None:
-        # The batch is read several times, and the stateful step before it must run only once.
-        with TrainingSet(batch.drop("clock"), arrivals.width).stored() as new:
-            learned = learn_online(table.read(), new, key, _ORDER, learning_rate)
-            last_rows = new.rows.groupBy(key).agg(F.max_by("row_id", F.struct(*_ORDER)).alias("last_row_id"))
-            table.upsert(learned.join(last_rows, key), key, number)
-
-    catch_up(distinct_in_arrival_order(arrivals.rows.where(F.isnotnull(key)), "row_id"), table, learn)
+        history.append(batch, number)
+        rows, models, place = batch, table.read(), F.struct(*_ORDER)
+        firsts = batch.groupBy(key).agg(F.min(place).alias("first"))
+        overtaken = models.join(firsts, key).where("first < last").select(key)
+        if not overtaken.isEmpty():
+            rows = batch.unionByName(history.read(range(number)).join(overtaken, key, "semi"))
+            models = models.join(overtaken, key, "anti")
+        learned = learn_online(models, TrainingSet(rows, arrivals.width), key, _ORDER, learning_rate)
+        table.upsert(learned.join(rows.groupBy(key).agg(F.max(place).alias("last")), key), key, number)
+
+    catch_up(stream, table, learn)
     return table.read()

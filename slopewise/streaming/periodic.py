@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from slopewise.functions.calendar import floor_micros, in_micros
 from slopewise.operators.joins import latest_per_key
 from slopewise.optimizers import Batch
 from slopewise.plans.execution import small_frame
-from slopewise.plans.moments import Moments, collect_moments, moment_sums
+from slopewise.plans.moments import CenteredMoments, Moments, precise_moments
 from slopewise.storage.tables import Workspace
-from slopewise.streaming.runner import CLOCK_SHIFT_MICROS, catch_up, distinct_in_arrival_order
+from slopewise.streaming.runner import catch_up, each_once
 from slopewise.training_set import TrainingSet
 
+_MOMENTS = "struct<n_rows: bigint, sums: array<double>, center: array<double>, residual_sums: array<double>>"
 _TRACE = (
-    "start_micros bigint, revision bigint, n_new bigint, n_rows bigint, weights array<double>, "
-    "mse_before double, mse_after double, new_moments array<double>, all_moments array<double>"
+    "start_micros bigint, revision bigint, weights array<double>, mse_before double, mse_after double, "
+    f"own {_MOMENTS}, so_far {_MOMENTS}"
 )
 
 
 def learn_by_period(
-    arrivals: TrainingSet, workspace: Workspace, period: str, optimizer: Batch, cumulative: bool
+    arrivals: TrainingSet, workspace: Workspace, period: timedelta, optimizer: Batch, cumulative: bool
 ) -> DataFrame:
-    """After each period with rows, go on from the current weights with ``optimizer``.
+    """After each period of ``arrived_at`` with rows, go on from the current weights with ``optimizer``.
 
-    It trains on the rows of that period or, if ``cumulative``, on all rows so far. ``arrivals`` is a stream
-    in ``arrived_at`` order. Spark keeps the moments of the open periods as state, and the table
-    ``weight_trace`` keeps the weights and the running moments, so no row is read twice.
+    It trains on the rows of that period or, if ``cumulative``, on all rows so far. The table ``weight_trace`` keeps
+    each period's weights and moments, so no row is read twice.
 
-    The newest period is published before it is over. If more of its rows come, a revision is appended that
-    starts again from the weights of the period before, so each period counts exactly once. The result has
-    the latest revisions: ``period_start``, ``n_new``, ``n_rows`` (all so far), ``weights``, and the errors
-    ``mse_before`` and ``mse_after`` on the rows trained on.
+    A period is published as soon as it has rows. If more of them come, however late, a revision of it and of the
+    later periods is appended, so each row counts exactly once. The result has the latest revisions: ``period_start``,
+    ``n_new``, ``n_rows`` (all so far), ``weights``, and ``mse_before`` and ``mse_after`` on the rows trained on.
     """
     width = arrivals.width
     table = workspace.log("weight_trace", _TRACE)
@@ -40,36 +42,48 @@ def learn_by_period(
     def published() -> DataFrame:
         return latest_per_key(table.read(), "start_micros", "revision")
 
-    def unpack(n_rows: int, sums: list[float]) -> Moments:
-        return Moments(n_rows, np.reshape(sums, (width + 1, width + 1)))
-
-    def revise(changed: dict[int, Moments], revision: int) -> list[tuple]:
-        weights, everything = np.zeros(width), Moments.total([], width)
-        first = min(changed)
+    def revise(periods: dict[int, Moments], revision: int) -> list[tuple]:
+        nothing, first = Moments.total([], width), min(periods)
+        weights, so_far = np.zeros(width), nothing
         previous = published().where(F.col("start_micros") < first).orderBy(F.desc("start_micros")).limit(1)
         for row in previous.unionByName(published().where(F.col("start_micros") >= first)).collect():
             if row.start_micros < first:
-                weights, everything = row.weights, unpack(row.n_rows, row.all_moments)
+                weights, so_far = row.weights, _unpack(row.so_far, width)
             else:
-                changed.setdefault(row.start_micros, unpack(row.n_new, row.new_moments))
+                periods[row.start_micros] = periods.get(row.start_micros, nothing) + _unpack(row.own, width)
         rows = []
-        for start in sorted(changed):
-            new = changed[start]
-            everything += new
-            used = everything if cumulative else new
+        for start in sorted(periods):
+            so_far += periods[start]
+            used = so_far if cumulative else periods[start]
             before, weights = weights, used.descend(optimizer.learning_rate, optimizer.epochs, weights)
-            errors, sums = used.mse([before, weights]), (new.sums.ravel(), everything.sums.ravel())
-            rows.append((start, revision, new.n_rows, everything.n_rows, weights, *errors, *sums))
+            rows.append((start, revision, weights, *used.mse([before, weights]), _pack(periods[start]), _pack(so_far)))
         return rows
 
     def publish(batch: DataFrame, number: int) -> None:
-        changed = {start: moments for (start,), moments in collect_moments(batch, width).items()}
-        rows = revise(changed, number) if changed else []
-        table.append(small_frame(workspace.spark, rows, _TRACE).coalesce(1), number)
+        added = precise_moments(batch, width, "start_micros")
+        table.append(small_frame(workspace.spark, revise(added, number) if added else [], _TRACE).coalesce(1), number)
 
-    rows = distinct_in_arrival_order(arrivals.rows, "row_id").withColumn("period", F.window("clock", period))
-    start = F.unix_micros("period.start") - CLOCK_SHIFT_MICROS
-    catch_up(moment_sums(rows, width, ["period"]).select(start, "n_rows", "moments"), table, publish, "update")
+    start = floor_micros("arrived_at", in_micros(period)).alias("start_micros")
+    catch_up(each_once(arrivals.rows.select("row_id", "features", "label", start), "row_id"), table, publish)
     return published().selectExpr(
-        "timestamp_micros(start_micros) AS period_start", "n_new", "n_rows", "weights", "mse_before", "mse_after"
+        "timestamp_micros(start_micros) AS period_start",
+        "own.n_rows AS n_new",
+        "so_far.n_rows",
+        "weights",
+        "mse_before",
+        "mse_after",
     )
+
+
+def _pack(moments: Moments) -> tuple:
+    if isinstance(moments, CenteredMoments):
+        return moments.n_rows, moments.sums.ravel(), moments.center, moments.residuals.sums.ravel()
+    return moments.n_rows, moments.sums.ravel(), None, None
+
+
+def _unpack(stored: Row, width: int) -> Moments:
+    sums = np.reshape(stored.sums, (width + 1, -1))
+    if stored.center is None:
+        return Moments(stored.n_rows, sums)
+    residuals = Moments(stored.n_rows, np.reshape(stored.residual_sums, sums.shape))
+    return CenteredMoments(stored.n_rows, sums, np.array(stored.center), residuals)

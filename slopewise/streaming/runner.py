@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,20 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.functions.calendar import DAY_MICROS
+from slopewise.plans.execution import cached
 from slopewise.storage.tables import SnapshotTable, Table
 
-logger = logging.getLogger(__name__)
-
-#: How far a stream that is ordered by arrival may fall out of order before rows count as too late.
-DISORDER = "1 hour"
-
-#: Spark's watermark starts at 1970 and would drop every row up to then, such as one with a zeroed clock. Streams
-#: therefore run on ``clock``, the arrival time plus 2,000 years. That is a whole number of weeks.
-CLOCK_SHIFT_MICROS = 730_485 * DAY_MICROS
-
-#: Used where the session does not say otherwise. RocksDB keeps large state off the heap. No job here waits
-#: for a watermark to emit results, so batches without data would be wasted.
+#: Used where the session does not say otherwise. RocksDB keeps large state off the heap. No job here has
+#: a watermark, so batches without data would be wasted.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,41 +25,32 @@ STREAM_SETTINGS = {
 _SETTINGS_LOCK = threading.Lock()
 
 
-def distinct_in_arrival_order(stream: DataFrame, identifier: str) -> DataFrame:
-    """Drop repeated deliveries from a stream that is ordered by ``arrived_at``, and add the watermarked ``clock``.
-
-    Copies of a row share their arrival time, so an id can be forgotten once the watermark has passed it.
-    """
-    clocked = stream.withColumn("clock", F.timestamp_micros(F.unix_micros("arrived_at") + CLOCK_SHIFT_MICROS))
-    return clocked.withWatermark("clock", DISORDER).dropDuplicates([identifier, "clock"])
+def each_once(stream: DataFrame, *identifier: str) -> DataFrame:
+    """Drop repeated deliveries. A watermark would also drop late rows, so there is none and Spark keeps every id."""
+    return stream.dropDuplicates(list(identifier))
 
 
-def catch_up(
-    stream: DataFrame, table: Table, commit_batch: Callable[[DataFrame, int], object], output_mode: str = "append"
-) -> None:
+def catch_up(stream: DataFrame, table: Table, commit_batch: Callable[[DataFrame, int], object]) -> None:
     """Process all available data, with the checkpoint kept beside the table.
 
-    ``commit_batch`` must make one commit to ``table`` under the batch number. If Spark offers a batch again
-    after a crash, the commit shows that it is done, so no batch takes effect twice.
+    ``commit_batch`` may read its batch any number of times, and must end with one commit to ``table`` under the batch
+    number. If Spark offers a batch again after a crash, the commit shows that it is done, so none takes effect twice.
     """
 
     def once(batch: DataFrame, number: int) -> None:
-        if number in table.commits():
-            # Any stateful operators upstream still have to see the batch.
-            batch.write.format("noop").mode("append").save()
-        else:
-            commit_batch(batch, number)
+        with cached(batch):
+            # The stateful operators upstream have to see the whole batch once, even if it is done.
+            batch.count()
+            if number not in table.commits():
+                commit_batch(batch, number)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(once).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(once).trigger(availableNow=True)
     with _stream_defaults(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{table.path}_checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        logger.warning("%s: %d rows came more than %s out of order and were ignored", table.path, dropped, DISORDER)
 
 
 def add_to_totals(table: SnapshotTable, amounts: DataFrame, key: str, number: int) -> None:

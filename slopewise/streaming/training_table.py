@@ -8,8 +8,7 @@ from slopewise.operators.blocks import assign_blocks
 from slopewise.operators.preparation import OUTCOME, check_examples, with_outcome
 from slopewise.optimizers import DEFAULT_BLOCKS
 from slopewise.storage.tables import Workspace
-from slopewise.streaming.arrivals import ArrivalLog, arrived_micros
-from slopewise.streaming.runner import catch_up
+from slopewise.streaming.runner import catch_up, each_once
 
 
 def collect_examples(
@@ -17,11 +16,13 @@ def collect_examples(
 ) -> DataFrame:
     """Append a stream of examples to the table ``training``, by block, and return all that it holds.
 
-    The stream has ``arrived_at``. It may come in any order and repeat a row at any time. Unusable examples go
-    to the table's quarantine.
+    Each ``row_id`` is stored once. Unusable examples go to the table's quarantine.
     """
-    blocked = assign_blocks(examples, blocks).select("*", arrived_micros()).drop("arrived_at")
-    checked = with_outcome(check_examples(blocked, width))
-    log = ArrivalLog(workspace, "training", checked.schema, partition_by=[OUTCOME, "block_id"])
-    catch_up(checked, log.table, log.add)
-    return log.table.read()
+    checked = with_outcome(check_examples(assign_blocks(each_once(examples, "row_id"), blocks), width))
+    table = workspace.log("training", checked.schema, partition_by=[OUTCOME, "block_id"])
+
+    def append(batch: DataFrame, number: int) -> None:
+        table.append(batch.sortWithinPartitions(*table.partition_by, "row_id"), number)
+
+    catch_up(checked, table, append)
+    return table.read()

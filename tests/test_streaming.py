@@ -1,23 +1,25 @@
-"""Streams give the same result however they are cut into batches and wherever they crash."""
+"""Streams give the same result however they are cut into batches, in any order, and wherever they crash."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from slopewise import Batch, from_columns
-from slopewise.jobs import streams
-from slopewise.operators.preparation import all_finite
-from slopewise.sources.tables import stream_table
+from slopewise.jobs import all_jobs, streams
 from slopewise.storage.tables import Table, Workspace
-from slopewise.streaming.late_labels import watch_late_labels
-from slopewise.streaming.periodic import learn_by_period
+from slopewise.streaming.late_labels import _within_reach
 from tests.support import expected, tables
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from tests.support.tables import HOUR, START
+from tests.support.tables import HOUR
+
+STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
+
 
-IN_ORDER = ["stream_batch_refit", "stream_sgd_per_source", "stream_late_label_error"]
-ANY_ORDER = ["stream_training_table", "stream_hourly_error"]
+def wanted_rows(job, t):
+    return getattr(expected, job)(t) if hasattr(expected, job) else sql_rows(job, t)
 
 
 @pytest.fixture(autouse=True)
@@ -25,7 +27,7 @@ def few_state_stores(settings):
     settings("spark.sql.shuffle.partitions", "2")
 
 
-@pytest.mark.parametrize("job", IN_ORDER + ANY_ORDER)
+@pytest.mark.parametrize("job", STREAMS)
 def test_crashes_before_and_after_a_commit(spark, tmp_path, monkeypatch, job):
     t = tables.write_tables(tmp_path / "data", tables.awkward(), files=3)
     commit, crashes = Table._commit, [(1, "after"), (2, "before")]
@@ -42,34 +44,34 @@ def test_crashes_before_and_after_a_commit(spark, tmp_path, monkeypatch, job):
         return folder
 
     def run():
-        cut = {"periods": 3} if job in IN_ORDER else {"batch_bytes": 1}
-        return getattr(streams, job)(spark, str(t.folder), str(tmp_path / "output"), **cut)
+        return getattr(streams, job)(spark, str(t.folder), str(tmp_path / "output"), batch_bytes=1)
 
     monkeypatch.setattr(Table, "_commit", unreliable_commit)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="made up for the test"):
             run()
-    assert_same_rows(rows_of(run()), getattr(expected, job)(t) if hasattr(expected, job) else sql_rows(job, t))
-
-
-def test_late_labels_match_in_any_order(spark, tmp_path):
-    t = tables.write_tables(tmp_path / "data", tables.awkward(), files=3)
-    observations = stream_table(spark, str(t.folder), "observations", batch_bytes=1).where(all_finite("v1", "v2"))
-    predictions = observations.selectExpr("row_id", "arrived_at", "1.5D * v1 + v2 AS prediction")
-    updates = stream_table(spark, str(t.folder), "label_updates", batch_bytes=1).where(all_finite("w"))
-    labels = updates.withColumnRenamed("w", "label")
-    days = watch_late_labels(predictions, labels, Workspace(spark, tmp_path / "output"), -HOUR, 72 * HOUR)
-    assert_same_rows(rows_of(days), sql_rows("stream_late_label_error", t))
-
-
-def test_a_straggler_revises_its_hour_and_the_later_ones(spark, tmp_path):
-    def arrive(file, *minutes):
-        rows = [(m, 1, 100.0 + m, 90.0, 300.0 - m, None, START + m * HOUR / 60) for m in minutes]
-        tables.write_file(tmp_path / "observations.parquet" / f"{file}.parquet", "observations", rows)
-        stream = stream_table(spark, str(tmp_path), "observations", batch_bytes=1 << 20)
-        arrivals = from_columns(stream, ["v1", "v2"], "w", keep=["arrived_at"])
-        return learn_by_period(arrivals, Workspace(spark, tmp_path), "1 hour", Batch(2.5e-7, 1), cumulative=False)
-
-    arrive(0, 10, 70, 130)
-    hours = arrive(1, 110, 130).selectExpr("period_start", "n_new", "mse_before", "weights[0]", "weights[1]")
-    assert_same_rows(rows_of(hours), expected.stream_hourly_minibatch(tables.Tables(tmp_path)))
+    assert_same_rows(rows_of(run()), wanted_rows(job, t))
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_rerun_takes_in_later_files_and_stragglers_that_are_weeks_old(spark, tmp_path, job):
+    rows = tables.awkward()
+    t = tables.write_tables(tmp_path / "data", {"start_weights": rows["start_weights"]})
+    for part in ("early", "late", "stragglers"):
+        for name in ("observations", "label_updates"):
+            in_order = sorted(rows[name], key=lambda row: (row[-1], row[0]))
+            stragglers, half = in_order[10:20], len(in_order) // 2
+            parts = {"early": in_order[:10] + in_order[20:half], "late": in_order[half - 5 :], "stragglers": stragglers}
+            tables.write_file(path := t.folder / f"{name}.parquet" / f"{part}.parquet", name, parts[part])
+            if part == "stragglers":
+                os.utime(path, (1e9, 1e9))
+        result = getattr(streams, job)(spark, str(t.folder), str(tmp_path / "output"))
+    assert_same_rows(rows_of(result), wanted_rows(job, t))
+
+
+def test_one_straggler_does_not_reopen_the_days_in_between(spark, tmp_path):
+    log = Workspace(spark, tmp_path).log("arrivals", partition_by=["day"])
+    log.append(spark.range(30).selectExpr("id", "int(id) AS day"), 0)
+    nearby = _within_reach(log, spark.range(2, 31, 28).selectExpr("int(id) AS day"), 1, 30 * HOUR)
+    assert sorted(row.day for row in nearby.collect()) == [0, 1, 2, 3, 4, 28, 29]
+    assert nearby.select(F.input_file_name()).distinct().count() == 7
