@@ -9,7 +9,7 @@ from slopewise.operators.fitting import fit, fit_final, fit_in_stored_order, las
 from slopewise.operators.gradients import gradient_totals, with_gradients, with_residuals
 from slopewise.operators.per_key import fit_per_key
 from slopewise.operators.preparation import assemble, from_columns, from_vectors
-from slopewise.optimizers import Adagrad, Batch, MiniBatch, Momentum, Normalized, SampledMiniBatch, Sgd
+from slopewise.optimizers import Adagrad, Batch, MiniBatch, Momentum, Normalized, SampledMiniBatch, SerialSgd, Sgd
 from slopewise.training_set import TrainingSet
 
 __all__ = [
@@ -19,6 +19,7 @@ __all__ = [
     "Momentum",
     "Normalized",
     "SampledMiniBatch",
+    "SerialSgd",
     "Sgd",
     "TrainingSet",
     "assemble",

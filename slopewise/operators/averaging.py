@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +15,25 @@ from slopewise.operators.blocks import assign_blocks, blocks_for
 from slopewise.operators.fitting import plan_epochs
 from slopewise.optimizers import Normalized, Sgd
 from slopewise.plans.execution import cached, top
-from slopewise.plans.moments import collectable
-from slopewise.plans.relay import leg_rows, pack, visit
+from slopewise.plans.relay import pack, visit
 from slopewise.training_set import TrainingSet
 
-#: A small table is cut into at most this many shards, each of at least this many rows.
-SMALL_TABLE_SHARDS = 8
-SMALLEST_SHARD = 256
-#: The closing stretch that is visited as the serial run would: its most rows, and its largest share.
-CLOSING_ROWS = 2_000
-CLOSING_SHARE = 0.1
+#: The squared gap between the predictions of the parallel and the serial run, as a share of the serial run's error.
+ALLOWED_GAP = 0.05
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Packs of examples, partitioned by ``lane``, each of which is a shard of bounded size."""
+
+    packs: DataFrame
+    width: int
+    count: int
+
+    def averaged_pass(self, optimizer: Normalized, weights: Sequence[float]) -> list[float]:
+        """The mean of the weights that the shards reach in one pass each from the given ones."""
+        ends = visit(self.packs, self.width, optimizer.replace(epochs=1), weights)
+        return list(ends.agg(*(F.avg(F.col("state")[i]) for i in range(self.width))).first())
 
 
 def fit_block_averaging(training: TrainingSet, optimizer: Sgd) -> np.ndarray:
@@ -28,49 +42,61 @@ def fit_block_averaging(training: TrainingSet, optimizer: Sgd) -> np.ndarray:
     In every epoch each block makes its own pass of SGD from the shared weights, which then become the mean
     of the results, weighted by block size. The mean of linear maps is linear, so one pass serves all epochs.
     """
-    if optimizer.blocks > collectable(training.width + 1):
-        raise ValueError(f"the step maps of {optimizer.blocks} blocks are too large to collect")
     (blocks,) = plan_epochs(training, optimizer).values()
-    if not len(blocks):
+    if (mean_map := blocks.mean_map()) is None:
         return np.empty((0, training.width))
-    mean_map = np.average(blocks.maps, axis=0, weights=blocks.n_rows)
     return np.array([np.linalg.matrix_power(mean_map, n)[:-1, -1] for n in range(1, optimizer.epochs + 1)])
 
 
-def fit_normalized_in_parallel(training: TrainingSet, optimizer: Normalized) -> tuple[np.ndarray, int]:
+def fit_normalized_in_parallel(
+    training: TrainingSet, optimizer: Normalized, allowed_gap: float = ALLOWED_GAP
+) -> tuple[np.ndarray, int]:
     """Nearly the weights of the serial normalized run, and the number of examples.
 
-    The rows are hashed into shards of bounded size. In each epoch all shards take normalized steps from the
-    shared weights at once, and the results are averaged. A shard has only its share of the rows, so its steps
-    are lengthened to cover the distance of the serial run. With very many shards the lengthening fades over
-    the epochs, as long steps would blur the result. The serial model owes most to the rows that it saw last,
-    so a short closing stretch of them is finally visited with the true step length.
+    The serial model is a steady drift plus the jitter of the rows that it saw last. For the drift, the rows are hashed
+    into shards, which all take normalized steps from the shared weights at once, and the results are averaged. A shard
+    has only its share of the rows, so its steps are lengthened until the passes together cover the serial distance.
+    Long steps blur, so the length halves from pass to pass. For the jitter, the serial run's last ``settling_rows``
+    are finally visited as it would. The rule is the same at every size, and passes grow with its logarithm.
     """
     n_rows, width = training.rows.count(), training.width
     weights = optimizer.initial_state(width)
     if not n_rows:
         return np.array(weights), 0
-    shards = max(
-        min(SMALL_TABLE_SHARDS, n_rows // SMALLEST_SHARD),
-        blocks_for(n_rows, max(1, leg_rows(training.spark, width) // 2)),
-    )
-    n_closing = min(CLOSING_ROWS, int(n_rows * CLOSING_SHARE)) if shards > 1 else 0
-    lengthening = np.geomspace(shards, min(shards, SMALL_TABLE_SHARDS), optimizer.epochs)
-    lengthening[-1] *= 1 - n_closing / n_rows
-
-    def averaged_pass(packs: DataFrame, factor: float) -> list[float]:
-        one_epoch = optimizer.replace(learning_rate=optimizer.learning_rate * float(factor), epochs=1)
-        ends = visit(packs, width, one_epoch, weights).where("is_last")
-        means = ends.select(F.posexplode("state")).groupBy("pos").agg(F.avg("col"))
-        return [mean for _, mean in sorted(means.collect())]
-
-    blocked = assign_blocks(training.rows, optimizer.blocks)
-    sharded = blocked.withColumn("lane", F.pmod(F.hash("row_id"), F.lit(shards))).repartitionById(shards, "lane")
-    with cached(pack(sharded.sortWithinPartitions("block_id", "row_id"))) as packs:
-        for factor in lengthening:
-            weights = averaged_pass(packs, factor)
-    if n_closing:
-        closing = top(blocked, n_closing, F.desc("block_id"), F.desc("row_id"))
-        in_order = closing.coalesce(1).sortWithinPartitions("block_id", "row_id")
-        weights = averaged_pass(pack(in_order.withColumn("lane", F.lit(0))), 1.0)
-    return np.array(weights), n_rows
+    n_closing = min(n_rows, settling_rows(width, allowed_gap))
+    with sharded(training, n_rows, optimizer.blocks, allowed_gap) as shards:
+        for factor in _halving_parts((optimizer.epochs - n_closing / n_rows) * shards.count):
+            weights = shards.averaged_pass(optimizer.replace(learning_rate=optimizer.learning_rate * factor), weights)
+
+    closing = top(assign_blocks(training.rows, optimizer.blocks), n_closing, F.desc("block_id"), F.desc("row_id"))
+    last_shard = Shards(_pack_lanes(closing.withColumn("lane", F.lit(0)).coalesce(1)), width, count=1)
+    return np.array(last_shard.averaged_pass(optimizer, weights)), n_rows
+
+
+def settling_rows(width: int, allowed_gap: float) -> int:
+    """After how many common rows two runs that differ only in their jitter are well within the allowed gap.
+
+    A direction that forgets its jitter slowly also jitters little. After ``n`` rows, each of the ``width`` directions
+    has at most about ``1 / n`` of the error left of it. The factor is a margin for heavy-tailed residuals.
+    """
+    return math.ceil(8 * width / allowed_gap)
+
+
+@contextmanager
+def sharded(training: TrainingSet, n_rows: int, blocks: int, allowed_gap: float = ALLOWED_GAP) -> Iterator[Shards]:
+    """The ``n_rows`` examples in shards of about ``settling_rows``, kept on the executors while the block runs."""
+    count = blocks_for(n_rows, settling_rows(training.width, allowed_gap))
+    rows = assign_blocks(training.rows, blocks).withColumn("lane", F.pmod(F.xxhash64("row_id"), F.lit(count)))
+    with cached(_pack_lanes(rows.repartition(training.partitions(), "lane"))) as packs:
+        yield Shards(packs, training.width, count)
+
+
+def _pack_lanes(rows: DataFrame) -> DataFrame:
+    """Blocks only set the order here. Forgetting them afterwards makes a pass over a lane a single visit."""
+    return pack(rows.sortWithinPartitions("lane", "block_id", "row_id").withColumn("block_id", F.lit(0)), "lane")
+
+
+def _halving_parts(total: float) -> list[float]:
+    """1, 2, 4 and so on, and what then remains of the total, in descending order."""
+    powers = [2.0**power for power in range(math.floor(math.log2(total + 1)))]
+    return sorted((part for part in (*powers, total - sum(powers)) if part > 0), reverse=True)

@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.blocks import block_of
 from slopewise.functions.matrices import mean_step_map
-from slopewise.operators.blocks import assign_blocks, in_visiting_order
 from slopewise.operators.sampling import UNSAMPLED, sampled_moments
 from slopewise.optimizers import (
     Adagrad,
-    Adaptive,
     Batch,
     MiniBatch,
     Momentum,
+    Normalized,
     Optimizer,
     Runs,
     SampledMiniBatch,
+    SerialSgd,
     Sgd,
     named_runs,
 )
@@ -33,8 +33,8 @@ from slopewise.plans.batches import sending_rows_of
 from slopewise.plans.epochs import VISIT_COLUMNS, Epoch, SpreadEpoch
 from slopewise.plans.execution import cached, concurrently, small_frame, union_all
 from slopewise.plans.moments import collect_moments, collectable, moment_sums
-from slopewise.plans.relay import leg_rows, pack, relay
-from slopewise.plans.shooting import shoot, shooting_pays
+from slopewise.plans.relay import pack, relay
+from slopewise.plans.shooting import most_partitions, shoot
 from slopewise.storage.folders import materialize
 from slopewise.training_set import TrainingSet
 
@@ -64,14 +64,14 @@ def fit(training: TrainingSet, runs: Runs, start: Sequence[float] = ()) -> DataF
     """
     runs = named_runs(runs)
     actions: list[Callable[[], DataFrame]] = [
-        partial(_adaptive_visits if isinstance(run, Adaptive) else _sampled_visits, training, name, run, start)
+        partial(_PLANS[type(run)], training, name, run, start)
         for name, run in runs.items()
         if not isinstance(run, Linear)
     ]
-    if linear := {name: run for name, run in runs.items() if isinstance(run, Linear)}:
+    linear = {name: run for name, run in runs.items() if isinstance(run, Linear)}
+    if linear or not actions:
         actions.append(lambda: _linear_visits(training, linear, plan_epochs(training, linear), start))
-    visits = concurrently(training.spark, actions) or [small_frame(training.spark, [], f"{VISIT_COLUMNS}, run string")]
-    return _as_trace(union_all(visits), runs, training.width)
+    return _as_trace(union_all(concurrently(training.spark, actions)), runs, training.width)
 
 
 def fit_final(training: TrainingSet, runs: Runs, start: Sequence[float] = ()) -> dict[str, Fitted]:
@@ -101,8 +101,7 @@ def fit_in_stored_order(
     rows = training.rows.select("features", "label", F.spark_partition_id().alias("block_id"))
     maps = row_step_maps(rows, training.width, [(optimizer, "block_id")])
     (epoch,) = _as_epochs(maps, [rows.rdd.getNumPartitions()], map_size(training.width, [optimizer]))
-    runs = named_runs(optimizer)
-    return _as_trace(_linear_visits(training, runs, {optimizer.name: epoch}, start), runs, training.width)
+    return trace_epochs(training, named_runs(optimizer), {optimizer.name: epoch}, start)
 
 
 def plan_epochs(training: TrainingSet, runs: Runs) -> dict[str, Epoch | SpreadEpoch]:
@@ -124,6 +123,16 @@ def plan_epochs(training: TrainingSet, runs: Runs) -> dict[str, Epoch | SpreadEp
     return {name: planned[run] for name, run in runs.items()}
 
 
+def trace_epochs(
+    training: TrainingSet,
+    runs: Mapping[str, Optimizer],
+    epochs: Mapping[str, Epoch | SpreadEpoch],
+    start: Sequence[float] = (),
+) -> DataFrame:
+    """The trace, as from ``fit``, of runs whose epochs are already planned."""
+    return _as_trace(_linear_visits(training, runs, epochs, start), runs, training.width)
+
+
 def last_visits(trace: DataFrame) -> DataFrame:
     """The last row of each run of a trace."""
     return trace.groupBy("run").agg(F.max_by(F.struct("*"), "step").alias("last")).select("last.*")
@@ -141,9 +150,7 @@ def _mean_step_epoch(training: TrainingSet, optimizer: Batch | MiniBatch) -> Epo
 def _row_step_epochs(training: TrainingSet, optimizers: Sequence[Sgd | Momentum]) -> list[Epoch | SpreadEpoch]:
     layouts = {f"block_of_{run.blocks}": block_of(run.blocks).cast("bigint") for run in optimizers}
     # Id order is the visiting order within the blocks of any layout, so different layouts share a sort.
-    leading = list(layouts) if len(layouts) == 1 else []
-    ranges = training.sortable().withColumns(layouts).repartitionByRange(*leading, "row_id")
-    ordered = ranges.sortWithinPartitions("row_id")
+    ordered = training.in_visiting_order(optimizers[0].blocks if len(layouts) == 1 else 1).withColumns(layouts)
     maps = row_step_maps(ordered, training.width, [(run, f"block_of_{run.blocks}") for run in optimizers])
     return _as_epochs(maps, [run.blocks for run in optimizers], map_size(training.width, optimizers))
 
@@ -165,25 +172,29 @@ def _linear_visits(
 ) -> DataFrame:
     frames, batches = [], []
     for name, run in runs.items():
-        visits = epochs[name].trace(run.initial_state(training.width, start), run.epochs)
+        visits = epochs[name].trace(training.spark, run.initial_state(training.width, start), run.epochs)
         if isinstance(visits, DataFrame):
             frames.append(visits.withColumn("run", F.lit(name)))
         else:
             batches.append(visits.append_column("run", pa.repeat(name, len(visits))))
     if batches:
         frames.append(training.spark.createDataFrame(pa.Table.from_batches(batches).combine_chunks()))
-    return union_all(frames)
-
-
-def _adaptive_visits(training: TrainingSet, name: str, optimizer: Adaptive, start: Sequence[float]) -> DataFrame:
-    spark, width, most_rows = training.spark, training.width, training.origin.count()
-    ordered = in_visiting_order(assign_blocks(training.sortable(), optimizer.blocks))
-    packs = pack(ordered.withColumn("lane", F.lit(0)))
-    if isinstance(optimizer, Adagrad) and most_rows > leg_rows(spark, width) and shooting_pays(spark, width, optimizer):
-        with cached(packs):
-            if (settled := shoot(packs, width, optimizer, start)) is not None:
-                return spark.createDataFrame(pa.table(settled)).withColumn("run", F.lit(name))
-    visits = relay(packs, width, optimizer, start, most_rows).withColumn("run", F.lit(name))
+    return union_all(frames) if frames else small_frame(training.spark, [], f"{VISIT_COLUMNS}, run string")
+
+
+def _adagrad_visits(training: TrainingSet, name: str, optimizer: Adagrad, start: Sequence[float]) -> DataFrame:
+    partitions = min(training.partitions(), most_partitions(training.width, optimizer))
+    with cached(pack(training.in_visiting_order(optimizer.blocks, partitions))) as packs:
+        visits = shoot(packs, training.width, optimizer, start)
+    return training.spark.createDataFrame(pa.table(visits)).withColumn("run", F.lit(name))
+
+
+def _relayed_visits(
+    training: TrainingSet, name: str, optimizer: Normalized | SerialSgd, start: Sequence[float]
+) -> DataFrame:
+    spark, width = training.spark, training.width
+    packs = pack(training.in_visiting_order(optimizer.blocks).withColumn("lane", F.lit(0)), "lane")
+    visits = relay(packs, width, optimizer, start, training.origin.count()).withColumn("run", F.lit(name))
     if optimizer.epochs * optimizer.blocks <= collectable(width + 1):
         return spark.createDataFrame(visits.toArrow())
     return materialize(visits)
@@ -192,10 +203,11 @@ def _adaptive_visits(training: TrainingSet, name: str, optimizer: Adaptive, star
 def _sampled_visits(
     training: TrainingSet, name: str, optimizer: SampledMiniBatch, start: Sequence[float]
 ) -> DataFrame:
-    if (optimizer.epochs + 1) * optimizer.blocks > collectable(training.width + 1):
-        raise ValueError("the samples of so many epochs and blocks are too large to collect")
     blocked = training.with_column("block_id", block_of(optimizer.blocks))
     sums = sampled_moments(blocked, optimizer.epochs, optimizer.fraction, optimizer.seed, ["block_id"])
+    if (optimizer.epochs + 1) * optimizer.blocks > collectable(training.width + 1):
+        spread = _spread_sampled_visits(materialize(sums), training.width, optimizer, start)
+        return spread.withColumn("run", F.lit(name))
     samples = collect_moments(sums, training.width)
     sizes = {block: moments.n_rows for (sample_no, block), moments in samples.items() if sample_no == UNSAMPLED}
 
@@ -208,6 +220,36 @@ def _sampled_visits(
     return small_frame(training.spark, visits, f"{VISIT_COLUMNS}, n_drawn bigint, run string")
 
 
+def _spread_sampled_visits(
+    sums: DataFrame, width: int, optimizer: SampledMiniBatch, start: Sequence[float]
+) -> DataFrame:
+    """The visits for samples that are too many to collect. All of them together are taken as one long epoch."""
+    blocks, is_sample = optimizer.blocks, F.col("sample_no") != UNSAMPLED
+    maps = sums.where(is_sample).withColumn("divisor", F.expr("greatest(n_rows, 1)")).select(
+        F.expr(f"(sample_no - 1L) * {blocks} + block_id AS key"),
+        "n_rows",
+        mean_step_map("moments", "divisor", width, optimizer.learning_rate).alias("matrix"),
+    )
+    whole_run = SpreadEpoch(maps, optimizer.epochs * blocks, width + 1)
+    visits = whole_run.trace(sums.sparkSession, optimizer.initial_state(width, start), epochs=1).selectExpr(
+        "step",
+        f"int(block_id DIV {blocks} + 1) AS epoch",
+        f"block_id % {blocks} AS block_id",
+        "n_rows AS n_drawn",
+        "state",
+    )
+    return visits.join(sums.where(~is_sample).select("block_id", "n_rows"), "block_id")
+
+
+#: How each optimizer that is not ``Linear`` gets its visits.
+_PLANS = {
+    Adagrad: _adagrad_visits,
+    Normalized: _relayed_visits,
+    SerialSgd: _relayed_visits,
+    SampledMiniBatch: _sampled_visits,
+}
+
+
 def _as_trace(visits: DataFrame, runs: Mapping[str, Optimizer], width: int) -> DataFrame:
     def only_in(names: list[str], value: str) -> Column:
         return F.when(F.col("run").isin(names), F.expr(value))

@@ -135,6 +135,6 @@ def _by_row_steps(keyed: TrainingSet, runs: Mapping[str, Sgd | Momentum], start:
 def _by_relay(keyed: TrainingSet, run: Adaptive, start: Sequence[float]) -> DataFrame:
     ordered = in_visiting_order(assign_blocks(keyed.sortable(), run.blocks), "key")
     # Blocks only set the order here. Forgetting them afterwards keeps a small key in a single pack.
-    packs = pack(ordered.withColumns({"lane": F.col("key"), "block_id": F.lit(0)}))
+    packs = pack(ordered.withColumns({"lane": F.col("key"), "block_id": F.lit(0)}), "lane")
     visits = relay(packs, keyed.width, run, start, keyed.origin.count())
     return visits.where("is_last").withColumnRenamed("lane", "key")

@@ -59,13 +59,15 @@ def from_columns(
     Set ``has_repeats`` for a table that may deliver a row more than once. Each row then counts once.
     """
     usable = assemble(table.where(all_finite(*features, label)), features, label, row_id, keep)
-    return TrainingSet(usable, len(features), Origin(table, row_id if has_repeats else None))
+    ids = table.select(F.col(row_id).cast("bigint").alias("row_id")).dropna() if row_id else None
+    return TrainingSet(usable, len(features), Origin(table, row_id if has_repeats else None), ids)
 
 
 def from_vectors(examples: DataFrame, width: int, has_repeats: bool = False) -> TrainingSet:
     """The training set of the examples with exactly ``width`` finite features and a finite label."""
     usable = examples.where(is_finite("label") & is_finite_vector("features", width))
-    return TrainingSet(usable, width, Origin(examples, "row_id" if has_repeats else None))
+    origin = Origin(examples, "row_id" if has_repeats else None)
+    return TrainingSet(usable, width, origin, ids=examples.select("row_id").dropna())
 
 
 def uncrowded(table: DataFrame) -> DataFrame:

@@ -5,32 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from slopewise.operators.fitting import plan_epochs
+from slopewise.operators.fitting import plan_epochs, trace_epochs
 from slopewise.optimizers import MiniBatch, Momentum, Sgd
-from slopewise.plans.epochs import Epoch
-from slopewise.plans.execution import small_frame
-from slopewise.plans.moments import collectable
+from slopewise.plans.execution import union_all
 from slopewise.storage.tables import Workspace
 from slopewise.training_set import TrainingSet
 
-_MAPS = "settings string, key bigint, n_rows bigint, matrix array<double>"
-_TRACE = "step int, epoch int, block_id int, attempt int, weights array<double>, velocity array<double>"
+_TRACE = (
+    "step int, epoch int, block_id int, attempt int, weights array<double>, velocity array<double>, settings string"
+)
 
 
 class ResumableRun:
     """One run, kept wholly in a workspace.
 
-    The table ``weight_trace`` holds the position and the state after every finished block. The table
-    ``step_maps`` holds the outcome of the pass over the rows, so a later attempt does not repeat that pass.
+    The table ``weight_trace`` holds the position and the state after every finished block. Nothing derived from the
+    examples is stored, so every attempt trains on them as they are then.
     """
 
     def __init__(self, workspace: Workspace, training: TrainingSet, optimizer: MiniBatch | Sgd | Momentum):
         self.training = training
         self.optimizer = optimizer
-        self._size = len(optimizer.initial_state(training.width)) + 1
-        if optimizer.blocks > collectable(self._size):
-            raise ValueError(f"the step maps of {optimizer.blocks} blocks are too large to collect")
-        self._maps = workspace.table("step_maps", _MAPS)
         self._trace = workspace.log("weight_trace", _TRACE)
 
     def trace(self) -> DataFrame:
@@ -39,32 +34,33 @@ class ResumableRun:
 
     def attempt(self, stop_before: tuple[int, int] | None = None) -> None:
         """Go on from the last stored visit, to the end or until the given ``(epoch, block_id)`` is due."""
-        width, blocks = self.training.width, self._step_maps()
-        attempt = max(self._trace.commits(), default=0) + 1
+        run, attempt = self.optimizer, max(self._trace.commits(), default=0) + 1
+        settings = f"{run.name}, rate {run.learning_rate}, momentum {getattr(run, 'momentum', 0)}, {run.blocks} blocks"
         last = self.trace().orderBy(F.desc("step")).first() or Row(
-            step=0, epoch=0, block_id=0, weights=[0.0] * width, velocity=None
+            step=0, epoch=1, block_id=-1, weights=[], velocity=None, settings=settings
         )
-        step, state, visits = last.step, last.weights + (last.velocity or []), []
-        end = stop_before or (self.optimizer.epochs + 1, 0)
-        for epoch in range(1, self.optimizer.epochs + 1):
-            due = blocks.select([(last.epoch, last.block_id) < (epoch, block) < end for block in blocks.block_ids])
-            for block, after in zip(due.block_ids, due.states(state, epochs=1)[1:], strict=True):
-                step, state = step + 1, after[:-1].tolist()
-                visits.append((step, epoch, block, attempt, state[:width], state[width:] or None))
-        self._trace.append(small_frame(self.training.spark, visits, _TRACE).coalesce(1), attempt)
+        if last.settings != settings:
+            raise ValueError(f"this run was started as {last.settings} and cannot go on as {settings}")
 
-    def _step_maps(self) -> Epoch:
-        run = self.optimizer
-        settings = f"{run.name}, rate {run.learning_rate}, momentum {getattr(run, 'momentum', 0)}, {run.blocks} blocks"
-        if self._maps.commits():
-            stored = self._maps.read().toArrow()
-            if others := set(stored["settings"].to_pylist()) - {settings}:
-                raise ValueError(f"this run was started as {others.pop()} and cannot go on as {settings}")
-            return Epoch.from_arrow(stored, self._size)
-        (epoch,) = plan_epochs(self.training, run).values()
-        rows = [
-            (settings, block, n_rows, matrix.ravel())
-            for block, n_rows, matrix in zip(epoch.block_ids, epoch.n_rows, epoch.maps, strict=True)
-        ]
-        self._maps.replace(small_frame(self.training.spark, rows, _MAPS).coalesce(1))
-        return epoch
+        blocks = plan_epochs(self.training, run)[run.name].reusable()
+        step, state, visits = last.step, last.weights + (last.velocity or []), [self.trace().limit(0)]
+        finish = (run.epochs + 1, 0)
+        legs = _legs((last.epoch, last.block_id + 1), min(stop_before or finish, finish), run.blocks)
+        for epoch, epochs, first, end in legs:
+            due = blocks.between(first, end)
+            leg = trace_epochs(self.training, {run.name: run.replace(epochs=epochs)}, {run.name: due}, state)
+            numbered = {"step": F.col("step") + step, "epoch": F.col("epoch") + (epoch - 1)}
+            visits.append(leg.withColumns({**numbered, "attempt": F.lit(attempt), "settings": F.lit(settings)}))
+            state, n_visits = due.finish(state, epochs)
+            step += n_visits
+        self._trace.append(union_all(visits).select(visits[0].columns).hint("rebalance"), attempt)
+
+
+def _legs(start: tuple[int, int], stop: tuple[int, int], blocks: int) -> list[tuple[int, int, int, int]]:
+    """The way between two ``(epoch, block_id)``: each leg's first epoch, number of epochs, and range of blocks."""
+    (first_epoch, first), (last_epoch, end) = start, stop
+    if first_epoch >= last_epoch:
+        return [(first_epoch, 1, first, end)] if start < stop else []
+    whole_epochs = (first_epoch + 1, last_epoch - first_epoch - 1, 0, blocks)
+    legs = [(first_epoch, 1, first, blocks), whole_epochs, (last_epoch, 1, 0, end)]
+    return [(epoch, epochs, low, high) for epoch, epochs, low, high in legs if epochs and low < high]

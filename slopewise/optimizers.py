@@ -115,6 +115,17 @@ class Sgd(Optimizer):
     momentum: ClassVar[float] = 0.0
 
 
+@dataclass(frozen=True)
+class SerialSgd(Optimizer):
+    """The rule of ``Sgd``, computed one row after the other.
+
+    It is for rates at which long stretches of rows have ``learning_rate * x·x > 1``. Such rows magnify errors, and
+    their multiplied-out steps lose all digits even though later rows bring the run itself back.
+    """
+
+    name = "serial_sgd"
+
+
 @dataclass(frozen=True)
 class Momentum(Optimizer):
     """Classical momentum, per row: ``u = momentum * u + learning_rate * g``, then ``b -= u``."""
@@ -158,7 +169,9 @@ class Adagrad(Adaptive):
     memory = "squares"
 
 
-OPTIMIZERS = {kind.name: kind for kind in (Batch, MiniBatch, SampledMiniBatch, Sgd, Momentum, Normalized, Adagrad)}
+OPTIMIZERS = {
+    kind.name: kind for kind in (Batch, MiniBatch, SampledMiniBatch, Sgd, SerialSgd, Momentum, Normalized, Adagrad)
+}
 
 Runs = Optimizer | Iterable[Optimizer] | Mapping[str, Optimizer]
 

@@ -1,5 +1,7 @@
 """How training is laid out as Spark jobs.
 
+``ranges``
+    Cuts the visiting order into even partitions from a sample of the ids.
 ``moments``
     Batch and mini-batch steps need only sums of products, which one aggregation gives for all epochs.
 ``affine``
@@ -8,7 +10,7 @@
 ``epochs``
     Turns the matrices of either kind into a weight trace.
 ``relay``
-    Adaptive steps are not linear. Their rows are prepared in parallel and then visited in bounded legs.
+    Normalized steps are not linear. Their rows are prepared in parallel and then visited in bounded legs.
 ``shooting``
-    On a large cluster, Adagrad instead runs all stretches at once from guessed states until they fit together.
+    Adagrad is not linear either, but smooth. It runs all stretches at once from guessed states until they fit together.
 """

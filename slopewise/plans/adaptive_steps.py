@@ -1,4 +1,4 @@
-"""The per-row updates of the adaptive optimizers, for one bounded pack of examples.
+"""The per-row updates that are not multiplied out ahead, for one bounded pack of examples.
 
 Near a zero residual the normalized step magnifies rounding errors. Its arithmetic therefore has one fixed
 order, with sums taken left to right, and gives the same bits on every machine and partitioning.
@@ -9,18 +9,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 from math import sqrt
+from operator import mul
 
 import numpy as np
 
-from slopewise.optimizers import Adagrad, Adaptive
+from slopewise.optimizers import Adagrad, Adaptive, SerialSgd
 
 #: A sweep covers at least this many rows and, beyond that, at most this many numbers of state.
 _SHORTEST_WINDOW = 32
 _WINDOW_CELLS = 4_096
 
 
-def advance(optimizer: Adaptive, state: list[float], examples: np.ndarray) -> list[float]:
+def advance(optimizer: Adaptive | SerialSgd, state: list[float], examples: np.ndarray) -> list[float]:
     """The state after one update per row ``[x, y]`` of ``examples``."""
+    if isinstance(optimizer, SerialSgd):
+        return _plain_steps(optimizer.learning_rate, state, examples)
     if isinstance(optimizer, Adagrad):
         return _settle(partial(_adagrad_changes, optimizer), state, examples)
     if len(state) == 2:
@@ -84,3 +87,10 @@ def _normalized_pair(optimizer: Adaptive, weights: list[float], examples: np.nda
         size = rate * (1.0 / sqrt(g1 * g1 + g2 * g2 + epsilon))
         b1, b2 = b1 - g1 * size, b2 - g2 * size
     return [b1, b2]
+
+
+def _plain_steps(rate: float, weights: list[float], examples: np.ndarray) -> list[float]:
+    for *x, label in examples.tolist():
+        slope = 2.0 * (sum(map(mul, x, weights)) - label)
+        weights = [weight - rate * (feature * slope) for weight, feature in zip(weights, x)]
+    return weights

@@ -1,17 +1,18 @@
 """From one step map per block to the state after every block.
 
 A few maps are collected and applied one after another. When the number of blocks grows with the table, the
-maps stay on the executors and the same states come from a parallel prefix product.
+maps stay on the executors and the same states come from a parallel prefix product. Neither way does anything
+that grows with the number of epochs pass through the application.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.plans.affine import compose
@@ -22,6 +23,9 @@ from slopewise.storage.folders import materialize
 
 VISIT_COLUMNS = "step bigint, epoch int, block_id bigint, n_rows bigint, state array<double>"
 
+#: One process computes at most about this many numbers of a trace at a time.
+TRACE_CELLS = 1 << 18
+
 
 @dataclass(frozen=True, eq=False)
 class Epoch:
@@ -48,33 +52,46 @@ class Epoch:
     def __len__(self) -> int:
         return len(self.maps)
 
-    def select(self, mask: Sequence[bool]) -> Epoch:
-        """The part of the epoch that a mask picks."""
-        chosen = np.array(mask, dtype=bool)
+    def between(self, first: int, end: int) -> Epoch:
+        """The part of the epoch from block ``first`` to just before block ``end``."""
+        chosen = (first <= self.block_ids) & (self.block_ids < end)
         return Epoch(self.block_ids[chosen], self.n_rows[chosen], self.maps[chosen])
 
-    def states(self, start: Sequence[float], epochs: int) -> np.ndarray:
-        """The starting state and the state after every visit, each with its trailing 1.
+    def reusable(self) -> Epoch:
+        """The epoch in a form that costs no pass over the rows when it is used again."""
+        return self
 
-        As in ``compose``, a zero state takes only the last column of a map, in case the others have overflowed.
-        """
+    def mean_map(self) -> np.ndarray | None:
+        """The mean of the maps, weighted by their rows. None without any."""
+        return np.average(self.maps, axis=0, weights=self.n_rows) if len(self) else None
+
+    def states(self, start: Sequence[float], epochs: int) -> np.ndarray:
+        """The starting state and the state after every visit, each with its trailing 1."""
         states = np.zeros((epochs * len(self) + 1, self.maps.shape[-1]))
         states[0, : len(start)], states[0, -1] = start, 1.0
-        with np.errstate(all="ignore"):
-            for visit in range(len(states) - 1):
-                step_map, state = self.maps[visit % len(self)], states[visit]
-                states[visit + 1] = step_map @ state if state[:-1].any() else step_map[:, -1]
+        for visit in range(len(states) - 1):
+            states[visit + 1] = _apply(self.maps[visit % len(self)], states[visit])
         return states
 
-    def trace(self, start: Sequence[float], epochs: int) -> pa.RecordBatch:
-        """One row of ``VISIT_COLUMNS`` per visit."""
-        states = self.states(start, epochs)[1:, :-1]
-        return epochs_of_visits(self.block_ids, self.n_rows, states.reshape(epochs, len(self), states.shape[-1]))
+    def trace(self, spark: SparkSession, start: Sequence[float], epochs: int) -> pa.RecordBatch | DataFrame:
+        """One row of ``VISIT_COLUMNS`` per visit. Tasks compute a long trace in parts, each from where it starts."""
+        at_once = max(1, TRACE_CELLS // (len(self) * self.maps.shape[-1])) if len(self) else epochs
+
+        def part(before: int) -> pa.RecordBatch:
+            count = min(at_once, epochs - before) if len(self) else 0
+            states = self.states(self.finish(start, before)[0], count)[1:, :-1]
+            by_epoch = states.reshape(count, len(self), states.shape[-1])
+            return epochs_of_visits(self.block_ids, self.n_rows, by_epoch, before)
+
+        def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (part(before) for batch in batches for before in batch["id"].to_pylist())
+
+        return part(0) if epochs <= at_once else spark.range(0, epochs, at_once).mapInArrow(parts, VISIT_COLUMNS)
 
     def finish(self, start: Sequence[float], epochs: int) -> tuple[np.ndarray, int]:
         """The final state and the number of visits. The cost grows with the logarithm of ``epochs``."""
         state = self.states(start, epochs=0)[0]
-        if len(self):
+        if len(self) and epochs:
             whole = join_stretches(self.maps, np.array([0]), compose)[0]
             if state[:-1].any() or whole[:-1, -1].any():
                 with np.errstate(all="ignore"):
@@ -92,38 +109,56 @@ class SpreadEpoch:
     maps: DataFrame
     blocks: int
     size: int
+    is_stored: bool = False
+
+    def between(self, first: int, end: int) -> SpreadEpoch:
+        """The part of the epoch from block ``first`` to just before block ``end``."""
+        return replace(self, maps=self.maps.where(F.col("key").between(first, end - 1)))
+
+    def reusable(self) -> SpreadEpoch:
+        """The epoch in a form that costs no pass over the rows when it is used again."""
+        return self if self.is_stored else replace(self, maps=materialize(self.maps), is_stored=True)
+
+    def mean_map(self) -> np.ndarray | None:
+        """The mean of the maps, weighted by their rows. None without any."""
+        cells = self.maps.select("n_rows", F.posexplode("matrix")).groupBy("pos")
+        means = cells.agg(F.expr("sum(n_rows * col) / sum(n_rows)")).toArrow().sort_by("pos")[1].to_numpy()
+        return means.reshape(self.size, self.size) if len(means) else None
 
     def finish(self, start: Sequence[float], epochs: int) -> tuple[np.ndarray, int]:
         """The final state and the number of visits."""
         spans = self._spans(self.maps)
         return spans.finish(start, epochs)[0], epochs * int(spans.n_rows.sum())
 
-    def trace(self, start: Sequence[float], epochs: int) -> DataFrame:
-        """One row of ``VISIT_COLUMNS`` per visit. Every span replays its blocks from its own entry state."""
-        maps, size = materialize(self.maps), self.size
+    def trace(self, spark: SparkSession, start: Sequence[float], epochs: int) -> DataFrame:
+        """One row of ``VISIT_COLUMNS`` per visit. Every span multiplies on from the product of those before it."""
+        maps, size = self.reusable().maps, self.size
         spans = self._spans(maps)
         span_ids, blocks_per_epoch = spans.block_ids, int(spans.n_rows.sum())
-        blocks_before = np.cumsum(spans.n_rows) - spans.n_rows
-        entries = spans.states(start, epochs)[:-1].reshape(epochs, len(spans), size)
+        blocks_before, first = np.cumsum(spans.n_rows) - spans.n_rows, spans.states(start, epochs=0)[0]
+        products = [np.eye(size)]
+        for span_map in spans.maps:
+            products.append(_followed_by(products[-1], span_map))
 
         def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            current, visited = entries.copy(), blocks_before.copy()
+            current, visited = list(products), blocks_before.copy()
             for batch in batches:
                 span_nos = np.searchsorted(span_ids, batch["span"].to_numpy())
-                matrices = to_matrix(batch["matrix"]).reshape(-1, size, size)
-                states, steps = np.empty((epochs, len(batch), size)), np.empty(len(batch), np.int64)
-                with np.errstate(all="ignore"):
-                    for row, span in enumerate(span_nos):
-                        states[:, row] = current[:, span] = current[:, span] @ matrices[row].T
-                        steps[row] = visited[span] = visited[span] + 1
+                so_far = to_matrix(batch["matrix"]).reshape(-1, size, size).copy()
+                steps = np.empty(len(batch), np.int64)
+                for row, span in enumerate(span_nos):
+                    so_far[row] = current[span] = _followed_by(current[span], so_far[row])
+                    steps[row] = visited[span] = visited[span] + 1
+                state = first
                 for epoch in range(epochs):
                     yield _visits(
                         steps + epoch * blocks_per_epoch,
                         np.full(len(batch), epoch + 1),
                         batch["key"].to_numpy(),
                         batch["n_rows"].to_numpy(),
-                        states[epoch, :, :-1],
+                        _apply(so_far, state)[:, :-1],
                     )
+                    state = _apply(products[-1], state)
 
         by_span = maps.withColumn("span", self._span()).repartition("span").sortWithinPartitions("key")
         return by_span.mapInArrow(replay, VISIT_COLUMNS)
@@ -143,18 +178,29 @@ class SpreadEpoch:
         return Epoch.from_arrow(products.toArrow(), self.size)
 
 
-def epochs_of_visits(block_ids: np.ndarray, n_rows: np.ndarray, states: np.ndarray) -> pa.RecordBatch:
-    """The rows of ``VISIT_COLUMNS`` for a whole run, from its states by epoch and block."""
+def epochs_of_visits(block_ids: np.ndarray, n_rows: np.ndarray, states: np.ndarray, before: int = 0) -> pa.RecordBatch:
+    """The rows of ``VISIT_COLUMNS`` for the epochs after the first ``before``, from their states by epoch and block."""
     epochs, blocks, length = states.shape
     return _visits(
-        np.arange(1, epochs * blocks + 1),
-        np.repeat(np.arange(1, epochs + 1), blocks),
+        before * blocks + np.arange(1, epochs * blocks + 1),
+        before + np.repeat(np.arange(1, epochs + 1), blocks),
         np.tile(block_ids, epochs),
         np.tile(n_rows, epochs),
         states.reshape(-1, length),
     )
 
 
+def _apply(maps: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """As in ``compose``, a zero state takes only the last column of a map, in case the others have overflowed."""
+    with np.errstate(all="ignore"):
+        return maps @ state if state[:-1].any() else maps[..., -1]
+
+
+def _followed_by(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    with np.errstate(all="ignore"):
+        return compose(earlier[None], later[None])[0]
+
+
 def _visits(
     steps: np.ndarray, epochs: np.ndarray, block_ids: np.ndarray, n_rows: np.ndarray, states: np.ndarray
 ) -> pa.RecordBatch:

@@ -44,31 +44,30 @@ _VISITS_PER_BATCH = 4_096
 _WHOLE = -1
 
 
-def pack(ordered: DataFrame) -> DataFrame:
-    """Pack examples that carry a ``lane`` and a ``block_id`` and are in visiting order.
+def pack(ordered: DataFrame, *keys: str) -> DataFrame:
+    """Pack examples that carry a ``block_id`` and are in visiting order within their ``keys``, such as a ``lane``.
 
-    A pack holds consecutive examples of one lane and block as raw doubles, at most one Arrow batch of them.
+    A pack holds consecutive examples of one key and block as raw doubles, at most one Arrow batch of them.
     """
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for position, batch in with_positions(without_repeats(batches)):
-            starts = stretch_starts(batch, ["lane", "block_id"])
+            starts = stretch_starts(batch, [*keys, "block_id"])
             examples = to_matrix(batch["example"])
             edges = np.append(starts, len(batch))
             offsets = (edges * examples[0].nbytes).astype(np.int32)
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(examples.tobytes())]
             yield pa.record_batch(
                 {
-                    "lane": batch["lane"].take(starts),
-                    "block_id": batch["block_id"].take(starts),
+                    **{name: batch[name].take(starts) for name in (*keys, "block_id")},
                     "position": position + starts,
                     "n_rows": np.diff(edges),
                     "examples": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
                 }
             )
 
-    rows = ordered.select("lane", F.col("block_id").cast("bigint"), "row_id", example_column())
-    header = ", ".join(column_definitions(rows, ["lane", "block_id"]))
+    rows = ordered.select(*keys, F.col("block_id").cast("bigint"), "row_id", example_column())
+    header = ", ".join(column_definitions(rows, [*keys, "block_id"]))
     return rows.mapInArrow(pack_batches, f"{header}, position bigint, n_rows bigint, examples binary")
 
 

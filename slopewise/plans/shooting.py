@@ -1,68 +1,65 @@
-"""Sequential Adagrad on a large cluster, by multiple shooting.
+"""Sequential Adagrad, computed in parallel by multiple shooting.
 
 The rows are cut into stretches, one per partition and block. In each pass all stretches of all epochs run at once,
 each from a guess of its starting state. The guesses are then corrected from front to back, until every stretch
-starts where the one before it ends. That is the sequential run, to about ten digits.
+starts where the one before it ends. That is the sequential run, up to rounding.
 
-It takes ten to twenty passes, so it pays only with many more cores than that. It also needs a rule that responds
-smoothly to its starting state, which the normalized step does not.
+It usually takes ten to twenty passes. Each pass makes at least one more stretch exact, so it always ends. It ends soon
+only for a rule that responds smoothly to its starting state, which the normalized step does not.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from slopewise.optimizers import Adagrad
 from slopewise.plans.adaptive_steps import advance
 from slopewise.plans.batches import stretch_starts, to_lists, to_matrix
 from slopewise.plans.epochs import epochs_of_visits
-from slopewise.plans.execution import shuffle_partitions
 from slopewise.plans.moments import COLLECTED_CELLS
 
-#: Session setting for the number of cores from which shooting replaces the serial relay.
-MIN_CORES_SETTING = "spark.slopewise.shootingMinCores"
-DEFAULT_MIN_CORES = 64
+logger = logging.getLogger(__name__)
 
-MOST_PASSES = 40
-#: The stretches fit together once no state moves by more than this share of its size.
-TOLERANCE = 1e-10
+#: The stretches fit together once no state moves by more than this share of its size, or than rounding explains.
+TOLERANCE = 1e-12
 
 _STRETCH = "position bigint, block_id bigint, n_rows bigint, gram array<double>, ends array<double>"
 
 
-def shooting_pays(spark: SparkSession, width: int, optimizer: Adagrad) -> bool:
-    """Whether the cluster is large enough, and the results of a pass are small enough to collect."""
-    partitions = shuffle_partitions(spark)
-    cores = min(spark.sparkContext.defaultParallelism, partitions)
-    cells = (partitions + optimizer.blocks) * width * (width + 2 * optimizer.epochs)
-    return cores >= int(spark.conf.get(MIN_CORES_SETTING, str(DEFAULT_MIN_CORES))) and cells <= COLLECTED_CELLS
+def most_partitions(width: int, optimizer: Adagrad) -> int:
+    """Over how many partitions the rows may be spread for the results of a pass to be collected."""
+    return max(1, COLLECTED_CELLS // (width * (width + 2 * optimizer.epochs)))
 
 
-def shoot(packs: DataFrame, width: int, optimizer: Adagrad, start: Sequence[float]) -> pa.RecordBatch | None:
-    """The visits of a run over the cached packs of one lane. None if there are none, or the guesses do not settle."""
+def shoot(packs: DataFrame, width: int, optimizer: Adagrad, start: Sequence[float]) -> pa.RecordBatch:
+    """The visits of a run over cached packs in visiting order."""
     first = np.array(optimizer.initial_state(width, start))
     guesses: dict[int, np.ndarray] = {}
     entries = first
-    for _ in range(MOST_PASSES):
+    for passes in count(1):
         table = _run_stretches(packs, optimizer, first, guesses).toArrow()
         if not table.num_rows:
-            return None
+            return epochs_of_visits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 0, 2 * width)))
         (stretches,) = table.sort_by("position").combine_chunks().to_batches()
         ends = to_matrix(stretches["ends"]).reshape(-1, optimizer.epochs, 2 * width).swapaxes(0, 1)
         grams = to_matrix(stretches["gram"]).reshape(-1, width, width)
-        if not (np.isfinite(ends).all() and np.isfinite(grams).all()):
-            return None
-        entries, corrected = _correct(np.broadcast_to(entries, ends.shape), ends, grams, optimizer)
-        if np.all(np.abs(corrected - ends) <= TOLERANCE * _sizes(corrected, width)):
+        tolerance = max(TOLERANCE, math.ulp(1) * math.sqrt(optimizer.epochs * stretches["n_rows"].to_numpy().sum()))
+        with np.errstate(all="ignore"):
+            guessed = np.broadcast_to(entries, ends.shape)
+            entries, corrected = _correct(guessed, ends, grams, optimizer)
+            unsettled = ~(np.abs(_change(guessed, entries)) <= tolerance * _sizes(corrected, width)).all(axis=-1)
+        logger.info("pass %d: %d of %d stretches have not settled", passes, unsettled.sum(), unsettled.size)
+        if not unsettled.any():
             return _visits(stretches, corrected)
         guesses = dict(zip(stretches["position"].to_pylist(), entries.swapaxes(0, 1), strict=True))
-    return None
 
 
 def _run_stretches(
@@ -99,21 +96,30 @@ def _correct(
     width = grams.shape[-1]
     roots = np.sqrt(entries[..., width:] + optimizer.epsilon) + np.sqrt(ends[..., width:] + optimizer.epsilon)
     scale = np.sqrt(2 * optimizer.learning_rate / roots)[..., None]
-    decay, directions = np.linalg.eigh(2 * scale * grams * scale.mT)
+    decay, directions = np.linalg.eigh(_finite_part(2 * scale * grams * scale.mT))
     fading = (scale * directions * np.exp(-np.maximum(decay, 0))[..., None, :]) @ (directions / scale).mT
 
     new_entries, new_ends, state = np.empty_like(ends), np.empty_like(ends), entries[0, 0]
     for stretch in np.ndindex(ends.shape[:2]):
-        shift = state - entries[stretch]
-        shift[:width] = fading[stretch] @ shift[:width]
+        shift = _change(entries[stretch], state)
+        shift[:width] = _finite_part(fading[stretch]) @ shift[:width]
         new_entries[stretch] = state
         new_ends[stretch] = state = ends[stretch] + shift
     return new_entries, new_ends
 
 
+def _change(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The difference of states, which is zero where both have overflowed alike."""
+    return np.where((old == new) | (np.isnan(old) & np.isnan(new)), 0.0, new - old)
+
+
+def _finite_part(values: np.ndarray) -> np.ndarray:
+    return np.where(np.isfinite(values), values, 0.0)
+
+
 def _sizes(states: np.ndarray, width: int) -> np.ndarray:
     """What a change is measured against. Weights may pass through zero, so they take their largest size."""
-    sizes = np.abs(states)
+    sizes = np.abs(_finite_part(states))
     sizes[..., :width] = sizes[..., :width].max(axis=(0, 1))
     return sizes
 

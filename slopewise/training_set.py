@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.blocks import block_of
 from slopewise.functions.model import UNROLLED_FEATURES
+from slopewise.plans.execution import cached, shuffle_partitions
 from slopewise.plans.moments import Moments, collect_moments, collectable, moment_sums
+from slopewise.plans.ranges import RANGE, in_ranges
 from slopewise.storage.folders import scratch_folder
 
 #: A task can easily take this many copies of one row.
 HARMLESS_COPIES = 1_000_000
 #: Rows with more are found in a sample of the ids, in which they show up about this often or more.
 SAMPLED_COPIES = 100
+#: The visiting order is cut by this many sampled ids per range. Once every core has a range, they grow to this size.
+SAMPLES_PER_RANGE = 64
+RANGE_BYTES = 64 << 20
 
 
 class Origin:
@@ -42,6 +47,12 @@ class Origin:
                 self._n_rows = self.table.count()
             return self._n_rows
 
+    def without_repeats(self) -> Origin:
+        """The same table, for examples from which the copies have been dropped."""
+        origin = Origin(self.table)
+        origin._n_rows = self._n_rows
+        return origin
+
     def is_crowded(self) -> bool:
         """Whether some row has so many copies that they must not meet in one task."""
         with self._lock:
@@ -62,13 +73,18 @@ class TrainingSet:
 
     ``deliveries`` has ``row_id``, ``features`` of exactly ``width`` finite doubles and a finite ``label``.
     Other columns, such as a key, pass through. Ids are unique unless the ``origin`` says that rows repeat.
+    ``ids`` may offer a cheaper frame of about the same ``row_id`` values, from which the work is divided.
     Build one with the functions in ``slopewise.operators.preparation``.
     """
 
-    def __init__(self, deliveries: DataFrame, width: int, origin: Origin | None = None) -> None:
+    def __init__(
+        self, deliveries: DataFrame, width: int, origin: Origin | None = None, ids: DataFrame | None = None
+    ) -> None:
         self.deliveries = deliveries
         self.width = width
         self.origin = origin or Origin(deliveries)
+        self._ids = ids
+        self._laid_out_for: int | None = None
         self._block_moments: dict[int, dict[int, Moments]] = {}
 
     @property
@@ -92,7 +108,38 @@ class TrainingSet:
 
         Such a plan saves the shuffle of ``rows``, unless a row has more copies than one task should get.
         """
-        return self.rows if self.origin.is_crowded() else self.deliveries
+        return self.deliveries.distinct() if self.origin.is_crowded() else self.deliveries
+
+    def in_visiting_order(self, blocks: int, partitions: int | None = None) -> DataFrame:
+        """The ``sortable`` examples with their ``block_id``, by block and id, over partitions of even size.
+
+        A large block spreads over many partitions. The features are read once.
+        """
+        if blocks == self._laid_out_for and partitions in (None, self.partitions()):
+            return self.deliveries
+        ranges = self._in_ranges(blocks, partitions or self.partitions())
+        return ranges.sortWithinPartitions("block_id", "row_id").drop(RANGE)
+
+    @contextmanager
+    def laid_out(self, blocks: int) -> Iterator[TrainingSet]:
+        """The distinct examples, kept in visiting order while the block runs, so that all plans share one shuffle."""
+        distinct = self._in_ranges(blocks, self.partitions()).distinct()
+        with cached(distinct.sortWithinPartitions("block_id", "row_id").drop(RANGE)) as ordered:
+            training = TrainingSet(ordered, self.width, self.origin.without_repeats())
+            training._laid_out_for = blocks
+            yield training
+
+    def partitions(self) -> int:
+        """Into how many ranges the visiting order is cut by default."""
+        by_size = self.origin.count() * 8 * (self.width + 2) // RANGE_BYTES
+        return min(shuffle_partitions(self.spark), max(self.spark.sparkContext.defaultParallelism, by_size))
+
+    def _in_ranges(self, blocks: int, partitions: int) -> DataFrame:
+        ids = self.deliveries if self._ids is None else self._ids
+        share = min(1.0, SAMPLES_PER_RANGE * partitions / max(1, self.origin.count()))
+        sampled = ids.select("row_id").sample(share, seed=0).toArrow()["row_id"].to_pylist()
+        blocked = self.sortable().withColumn("block_id", block_of(blocks))
+        return in_ranges(blocked, ["block_id", "row_id"], [(row_id % blocks, row_id) for row_id in sampled], partitions)
 
     def derive(self, deliveries: DataFrame) -> TrainingSet:
         """A training set of ``deliveries`` that were made from these row by row."""

@@ -12,13 +12,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from slopewise import fit, fit_final, fit_in_stored_order, fit_per_key, from_vectors, last_visits, mean_squared_errors
-from slopewise.operators.averaging import fit_normalized_in_parallel
+from slopewise.operators.averaging import fit_block_averaging, fit_normalized_in_parallel
+from slopewise.operators.evaluation import with_mse
 from slopewise.optimizers import Adagrad, Batch, MiniBatch, Momentum, Normalized, SampledMiniBatch, Sgd
-from slopewise.plans import shooting
+from slopewise.plans import epochs, moments
 from slopewise.plans.relay import LEG_BYTES_SETTING
 from slopewise.storage.folders import shared_folder
 from slopewise.training_set import Origin, TrainingSet
 from tests.support import sequential
+from tests.support.compare import assert_same_rows
 from tests.support.frames import assert_trace, frame_of, random_examples, train_plainly, training_set
 
 RUNS = [Batch(0.01), MiniBatch(0.01), Sgd(0.002), Momentum(0.001), Normalized(0.01), Adagrad(0.05)]
@@ -27,7 +29,7 @@ RUNS = [Batch(0.01), MiniBatch(0.01), Sgd(0.002), Momentum(0.001), Normalized(0.
 def assert_all_traces(trace, examples, runs, **start):
     rows = trace.collect()
     for name, run in runs.items():
-        exact = isinstance(run, Normalized | Adagrad)
+        exact = isinstance(run, Normalized)
         assert_trace([r for r in rows if r.run == name], train_plainly(examples, run, **start), 0 if exact else 1e-10)
 
 
@@ -73,11 +75,13 @@ def test_copies_count_once_whether_few_or_many(spark, fragmented, harmless_copie
     assert_all_traces(fit(TrainingSet(frame, 2, origin), RUNS), examples, by_name(RUNS))
 
 
+@pytest.mark.parametrize("harmless_copies", [10, 1_000_000])
 @pytest.mark.parametrize("run", [Sgd(0.01), Normalized(0.01)], ids=lambda run: run.name)
-def test_different_rows_with_one_id_are_refused(spark, run):
+def test_different_rows_with_one_id_are_refused(spark, run, harmless_copies):
     first, second = random_examples(2, 2)
+    frame = frame_of(spark, [first] * 50 + [second._replace(row_id=first.row_id)])
     with pytest.raises(Exception, match="different examples with the same row_id"):
-        fit(training_set(spark, [first, second._replace(row_id=first.row_id)]), run)
+        fit(TrainingSet(frame, 2, Origin(frame, "row_id", harmless_copies)), run)
 
 
 def test_identities_between_the_optimizers(spark):
@@ -114,7 +118,9 @@ def test_a_diverging_run_leaves_the_others_alone(spark):
     assert ends["tame"] == pytest.approx(train_plainly(examples, Sgd(0.002))[-1].weights)
 
 
-def test_zero_labels_keep_zero_weights_even_at_an_unstable_rate(spark):
+@pytest.mark.parametrize("collected", [1, 100])
+def test_zero_labels_keep_zero_weights_even_at_an_unstable_rate(spark, monkeypatch, collected):
+    monkeypatch.setattr(moments, "COLLECTED_MATRICES", collected)
     training = training_set(spark, [e._replace(y=0.0) for e in random_examples(900, 2)])
     wild = Sgd(50.0, blocks=2)
     assert final_weights(fit(training, wild))["sgd"] == fit_final(training, wild)["sgd"].weights.tolist() == [0, 0]
@@ -137,26 +143,42 @@ def test_stored_order_follows_the_partitions(spark, fragmented):
 
 def test_a_long_run_is_relayed_in_legs_and_cleans_up(spark, fragmented, settings):
     settings(LEG_BYTES_SETTING, 24 * 150)
-    examples, runs = random_examples(400, 2), by_name(RUNS[4:], epochs=2, blocks=2)
+    examples, runs = random_examples(400, 2), by_name(RUNS[4:5], epochs=2, blocks=2)
     assert_all_traces(fit(training_set(spark, examples), runs), examples, runs)
     assert not list(Path(shared_folder(spark)).glob("slopewise/scratch-*"))
 
 
 @pytest.mark.parametrize(("width", "rate"), [(2, 0.02), (5, 0.5)])
-def test_adagrad_by_shooting_matches_the_sequential_run(spark, fragmented, settings, monkeypatch, width, rate):
-    settings(LEG_BYTES_SETTING, 1_000)
-    settings(shooting.MIN_CORES_SETTING, 1)
-    monkeypatch.delattr("slopewise.operators.fitting.relay")
+def test_adagrad_by_shooting_matches_the_sequential_run(spark, fragmented, width, rate):
     examples = [e._replace(x=[*e.x, 0.0]) for e in random_examples(1_500, width)]
     run = Adagrad(rate, blocks=4)
     assert_trace(fit(training_set(spark, examples), run).collect(), train_plainly(examples, run), rel=1e-9)
 
 
-def test_shooting_that_does_not_settle_gives_way_to_the_relay(spark, settings, monkeypatch):
-    settings(LEG_BYTES_SETTING, 24 * 150)
-    settings(shooting.MIN_CORES_SETTING, 1)
-    monkeypatch.setattr(shooting, "MOST_PASSES", 2)
-    examples, runs = random_examples(200, 2), by_name([Adagrad(0.05, epochs=1)])
+@pytest.mark.parametrize("huge", [1e160, 1e308])
+def test_shooting_ends_like_the_sequential_run_when_a_row_overflows(spark, huge):
+    examples, run = random_examples(60, 2), Adagrad(0.05, epochs=2, blocks=3)
+    examples.append(examples[0]._replace(row_id=1_000, y=huge))
+    found = [row.weights + row.squares for row in sorted(fit(training_set(spark, examples), run).collect())]
+    assert found == [pytest.approx(visit.weights + visit.memory, nan_ok=True) for visit in train_plainly(examples, run)]
+
+
+def test_results_are_the_same_when_summaries_and_traces_stay_on_the_executors(spark, monkeypatch):
+    def results():
+        training = training_set(spark, random_examples(60, 2))
+        trace = fit(training, [SampledMiniBatch(0.01, epochs=20, fraction=0.3), Momentum(0.001, 50, 2), Sgd(0.002)])
+        return [*with_mse(training, trace).collect(), *enumerate(fit_block_averaging(training, Sgd(0.002)))]
+
+    collected = results()
+    monkeypatch.setattr(moments, "COLLECTED_MATRICES", 4)
+    monkeypatch.setattr(epochs, "TRACE_CELLS", 70)
+    monkeypatch.setattr("slopewise.operators.evaluation.COLLECTED_CELLS", 20)
+    assert_same_rows(results(), collected)
+
+
+def test_a_long_trace_is_built_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(epochs, "TRACE_CELLS", 70)
+    examples, runs = random_examples(60, 2), by_name(RUNS[:4], epochs=50, blocks=2)
     assert_all_traces(fit(training_set(spark, examples), runs), examples, runs)
 
 
@@ -174,13 +196,13 @@ def test_each_key_gets_the_model_of_its_own_rows(spark, fragmented, settings, le
         assert (row.n_rows, row.weights) == (len(groups[row.shop]), pytest.approx(expected, rel=1e-10))
 
 
-def test_many_shards_still_approximate_the_normalized_run(spark, settings):
-    settings(LEG_BYTES_SETTING, 32 * 400)
-    examples, run = random_examples(8_000, 3), Normalized(0.001)
-    weights, _ = fit_normalized_in_parallel(training_set(spark, examples), run)
-    serial = train_plainly(examples, run)[-1].weights
-    gap = sequential.as_arrays(examples)[0] @ (weights - serial)
-    assert (gap**2).mean() < 0.01 * sequential.mse(examples, serial)
+@pytest.mark.parametrize("noise", [1.0, 0.01, 0.0])
+def test_many_shards_still_approximate_the_normalized_run(spark, noise):
+    examples = [e._replace(y=noise * e.y + (1 - noise) * sum(e.x)) for e in random_examples(8_000, 3)]
+    weights, _ = fit_normalized_in_parallel(training_set(spark, examples), run := Normalized(0.001))
+    serial, x = train_plainly(examples, run)[-1].weights, sequential.as_arrays(examples)[0]
+    one_step_each = (2 * run.learning_rate) ** 2 * (x * x).sum(axis=1).mean()
+    assert ((x @ (weights - serial)) ** 2).mean() < max(0.01 * sequential.mse(examples, serial), one_step_each)
 
 
 def test_failed_tasks_are_retried_without_a_trace(spark, fragmented):
