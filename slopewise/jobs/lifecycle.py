@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from slopewise.jobs._columns import by_feature, pair
 from slopewise.jobs._settings import BOLD_BATCH, MOMENTUM
 from slopewise.operators.evaluation import mean_squared_errors
-from slopewise.operators.fitting import final_weights, fit, last_visits
+from slopewise.operators.fitting import final_weights
+from slopewise.operators.isolation import fit_isolated
 from slopewise.operators.labels import merge_labels
 from slopewise.operators.preparation import OUTCOME, accepted, check_examples, with_outcome
 from slopewise.operators.resumable import ResumableRun
-from slopewise.plans.execution import concurrently, small_frame
+from slopewise.plans.execution import concurrently, small_frame, union_all
 from slopewise.sources.requests import read_requests
 from slopewise.sources.tables import read_table
 from slopewise.sources.training_sets import FLAT_LABEL, FLAT_WIDTH, flat_examples, flat_set, vector_set
@@ -23,40 +24,36 @@ from slopewise.training_set import TrainingSet
 
 logger = logging.getLogger(__name__)
 
-#: A run whose final weights lie beyond this has diverged.
-LARGEST_WEIGHT = 1e12
+#: This many requests are trained together.
+REQUESTS_AT_ONCE = 256
 
 
 def run_configured_fits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every request in ``run_settings`` on the observations, and give its status and final weights.
 
-    A request is ``invalid``, ``diverged`` or ``done``, and none holds up another. The table ``runs`` records
-    the outcomes and what was wrong. ``weight_trace`` holds the traces of the finished runs by ``run_id``.
-    All requests share their passes over the data.
+    A request is ``invalid``, ``diverged`` or ``done``, or ``failed`` if training it raised an error. None holds up
+    another. The table ``runs`` records the outcomes and what was wrong. ``weight_trace`` holds the traces of the
+    finished runs by ``run_id``. All but the normalized requests share their passes over the data.
     """
-    workspace = Workspace(spark, output_dir)
+    workspace, training = Workspace(spark, output_dir), flat_set(spark, data_dir)
     valid, problems = read_requests(read_table(spark, data_dir, "run_settings"))
-    trace = fit(flat_set(spark, data_dir), {str(run_id): optimizer for run_id, optimizer in valid.items()})
-    reached = {int(row.run): row.weights for row in last_visits(trace).collect()}
-
-    outcomes = [(run_id, "invalid", None, problem) for run_id, problem in problems.items()]
-    for run_id in valid:
-        weights = reached.get(run_id, [0.0] * FLAT_WIDTH)
-        if all(abs(weight) <= LARGEST_WEIGHT for weight in weights):
-            outcomes.append((run_id, "done", weights, None))
-        else:
-            outcomes.append((run_id, "diverged", None, f"the weights ended at {weights}"))
+    requests = [(str(run_id), optimizer) for run_id, optimizer in valid.items()]
+
+    outcomes, traces = [(run_id, "invalid", None, problem) for run_id, problem in problems.items()], []
+    for first in range(0, len(requests) or 1, REQUESTS_AT_ONCE):
+        ended, trace = fit_isolated(training, dict(requests[first : first + REQUESTS_AT_ONCE]))
+        outcomes += [(int(name), *outcome) for name, outcome in ended.items()]
+        traces.append(trace)
     for run_id, status, _, problem in outcomes:
         logger.info("run %d: %s%s", run_id, status, f" ({problem})" if problem else "")
 
-    finished = [run_id for run_id, status, *_ in outcomes if status == "done"]
-    by_run = trace.select(F.col("run").cast("bigint").alias("run_id"), "*").drop("run")
+    by_run = union_all(traces).select(F.col("run").cast("bigint").alias("run_id"), "*").drop("run")
     runs = small_frame(spark, outcomes, "run_id bigint, status string, weights array<double>, problem string")
     stored, _ = concurrently(
         spark,
         [
             lambda: workspace.table("runs").replace(runs.coalesce(1)),
-            lambda: workspace.table("weight_trace").replace(by_run.where(F.col("run_id").isin(finished))),
+            lambda: workspace.table("weight_trace").replace(by_run),
         ],
     )
     return stored.select("run_id", "status", *pair())
@@ -97,8 +94,7 @@ def refit_with_late_labels(spark: SparkSession, data_dir: str, output_dir: str |
         return [(stage, training.moments().n_rows, *weights, *mean_squared_errors(training, weights))]
 
     delivered = store(flat_examples(read_table(spark, data_dir, "observations").dropDuplicates(["row_id"])))
-    before, after = concurrently(
-        spark, [lambda: train("before", delivered), lambda: train("after", store(merge_labels(delivered, updates)))]
-    )
+    before = train("before", delivered)
+    after = train("after", store(merge_labels(delivered, updates)))
     schema = "stage string, n_rows bigint, weight_1 double, weight_2 double, mse double"
     return small_frame(spark, before + after, schema)

@@ -18,17 +18,12 @@ from slopewise.optimizers import (
 )
 
 REQUESTABLE = {kind.name: kind for kind in (Batch, MiniBatch, Sgd, Momentum, Normalized)}
-#: A settings table with more rows than this is taken for a mistake.
-MOST_REQUESTS = 10_000
 
 
 def read_requests(settings: DataFrame) -> tuple[dict[int, Optimizer], dict[int, str]]:
     """The optimizers of the valid requests, and what is wrong with each of the others, by ``run_id``."""
-    requests = settings.coalesce(1).take(MOST_REQUESTS + 1)
-    if len(requests) > MOST_REQUESTS:
-        raise ValueError(f"the settings table holds more than {MOST_REQUESTS} requests")
     valid, problems = {}, {}
-    for request in requests:
+    for request in settings.collect():
         try:
             valid[request.run_id] = _requested_optimizer(request)
         except ValueError as problem:

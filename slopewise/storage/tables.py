@@ -1,21 +1,22 @@
 """Parquet tables that are safe to rewrite and to retry.
 
 Every write goes to a new numbered folder, ``commit=<number>_<token>``, and counts once Spark has put its
-``_SUCCESS`` marker there. A failed write is never seen, a table can be rewritten from its own contents,
-and nothing is ever deleted. Each table expects one writer at a time.
+``_SUCCESS`` marker there. A failed write is never seen, and a table can be rewritten from its own contents.
+Replaced commits are kept under ``_history``, a name that Parquet readers skip, so the table's folder reads as just
+its current rows and no stored data is ever deleted. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Container, Sequence
+from collections.abc import Collection, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slopewise.storage.folders import fresh_folder, matching_paths
+from slopewise.storage.folders import fresh_folder, make_folder, matching_paths, move
 
 Schema = StructType | str | None
 
@@ -46,13 +47,16 @@ class Table:
         markers = map(_MARKER.fullmatch, matching_paths(self.spark, f"{self.path}/commit=*/_SUCCESS"))
         return {int(marker["number"]): marker["folder"] for marker in markers if marker}
 
+    def _has(self, number: int, commits: Collection[int]) -> bool:
+        return number in commits
+
     def _commit(self, rows: DataFrame, number: int | None) -> str:
         commits = self.commits()
         if number is None:
             number = max(commits, default=-1) + 1
         self._schema = rows.schema
-        if number in commits:
-            return commits[number]
+        if self._has(number, commits):
+            return commits[max(commits)]
         folder = f"{self.path}/commit={number:010d}_{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, partitionBy=self.partition_by or None)
@@ -72,13 +76,22 @@ class Table:
 class SnapshotTable(Table):
     """A table whose latest commit is its whole content."""
 
+    def _has(self, number: int, commits: Collection[int]) -> bool:
+        return number <= max(commits, default=-1)
+
     def read(self) -> DataFrame:
-        """The current rows. The frame stays valid when the table is replaced later."""
+        """The current rows. The frame is valid until the table is replaced."""
         return self._load(list(self.commits().values())[-1:])
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``rows`` the content and return them as read back. A repeated ``number`` is ignored."""
-        return self._load([self._commit(rows, number)])
+        current = self._commit(rows, number).rpartition("/")[2]
+        for folder in matching_paths(self.spark, f"{self.path}/commit=*"):
+            name = folder.rpartition("/")[2]
+            if name != current and name.partition("_")[0] < current:
+                make_folder(self.spark, f"{self.path}/_history")
+                move(self.spark, folder, f"{self.path}/_history/{name}")
+        return self.read()
 
     def upsert(self, changes: DataFrame, key: str, number: int | None = None) -> DataFrame:
         """Replace the rows whose key is in ``changes`` and add the others. Repeating it changes nothing.

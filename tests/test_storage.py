@@ -22,11 +22,13 @@ def workspace(spark, tmp_path):
 
 def test_replace_upsert_and_repeat(spark, workspace):
     table = workspace.table("models")
-    first = table.replace(small_frame(spark, [(1, "a"), (2, "b")], SCHEMA))
+    table.replace(small_frame(spark, [(1, "a"), (2, "b")], SCHEMA))
     for _ in range(2):
         table.upsert(small_frame(spark, [(2, None), (3, "c")], SCHEMA), "key")
         assert sorted(workspace.table("models").read().collect()) == [(1, "a"), (2, None), (3, "c")]
-    assert sorted(first.collect()) == [(1, "a"), (2, "b")]
+    table.replace(small_frame(spark, [(4, "retried")], SCHEMA), number=1)
+    assert sorted(spark.read.parquet(table.path).drop("commit").collect()) == [(1, "a"), (2, None), (3, "c")]
+    assert sorted(spark.read.parquet(f"{table.path}/_history/commit=*0_*").collect()) == [(1, "a"), (2, "b")]
 
 
 def test_a_numbered_append_happens_once(spark, workspace):
@@ -44,7 +46,7 @@ def test_a_failed_write_is_never_seen(spark, workspace):
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="made up for the test"):
         table.replace(spark.range(100).where(F.assert_true(F.col("id") < 99, "made up for the test").isNull()))
-    assert table.read().count() == 3
+    assert table.read().count() == spark.read.parquet(table.path).count() == 3
 
 
 def test_jobs_default_to_the_folder_that_the_session_names(spark):

@@ -31,7 +31,8 @@ def run(spark, t, tmp_path):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda name: Workspace(spark, tmp_path).table(name).read()
+    """A function that reads a table as any Parquet reader would."""
+    return lambda name: spark.read.parquet(str(tmp_path / name)).drop("commit")
 
 
 def test_a_comparison_stores_all_traces_and_counts_what_it_left_out(t, run, stored):
@@ -81,6 +82,19 @@ def test_only_finished_requests_have_a_trace(run, stored):
     assert {row.run_id for row in traced} == {row.run_id for row in runs if row.status == "done"}
 
 
+def test_endless_and_failing_requests_do_not_stop_the_others(spark, tmp_path, stored, monkeypatch):
+    def broken(*arguments):
+        raise OSError("this failure is made up for the test")
+
+    monkeypatch.setattr("slopewise.operators.fitting.relay", broken)
+    endless = (1, "sgd", 0.01, None, 2_000_000_000, 100)
+    requests = [endless, (2, "normalized", 0.01, None, 1, 1), (3, "sgd", 1e-7, None, 2, 3)]
+    t = tables.write_tables(tmp_path / "data", tables.awkward() | {"run_settings": requests})
+    outcomes = lifecycle.run_configured_fits(spark, str(t.folder), str(tmp_path))
+    assert dict(outcomes.select("run_id", "status").collect()) == {1: "diverged", 2: "failed", 3: "done"}
+    assert stored("weight_trace").groupBy("run_id").count().collect() == [(3, 6)]
+
+
 def test_a_repeated_warm_start_changes_nothing(run):
     assert_same_rows(*(rows_of(run(per_source.warm_start_upsert)) for _ in range(2)))
 
@@ -89,7 +103,7 @@ def test_the_wide_fit_logs_a_falling_error(run, stored):
     run(training.fit_wide_to_convergence)
     errors = [row.mse for row in sorted(stored("epoch_errors").collect())]
     assert errors == sorted(errors, reverse=True)
-    assert stored("model").first().mse == errors[-1]
+    assert stored("model").select("mse", "converged").collect() == [(errors[-1], True)]
 
 
 @pytest.mark.parametrize(
@@ -105,8 +119,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, run, tmp_path, job, table
     assert_same_rows(rows_of(job(spark, str(other.folder))), rows_of(run(job)))
 
 
-@pytest.mark.parametrize("optimizer", [Momentum(0.001), Sgd(0.002)], ids=lambda optimizer: optimizer.name)
-def test_a_run_can_stop_anywhere(spark, tmp_path, optimizer):
+@pytest.mark.parametrize(("optimizer", "collected"), [(Momentum(0.001), 100), (Sgd(0.002), 100), (Sgd(0.002), 3)])
+def test_a_run_can_stop_anywhere(spark, tmp_path, monkeypatch, optimizer, collected):
+    monkeypatch.setattr("slopewise.plans.moments.COLLECTED_MATRICES", collected)
     examples = random_examples(200, 3)
 
     def reopened(settings=optimizer):
