@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from slopewise.operators import blocks as blocking
 from slopewise.operators.preparation import all_finite
 from slopewise.operators.sampling import with_copies
 from slopewise.optimizers import DEFAULT_BLOCKS
+from slopewise.plans.execution import union_all
 from slopewise.sources.tables import read_table
 from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_LABEL, flat_set, vector_set
 
@@ -26,12 +29,35 @@ def assign_blocks(spark: SparkSession, data_dir: str, blocks: int = DEFAULT_BLOC
     return blocked.select("row_id", "block_id", "features", "label")
 
 
-def repartition_blocks(spark: SparkSession, data_dir: str, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
-    """Lay the usable examples out over even partitions in the order in which an epoch visits them."""
-    ordered = blocking.in_visiting_order(blocking.assign_blocks(vector_set(spark, data_dir).rows, blocks))
+def repartition_blocks(
+    spark: SparkSession, data_dir: str, blocks: int = DEFAULT_BLOCKS, partitions: int | None = None
+) -> DataFrame:
+    """Lay the usable examples out over even partitions in the order in which an epoch visits them.
+
+    There are exactly ``partitions`` of them. By default that is one per core, and more for a large table.
+    """
+    ordered = vector_set(spark, data_dir).in_visiting_order(blocks, partitions)
     return ordered.select("row_id", "block_id", "features", "label")
 
 
+def physical_partition_report(spark: SparkSession, data_dir: str, counts: Sequence[int] = (10, 12)) -> DataFrame:
+    """Deal all observations out over each of the given numbers of partitions, and report what the partitions hold.
+
+    The rows are dealt in turn, so no skew in their values can unbalance the result. An empty table gives no rows.
+    """
+    observations = read_table(spark, data_dir, "observations")
+    before, rows = blocking.partition_count(observations), observations.select("row_id")
+    sizes = union_all(blocking.partition_sizes(rows.repartition(n)).withColumn("n_requested", F.lit(n)) for n in counts)
+    return sizes.selectExpr(
+        "n_requested",
+        "partition_id",
+        "n_rows",
+        f"{before} AS partitions_before",
+        "int(count(*) OVER (PARTITION BY n_requested)) AS partitions_after",
+        "sum(n_rows) OVER (PARTITION BY n_requested) AS total_rows",
+    ).where("total_rows > 0")
+
+
 def select_block(spark: SparkSession, data_dir: str, block_id: int = 3) -> DataFrame:
     """Fetch the examples of one block as they are stored."""
     return blocking.select_block(assign_blocks(spark, data_dir), block_id)

@@ -6,30 +6,34 @@ the rows that were left out in ``validation``.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.blocks import block_of
 from slopewise.jobs._columns import by_feature, pair
 from slopewise.jobs._settings import (
+    ADAGRAD,
     ALL_FIVE,
+    BATCH,
     BLOCKWISE,
     BOLD_BATCH,
     BOLD_RATE,
     FLAT_PROBE,
+    MINIBATCH,
+    MOMENTUM,
     NORMALIZED,
-    RATE,
-    STEP_LENGTH,
+    SAMPLED_MINIBATCH,
+    SGD,
 )
 from slopewise.operators.evaluation import lowest_error, with_mse
 from slopewise.operators.fitting import fit, last_visits
 from slopewise.operators.per_key import fit_per_key
 from slopewise.operators.preparation import from_columns
+from slopewise.operators.racing import Budget, race
 from slopewise.operators.recording import recorded_fit
-from slopewise.optimizers import Batch, MiniBatch, Momentum, Normalized, Optimizer, Sgd
+from slopewise.optimizers import DEFAULT_BLOCKS, MiniBatch, Momentum, Runs, SerialSgd, Sgd
 from slopewise.plans.execution import small_frame
+from slopewise.plans.moments import precise_moments
 from slopewise.sources.line import line
 from slopewise.sources.tables import read_table
 from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_LABEL, flat_set, vector_set
@@ -39,13 +43,14 @@ from slopewise.training_set import TrainingSet
 LINE_LENGTH = 1000
 #: A run has reached the target when its error is at most this multiple of the lowest possible.
 TARGET_FACTOR = 1.1
+#: An error below this share of the mean ``y²`` is rounding, and so reaches any target.
+NEGLIGIBLE_ERROR = 1e-24
 
 
 def compare_optimizers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all five optimizers on the observations and rank them by their final error."""
     runs = [BOLD_BATCH, MiniBatch(BOLD_RATE), Sgd(BOLD_RATE), Momentum(BOLD_RATE), NORMALIZED]
-    training = flat_set(spark, data_dir)
-    finals = _final_errors(training, recorded_fit(training, runs, output_dir))
+    finals = _final_errors(flat_set(spark, data_dir), runs, output_dir)
     return finals.selectExpr("*", "row_number() OVER (ORDER BY mse, optimizer) AS place")
 
 
@@ -56,7 +61,20 @@ def compare_on_line(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     n_rows = read_table(spark, data_dir, "observations").count()
     training = from_columns(line(spark, n_rows, length=LINE_LENGTH), FLAT_FEATURES, FLAT_LABEL)
-    return _final_errors(training, recorded_fit(training, ALL_FIVE, output_dir))
+    return _final_errors(training, ALL_FIVE, output_dir)
+
+
+def compare_with_resampling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run mini-batch descent on resampled blocks beside the four other optimizers, on a noise-free line.
+
+    The line has the feature offset 5, and its 1,000 points repeat until there are as many rows as observations. Steps
+    on its last 300 points overshoot, so SGD has to take them one by one.
+    """
+    n_rows = read_table(spark, data_dir, "observations").count()
+    training = from_columns(line(spark, n_rows, offset=5, period=LINE_LENGTH), FLAT_FEATURES, FLAT_LABEL)
+    runs = {run.name: run for run in (BOLD_BATCH, Momentum(BOLD_RATE), NORMALIZED)}
+    finals = _final_errors(training, {**runs, "sgd": SerialSgd(BOLD_RATE), "sampled": SAMPLED_MINIBATCH}, output_dir)
+    return finals.selectExpr("optimizer", f"{n_rows}L AS n_rows", "weight_1", "weight_2", "mse")
 
 
 def compare_loss_curves(
@@ -64,15 +82,15 @@ def compare_loss_curves(
 ) -> DataFrame:
     """Give the error on all observations after every block visit of the four block-wise optimizers."""
     runs = [run.replace(blocks=blocks) for run in BLOCKWISE]
-    training = flat_set(spark, data_dir)
-    curves = with_mse(training, recorded_fit(training, runs, output_dir))
+    with flat_set(spark, data_dir).laid_out(blocks) as training:
+        curves = with_mse(training, recorded_fit(training, runs, output_dir))
     return curves.selectExpr("run AS optimizer", "step", "epoch", "block_id", "mse")
 
 
 def compare_optimizers_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the error on the examples and the number of updates after every epoch of all five optimizers."""
-    training = vector_set(spark, data_dir)
-    visits = with_mse(training, recorded_fit(training, ALL_FIVE, output_dir))
+    with vector_set(spark, data_dir).laid_out(DEFAULT_BLOCKS) as training:
+        visits = with_mse(training, recorded_fit(training, ALL_FIVE, output_dir))
     updates = F.when(F.col("run").isin([run.name for run in ALL_FIVE if run.per_row]), F.col("n_rows")).otherwise(1)
     return visits.groupBy(F.col("run").alias("optimizer"), "epoch").agg(
         (F.sum(updates) * F.col("epoch")).alias("n_updates"), F.max_by("mse", "step").alias("mse")
@@ -80,8 +98,12 @@ def compare_optimizers_vectors(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def weight_trace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the path of all five optimizers on the observations, one row per visit and weight, for plotting."""
-    trace = recorded_fit(flat_set(spark, data_dir), ALL_FIVE, output_dir)
+    """Give the paths of five optimizers on the observations, one row per visit and weight, for plotting.
+
+    Adagrad stands for the adaptive ones, so that all five run in parallel.
+    """
+    with flat_set(spark, data_dir).laid_out(DEFAULT_BLOCKS) as training:
+        trace = recorded_fit(training, [BATCH, MINIBATCH, SGD, MOMENTUM, ADAGRAD], output_dir)
     return by_feature(trace, "run AS optimizer", "step", "epoch", "block_id")
 
 
@@ -95,52 +117,36 @@ def block_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def steps_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first block visit at which each optimizer is within ten percent of the lowest possible error."""
-    training = vector_set(spark, data_dir)
-    visits = with_mse(training, fit(training, BLOCKWISE))
+    with vector_set(spark, data_dir).laid_out(DEFAULT_BLOCKS) as training:
+        visits = with_mse(training, fit(training, BLOCKWISE))
     reached = F.col("mse") <= TARGET_FACTOR * lowest_error(training)
     return visits.groupBy(F.col("run").alias("optimizer")).agg(
         F.min(F.when(reached, F.col("step"))).alias("step"), F.min("mse").alias("lowest_mse")
     )
 
 
-def time_to_target(spark: SparkSession, data_dir: str, max_instalments: int = 4) -> DataFrame:
+def time_to_target(
+    spark: SparkSession, data_dir: str, max_passes: int = Budget.passes, max_epochs: int = Budget.epochs
+) -> DataFrame:
     """Time how long each optimizer takes on this cluster to get within ten percent of the lowest error.
 
-    The optimizers run one after another, and each reads the examples itself. A run proceeds in instalments
-    of as many epochs as its plan gives for the price of one pass, and the clock stops after the instalment
-    that reaches the target. ``epochs`` and ``mse`` tell where that happened, or else where the run gave up.
+    The optimizers run one after another under the rules of ``operators.racing``, and each reads the examples itself.
+    Normalized steps are taken on shards, in parallel. The row of one that is not ``reached`` shows where it gave up.
     """
-    scoring = vector_set(spark, data_dir)
-    rows = []
-    if moments := scoring.moments():
-        target = TARGET_FACTOR * lowest_error(scoring)
-        curvature = moments.eigenvalues()[-1]
-        safe_rate = float(0.5 / curvature) if curvature > 0 else RATE
-        for run in (
-            Batch(safe_rate, epochs=1_000),
-            MiniBatch(safe_rate / 2, epochs=200),
-            Sgd(RATE, epochs=50),
-            Momentum(RATE / 10, epochs=50),
-            Normalized(STEP_LENGTH, epochs=1),
-        ):
-            rows.append(_race(vector_set(spark, data_dir), scoring, run, target, max_instalments))
-    results = small_frame(spark, rows, "optimizer string, reached boolean, seconds double, epochs int, mse double")
+    examples, laps = vector_set(spark, data_dir), []
+    for referee in precise_moments(examples.rows.withColumn("all", F.lit(0)), examples.width, "all").values():
+        target = TARGET_FACTOR * float(referee.mse(referee.optimum())) + NEGLIGIBLE_ERROR * referee.label_square
+        budget = Budget(max_passes, max_epochs)
+        laps = [race(vector_set(spark, data_dir), type(run), referee, target, budget) for run in ALL_FIVE]
+    results = small_frame(
+        spark,
+        laps,
+        "optimizer string, reached boolean, seconds double, epochs int, passes int, learning_rate double, mse double",
+    )
     return results.selectExpr("*", "row_number() OVER (ORDER BY reached DESC, seconds) AS place")
 
 
-def _race(training: TrainingSet, scoring: TrainingSet, run: Optimizer, target: float, instalments: int) -> tuple:
-    state, seconds = [], 0.0
-    for instalment in range(instalments):
-        began = time.perf_counter()
-        trace = fit(training, run, state)
-        seconds += time.perf_counter() - began
-        visits = sorted(with_mse(scoring, trace).collect(), key=lambda visit: visit.step)
-        visit = next((visit for visit in visits if visit.mse <= target), visits[-1])
-        if visit.mse <= target:
-            break
-        state = visit.weights + (visit.velocity or [])
-    return run.name, visit.mse <= target, seconds, instalment * run.epochs + visit.epoch, visit.mse
-
-
-def _final_errors(training: TrainingSet, trace: DataFrame) -> DataFrame:
-    return with_mse(training, last_visits(trace)).select(F.col("run").alias("optimizer"), *pair(), "mse")
+def _final_errors(examples: TrainingSet, runs: Runs, output_dir: str | None) -> DataFrame:
+    with examples.laid_out(DEFAULT_BLOCKS) as training:
+        finals = with_mse(training, last_visits(recorded_fit(training, runs, output_dir)))
+    return finals.select(F.col("run").alias("optimizer"), *pair(), "mse")

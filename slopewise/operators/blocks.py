@@ -28,6 +28,18 @@ def in_visiting_order(blocked: DataFrame, *leading: str) -> DataFrame:
     return blocked.orderBy(*leading, "block_id", "row_id")
 
 
+def partition_sizes(rows: DataFrame) -> DataFrame:
+    """The ``partition_id`` and ``n_rows`` of every physical partition of a frame, empty ones included."""
+    held = rows.select(F.spark_partition_id().alias("partition_id"), F.lit(1).alias("n_rows"))
+    every = rows.sparkSession.range(partition_count(rows)).selectExpr("int(id)", "0")
+    return held.union(every).groupBy("partition_id").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def partition_count(rows: DataFrame) -> int:
+    """The number of physical partitions of a frame. Spark settles it by running the frame's shuffles, if it has any."""
+    return rows.rdd.getNumPartitions()
+
+
 def select_block(blocked: DataFrame, block_id: int) -> DataFrame:
     """The rows of one block. On a table stored by block, only that block's files are read."""
     return blocked.where(F.col("block_id") == block_id)

@@ -10,14 +10,18 @@ SLOPE = 5
 INTERCEPT = 2
 
 
-def line(spark: SparkSession, n_rows: int, offset: float = 1, length: int | None = None) -> DataFrame:
+def line(
+    spark: SparkSession, n_rows: int, offset: float = 1, length: int | None = None, period: int | None = None
+) -> DataFrame:
     """Rows ``row_id`` 1 to ``n_rows`` with ``v1 = t``, ``v2 = t + offset`` and the label ``w = 5t + 2``.
 
-    The position ``t`` is the id, or with ``length`` runs up to that value however many rows there are. The
-    two features are nearly collinear, so descent nears the exact weights only very slowly.
+    The position ``t`` is the id, or with ``length`` runs up to that value however many rows there are. With
+    ``period`` it starts again at 1 after so many rows. The two features are nearly collinear, so descent nears the
+    exact weights only very slowly.
     """
     row_id = F.col("id")
-    position = row_id.cast("double") if length is None else row_id * length / n_rows
+    turn = row_id if period is None else 1 + (row_id - 1) % period
+    position = turn.cast("double") if length is None else turn * length / (period or n_rows)
     return spark.range(1, n_rows + 1).select(
         row_id.alias("row_id"),
         position.alias("v1"),

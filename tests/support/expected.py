@@ -187,7 +187,8 @@ def compare_optimizers_vectors(t):
 
 
 def weight_trace(t):
-    return [(rule, *row) for rule, visits in _all_five(t.flat).items() for row in _long_trace(visits)]
+    runs = _all_five(t.flat) | {"normalized": [], "adagrad": train(t.flat, "adagrad", 0.0025)}
+    return [(rule, *row) for rule, visits in runs.items() for row in _long_trace(visits)]
 
 
 def block_pass(t):

@@ -28,9 +28,9 @@ BIT_EXACT = ("fit_normalized", "fit_normalized_vectors", "fit_normalized_per_sou
 
 
 @pytest.fixture(scope="module", params=["shipped", "awkward", "minimal", "empty"])
-def t(request, spark, data_root, tmp_path_factory) -> Tables:
+def t(request, spark, tmp_path_factory) -> Tables:
     if request.param == "shipped":
-        return Tables(data_root / request.config.getoption("--scale"))
+        return Tables(request.getfixturevalue("data_root") / request.config.getoption("--scale"))
     rows = getattr(tables, request.param)()
     return tables.write_tables(tmp_path_factory.mktemp("tables"), rows, files=3 if request.param == "awkward" else 1)
 
@@ -105,6 +105,33 @@ def test_fit_sampled_minibatch(t, result):
     assert len(draws) == (3 if rows else 0)
 
 
+def test_compare_with_resampling(t, result):
+    n_rows, rows = len(t["observations"]), result("compare_with_resampling")
+    line = [Example(i, [at := 1.0 + (i - 1) % 1000, at + 5], 5 * at + 2) for i in range(1, n_rows + 1)]
+    runs = {
+        "batch": (("batch", 1e-6, 10), 1e-9),
+        "sampled": (("minibatch", 1e-6), 0.05 / math.sqrt(n_rows or 1)),
+        "sgd": (("sgd", 1e-6), 1e-9),
+        "momentum": (("momentum", 1e-6), 1e-8),
+        "normalized": (("normalized", 0.0025), 0),
+    }
+    assert sorted(row["optimizer"] for row in rows) == sorted(runs) * bool(n_rows)
+    for row in rows:
+        (settings, allowed), weights = runs[row["optimizer"]], [row["weight_1"], row["weight_2"]]
+        assert weights == pytest.approx(final(line, *settings), rel=0, abs=allowed)
+        assert (row["n_rows"], row["mse"]) == (n_rows, pytest.approx(mse(line, weights), rel=1e-7))
+
+
+def test_physical_partition_report(t, result):
+    n_rows, by_count = len(t["observations"]), grouped(result("physical_partition_report"), lambda r: r["n_requested"])
+    assert sorted(by_count) == [10, 12] * bool(n_rows)
+    for count, rows in by_count.items():
+        assert sorted(row["partition_id"] for row in rows) == list(range(count))
+        assert sum(row["n_rows"] for row in rows) == n_rows
+        assert {(row["partitions_after"], row["total_rows"]) for row in rows} == {(count, n_rows)}
+        assert all(abs(row["n_rows"] - n_rows / count) <= row["partitions_before"] for row in rows)
+
+
 def test_fit_in_stored_order(t, result):
     rows = sorted(result("fit_in_stored_order"), key=lambda row: row["step"])
     usable = sum(finite(row["v1"], row["v2"], row["w"]) for row in t["observations"])
@@ -137,7 +164,7 @@ def test_time_to_target(t, result):
     for row in rows:
         assert row["seconds"] > 0
         assert row["reached"] == (row["mse"] <= 1.1 * mse(t.vectors, sequential.least_squares(t.vectors)) + 1e-20)
-        assert row["reached"] or row["optimizer"] != "batch" or len(t.vectors) < 100
+        assert row["reached"] or len(t.vectors) < (100 if row["optimizer"] == "batch" else 3_000)
 
 
 def test_residual_quantiles(t, result):

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from slopewise import Batch, MiniBatch, Momentum, SampledMiniBatch, Sgd, fit, fit_per_key
+from slopewise import Batch, MiniBatch, Momentum, Normalized, SampledMiniBatch, Sgd, fit, fit_per_key, from_columns
 from slopewise.jobs import all_jobs
+from slopewise.operators.blocks import partition_count
 from slopewise.operators.joins import as_of
+from slopewise.operators.selection import backtest_daily
 from slopewise.sources.training_sets import sourced_set
+from slopewise.sources.uploads import read_json_lines
+from tests.support import tables
 from tests.support.frames import random_examples, training_set
 
 ROW_BY_ROW = ["vector_add", "vector_dot", "vector_fill", "row_gradient", "normalized_rate", "resample_blocks"]
-AGGREGATIONS = ["block_gradient_sum", "block_gradient_mean", "mean_gradient", "block_sizes", "daily_backtest"]
+AGGREGATIONS = ["block_gradient_sum", "block_gradient_mean", "mean_gradient", "block_sizes"]
 
 
 @pytest.fixture
@@ -61,10 +68,70 @@ def test_the_as_of_plan_stays_small_with_thousands_of_slices(spark, settings, pl
 @pytest.mark.parametrize("kind", [Batch, MiniBatch, SampledMiniBatch, Sgd, Momentum])
 def test_more_epochs_cost_no_more_spark_jobs(spark, kind):
     def spark_jobs(epochs):
-        group = uuid.uuid4().hex
+        group, training = uuid.uuid4().hex, training_set(spark, random_examples(100, 2))
+        training.origin.count()
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-        fit(training_set(spark, random_examples(100, 2)), kind(0.001, epochs))
+        fit(training, kind(0.001, epochs))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert 0 < spark_jobs(epochs=1) == spark_jobs(epochs=50) <= 4
+
+
+@pytest.fixture
+def metered(spark):
+    """A training set of 1,000 rows, each delivered twice, and a count of how many features have been read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("double")
+    def feature(ids: pa.Array) -> pa.Array:
+        reads.add(len(ids))
+        return ids.cast(pa.float64())
+
+    table = spark.range(2_000).selectExpr("id DIV 2 AS row_id").withColumn("x", feature.asNondeterministic()("row_id"))
+    return from_columns(table, ["x"], F.lit(1.0), has_repeats=True), reads
+
+
+def test_sgd_reads_the_features_once(metered):
+    training, reads = metered
+    fit(training, Sgd(1e-7))
+    assert reads.value == 2_000
+
+
+def test_a_backtest_reads_the_features_once(metered):
+    training, reads = metered
+    dated = training.with_column("at", F.timestamp_seconds(1_000 * F.col("row_id")))
+    assert len(backtest_daily(dated, Batch(1e-7), 7, "at", "at").collect()) == 11
+    assert reads.value == 2_000
+
+
+def test_a_comparison_reads_and_shuffles_the_rows_once(metered, plan_of):
+    examples, reads = metered
+    with examples.laid_out(10) as training:
+        assert training.rows is training.in_visiting_order(10)
+        assert plan_of(training.rows).count("Exchange") == 1
+        trace = fit(training, [Batch(1e-7), MiniBatch(1e-7), Sgd(1e-7), Momentum(1e-7), Normalized(1e-4)])
+    assert {rows for _, rows in trace.groupBy("run").sum("n_rows").collect()} == {3_000}
+    assert reads.value == 2_000
+
+
+@pytest.mark.parametrize("job", ["fit_adagrad", "weight_trace", "time_to_target", "fit_normalized_parallel"])
+def test_no_serial_lane_where_the_method_is_open(spark, data_dir, monkeypatch, job):
+    monkeypatch.delattr("slopewise.operators.fitting.relay")
+    assert all_jobs()[job](spark, data_dir).count() > 0
+
+
+def test_json_lines_are_parsed_in_the_jvm(spark, plan_of):
+    plan = plan_of(read_json_lines(spark.range(1).selectExpr("string(id) AS line_text"), 12))
+    assert "Python" not in plan and plan.count("parseJson") == 1
+
+
+@pytest.mark.parametrize("partitions", [3, 12])
+def test_blocks_are_laid_out_in_order_over_even_partitions(spark, tmp_path, partitions):
+    t = tables.write_tables(tmp_path, {"examples": tables.awkward()["examples"]}, files=3)
+    laid_out = all_jobs()["repartition_blocks"](spark, str(tmp_path), partitions=partitions)
+    rows = laid_out.select("row_id", F.spark_partition_id()).collect()
+    assert [row_id for row_id, _ in rows] == sorted((e.row_id for e in t.vectors), key=lambda key: (key % 10, key))
+    sizes = Counter(partition for _, partition in rows)
+    assert list(sizes) == list(range(partitions)) and partition_count(laid_out) == partitions
+    assert max(sizes.values()) <= 1.3 * len(rows) / partitions
