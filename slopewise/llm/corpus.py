@@ -12,7 +12,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judgements of some documents: ``doc_id`` and columns of 0 or 1, among them ``quality``."""
+    """Ratings of some documents: ``doc_id`` and columns of 0 or 1, among them ``quality``."""
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 

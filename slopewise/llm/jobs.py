@@ -25,7 +25,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4,
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for quality. The labels of a third of the ids are held out, to judge the scores by."""
+    """Score every document for quality. The labels of a third of the ids are held out, to test the scores on."""
     docs = read_documents(spark, data_dir)
     model = fit_classifier(docs, read_labels(spark, data_dir).where(~in_fold(3)))
     return _with_fold(score_documents(docs, model), 3)

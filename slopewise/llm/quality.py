@@ -54,19 +54,19 @@ def score_documents(docs: DataFrame, model: GatedAttention, threshold: float = T
     just have more passages. Ids, null or repeated, are only carried along. Other columns are ignored, and an empty
     table gives no rows.
     """
-    scored = docs.select(doc_id(), _judgement(docs, model).alias("judgement")).select("doc_id", "judgement.*")
+    scored = docs.select(doc_id(), _assessment(docs, model).alias("assessment")).select("doc_id", "assessment.*")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_rejected(docs: DataFrame, model: GatedAttention, threshold: float = THRESHOLD) -> DataFrame:
     """The rows for which :func:`score_documents` predicts 1, with all their columns."""
-    return docs.where(_judgement(docs, model)["score"] >= threshold)
+    return docs.where(_assessment(docs, model)["score"] >= threshold)
 
 
-def _judgement(docs: DataFrame, model: GatedAttention) -> Column:
+def _assessment(docs: DataFrame, model: GatedAttention) -> Column:
     shared = broadcast(docs.sparkSession, model)
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def assess(texts: pa.Array) -> pa.Array:
         passages = describe_passages(texts)
         result, firsts = shared.value.forward(passages), passages.bounds[:-1]
         best = np.lexsort((-result.attention, owners(passages.bounds)))[firsts]
@@ -77,7 +77,7 @@ def _judgement(docs: DataFrame, model: GatedAttention) -> Column:
             top_attention=result.attention[best],
         )
 
-    return per_text(judge, "score double, n_passages long, top_passage long, top_attention double")
+    return per_text(assess, "score double, n_passages long, top_passage long, top_attention double")
 
 
 def _sample(docs: DataFrame, labels: DataFrame, label: str, max_documents: int, max_bytes: int) -> pa.Table:

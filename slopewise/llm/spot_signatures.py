@@ -92,7 +92,10 @@ def fingerprint(text: Column | str, spots: Spots = Spots()) -> Column:
 
 
 def likeness(one: Column | str, other: Column | str, threshold: float = 0.0) -> Column:
-    """The Jaccard similarity of two fingerprints: 1 for equal ones, and 0 if their lengths rule out ``threshold``."""
+    """The Jaccard similarity of two fingerprints, which is 1 for equal ones.
+
+    With a ``threshold`` it is pruned: a pair whose lengths rule that out gets 0 without its spots being compared.
+    """
     sizes = n_spots(one), n_spots(other)
     shared = F.size(F.array_intersect(F.split(one, " "), F.split(other, " ")))
     return (
@@ -102,6 +105,12 @@ def likeness(one: Column | str, other: Column | str, threshold: float = 0.0) ->
     )
 
 
+def is_match(one: Column | str, other: Column | str, threshold: float = THRESHOLD) -> Column:
+    """Whether two fingerprints lie in neighbouring length partitions and have a pruned likeness of ``threshold``."""
+    first, second = (length_partition(n_spots(printed), threshold) for printed in (one, other))
+    return F.when(F.abs(first - second) <= 1, likeness(one, other, threshold) >= threshold).otherwise(False)
+
+
 def n_spots(printed: Column | str) -> Column:
     """The length of the set that a fingerprint lists."""
     blanks = F.octet_length(printed) - F.octet_length(F.replace(printed, F.lit(" ")))
@@ -110,6 +119,8 @@ def n_spots(printed: Column | str) -> Column:
 
 def length_partition(length: Column, threshold: float = THRESHOLD) -> Column:
     """A set's partition. Their bounds grow by just over 1 / threshold, so matches are at most one partition apart."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     return F.floor(F.log(F.greatest(length, F.lit(1))) / math.log(1.001 / threshold)).cast("int")
 
 
@@ -118,8 +129,8 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Add ``fingerprint``, ``n_spots`` and ``length_partition`` to every row, and compare it with other text columns.
 
-    Each column ``c`` of ``compare_with`` adds ``c_fingerprint``, the likeness ``near_c``, and ``matches_c``. A row's
-    result depends on its own texts alone, of any length, with null as empty. Null or tied ids and repeated rows
+    Each column ``c`` of ``compare_with`` adds ``c_fingerprint``, the exact likeness ``near_c``, and ``matches_c``. A
+    row's result depends on its own texts alone, of any length, with null as empty. Null or tied ids and repeated rows
     thus need no care. Columns of the added names are replaced, and an empty table stays empty.
     """
     others = {name: f"{name}_fingerprint" for name in compare_with}
@@ -129,7 +140,7 @@ def fingerprint_documents(
         printed.withColumn("n_spots", n_spots("fingerprint"))
         .withColumn("length_partition", length_partition(F.col("n_spots"), threshold))
         .withColumns({f"near_{name}": likeness("fingerprint", other) for name, other in others.items()})
-        .withColumns({f"matches_{name}": F.col(f"near_{name}") >= threshold for name in others})
+        .withColumns({f"matches_{name}": is_match("fingerprint", other, threshold) for name, other in others.items()})
     )
 
 
@@ -140,8 +151,6 @@ def match_documents(docs: DataFrame, spots: Spots = Spots(), threshold: float =
     It looks for longer classes there and in the next partition. Rows without an id can be neither named nor paired
     and are left out. Otherwise the cases of :func:`fingerprint_documents` apply.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
     named = docs.where("doc_id is not null").select(doc_id(), fingerprint("text", spots).alias("fingerprint"))
     printed = materialize(named.withColumn("key", digest(F.col("fingerprint"))))
     distinct = printed.groupBy("key").agg(

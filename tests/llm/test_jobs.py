@@ -57,8 +57,8 @@ def test_quality_scores(run, folder, texts):
     rows = run(jobs.quality_scores).collect()
     assert sorted(row[:2] for row in rows) == [(key, remainder(key, 3) == 1) for key in sorted(texts)]
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    judged = [row for row in rows if row.held_out and labels.get(row.doc_id) is not None and texts[row.doc_id]]
-    assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) >= 0.97
+    tested = [row for row in rows if row.held_out and labels.get(row.doc_id) is not None and texts[row.doc_id]]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) >= 0.97
 
 
 def test_benchmark_leaks(run, folder, texts):
