@@ -69,7 +69,8 @@ def _with_keepers(docs: DataFrame, minhash: MinHash, cell_size: int) -> DataFram
                 "digest", "n_shingles", F.coalesce("keeper", "record").alias("keeper")
             )
         )
-    return rows.join(by_text, "digest").selectExpr("record", "n_shingles", "if(n_shingles > 0, keeper, record) as keeper")
+    keeper = F.expr("if(n_shingles > 0, keeper, record) as keeper")
+    return rows.join(by_text, "digest").select("record", "n_shingles", keeper)
 
 
 def _nodes(rows: DataFrame, minhash: MinHash) -> DataFrame:
@@ -118,7 +119,7 @@ def _link(active: DataFrame, minhash: MinHash, cell_size: int, store: Store) ->
 
     unsettled = store(_unsettled(grouped.join(active.select("node", "merit", "prefix"), "node")))
     if not unsettled.isEmpty():
-        cells = store(_in_cells(unsettled, ["anchor", "stray"], cell_size))
+        cells = store(_in_cells(unsettled, ["main", "stray"], cell_size))
         grouped = merge_connected(grouped, "group", _meet(_cross_seats(cells), active, minhash), store)
     return grouped.select("node", "group")
 
@@ -131,16 +132,23 @@ def _in_cells(nodes: DataFrame, keys: list[str], cell_size: int) -> DataFrame:
 
 
 def _unsettled(nodes: DataFrame) -> DataFrame:
-    """The nodes on ``lists`` that span cells and groups, and whether they ``stray`` from the main group of any."""
+    """The nodes on ``lists`` that span both cells and groups.
+
+    A node is a ``stray`` if it is outside the main group of any of them. ``main`` is that group for its longest list.
+    """
     postings = nodes.withColumn("list", F.explode("prefix"))
     summary = postings.groupBy("list").agg(
-        F.max_by("group", "merit").alias("main"),
+        F.struct(F.count("*").alias("length"), F.max_by("group", "merit").alias("group")).alias("main"),
         F.expr("min(group) != max(group) and min(cell) != max(cell)").alias("is_open"),
     )
     return (
         postings.join(summary.where("is_open"), "list")
-        .groupBy("node", "size", "anchor", "group")
-        .agg(F.collect_list("list").alias("lists"), F.bool_or(F.col("group") != F.col("main")).alias("stray"))
+        .groupBy("node", "size", "group")
+        .agg(
+            F.collect_list("list").alias("lists"),
+            F.max("main")["group"].alias("main"),
+            F.bool_or(F.col("group") != F.col("main.group")).alias("stray"),
+        )
     )
 
 
