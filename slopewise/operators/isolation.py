@@ -45,7 +45,7 @@ def fit_isolated(training: TrainingSet, runs: Mapping[str, Optimizer]) -> tuple[
         if name not in planned:
             planned.update(plan_epochs(training, {name: runs[name]}))
         state, n_visits = planned[name].finish(runs[name].initial_state(training.width), runs[name].epochs)
-        return _judge(state[: training.width].tolist(), n_visits)
+        return _outcome(state[: training.width].tolist(), n_visits)
 
     def run_all_linear() -> dict[str, Outcome]:
         _guarded("the shared pass", lambda: planned.update(plan_epochs(training, linear)))
@@ -54,7 +54,7 @@ def fit_isolated(training: TrainingSet, runs: Mapping[str, Optimizer]) -> tuple[
     def run_other(name: str) -> Outcome:
         traces[name] = fit(training, {name: runs[name]})
         last = last_visits(traces[name]).first()
-        return _judge(last.weights, last.step) if last else _judge([0.0] * training.width, 0)
+        return _outcome(last.weights, last.step) if last else _outcome([0.0] * training.width, 0)
 
     def side_by_side(run_one: Callable[[str], Outcome], names: list[str]) -> dict[str, Outcome]:
         actions = [partial(_guarded, f"run {name}", partial(run_one, name)) for name in names]
@@ -67,7 +67,7 @@ def fit_isolated(training: TrainingSet, runs: Mapping[str, Optimizer]) -> tuple[
     return outcomes, union_all([traced, *(traces[name] for name in others if not outcomes[name].problem)])
 
 
-def _judge(weights: list[float], n_visits: int) -> Outcome:
+def _outcome(weights: list[float], n_visits: int) -> Outcome:
     if not all(abs(weight) <= LARGEST_WEIGHT for weight in weights):
         return Outcome("diverged", problem=f"the weights ended at {weights}")
     return Outcome("done", weights, f"a trace cannot number {n_visits} steps" if n_visits > LONGEST_TRACE else None)
