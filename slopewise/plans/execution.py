@@ -11,6 +11,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,7 @@ T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
 #: At most this many tasks send their candidates to the final merge of a top-k.
-TOP_TASKS = 4_096
+TOP_TASKS = 1_024
 
 
 @contextmanager
@@ -62,8 +63,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def top(frame: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """The first ``count`` rows in the given order. The final merge does not grow with the number of files."""
-    return frame.coalesce(TOP_TASKS).orderBy(*order).limit(count)
+    """The first ``count`` rows in the given order. The final merge does not grow with the number of files.
+
+    Every partition keeps its own first rows, which the low 33 bits of an increasing id count off.
+    """
+    own_firsts = frame.sortWithinPartitions(*order).where(F.monotonically_increasing_id() % 2**33 < count)
+    return own_firsts.repartition(min(TOP_TASKS, shuffle_partitions(frame.sparkSession))).orderBy(*order).limit(count)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
