@@ -34,15 +34,15 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
     return F.array_min(F.zip_with(F.lit(numbers), rates, draw))["shard"]
 
 
-def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
-    """Add ``shard`` and ``slot``, a record's place in its shard, gapless from 0 and shuffled by a hash of the key.
+def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id", identity: str = "doc_id") -> DataFrame:
+    """Add the ``shard`` of each record's ``key``, and its ``slot`` there, gapless from 0, by a hash of ``identity``.
 
-    Only the key decides, so texts may be null, empty or of any length. Rows with the same key, or with none,
-    share a shard and take neighbouring slots. Columns already named ``shard`` or ``slot`` are replaced, and an
-    empty table stays empty.
+    A key such as a source keeps its records together, however many they are. No other column matters, so texts may be
+    null, empty or of any length. Rows with the same id, or with none, take neighbouring slots. Columns already named
+    ``shard`` or ``slot`` are replaced, and an empty table stays empty.
     """
     placed = records.select(
-        F.struct("*").alias("row"), shard_of(key, shards).alias("shard"), F.xxhash64(key).alias("draw")
+        F.struct("*").alias("row"), shard_of(key, shards).alias("shard"), F.xxhash64(identity).alias("draw")
     )
     stretch = hash_range(records.sparkSession, "draw")
     ranked = with_total_before(placed, "slot", F.lit(1), ["shard"], stretch, ["draw"])
@@ -56,7 +56,9 @@ def moved_records(records: DataFrame, before: Shards, after: Shards, key: str =
     return both.where("old_shard != new_shard")
 
 
-def write_shards(records: DataFrame, shards: Shards, folder: str, key: str = "doc_id") -> None:
+def write_shards(
+    records: DataFrame, shards: Shards, folder: str, key: str = "doc_id", identity: str = "doc_id"
+) -> None:
     """Write a new Parquet table with a subfolder per shard. A large shard is many files, in the order of slots."""
-    ordered = assign_shards(records, shards, key).repartitionByRange("shard", "slot")
+    ordered = assign_shards(records, shards, key, identity).repartitionByRange("shard", "slot")
     ordered.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")

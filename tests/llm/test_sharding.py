@@ -43,6 +43,14 @@ def test_the_layout_of_the_input_does_not_matter(records):
     assert tuples(assign_shards(records, 5), *columns) == tuples(assign_shards(records.repartition(13), 5), *columns)
 
 
+def test_a_dominant_key_stays_together_and_is_numbered_by_many_tasks(records, fragmented):
+    sourced = records.selectExpr("doc_id", "if(doc_id % 2 = 0, 'busy', string(doc_id)) as source")
+    rows = assign_shards(sourced, 6, key="source").selectExpr("*", "spark_partition_id() as task").collect()
+    assert len({row.shard for row in rows if row.source == "busy"}) == 1
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+    assert all(sorted(taken) == list(range(len(taken))) for taken in slots_by_shard(rows).values())
+
+
 def test_awkward_rows_all_get_a_slot_and_keep_their_columns(spark):
     docs = frame_of(spark, awkward()).selectExpr("*", "'old' as shard", "'old' as Slot", "1 as draw", "2 as _base")
     result = assign_shards(docs, 3)
