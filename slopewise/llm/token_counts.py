@@ -126,20 +126,20 @@ class LongestMatch:
             going = np.flatnonzero(~ended & (node != _STUCK))
             word, at, node, count = word[going], at[going], node[going], count[going]
         for index, start, reached, counted in zip(word, at, node, count, strict=True):
-            totals[index] = self._finish(data[start : ends[index]], reached, counted)
+            totals[index] = self._finish(data[start : ends[index]].tobytes(), int(reached), int(counted))
         return totals
 
-    def _finish(self, rest: np.ndarray, node: int, count: int) -> int:
-        """The count of one long word, whose remaining bytes are not worth a step of whole arrays each."""
+    def _finish(self, rest: bytes, node: int, count: int) -> int:
+        """The count of one long word, by the same steps on plain integers, which beat arrays of a few elements."""
+        edges, first_child, links, popped = map(memoryview, (self.edges, self.first_child, self.links, self.popped))
         for byte in rest:
-            found, child = self._child(node, byte)
-            while not found:
-                node, count = self.links[node], count + self.popped[node]
+            quarter, bit = byte >> 6, 1 << (byte & 63)
+            while not edges[4 * node + quarter] & bit:
+                node, count = links[node], count + popped[node]
                 if node == _STUCK:
                     return 0
-                found, child = self._child(node, byte)
-            node = child
-        return count + self.closing[node] if self.closing[node] else 0
+            node = first_child[4 * node + quarter] + (edges[4 * node + quarter] & (bit - 1)).bit_count()
+        return count + int(self.closing[node]) if self.closing[node] else 0
 
     def _child(self, node: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each node has an edge for its byte, and if so, where it leads."""
