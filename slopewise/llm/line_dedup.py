@@ -80,12 +80,14 @@ def _lines() -> Column:
 
 
 def _line_ids(docs: DataFrame) -> DataFrame:
-    """Every ``line`` of every ``record`` with its ``symbol`` and its ``place`` in the corpus. A null ends a document."""
-    symbols = F.transform(_lines(), lambda line: digest(F.btrim(line, F.lit(PADDING))))
+    """Every ``line`` of every ``record`` as a ``symbol`` of a ``sequence``, with its ``place`` in the corpus."""
+    symbols = F.transform(F.transform(_lines(), lambda line: F.btrim(line, F.lit(PADDING))), digest)
     distinct = docs.select(record(), symbols.alias("symbols")).dropDuplicates(["record"])
     ordered = distinct.repartitionByRange("record").sortWithinPartitions("record")
-    lines = ordered.select("record", F.posexplode(F.array_append("symbols", None)).alias("line", "symbol"))
-    return lines.withColumn("place", F.monotonically_increasing_id())
+    lines = ordered.select("record", F.monotonically_increasing_id().alias("sequence"), "symbols")
+    lines = lines.select("record", "sequence", F.posexplode("symbols").alias("line", "symbol"))
+    # Both numbers rise through the corpus. Their sum rises by one within a document and by more between documents.
+    return lines.withColumn("place", F.monotonically_increasing_id() + F.col("sequence"))
 
 
 def _cut_runs(text: str | None, matches: list[dict] | None, min_chars: int) -> dict | None:

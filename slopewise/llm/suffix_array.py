@@ -1,7 +1,7 @@
 """A distributed suffix array with its longest common prefixes, and the repeats that they reveal.
 
-The input is a frame of ``place`` and ``symbol``. A sequence has consecutive places, and a gap or a null symbol
-ends it. A symbol that occurs only once cannot be part of a repeat, so it too acts as an end and is not sorted.
+The input is a frame of ``sequence``, ``place`` and ``symbol``. A sequence has consecutive places, with a gap before
+those of the next. A symbol that occurs only once cannot be part of a repeat, so it acts as an end and is not sorted.
 """
 
 from __future__ import annotations
@@ -11,16 +11,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.llm.support.ranks import hash_range, with_total_before
-from slopewise.plans.execution import union_all
+from slopewise.plans.execution import shuffle_partitions, union_all
 from slopewise.storage.folders import Store
 
 #: A task ranks or scans this many consecutive entries of the array at a time.
 BLOCK = 1 << 16
 
+_SCANNED = "rank long, place long, lcp long, length long, at_edge boolean"
+
 
 class SuffixArray(NamedTuple):
     """The sorted suffixes.
@@ -37,32 +39,58 @@ class SuffixArray(NamedTuple):
 def sort_suffixes(symbols: DataFrame, store: Store, block: int = BLOCK) -> SuffixArray:
     """Sort by prefix doubling (Manber and Myers, 1993), setting finished suffixes aside (Dementiev et al., 2008).
 
-    A round orders the suffixes that tie in their first ``span`` symbols by the rank of the suffix ``span`` places
-    on. New ranks come from counts of the distinct pairs, so a run with millions of copies is a single row there.
-    The rounds grow with the logarithm of the longest repeat.
+    A round orders each group of suffixes that tie in their first ``span`` symbols by the rank of the suffix ``span``
+    places on. The rounds grow with the logarithm of the longest repeat, and each reads only sequences with ties.
     """
-    alphabet = symbols.where("symbol is not null").groupBy("symbol").count().where("count > 1")
+    alphabet = symbols.groupBy("symbol").count().where("count > 1")
     stretch = hash_range(symbols.sparkSession, F.xxhash64("symbol"))
     ranked = with_total_before(alphabet, "rank", F.col("count"), [], stretch, ["symbol"])
-    current = store(symbols.join(ranked, "symbol").selectExpr("place", "rank", "1L as length", "true as tied"))
-
-    finished, levels, span = [current.where("not tied")], [], 1
-    while not (tied := current.where("tied")).isEmpty():
-        ahead = union_all([*finished, tied]).selectExpr(f"place - {span} as place", "rank as next", "length as more")
-        pairs = tied.join(ahead, "place", "left").selectExpr(
-            "place", "rank", "coalesce(next, -1) as next", f"{span} + coalesce(more, 0) as length"
-        )
-        counts = pairs.groupBy("rank", "next").count()
-        shifts = with_total_before(counts, "shift", F.col("count"), ["rank"], F.expr(f"next div {block}"), ["next"])
-        current = store(
-            pairs.join(shifts, ["rank", "next"]).selectExpr(
-                "place", "rank + shift as rank", "length", f"count > 1 and length = {2 * span} as tied"
-            )
-        )
-        finished.append(current.where("not tied"))
-        levels.append(tied.select("place", "rank"))
+    repeated = symbols.join(ranked, "symbol")
+    current = store(repeated.selectExpr("sequence", "place", "rank", "1L as length", "count as ties"))
+
+    finished, levels, span = [current.limit(0)], [], 1
+    while True:
+        n_tied, most_ties = current.agg(F.count_if(F.col("ties") > 1), F.max("ties")).first()
+        if not n_tied:
+            return SuffixArray(union_all(finished).select("place", "rank", "length"), levels)
+        levels.append(current.where("ties > 1").select("place", "rank"))
+        fair_share = max(block // 16, n_tied // shuffle_partitions(symbols.sparkSession))
+        current = store(_double(current, span, fair_share if most_ties > fair_share else None, block))
+        finished.append(current.where("ties = 1"))
         span *= 2
-    return SuffixArray(union_all(finished).drop("tied"), levels)
+
+
+def _double(current: DataFrame, span: int, crowd: int | None, block: int) -> DataFrame:
+    """One round. ``ties`` is the size of a suffix's group, 1 if it has just been finished, and 0 after that.
+
+    A group of more than ``crowd`` suffixes never meets in a task: it is ranked from the counts of its distinct pairs.
+    """
+    sequence = Window.partitionBy("sequence").orderBy("place")
+    ahead = sequence.rangeBetween(span, span)
+    whole = sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = current.select(
+        "*",
+        F.coalesce(F.max("rank").over(ahead), F.lit(-1)).alias("next"),
+        F.coalesce(F.max("length").over(ahead), F.lit(0)).alias("more"),
+        F.max("ties").over(whole).alias("most_ties"),
+    ).where("most_ties > 1")
+
+    group = Window.partitionBy("rank", F.expr("if(ties > 1, 0, place)")).orderBy("next")
+    small = rows if crowd is None else rows.where(F.col("ties") <= crowd)
+    equals = F.count("*").over(group.rangeBetween(0, 0))
+    ranked = small.withColumns({"shift": F.rank().over(group) - 1, "count": equals})
+    if crowd is not None:
+        large = rows.where(F.col("ties") > crowd)
+        counts = large.groupBy("rank", "next").count()
+        shifts = with_total_before(counts, "shift", F.col("count"), ["rank"], F.expr(f"next div {block}"), ["next"])
+        ranked = ranked.unionByName(large.join(shifts, ["rank", "next"]))
+    return ranked.selectExpr(
+        "sequence",
+        "place",
+        "rank + shift as rank",
+        f"if(ties > 1, {span} + more, length) as length",
+        f"case when ties < 2 then 0 when more = {span} then count else 1 end as ties",
+    )
 
 
 def common_prefixes(array: SuffixArray, store: Store) -> DataFrame:
@@ -75,8 +103,10 @@ def common_prefixes(array: SuffixArray, store: Store) -> DataFrame:
     pairs = entries.join(previous, "rank", "left").selectExpr("rank", "place", "previous", "0L as lcp")
     for power, level in reversed(list(enumerate(array.levels))):
         for side in ("place", "previous"):
-            pairs = pairs.withColumn("at", F.col(side) + F.col("lcp")).join(level.toDF("at", f"{side}_rank"), "at", "left")
-        pairs = pairs.selectExpr("rank", "place", "previous", f"lcp + if(place_rank = previous_rank, {2**power}, 0) as lcp")
+            ranks = level.toDF("at", f"{side}_rank")
+            pairs = pairs.withColumn("at", F.col(side) + F.col("lcp")).join(ranks, "at", "left")
+        longer = f"lcp + if(place_rank = previous_rank, {2**power}, 0) as lcp"
+        pairs = pairs.selectExpr("rank", "place", "previous", longer)
     return store(pairs.drop("previous"))
 
 
@@ -97,7 +127,7 @@ def earlier_matches(symbols: DataFrame, store: Store, block: int = BLOCK) -> Dat
     width, size = block, array.suffixes.count()
     while True:
         blocks = undecided.withColumn("block", F.expr(f"rank div {width}")).groupBy("block")
-        scanned = store(blocks.applyInArrow(_scan_block, "rank long, place long, lcp long, length long, at_edge boolean"))
+        scanned = store(blocks.applyInArrow(_scan_block, _SCANNED))
         if width >= size:
             return union_all([*found, scanned]).where("length > 0").select("place", "length")
         found.append(scanned.where("not at_edge"))
@@ -118,7 +148,8 @@ def _scan_block(entries: pa.Table) -> pa.Table:
     reach = np.maximum(np.minimum.accumulate(with_previous), np.minimum.accumulate(with_next[::-1])[::-1])
     marked, lcp = np.flatnonzero(reach > lengths), with_previous.copy()
     lcp[marked] = np.minimum.reduceat(with_previous, np.append(0, marked[:-1] + 1))
-    return pa.table({"rank": entries["rank"], "place": places, "lcp": lcp, "length": lengths, "at_edge": reach > lengths})
+    columns = {"rank": entries["rank"], "place": places, "lcp": lcp, "length": lengths}
+    return pa.table({**columns, "at_edge": reach > lengths})
 
 
 def _nearest_earlier(places: np.ndarray, with_previous: np.ndarray) -> np.ndarray:

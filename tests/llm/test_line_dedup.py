@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import count, takewhile
+from itertools import takewhile
 
 from slopewise.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from slopewise.llm.suffix_array import earlier_matches
@@ -15,8 +15,9 @@ def longest_earlier_matches(symbols):
     seen, longest = {}, {}
     for place, symbol in enumerate(symbols):
         for other in seen.setdefault(symbol, []) if symbol is not None else ():
-            same = takewhile(lambda k: symbols[place + k] is not None and symbols[place + k] == symbols[other + k], count())
-            longest[place] = max(longest.get(place, 0), len(list(same)))
+            pairs = enumerate(zip(symbols[place:], symbols[other:]))
+            shared = next(step for step, (one, two) in pairs if one is None or one != two)
+            longest[place] = max(longest.get(place, 0), shared)
         seen.setdefault(symbol, []).append(place)
     return longest
 
@@ -37,7 +38,8 @@ def test_matches_equal_those_from_comparing_all_places(spark):
     rng = random.Random(6)
     symbols = [None if rng.random() < 0.05 else rng.choice([0, 0, 0, 1, 1, 2, rng.randrange(999)]) for _ in range(500)]
     symbols += [None, *[7] * 13, None, *[7] * 6, None, *[3, 4] * 6, None, *symbols[40:55], None]
-    frame = small_frame(spark, enumerate(symbols), "place long, symbol long")
+    rows = [(symbols[:place].count(None), place, symbol) for place, symbol in enumerate(symbols) if symbol is not None]
+    frame = small_frame(spark, rows, "sequence long, place long, symbol long")
     with scratch_tables(spark) as store:
         assert in_any_order(earlier_matches(frame, store, block=16).collect()) == in_any_order(
             longest_earlier_matches(symbols).items()
