@@ -50,17 +50,16 @@ class Table:
     def _has(self, number: int, commits: Collection[int]) -> bool:
         return number in commits
 
-    def _commit(self, rows: DataFrame, number: int | None) -> str:
+    def _commit(self, rows: DataFrame, number: int | None) -> None:
         commits = self.commits()
         if number is None:
             number = max(commits, default=-1) + 1
         self._schema = rows.schema
         if self._has(number, commits):
-            return commits[max(commits)]
+            return
         folder = f"{self.path}/commit={number:010d}_{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, partitionBy=self.partition_by or None)
-        return folder
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -85,13 +84,13 @@ class SnapshotTable(Table):
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``rows`` the content and return them as read back. A repeated ``number`` is ignored."""
-        current = self._commit(rows, number).rpartition("/")[2]
-        for folder in matching_paths(self.spark, f"{self.path}/commit=*"):
-            name = folder.rpartition("/")[2]
-            if name != current and name.partition("_")[0] < current:
+        self._commit(rows, number)
+        *_, current = self.commits().values()
+        for folder in matching_paths(self.spark, f"{self.path}/commit=[0-9]*_*"):
+            if folder != current:
                 make_folder(self.spark, f"{self.path}/_history")
-                move(self.spark, folder, f"{self.path}/_history/{name}")
-        return self.read()
+                move(self.spark, folder, f"{self.path}/_history/{folder.rpartition('/')[2]}")
+        return self._load([current])
 
     def upsert(self, changes: DataFrame, key: str, number: int | None = None) -> DataFrame:
         """Replace the rows whose key is in ``changes`` and add the others. Repeating it changes nothing.

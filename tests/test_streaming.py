@@ -39,9 +39,8 @@ def test_crashes_before_and_after_a_commit(spark, tmp_path, monkeypatch, job):
 
     def unreliable_commit(table, rows, number):
         crash_at(number, "before")
-        folder = commit(table, rows, number)
+        commit(table, rows, number)
         crash_at(number, "after")
-        return folder
 
     def run():
         return getattr(streams, job)(spark, str(t.folder), str(tmp_path / "output"), batch_bytes=1)
