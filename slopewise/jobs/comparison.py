@@ -25,7 +25,7 @@ from slopewise.jobs._settings import (
     SAMPLED_MINIBATCH,
     SGD,
 )
-from slopewise.operators.evaluation import lowest_error, with_mse
+from slopewise.operators.evaluation import lowest_error, moments_near, with_mse
 from slopewise.operators.fitting import fit, last_visits
 from slopewise.operators.per_key import fit_per_key
 from slopewise.operators.preparation import from_columns
@@ -33,7 +33,6 @@ from slopewise.operators.racing import Budget, race
 from slopewise.operators.recording import recorded_fit
 from slopewise.optimizers import DEFAULT_BLOCKS, MiniBatch, Momentum, Runs, SerialSgd, Sgd
 from slopewise.plans.execution import small_frame
-from slopewise.plans.moments import precise_moments
 from slopewise.sources.line import line
 from slopewise.sources.tables import read_table
 from slopewise.sources.training_sets import FLAT_FEATURES, FLAT_LABEL, flat_set, vector_set
@@ -134,7 +133,8 @@ def time_to_target(
     Normalized steps are taken on shards, in parallel. The row of one that is not ``reached`` shows where it gave up.
     """
     examples, laps = vector_set(spark, data_dir), []
-    for referee in precise_moments(examples.rows.withColumn("all", F.lit(0)), examples.width, "all").values():
+    if moments := examples.moments():
+        referee = moments_near(examples, moments.optimum()[None])
         target = TARGET_FACTOR * float(referee.mse(referee.optimum())) + NEGLIGIBLE_ERROR * referee.label_square
         budget = Budget(max_passes, max_epochs)
         laps = [race(vector_set(spark, data_dir), type(run), referee, target, budget) for run in ALL_FIVE]

@@ -28,10 +28,11 @@ def mean_squared_errors(training: TrainingSet, weights: ArrayLike) -> np.ndarray
     sums, so a second pass then takes the moments of the best model's residuals and measures from there.
     """
     weights = np.reshape(weights, (-1, training.width))
-    return _moments_near(training, weights).mse(weights) if len(weights) else np.empty(0)
+    return moments_near(training, weights).mse(weights) if len(weights) else np.empty(0)
 
 
-def _moments_near(training: TrainingSet, weights: np.ndarray) -> Moments:
+def moments_near(training: TrainingSet, weights: np.ndarray) -> Moments:
+    """The moments of the training set, centered on the best row of ``weights`` if that is a close fit."""
     moments = training.moments()
     if not (moments and moments.fit_closely(weights).any()):
         return moments
@@ -54,7 +55,7 @@ def with_mse(training: TrainingSet, models: DataFrame) -> DataFrame:
     if table.num_rows <= limit:
         errors = pa.array(mean_squared_errors(training, weights))
         return training.spark.createDataFrame(table.append_column("mse", errors))
-    moments = _moments_near(training, weights)
+    moments = moments_near(training, weights)
 
     @F.arrow_udf("double")
     def error_at(vectors: pa.Array) -> pa.Array:

@@ -186,7 +186,7 @@ def _adagrad_visits(training: TrainingSet, name: str, optimizer: Adagrad, start:
     partitions = min(training.partitions(), most_partitions(training.width, optimizer))
     with cached(pack(training.in_visiting_order(optimizer.blocks, partitions))) as packs:
         visits = shoot(packs, training.width, optimizer, start)
-    return training.spark.createDataFrame(pa.table(visits)).withColumn("run", F.lit(name))
+    return training.spark.createDataFrame(pa.Table.from_batches([visits])).withColumn("run", F.lit(name))
 
 
 def _relayed_visits(
