@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.corpus import digest, record, whole_text
 from slopewise.llm.suffix_array import BLOCK, earlier_matches
+from slopewise.llm.support.files import sized_for
 from slopewise.storage.folders import materialize, scratch_tables
 
 #: A repeated run is deleted from this many characters on, so that a lone "Yes." or "}" stays.
@@ -56,7 +57,8 @@ def _edited(docs: DataFrame, min_chars: int, block: int) -> DataFrame:
         lines = store(_line_ids(docs))
         starts = lines.join(earlier_matches(lines, store, block), "place")
         match = F.struct("line", F.col("length").cast("int").alias("length"))
-        repeats = materialize(starts.groupBy("record").agg(F.sort_array(F.collect_list(match)).alias("matches")))
+        by_record = starts.groupBy("record").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+        repeats = sized_for(materialize, lines.count())(by_record)
 
     @F.arrow_udf("text string, runs array<struct<first_line: int, n_lines: int>>")
     def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:

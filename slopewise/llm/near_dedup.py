@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from slopewise.llm.corpus import digest, keyed_rows, record, whole_text
 from slopewise.llm.minhash import MinHash
 from slopewise.llm.support.components import merge_connected
+from slopewise.llm.support.files import sized_for
 from slopewise.llm.support.spans import as_lists, as_structs
 from slopewise.llm.support.tasks import per_text
 from slopewise.storage.folders import Store, materialize, scratch_tables
@@ -62,9 +63,10 @@ def _with_keepers(docs: DataFrame, minhash: MinHash, cell_size: int) -> DataFram
             .dropDuplicates(["record"])
             .select("node", "prefix", "merit", (F.col("n_shingles") + minhash.coordinates).alias("size"), "text")
         )
-        linked = _link(active, minhash, cell_size, store).join(nodes.select("node", "record"), "node")
+        groups = _link(active, minhash, cell_size, sized_for(store, active.count()))
+        linked = groups.join(nodes.select("node", "record"), "node")
         keepers = linked.join(linked.groupBy("group").agg(F.min("record").alias("keeper")), "group")
-        by_text = materialize(
+        by_text = sized_for(materialize, nodes.count())(
             nodes.join(keepers.select("node", "keeper"), "node", "left").select(
                 "digest", "n_shingles", F.coalesce("keeper", "record").alias("keeper")
             )

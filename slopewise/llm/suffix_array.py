@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slopewise.llm.support.files import sized_for
 from slopewise.llm.support.ranks import hash_range, with_total_before
 from slopewise.plans.execution import shuffle_partitions, union_all
 from slopewise.storage.folders import Store
@@ -45,8 +46,8 @@ def sort_suffixes(symbols: DataFrame, store: Store, block: int = BLOCK) -> Suffi
     alphabet = symbols.groupBy("symbol").count().where("count > 1")
     stretch = hash_range(symbols.sparkSession, F.xxhash64("symbol"))
     ranked = with_total_before(alphabet, "rank", F.col("count"), [], stretch, ["symbol"])
-    repeated = symbols.join(ranked, "symbol")
-    current = store(repeated.selectExpr("sequence", "place", "rank", "1L as length", "count as ties"))
+    repeated = symbols.join(ranked, "symbol").selectExpr("sequence", "place", "rank", "1L as length", "count as ties")
+    current = sized_for(store, symbols.count())(repeated)
 
     finished, levels, span = [current.limit(0)], [], 1
     while True:
@@ -55,7 +56,7 @@ def sort_suffixes(symbols: DataFrame, store: Store, block: int = BLOCK) -> Suffi
             return SuffixArray(union_all(finished).select("place", "rank", "length"), levels)
         levels.append(current.where("ties > 1").select("place", "rank"))
         fair_share = max(block // 16, n_tied // shuffle_partitions(symbols.sparkSession))
-        current = store(_double(current, span, fair_share if most_ties > fair_share else None, block))
+        current = sized_for(store, n_tied)(_double(current, span, fair_share if most_ties > fair_share else None, block))
         finished.append(current.where("ties = 1"))
         span *= 2
 
@@ -120,11 +121,13 @@ def earlier_matches(symbols: DataFrame, store: Store, block: int = BLOCK) -> Dat
     if block < 2:
         raise ValueError("a block needs two entries at least")
     array = sort_suffixes(symbols, store, block)
+    size = array.suffixes.count()
+    store = sized_for(store, size)
     entries = common_prefixes(array, store)
     equal = array.suffixes.join(entries, "place", "anti")
     found, undecided = [equal], entries.withColumn("length", F.lit(0).cast("long"))
 
-    width, size = block, array.suffixes.count()
+    width = block
     while True:
         blocks = undecided.withColumn("block", F.expr(f"rank div {width}")).groupBy("block")
         scanned = store(blocks.applyInArrow(_scan_block, _SCANNED))
