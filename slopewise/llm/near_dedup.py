@@ -155,7 +155,10 @@ def _unsettled(nodes: DataFrame) -> DataFrame:
 
 
 def _cross_seats(cells: DataFrame) -> DataFrame:
-    """A meeting for each cell of strays and each cell that has another group on one of its lists."""
+    """A meeting for each cell of strays and each cell that has another group on one of its lists.
+
+    Only the nodes on those lists get a seat.
+    """
     entries = (
         cells.withColumn("list", F.explode("lists"))
         .groupBy("list", "cell")
@@ -165,10 +168,11 @@ def _cross_seats(cells: DataFrame) -> DataFrame:
     meetings = (
         strays.join(entries, "list")
         .where("(guest_group = only_group) is not true")
-        .select(F.array_distinct(F.sort_array(F.array("guest", "cell"))).alias("meeting"))
-        .distinct()
+        .groupBy(F.array_distinct(F.sort_array(F.array("guest", "cell"))).alias("meeting"))
+        .agg(F.collect_set("list").alias("agenda"))
     )
-    return meetings.withColumn("cell", F.explode("meeting")).join(cells, "cell").select("meeting", "node", "group")
+    invited = meetings.withColumn("cell", F.explode("meeting")).join(cells, "cell")
+    return invited.where(F.arrays_overlap("lists", "agenda")).select("meeting", "node", "group")
 
 
 def _meet(seats: DataFrame, active: DataFrame, minhash: MinHash) -> DataFrame:
