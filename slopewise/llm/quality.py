@@ -1,11 +1,13 @@
 """A document classifier that weighs passages by learned attention: see ``passages`` and ``attention``.
 
-The network has a fixed size and is fitted on a bounded sample of the labelled documents. Scoring reads every
-passage of every document and needs no shuffle. Nothing but its text enters a document's score.
+The network has a fixed size and is fitted by one task, on a bounded sample of the labelled documents. Scoring reads
+every passage of every document and needs no shuffle. Nothing but its text enters a document's score.
 """
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,13 +38,18 @@ def fit_classifier(
     text. Null labels and labels of absent documents are ignored, several labels of one id are averaged, and a repeated
     row counts once. With nothing to learn from, every score is 0.5.
     """
-    sample = _sample(docs, labels, label, max_documents, max_bytes)
-    parts = sample.combine_chunks().to_batches(BATCH_DOCUMENTS)
-    batches = [(describe_passages(part["text"]), part["label"].to_numpy()) for part in parts if len(part)]
-    if not batches:
-        return GatedAttention(describe_passages(pa.array([""])).statistics)
-    model = GatedAttention(np.concatenate([passages.statistics for passages, _ in batches]))
-    model.train(batches, steps)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        parts = sample.sort_by("draw").combine_chunks().to_batches(BATCH_DOCUMENTS)
+        batches = [(describe_passages(part["text"]), part["label"].to_numpy()) for part in parts]
+        network = GatedAttention(np.concatenate([passages.statistics for passages, _ in batches]))
+        network.train(batches, steps)
+        return pa.table({"weights": [pickle.dumps(vars(network))]})
+
+    model = GatedAttention(describe_passages(pa.array([""])).statistics)
+    whole_sample = _sample(docs, labels, label, max_documents, max_bytes).groupBy()
+    for (weights,) in whole_sample.applyInArrow(fit, "weights binary").collect():
+        vars(model).update(pickle.loads(weights))
     return model
 
 
@@ -80,8 +87,8 @@ def _assessment(docs: DataFrame, model: GatedAttention) -> Column:
     return per_text(assess, "score double, n_passages long, top_passage long, top_attention double")
 
 
-def _sample(docs: DataFrame, labels: DataFrame, label: str, max_documents: int, max_bytes: int) -> pa.Table:
-    """Labelled texts in the order of their hashes. They are chosen by size first, so that no other text is moved."""
+def _sample(docs: DataFrame, labels: DataFrame, label: str, max_documents: int, max_bytes: int) -> DataFrame:
+    """Labelled texts with their hash as ``draw``. They are chosen by size first, so that no other text is moved."""
     means = labels.groupBy(doc_id()).agg(F.avg(F.col(label).cast("double")).alias("label"))
     known = means.where("label between 0 and 1")
     texts = docs.select(doc_id(), F.xxhash64(record()).alias("draw"), whole_text())
@@ -92,4 +99,4 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, max_documents: int,
             chosen.append(row)
             room -= row["size"]
     wanted = F.broadcast(small_frame(docs.sparkSession, chosen, "doc_id long, draw long, label double"))
-    return texts.join(wanted, ["doc_id", "draw"]).dropDuplicates(["doc_id", "draw"]).toArrow().sort_by("draw")
+    return texts.join(wanted, ["doc_id", "draw"]).dropDuplicates(["doc_id", "draw"])

@@ -39,10 +39,18 @@ class Encoder:
     def __init__(self, tokenizer_file: str | None = None, end_id: int = 0) -> None:
         self.definition = tokenizer_path(tokenizer_file).read_text(encoding="utf-8")
         self.end_id = end_id
-        self.largest_id = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
-        self.by_word = _splits_at_word_ends(json.loads(self.definition))
         self._encoder: _TextEncoder | None = None
 
+    @property
+    def largest_id(self) -> int:
+        """The largest id that can occur."""
+        return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
+
+    @property
+    def by_word(self) -> bool:
+        """Whether texts can be cut into words."""
+        return _splits_at_word_ends(json.loads(self.definition))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian unsigned 32-bit integers, and their bounds by text."""
         if self._encoder is None:

@@ -85,9 +85,9 @@ def test_awkward_documents_score_as_they_would_alone(spark, model):
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = frame_of(spark, awkward())
     labels = labels_of(spark, [(1, 0), (4, None), (5, 1), (8, 1), (8, 0), (None, 1), (77, 1)])
-    sample = _sample(docs, labels, "quality", 10, 1000).to_pylist()
+    sample = _sample(docs, labels, "quality", 10, 1000).collect()
     assert sorted((row["doc_id"], row["label"]) for row in sample) == [(1, 0.0), (8, 0.5)]
-    assert len(_sample(docs, labels, "quality", 2, 10**9)) == 2
+    assert _sample(docs, labels, "quality", 2, 10**9).count() == 2
 
 
 def test_without_labels_nothing_is_rejected(spark):
