@@ -16,8 +16,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from slopewise.llm.support.spans import bounds_of, is_space, lower_ascii, owners, ranges, text_bytes
+from slopewise.llm.support.spans import bounds_of, is_space, lower_ascii, text_bytes
 from slopewise.llm.support.tasks import portions
 
 #: The contexts are this many preceding bytes, then the word so far, and then that with the word before it.
@@ -30,10 +31,15 @@ N_GATES = 2 * DEGREES**2
 STEPS_PER_NAT, MOST_STEPS = 10, 127
 #: A mini-batch of the mixer has about this many bytes.
 BATCH_BYTES = 1 << 15
+#: Nibbles are mixed in blocks of at most this many, whose numbers stay in the processor's cache.
+BLOCK_NIBBLES = 1 << 13
 
 _BLANK, _END = 32, 10
 _BASE, _SPREAD = 0x85EBCA6B, 0x9E3779B1
+_GATES = np.arange(N_GATES + 1, dtype=np.uint8)
+#: The probability map has a row per preceding byte and a column per step of the mixed odds.
 _MAP_SHAPE = (256, 2 * MOST_STEPS + 1)
+_MAP_MIDDLES = np.arange(256, dtype=np.uint64) * _MAP_SHAPE[1] + MOST_STEPS
 
 
 class Nibbles(NamedTuple):
@@ -45,6 +51,16 @@ class Nibbles(NamedTuple):
     opens_byte: np.ndarray
 
 
+class Mixed(NamedTuple):
+    """Some ``nibbles`` of one gate. Per bit: the contexts' ``inputs``, the mixed ``odds``, and its place in the map."""
+
+    gate: int
+    nibbles: np.ndarray
+    inputs: np.ndarray
+    odds: np.ndarray
+    map_cells: np.ndarray
+
+
 class Speller:
     """Turns texts into nibbles in their contexts. Each context has ``2 ** table_bits`` buckets.
 
@@ -54,11 +70,11 @@ class Speller:
 
     def __init__(self, byte_counts: np.ndarray, table_bits: int) -> None:
         self.table_bits, self.n_cells = table_bits, N_CONTEXTS * 16 << table_bits
-        rank = np.argsort(np.argsort(-byte_counts, kind="stable"))
-        codes = np.select([rank < 14, rank < 30], [rank << 8, 0xE00 + ((rank - 14) << 4)], 0xF00 + rank)
-        self.n_nibbles = (1 + (rank >= 14) + (rank >= 30)).astype(np.uint8)
-        self.nibbles = np.array([codes >> shift & 15 for shift in (8, 4, 0)], np.uint32)
-        self.salts = np.array([codes >> shift for shift in (12, 8, 4)], np.uint32) * np.uint32(0x2C1B3C6D)
+        self.rank_of = np.argsort(np.argsort(-byte_counts, kind="stable")).astype(np.uint8).tobytes()
+        rank = np.arange(256, dtype=np.uint32)
+        codes = np.where(rank < 30, 0xE00 + ((rank - 14) << 4), 0xF00 + rank)
+        self.later_nibbles = np.array([codes >> 4 & 15, codes & 15], np.uint8)
+        self.salts = np.array([codes >> 8, codes >> 4]) * 0x2C1B3C6D
 
     def spell(self, texts: pa.Array) -> Iterator[Nibbles]:
         """The nibbles of the texts, a mini-batch at a time."""
@@ -66,7 +82,8 @@ class Speller:
         bounds = np.append(0, np.flatnonzero(stream == _END) + 1)
         for rows in portions(bounds, BATCH_BYTES):
             edges = bounds[rows.start : rows.stop + 1]
-            symbols, text = stream[edges[0] : edges[-1]], rows.start + owners(edges)
+            symbols = stream[edges[0] : edges[-1]]
+            text = np.repeat(np.arange(rows.start, rows.stop, dtype=np.int32), np.diff(edges))
             previous, contexts = np.roll(symbols, 1), _context_hashes(symbols, edges - edges[0])
             for start in range(0, len(symbols), 2 * BATCH_BYTES):
                 part = slice(start, start + 2 * BATCH_BYTES)
@@ -74,18 +91,20 @@ class Speller:
 
     def _nibbles(self, symbols: np.ndarray, contexts: np.ndarray, text: np.ndarray, previous: np.ndarray) -> Nibbles:
         """The first nibbles of all bytes, then the second and third ones of those that have them."""
-        symbols = symbols.astype(np.intp)
-        sizes = self.n_nibbles.take(symbols)
-        second, third = np.flatnonzero(sizes > 1), np.flatnonzero(sizes > 2)
-        codes, later = np.concatenate([symbols, 256 + symbols[second], 512 + symbols[third]]), np.append(second, third)
-        cells, text, previous = (np.append(known, known.take(later, -1), -1) for known in (contexts, text, previous))
-        cells ^= self.salts.take(codes)
-        cells *= _SPREAD
-        cells >>= 32 - self.table_bits
-        cells <<= 4
-        cells += self.nibbles.take(codes)
-        tables = np.arange(N_CONTEXTS)[:, None] * (16 << self.table_bits)
-        return Nibbles(cells + tables, text, previous, codes < 256)
+        ranks = np.frombuffer(symbols.tobytes().translate(self.rank_of), np.uint8)
+        second = np.flatnonzero(ranks >= 14)
+        third = second[ranks[second] >= 30]
+        later, codes = np.append(second, third), np.append(ranks[second], ranks[third] + np.intp(256))
+        nibbles = np.append(np.minimum(ranks, 14) + (ranks >= 30), self.later_nibbles.take(codes))
+        cells, salts = np.empty((N_CONTEXTS, len(nibbles)), np.uint32), self.salts.take(codes)
+        for row, hashes in zip(cells, contexts, strict=True):
+            np.concatenate([hashes, hashes.take(later) ^ salts], out=row)
+            row *= _SPREAD
+            row >>= 32 - self.table_bits
+            row <<= 4
+            row += nibbles
+        opens_byte = np.repeat([True, False], [len(symbols), len(later)])
+        return Nibbles(cells, np.append(text, text.take(later)), np.append(previous, previous.take(later)), opens_byte)
 
 
 def byte_stream(texts: pa.Array) -> np.ndarray:
@@ -101,20 +120,21 @@ def _context_hashes(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     contexts, values = np.empty((N_CONTEXTS, len(stream)), np.uint32), stream + np.uint32(1)
     recent = np.zeros_like(values)
     for order in range(1, ORDERS[-1] + 1):
-        recent[1:] = (recent[:-1] + values[:-1]) * _BASE
+        np.multiply(recent[:-1] + values[:-1], _BASE, out=recent[1:])
         recent[bounds[:-1]] = 0
         if order in ORDERS:
             contexts[ORDERS.index(order)] = recent
 
-    words = np.append(0, np.flatnonzero(is_space(stream)) + 1)
-    starts, lengths = words[:-1], np.diff(words)
-    powers = np.full(lengths.max(), _BASE, np.uint32).cumprod(dtype=np.uint32)
-    terms = values * powers.take(ranges(np.zeros_like(starts), lengths))
+    closes_word = is_space(stream)
+    words, word = np.append(0, np.flatnonzero(closes_word) + 1), bounds_of(closes_word[:-1])
+    starts = words[:-1]
+    powers = np.full(np.diff(words).max(), _BASE, np.uint32).cumprod(dtype=np.uint32)
+    terms = values * powers.take(np.arange(len(stream)) - starts.take(word))
     through = terms.cumsum(dtype=np.uint32)
     before = through - terms
     word_before = np.roll(through[words[1:] - 1] - before[starts], 1) * (stream[starts - 1] != _END)
-    contexts[-2] = before - np.repeat(before[starts], lengths)
-    contexts[-1] = contexts[-2] + np.repeat(word_before * _SPREAD, lengths)
+    contexts[-2] = before - before[starts].take(word)
+    contexts[-1] = contexts[-2] + (word_before * _SPREAD).take(word)
     return contexts
 
 
@@ -129,22 +149,31 @@ class Predictors:
         self.speller = speller
         buckets = counts.reshape(-1, 16)
         parts = np.array_split(buckets, 1 + len(buckets) // 4096)
-        self.odds = np.concatenate([_bit_odds(part, leave_out) for part in parts]).view(np.int32).ravel()
+        odds = np.concatenate([_bit_odds(part, leave_out) for part in parts])
+        self.odds = odds.view(np.int32).reshape(N_CONTEXTS, -1)
 
         # A bucket says little about its context until it holds clearly more than the collisions that all buckets get.
         seen = np.maximum(buckets.sum(axis=1) - leave_out, 0).reshape(N_CONTEXTS, -1)
         above_noise = seen / (1 + np.median(seen, axis=1, keepdims=True))
-        self.familiarity = np.searchsorted([0.9, 3, 20], above_noise).astype(np.uint8).ravel()
+        self.familiarity = np.searchsorted([0.9, 3, 20], above_noise).astype(np.uint8)
 
-    def by_gate(self, nibbles: Nibbles) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-        """An order of the nibbles, and in it each gate with its inputs: a row per context, a column per bit."""
+    def mix(self, nibbles: Nibbles, weights: np.ndarray) -> Iterator[Mixed]:
+        """Weigh the predictions for the nibbles, in blocks that share a gate."""
         gates = nibbles.opens_byte.astype(np.uint8)
-        for cells in nibbles.cells[-2:]:
-            gates = gates * DEGREES + self.familiarity.take(cells >> 4)
+        for familiarity, cells in zip(self.familiarity[-2:], nibbles.cells[-2:], strict=True):
+            gates = gates * DEGREES + _gather(familiarity, cells >> 4)
         order = np.argsort(gates, kind="stable")
-        inputs = self.odds.take(nibbles.cells).take(order, axis=1).view(np.int8)
-        columns = enumerate(pairwise(4 * bounds_of(np.bincount(gates))))
-        return order, [(gate, inputs[:, start:end].astype(np.float32)) for gate, (start, end) in columns if start < end]
+        pairs = zip(self.odds, nibbles.cells, strict=True)
+        looked_up = np.stack([_gather(odds, _gather(cells, order)) for odds, cells in pairs])
+
+        # The multiplication repeats a nibble's 16-bit number for each of its four bits.
+        middles = (_MAP_MIDDLES.take(nibbles.previous_byte.take(order)) * 0x0001_0001_0001_0001).view(np.uint16)
+        for gate, (first, end) in enumerate(pairwise(np.searchsorted(gates.take(order), _GATES).tolist())):
+            for start in range(first, end, BLOCK_NIBBLES):
+                stop = min(end, start + BLOCK_NIBBLES)
+                inputs = looked_up[:, start:stop].view(np.int8).astype(np.float32)
+                odds = _rounded(weights[gate] @ inputs)
+                yield Mixed(gate, order[start:stop], inputs, odds, middles[4 * start : 4 * stop] + odds.view(np.uint16))
 
 
 class Mixer:
@@ -163,17 +192,15 @@ class Mixer:
 
     def learn(self, predictors: Predictors, nibbles: Nibbles) -> None:
         """Take one step. Every bit enters the gradient, while evenly spaced ones suffice to size the step."""
-        order, gated = predictors.by_gate(nibbles)
-        mixed, slopes = [], np.zeros((N_GATES, N_CONTEXTS, 1))
-        for gate, inputs in gated:
-            mixed.append(self.weights[gate] @ inputs)
-            errors = 1 / (1 + np.exp(np.minimum(mixed[-1], MOST_STEPS) / STEPS_PER_NAT))
-            slopes[gate, :, 0] = inputs @ errors / STEPS_PER_NAT
-            stride = len(errors) // 1024 | 1
+        slopes = np.zeros((N_GATES, N_CONTEXTS))
+        for gate, _, inputs, odds, map_cells in predictors.mix(nibbles, self.weights):
+            np.add.at(self.outcomes, map_cells, 1.0)
+            errors = 1 / (1 + np.exp(odds * np.float32(1 / STEPS_PER_NAT)))
+            slopes[gate] += inputs @ errors
+            stride = len(errors) // 256 | 1
             some, errors = inputs[:, ::stride] / STEPS_PER_NAT, errors[::stride]
             self.curvature[gate] += stride * (some * (errors * np.maximum(errors, 1 - errors))) @ some.T
-        self.weights += np.linalg.solve(self.curvature, slopes)[:, :, 0]
-        self.outcomes += np.bincount(_map_cells(nibbles, order, mixed), minlength=len(self.outcomes))
+        self.weights += np.linalg.solve(self.curvature, slopes[:, :, None] / STEPS_PER_NAT)[:, :, 0]
 
     def summary(self) -> np.ndarray:
         """All that was learned, in a form that adds up."""
@@ -200,11 +227,11 @@ class ContextModel:
         """The bits that each text costs, and its number of modelled bytes."""
         bits, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         for nibbles in self.predictors.speller.spell(texts):
-            order, gated = self.predictors.by_gate(nibbles)
-            mixed = [self.weights[gate] @ inputs for gate, inputs in gated]
-            costs = self.costs.take(_map_cells(nibbles, order, mixed)).reshape(-1, 4) @ np.ones(4)
-            bits += np.bincount(nibbles.text[order], costs, len(texts))
-            n_bytes += np.bincount(nibbles.text[nibbles.opens_byte], minlength=len(texts))
+            blocks = [(mixed.nibbles, mixed.map_cells) for mixed in self.predictors.mix(nibbles, self.weights)]
+            order, map_cells = map(np.concatenate, zip(*blocks, strict=True))
+            costs = _gather(self.costs, map_cells).reshape(-1, 4) @ np.ones(4)
+            bits += np.bincount(_gather(nibbles.text, order), costs, len(texts))
+            n_bytes += np.diff(np.searchsorted(nibbles.text[nibbles.opens_byte], np.arange(len(texts) + 1)))
         return bits, n_bytes
 
 
@@ -220,10 +247,9 @@ def _bit_odds(buckets: np.ndarray, leave_out: bool) -> np.ndarray:
 
 
 def _rounded(steps: np.ndarray) -> np.ndarray:
-    return np.rint(steps).clip(-MOST_STEPS, MOST_STEPS)
+    return np.rint(steps).astype(np.int16).clip(np.int16(-MOST_STEPS), np.int16(MOST_STEPS))
 
 
-def _map_cells(nibbles: Nibbles, order: np.ndarray, mixed: list[np.ndarray]) -> np.ndarray:
-    """Each bit's place in the probability map, which has a row per preceding byte."""
-    middles = nibbles.previous_byte[order].astype(np.float32) * _MAP_SHAPE[1] + MOST_STEPS
-    return (_rounded(np.concatenate(mixed)) + np.repeat(middles, 4)).astype(np.intp)
+def _gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]``. Arrow's unchecked loop takes narrow indices and keeps twice as many reads in flight."""
+    return pc.take(pa.array(table), pa.array(places), boundscheck=False).to_numpy()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.context_mixing import ContextModel, Mixer, Nibbles, Predictors, Speller, byte_stream
+from slopewise.llm.context_mixing import N_CONTEXTS, ContextModel, Mixer, Nibbles, Predictors, Speller, byte_stream
 from slopewise.llm.corpus import doc_id, record, whole_text
 from slopewise.llm.support.spans import as_structs
 from slopewise.llm.support.tasks import broadcast, per_text, text_portions
@@ -61,7 +61,8 @@ def train_context_model(
     def count_contexts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(speller.n_cells, np.uint32)
         for nibbles in spelled(batches):
-            np.add.at(counts, nibbles.cells.ravel(), np.uint32(1))
+            for table, cells in zip(counts.reshape(N_CONTEXTS, -1), nibbles.cells, strict=True):
+                np.add.at(table, cells.astype(np.intp), np.uint32(1))
         return counts
 
     counts = sum_over_tasks(texts, count_contexts, speller.n_cells)

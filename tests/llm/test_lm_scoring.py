@@ -62,7 +62,7 @@ def test_learned_mixing_beats_equal_weights(model):
 
 def test_the_sixteen_values_of_any_nibble_have_probabilities_that_add_up_to_one(model, monkeypatch):
     (spelled,) = model.predictors.speller.spell(pa.array([chained(random.Random(13), 9) + " Ünseen"]))
-    cells = ((spelled.cells & ~15)[:, :, None] + np.arange(16)).reshape(len(spelled.cells), -1)
+    cells = ((spelled.cells >> 4 << 4)[:, :, None] + np.arange(16)).reshape(len(spelled.cells), -1)
     variants = Nibbles(cells, np.arange(cells.shape[1]), *(known.repeat(16) for known in spelled[2:]))
     monkeypatch.setattr(model.predictors.speller, "spell", lambda texts: [variants])
     bits, _ = model.measure(pa.nulls(cells.shape[1]))
