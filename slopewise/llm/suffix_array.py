@@ -56,7 +56,8 @@ def sort_suffixes(symbols: DataFrame, store: Store, block: int = BLOCK) -> Suffi
             return SuffixArray(union_all(finished).select("place", "rank", "length"), levels)
         levels.append(current.where("ties > 1").select("place", "rank"))
         fair_share = max(block // 16, n_tied // shuffle_partitions(symbols.sparkSession))
-        current = sized_for(store, n_tied)(_double(current, span, fair_share if most_ties > fair_share else None, block))
+        crowd = fair_share if most_ties > fair_share else None
+        current = sized_for(store, n_tied)(_double(current, span, crowd, block))
         finished.append(current.where("ties = 1"))
         span *= 2
 
