@@ -10,7 +10,7 @@ odds of its nibble's four bits, so one lookup serves four predictions. All odds
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -35,7 +35,8 @@ BATCH_BYTES = 1 << 15
 BLOCK_NIBBLES = 1 << 13
 
 _BLANK, _END = 32, 10
-_BASE, _SPREAD = 0x85EBCA6B, 0x9E3779B1
+_BASE, _SPREAD = 0xBF58476D1CE4E5B9, 0x9E3779B97F4A7C15
+_DEGREE_BOUNDS = (0.9, 3, 20)
 _GATES = np.arange(N_GATES + 1, dtype=np.uint8)
 #: The probability map has a row per preceding byte and a column per step of the mixed odds.
 _MAP_SHAPE = (256, 2 * MOST_STEPS + 1)
@@ -71,10 +72,10 @@ class Speller:
     def __init__(self, byte_counts: np.ndarray, table_bits: int) -> None:
         self.table_bits, self.n_cells = table_bits, N_CONTEXTS * 16 << table_bits
         self.rank_of = np.argsort(np.argsort(-byte_counts, kind="stable")).astype(np.uint8).tobytes()
-        rank = np.arange(256, dtype=np.uint32)
+        rank = np.arange(256, dtype=np.uint64)
         codes = np.where(rank < 30, 0xE00 + ((rank - 14) << 4), 0xF00 + rank)
         self.later_nibbles = np.array([codes >> 4 & 15, codes & 15], np.uint8)
-        self.salts = np.array([codes >> 8, codes >> 4]) * 0x2C1B3C6D
+        self.salts = np.array([codes >> 8, codes >> 4]) * 0x94D049BB133111EB
 
     def spell(self, texts: pa.Array) -> Iterator[Nibbles]:
         """The nibbles of the texts, a mini-batch at a time."""
@@ -96,14 +97,14 @@ class Speller:
         third = second[ranks[second] >= 30]
         later, codes = np.append(second, third), np.append(ranks[second], ranks[third] + np.intp(256))
         nibbles = np.append(np.minimum(ranks, 14) + (ranks >= 30), self.later_nibbles.take(codes))
-        cells, salts = np.empty((N_CONTEXTS, len(nibbles)), np.uint32), self.salts.take(codes)
+        cells, salts = np.empty((N_CONTEXTS, len(nibbles)), np.uint64), self.salts.take(codes)
         for row, hashes in zip(cells, contexts, strict=True):
             np.concatenate([hashes, hashes.take(later) ^ salts], out=row)
             row *= _SPREAD
-            row >>= 32 - self.table_bits
+            row >>= 64 - self.table_bits
             row <<= 4
             row += nibbles
-        opens_byte = np.repeat([True, False], [len(symbols), len(later)])
+        cells, opens_byte = cells.view(np.int64), np.repeat([True, False], [len(symbols), len(later)])
         return Nibbles(cells, np.append(text, text.take(later)), np.append(previous, previous.take(later)), opens_byte)
 
 
@@ -117,7 +118,7 @@ def byte_stream(texts: pa.Array) -> np.ndarray:
 
 def _context_hashes(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per context and byte, a polynomial hash of what precedes the byte in its own text."""
-    contexts, values = np.empty((N_CONTEXTS, len(stream)), np.uint32), stream + np.uint32(1)
+    contexts, values = np.empty((N_CONTEXTS, len(stream)), np.uint64), stream + np.uint64(1)
     recent = np.zeros_like(values)
     for order in range(1, ORDERS[-1] + 1):
         np.multiply(recent[:-1] + values[:-1], _BASE, out=recent[1:])
@@ -128,9 +129,9 @@ def _context_hashes(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     closes_word = is_space(stream)
     words, word = np.append(0, np.flatnonzero(closes_word) + 1), bounds_of(closes_word[:-1])
     starts = words[:-1]
-    powers = np.full(np.diff(words).max(), _BASE, np.uint32).cumprod(dtype=np.uint32)
+    powers = np.full(np.diff(words).max(), _BASE, np.uint64).cumprod()
     terms = values * powers.take(np.arange(len(stream)) - starts.take(word))
-    through = terms.cumsum(dtype=np.uint32)
+    through = terms.cumsum()
     before = through - terms
     word_before = np.roll(through[words[1:] - 1] - before[starts], 1) * (stream[starts - 1] != _END)
     contexts[-2] = before - before[starts].take(word)
@@ -155,13 +156,13 @@ class Predictors:
         # A bucket says little about its context until it holds clearly more than the collisions that all buckets get.
         seen = np.maximum(buckets.sum(axis=1) - leave_out, 0).reshape(N_CONTEXTS, -1)
         above_noise = seen / (1 + np.median(seen, axis=1, keepdims=True))
-        self.familiarity = np.searchsorted([0.9, 3, 20], above_noise).astype(np.uint8)
+        self.familiarity = np.searchsorted(_DEGREE_BOUNDS, above_noise).astype(np.uint8)
 
     def mix(self, nibbles: Nibbles, weights: np.ndarray) -> Iterator[Mixed]:
         """Weigh the predictions for the nibbles, in blocks that share a gate."""
         gates = nibbles.opens_byte.astype(np.uint8)
         for familiarity, cells in zip(self.familiarity[-2:], nibbles.cells[-2:], strict=True):
-            gates = gates * DEGREES + _gather(familiarity, cells >> 4)
+            gates = gates * DEGREES + self._degrees(familiarity, cells)
         order = np.argsort(gates, kind="stable")
         pairs = zip(self.odds, nibbles.cells, strict=True)
         looked_up = np.stack([_gather(odds, _gather(cells, order)) for odds, cells in pairs])
@@ -175,6 +176,39 @@ class Predictors:
                 odds = _rounded(weights[gate] @ inputs)
                 yield Mixed(gate, order[start:stop], inputs, odds, middles[4 * start : 4 * stop] + odds.view(np.uint16))
 
+    def _degrees(self, familiarity: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        return _gather(familiarity, cells >> 4)
+
+
+class Excerpt(Predictors):
+    """Per context, what :func:`predict_cells` gave for some cells. Nibbles name a cell by its place among these."""
+
+    def __init__(self, odds: list[np.ndarray], familiarity: list[np.ndarray]) -> None:
+        self.odds, self.familiarity = odds, familiarity
+
+    def _degrees(self, familiarity: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        return _gather(familiarity, cells)
+
+
+def predict_cells(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The odds and familiarity of :class:`Predictors` for a mostly empty table, of which only ``cells`` are listed.
+
+    The cells are sorted and distinct. Both results have a plain row, and then one with ``leave_out``.
+    """
+    odds, familiarity = np.empty((2, len(cells), 4), np.int8), np.empty((2, len(cells)), np.uint8)
+    buckets = _runs(cells >> 4)
+    for some in portions(buckets, BLOCK_NIBBLES):
+        part = slice(buckets[some.start], buckets[some.stop])
+        side, before = counts[part], bounds_of(counts[part])
+        for bit in reversed(range(4)):
+            alike = _runs(cells[part] >> 4 - bit)
+            both = np.repeat(np.diff(before[alike]), np.diff(alike))
+            for leave_out in (0, 1):
+                odds[leave_out, part, bit] = _log_odds(side, both - side, leave_out)
+            side = both
+        familiarity[:, part] = np.searchsorted(_DEGREE_BOUNDS, [side, side - 1])
+    return odds.view(np.int32)[:, :, 0], familiarity
+
 
 class Mixer:
     """Learns the gated weights and the probability map online: each mini-batch is predicted, then learned from.
@@ -225,13 +259,17 @@ class ContextModel:
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and its number of modelled bytes."""
-        bits, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for nibbles in self.predictors.speller.spell(texts):
+        return self.measure_spelled(self.predictors.speller.spell(texts), len(texts))
+
+    def measure_spelled(self, spelled: Iterable[Nibbles], n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`measure` for texts that are already spelled."""
+        bits, n_bytes = np.zeros(n_texts), np.zeros(n_texts, np.int64)
+        for nibbles in spelled:
             blocks = [(mixed.nibbles, mixed.map_cells) for mixed in self.predictors.mix(nibbles, self.weights)]
             order, map_cells = map(np.concatenate, zip(*blocks, strict=True))
             costs = _gather(self.costs, map_cells).reshape(-1, 4) @ np.ones(4)
-            bits += np.bincount(_gather(nibbles.text, order), costs, len(texts))
-            n_bytes += np.diff(np.searchsorted(nibbles.text[nibbles.opens_byte], np.arange(len(texts) + 1)))
+            bits += np.bincount(_gather(nibbles.text, order), costs, n_texts)
+            n_bytes += np.diff(np.searchsorted(nibbles.text[nibbles.opens_byte], np.arange(n_texts + 1)))
         return bits, n_bytes
 
 
@@ -241,11 +279,19 @@ def _bit_odds(buckets: np.ndarray, leave_out: bool) -> np.ndarray:
     for bit in range(4):
         alike = 8 >> bit
         sides = (buckets.reshape(-1, alike) @ np.ones(alike)).reshape(-1, 2)
-        ratios = (np.maximum(sides - leave_out, 0) + 0.4) / (sides[:, ::-1] + 0.4)
-        odds[:, :, bit] = np.repeat(_rounded(STEPS_PER_NAT * np.log(ratios)), alike).reshape(-1, 16)
+        odds[:, :, bit] = np.repeat(_log_odds(sides, sides[:, ::-1], leave_out), alike).reshape(-1, 16)
     return odds
 
 
+def _log_odds(side: np.ndarray, other_side: np.ndarray, leave_out: int) -> np.ndarray:
+    return _rounded(STEPS_PER_NAT * np.log((np.maximum(side - leave_out, 0) + 0.4) / (other_side + 0.4)))
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal values."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+
+
 def _rounded(steps: np.ndarray) -> np.ndarray:
     return np.rint(steps).astype(np.int16).clip(np.int16(-MOST_STEPS), np.int16(MOST_STEPS))
 

@@ -1,7 +1,8 @@
 """Scoring documents with a context-mixing language model that is trained on the corpus: see ``context_mixing``.
 
-All of the training text enters every part of the model. Context counts add up exactly over tasks. The mixer then
-learns online, in parallel, from streams of shuffled documents, and the streams' mixers are merged.
+All of the training text enters every part of the model. Context counts add up exactly over tasks, in tables that
+grow with the text: see ``context_tables``. The mixer then learns online, in parallel, from streams of shuffled
+documents, and the streams' mixers are merged.
 """
 
 from __future__ import annotations
@@ -11,23 +12,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.llm.context_mixing import N_CONTEXTS, ContextModel, Mixer, Nibbles, Predictors, Speller, byte_stream
+from slopewise.llm.context_tables import CHUNK_BYTES, bundle, look_up, table_bits_for, unpack
 from slopewise.llm.corpus import doc_id, record, whole_text
 from slopewise.llm.support.spans import as_structs
 from slopewise.llm.support.tasks import broadcast, per_text, text_portions
 from slopewise.llm.support.totals import sum_over_tasks
 from slopewise.llm.word_counts import unigram_scores
+from slopewise.storage.folders import Store, scratch_tables
 
-#: Each context has 2 ** TABLE_BITS buckets of 64 bytes, which makes a model of 42 MB.
-TABLE_BITS = 17
 #: One mixer learns from about this much text.
 STREAM_BYTES = 1 << 24
 
+_SCORES = "struct<score: double, bits_per_byte: double>"
 
-def score_with_language_model(docs: DataFrame, training: DataFrame, table_bits: int = TABLE_BITS) -> DataFrame:
+
+def score_with_language_model(docs: DataFrame, training: DataFrame, table_bits: int | None = None) -> DataFrame:
     """Learn from the documents of ``training`` and score every row of ``docs``.
 
     ``score`` is the log10 probability of the whole text, as lower-cased words and an end, and ``bits_per_byte`` is the
@@ -36,21 +40,24 @@ def score_with_language_model(docs: DataFrame, training: DataFrame, table_bits:
     A null or empty text is the end alone. Every row is learned from or scored on its own, whether its id is unique,
     tied or null, and equal texts score alike. Other columns are ignored. Empty ``docs`` give no rows, and without
     ``training`` rows every bit costs one bit.
-    """
-    model = broadcast(docs.sparkSession, train_context_model(training, table_bits))
 
-    def measure(texts: pa.Array) -> pa.Array:
-        bits, n_bytes = model.value.measure(texts)
-        return as_structs(score=-bits * math.log10(2), bits_per_byte=bits / n_bytes)
+    The context tables are sized from ``training`` and stay distributed, unless ``table_bits`` asks for the compact
+    model of :func:`train_context_model`.
+    """
+    with scratch_tables(docs.sparkSession) as store:
+        if table_bits is None:
+            docs, mixed = _measure_distributed(docs, training, store), F.col("mixed")
+        else:
+            model = broadcast(docs.sparkSession, train_context_model(training, table_bits))
+            mixed = per_text(lambda texts: _scores(*model.value.measure(texts)), _SCORES).alias("mixed")
+        return unigram_scores(docs, training, doc_id(), mixed).select("*", "mixed.*").drop("mixed")
 
-    mixed = per_text(measure, "score double, bits_per_byte double").alias("mixed")
-    return unigram_scores(docs, training, doc_id(), mixed).select("*", "mixed.*").drop("mixed")
 
+def train_context_model(training: DataFrame, table_bits: int, stream_bytes: int = STREAM_BYTES) -> ContextModel:
+    """Count bytes, count contexts and learn to mix them. The model does not depend on how the rows are partitioned.
 
-def train_context_model(
-    training: DataFrame, table_bits: int = TABLE_BITS, stream_bytes: int = STREAM_BYTES
-) -> ContextModel:
-    """Count bytes, count contexts and learn to mix them. The model does not depend on how the rows are partitioned."""
+    It is held in memory, with ``2 ** table_bits`` buckets of 64 bytes per context however many contexts share them.
+    """
     texts = training.select(whole_text())
     byte_counts = sum_over_tasks(texts, _count_bytes, 256)
     speller = Speller(byte_counts, table_bits)
@@ -74,12 +81,59 @@ def train_context_model(
             mixer.learn(unbiased.value, nibbles)
         return mixer.summary()
 
-    shuffled = training.select(F.xxhash64(record()).alias("draw"), whole_text())
-    streams = shuffled.repartition(1 + int(byte_counts.sum()) // stream_bytes, "draw").sortWithinPartitions("draw")
-    summary = sum_over_tasks(streams, learn_to_mix, Mixer.SUMMARY_SIZE)
+    summary = sum_over_tasks(_streams(training, byte_counts, stream_bytes), learn_to_mix, Mixer.SUMMARY_SIZE)
     unbiased.destroy()
     return ContextModel(Predictors(speller, counts), summary)
 
 
+def _measure_distributed(
+    docs: DataFrame, training: DataFrame, store: Store, stream_bytes: int = STREAM_BYTES, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``text`` and its ``mixed`` scores."""
+    byte_counts = sum_over_tasks(training.select(whole_text()), _count_bytes, 256)
+    speller = Speller(byte_counts, table_bits_for(int(byte_counts.sum())))
+    counted = bundle(_streams(training, byte_counts, stream_bytes), True, chunk_bytes)
+    chunks = store(counted.union(bundle(docs.select(doc_id(), whole_text()), False, chunk_bytes)))
+    answers = store(look_up(chunks, speller, chunk_bytes))
+
+    def answered(condition: str, *keys: str):
+        return chunks.where(condition).groupBy(*keys).cogroup(answers.where(condition).groupBy(*keys))
+
+    def learn_to_mix(stream: pa.Table, found: pa.Table) -> pa.Table:
+        mixer = Mixer()
+        for chunk, rows in enumerate(stream.sort_by("chunk")["rows"]):
+            unbiased, spelled = unpack(rows, found.filter(pc.equal(found["chunk"], chunk)), speller)
+            while spelled:
+                for nibbles in spelled.pop(0)[1]:
+                    mixer.learn(unbiased, nibbles)
+        return pa.table({"summary": [mixer.summary().tobytes()]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum(np.frombuffer(summary.as_py()) for batch in batches for summary in batch["summary"])
+
+    mixers = answered("counted", "stream").applyInArrow(learn_to_mix, "summary binary")
+    summary = sum_over_tasks(mixers, merge, Mixer.SUMMARY_SIZE)
+
+    def measure(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        predictors, spelled = unpack(chunk["rows"][0], found, speller)
+        model = ContextModel(predictors, summary)
+        return pa.Table.from_batches(
+            portion.append_column("mixed", _scores(*model.measure_spelled(batches, len(portion))))
+            for portion, batches in spelled
+        )
+
+    columns = f"doc_id long, text string, mixed {_SCORES}"
+    return answered("not counted", "stream", "chunk").applyInArrow(measure, columns)
+
+
+def _streams(training: DataFrame, byte_counts: np.ndarray, stream_bytes: int) -> DataFrame:
+    shuffled = training.select(F.xxhash64(record()).alias("draw"), whole_text())
+    return shuffled.repartition(1 + int(byte_counts.sum()) // stream_bytes, "draw").sortWithinPartitions("draw")
+
+
+def _scores(bits: np.ndarray, n_bytes: np.ndarray) -> pa.Array:
+    return as_structs(score=-bits * math.log10(2), bits_per_byte=bits / n_bytes)
+
+
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return sum(np.bincount(byte_stream(portion["text"]), minlength=256) for portion in text_portions(batches))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -9,9 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from slopewise.llm import lm_scoring
 from slopewise.llm.context_mixing import ORDERS, ContextModel, Mixer, Nibbles, _context_hashes, byte_stream
 from slopewise.llm.lm_scoring import score_with_language_model, train_context_model
 from slopewise.llm.word_counts import unigram_scores
+from slopewise.storage.folders import scratch_tables
 from tests.llm.corpora import awkward, frame_of, prose, words_of
 from tests.support.compare import assert_same_rows
 
@@ -105,8 +108,29 @@ def test_awkward_documents_score_as_they_would_alone(spark):
     assert_same_rows(score_with_language_model(docs, docs, table_bits=10).collect(), expected)
 
 
-def test_empty_tables(spark):
+def test_a_corpus_of_a_million_contexts_is_remembered(spark):
+    # Made-up texts of random letters, in which nearly every long context is new. Each is learned twice.
+    rng = random.Random(19)
+    texts = [" ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(200)) for _ in range(500)]
+    scores = score_with_language_model(frame_of(spark, [(1, texts[0])]), frame_of(spark, list(enumerate(2 * texts))))
+    assert scores.first().bits_per_byte < 0.1
+
+
+def test_distributed_tables_score_as_tables_of_their_size_in_memory(spark, training, monkeypatch, fragmented):
+    monkeypatch.setattr(lm_scoring, "table_bits_for", lambda n_bytes: 17)
+    documents = awkward() + [(key, chained(random.Random(key), 200) + " Ünseen") for key in range(100, 200)]
+    model = train_context_model(training, table_bits=17, stream_bytes=150_000)
+    costs = zip(documents, *model.measure(pa.array([text or "" for _, text in documents])), strict=True)
+    expected = [(key, math.log10(0.5) * bits, bits / n_bytes) for (key, _), bits, n_bytes in costs]
+    with scratch_tables(spark) as store:
+        docs = frame_of(spark, documents)
+        scores = lm_scoring._measure_distributed(docs, training.repartition(7), store, 150_000, chunk_bytes=20_000)
+        assert_same_rows(scores.select("doc_id", "mixed.*").collect(), expected)
+
+
+@pytest.mark.parametrize("table_bits", [4, None])
+def test_empty_tables(spark, table_bits):
     nothing, one = frame_of(spark, []), frame_of(spark, [(1, "")])
-    assert score_with_language_model(nothing, one, table_bits=4).collect() == []
-    (row,) = score_with_language_model(one, nothing, table_bits=4).collect()
+    assert score_with_language_model(nothing, one, table_bits).collect() == []
+    (row,) = score_with_language_model(one, nothing, table_bits).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.bits_per_byte) == (1, 0, 0, 0.0, 4.0)
