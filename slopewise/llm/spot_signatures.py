@@ -40,12 +40,19 @@ THRESHOLD = 0.44
 
 @dataclass(frozen=True)
 class Spots:
-    """How spots are formed: after each anchor, ``chain`` words, taking every ``distance``-th content word."""
+    """How spots are formed: after each anchor, ``chain`` words, taking every ``distance``-th content word.
+
+    A stretch without an anchor is long if it has ``stretch`` content words, or half of those of its text. There, a
+    ``share`` of the chains, chosen by their hashes, are spots, so that a list weighs about as much as prose. A text
+    with few distinct content words gets a greater share, up to all chains for ``stretch`` words or fewer.
+    """
 
     anchors: Sequence[str] = tuple(ANCHORS)
     skipped: Sequence[str] = tuple(SKIPPED)
     chain: int = 2
     distance: int = 1
+    stretch: int = 24
+    share: float = 0.25
 
 
 class Matches(NamedTuple):
@@ -58,31 +65,49 @@ class Matches(NamedTuple):
 def fingerprint(text: Column | str, spots: Spots = Spots()) -> Column:
     """The distinct spots of a whole text as hexadecimal hashes, sorted and joined by blanks.
 
-    Words are runs of letters and digits, in lower case. The start of the text is an anchor too. In a text without
-    other anchors every content word starts a chain, and one without content words is a single spot. Null and empty
-    texts give the empty string.
+    Words are runs of letters and digits, in lower case. The start of the text is an anchor too. A long stretch
+    without an anchor has spots of its own, whatever anchors stand elsewhere: see :class:`Spots`. A text without content
+    words is a single spot. Null and empty texts give the empty string.
     """
     text = F.make_valid_utf8(F.coalesce(text, F.lit("")))
     common = sorted({*spots.anchors, *spots.skipped})
 
     def of_words(words: Column) -> Column:
         def of_content(content: Column) -> Column:
+            def chain(first: Column) -> list[Column]:
+                return [F.get(content, first + link) for link in range(0, spots.chain * spots.distance, spots.distance)]
+
             def spot(anchor: Column, first: Column) -> Column:
-                links = range(0, spots.chain * spots.distance, spots.distance)
-                return F.xxhash64(anchor, *(F.get(content, first + link) for link in links))
+                return F.xxhash64(anchor, *chain(first))
+
+            def as_anchor(place: Column, common_before: Column) -> Column:
+                anchor = F.struct(words[place].alias("word"), (place - common_before).alias("next"))
+                return F.when(words[place].isin(*spots.anchors), anchor)
+
+            def after(anchor: Column) -> Column:
+                first = anchor["next"] + (spots.distance - 1)
+                return F.when(first < F.size(content), spot(anchor["word"], first))
+
+            def if_long(start: Column, end: Column) -> Column:
+                is_long = end - start >= F.least(F.lit(spots.stretch), F.size(content) / 2)
+                return F.when(is_long, F.sequence(start, end - 1))
+
+            def between(edges: Column) -> Column:
+                stretches = F.zip_with(F.array_prepend(edges, 0), F.array_append(edges, F.size(content)), if_long)
+                firsts = F.flatten(F.array_compact(stretches))
+                share = F.greatest(F.lit(spots.share), spots.stretch / F.size(F.array_distinct(content)))
+                chosen = _let(
+                    share * 2**32,
+                    lambda bound: F.filter(firsts, lambda first: F.crc32(F.concat_ws(" ", *chain(first))) < bound),
+                )
+                return F.transform(F.array_append(chosen, 0), lambda first: spot(F.lit(""), first))
 
-            def after(place: Column, common_before: Column) -> Column:
-                first = place - common_before + (spots.distance - 1)
-                return F.when(words[place].isin(*spots.anchors) & (first < F.size(content)), spot(words[place], first))
+            def of_anchors(anchors: Column) -> Column:
+                return F.concat(F.array_compact(F.transform(anchors, after)), between(anchors["next"]))
 
             common_places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(common), place)))
-            everywhere = F.transform(content, lambda _, first: spot(F.lit(""), first))
-            return _let(
-                F.array_compact(F.transform(common_places, after)),
-                lambda anchored: F.when(F.size(anchored) > 0, F.array_append(anchored, spot(F.lit(""), F.lit(0))))
-                .when(F.size(content) > 0, everywhere)
-                .otherwise(F.array(F.xxhash64(text))),
-            )
+            found = _let(F.array_compact(F.transform(common_places, as_anchor)), of_anchors)
+            return F.when(F.size(content) > 0, found).otherwise(F.array(F.xxhash64(text)))
 
         return _let(F.filter(words, lambda word: ~word.isin(common)), of_content)
 

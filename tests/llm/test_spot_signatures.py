@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+import zlib
+from itertools import combinations, pairwise
 
 import pytest
 import regex
@@ -20,10 +21,16 @@ def spots_of(text, spots=Spots()):
 
     anchors = [(at, word) for at, word in enumerate(words) if word in spots.anchors]
     anchored = {(word, chain(words[at : at + 60], spots.distance - 1)) for at, word in anchors}
-    if anchored := {spot for spot in anchored if spot[1]}:
-        return frozenset(anchored | {("", chain(words, 0))})
-    everywhere = {("", chain(words[at : at + 60], 0)) for at, word in enumerate(words) if word not in common}
-    return frozenset(everywhere or filter(None, [text]))
+    content = [word for word in words if word not in common]
+    if not content:
+        return frozenset(filter(None, [text]))
+    found = {spot for spot in anchored if spot[1]} | {("", chain(words, 0))}
+    share = max(spots.share, spots.stretch / len(set(content)))
+    for start, end in pairwise([0, *(at for at, _ in anchors), len(words)]):
+        chains = [chain(words[at : at + 60], 0) for at in range(start, end) if words[at] not in common]
+        if len(chains) >= min(spots.stretch, len(content) / 2):
+            found |= {("", links) for links in chains if zlib.crc32(" ".join(links).encode()) < share * 2**32}
+    return frozenset(found)
 
 
 def jaccard(one, other):
@@ -41,6 +48,17 @@ def test_sizes_and_likenesses_equal_those_of_plain_sets(spark, spots):
     assert [row.near_other for row in rows] == [jaccard(*(spots_of(text, spots) for text in pair)) for pair in pairs]
 
 
+def test_an_anchor_elsewhere_leaves_a_stretch_its_spots(spark):
+    # Made-up lists of keywords, of which the second has an article near its end or two in its midst.
+    lists = [" ".join(f"item{number}" for number in range(length)) for length in (6, 30, 300)]
+    pairs = [(text, f"{text} the end") for text in lists]
+    pairs.append((lists[-1], lists[-1].replace("item100", "the item100").replace("item200", "a item200")))
+    rows = fingerprint_documents(small_frame(spark, pairs, "text string, other string"), ["other"]).collect()
+    assert [row.near_other for row in rows] == [jaccard(*map(spots_of, pair)) for pair in pairs]
+    assert all(row.matches_other for row in rows)
+    assert all(row.near_other > 0.85 for row in rows[1:])
+
+
 def test_case_punctuation_and_menus_hardly_matter(spark):
     article = prose(random.Random(17), 400)
     versions = [(article, article.upper().replace(".", " --"), f"Home | News | Login\n{article}\nContact | Imprint")]
