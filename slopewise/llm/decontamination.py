@@ -4,6 +4,7 @@ Items and documents are reduced to templates (see ``templates``), and windows of
 Bloom filter of the items' windows keeps all but the likely matches out of the shuffle, so the corpus is only scanned
 and the benchmark may have any size. The windows that match at one shift align the item with a passage. That counts
 if the slots are consistent: what the item repeats, the passage repeats, and different names stay different.
+Where an item is mostly slots, its windows are widened until they have enough words to tell it from other text.
 """
 
 from __future__ import annotations
@@ -14,19 +15,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.llm.corpus import keyed_rows, record, whole_text
 from slopewise.llm.support.bit_filter import BitFilter
-from slopewise.llm.support.spans import as_lists, as_structs, owners
+from slopewise.llm.support.spans import as_lists, as_structs, bounds_of, owners, ranges, run_hasher
 from slopewise.llm.support.tasks import broadcast, per_text, text_portions
-from slopewise.llm.templates import LITERAL, NAME, Canonicalizer
+from slopewise.llm.templates import LITERAL, NAME, Canonicalizer, Tokens
 from slopewise.storage.folders import Store, materialize, scratch_tables
 
 #: A word is a name if the benchmark capitalizes it at least this often.
 NAME_SHARE = 0.8
 
+#: The starts, ends and keys of some windows and, if they are widened, the keys of their first few tokens.
+_Picked = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -81,17 +85,36 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("owner"), whole_text())
     with scratch_tables(spark) as store:
         canonicalizer = broadcast(spark, _fit_canonicalizer(items, store))
-
-        def is_widest(keys: np.ndarray, n_tokens: np.ndarray, width: int) -> np.ndarray:
-            return np.minimum(n_tokens, overlap.window) == width
-
-        possible = range(min(overlap.shortest_item, overlap.window), overlap.window + 1)
-        asked = store(_windows(items, canonicalizer, list(possible), is_widest))
-        widths = [width for (width,) in asked.select(F.size("words")).distinct().collect()]
-        known = broadcast(spark, BitFilter(asked.select("key")))
-
-        texts = docs.select(record().alias("owner"), whole_text())
-        found = _windows(texts, canonicalizer, widths, lambda keys, *_: known.value.holds(keys))
+        shortest = min(overlap.shortest_item, overlap.window)
+
+        def of_items(tokens: Tokens) -> Iterator[_Picked]:
+            widest = np.minimum(np.diff(tokens.bounds), overlap.window)[owners(tokens.bounds)]
+            for width in range(shortest, overlap.window + 1):
+                starts = np.flatnonzero(widest == width)
+                yield starts, starts + width, tokens.window_keys(width)[starts], None
+            (starts, ends), key_of = tokens.widened(overlap.window), run_hasher(tokens.template())
+            starts, ends = starts[ends - starts >= shortest], ends[ends - starts >= shortest]
+            yield starts, ends, key_of(starts, ends), key_of(starts, starts + shortest)
+
+        asked = store(_windows(items, canonicalizer, of_items))
+        shapes = asked.select(F.size("words"), F.isnotnull("opening")).distinct().collect()
+        widths, wider = ([width for width, widened in shapes if widened == kind] for kind in (False, True))
+        known = broadcast(spark, BitFilter(asked.select("key").union(asked.select("opening").dropna())))
+
+        def of_texts(tokens: Tokens) -> Iterator[_Picked]:
+            for width in widths:
+                keys = tokens.window_keys(width)
+                starts = np.flatnonzero(known.value.holds(keys))
+                yield starts, starts + width, keys[starts], None
+            if wider:
+                key_of, opened = run_hasher(tokens.template()), np.arange(len(tokens.words) - shortest + 1)
+                opened = opened[known.value.holds(key_of(opened, opened + shortest))]
+                for width in wider:
+                    starts = opened[opened + width <= len(tokens.words)]
+                    starts = starts[known.value.holds(key_of(starts, starts + width))]
+                    yield starts, starts + width, key_of(starts, starts + width), key_of(starts, starts + shortest)
+
+        found = _windows(docs.select(record().alias("owner"), whole_text()), canonicalizer, of_texts)
         return materialize(_consistent_overlaps(asked, found, overlap))
 
 
@@ -109,56 +132,68 @@ def _fit_canonicalizer(items: DataFrame, store: Store) -> Canonicalizer:
 
 
 def _windows(
-    texts: DataFrame,
-    canonicalizer: Broadcast[Canonicalizer],
-    widths: list[int],
-    is_wanted: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
+    texts: DataFrame, canonicalizer: Broadcast[Canonicalizer], pick: Callable[[Tokens], Iterator[_Picked]]
 ) -> DataFrame:
-    """The windows of each ``owner``'s text that ``is_wanted`` picks by their keys, text sizes and width."""
+    """The windows that ``pick`` chooses, as far as they lie within one ``owner``'s text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
             tokens = canonicalizer.value.tokens(batch["text"])
             owner = owners(tokens.bounds)
-            n_tokens = np.diff(tokens.bounds)[owner]
-            for width in widths:
-                keys = tokens.window_keys(width)
-                firsts = np.flatnonzero(is_wanted(keys, n_tokens, width))
-                firsts = firsts[firsts + width <= tokens.bounds[owner[firsts] + 1]]
-                members, bounds = (firsts[:, None] + np.arange(width)).ravel(), width * np.arange(len(firsts) + 1)
+            for starts, ends, keys, openings in pick(tokens):
+                inside = ends <= tokens.bounds[owner[starts] + 1]
+                firsts, widths = starts[inside], (ends - starts)[inside]
+                members, bounds = ranges(firsts, widths), bounds_of(widths)
                 yield pa.record_batch(
                     {
                         "owner": batch["owner"].take(owner[firsts]),
-                        "n_tokens": n_tokens[firsts],
+                        "n_tokens": np.diff(tokens.bounds)[owner[firsts]],
                         "start": firsts - tokens.bounds[owner[firsts]],
-                        "key": keys[firsts].view(np.int64),
+                        "key": keys[inside].view(np.int64),
+                        "opening": (
+                            pa.nulls(len(firsts), pa.int64()) if openings is None else openings[inside].view(np.int64)
+                        ),
                         "words": as_lists(tokens.words[members], bounds),
                         "kinds": as_lists(tokens.kinds[members], bounds),
                     }
                 )
 
-    columns = "n_tokens long, start long, key long, words array<long>, kinds array<byte>"
+    columns = "n_tokens long, start long, key long, opening long, words array<long>, kinds array<byte>"
     return texts.mapInArrow(cut, f"owner {texts.schema['owner'].dataType.simpleString()}, {columns}")
 
 
 def _consistent_overlaps(asked: DataFrame, found: DataFrame, overlap: Overlap) -> DataFrame:
-    """The documents and items that share enough. Where slots conflict, only the verbatim windows count."""
+    """The documents and items that share enough. Where slots conflict, only the verbatim windows count.
+
+    A conflict that only widened windows show counts against those alone. In an item with few literals and more names,
+    the names are the wording, and must be the same.
+    """
     windows = asked.join(found.selectExpr("key", "owner as record", "start as found_at", "words as found"), "key")
-    tokens = windows.selectExpr(
+    n_literals, n_names = (f"size(filter(kinds, kind -> kind = {kind}))" for kind in (LITERAL, NAME))
+    is_worded = f"opening is null or {n_literals} >= least({n_names}, {overlap.window} / 2)"
+    same_names = f"forall(arrays_zip(kinds, words, found), token -> token.kinds != {NAME} or token.words = token.found)"
+    tokens = windows.where(f"{is_worded} or {same_names}").selectExpr(
         "record",
         "owner as item",
         "n_tokens",
         "found_at - start as shift",
         "words = found as verbatim",
+        "opening is not null as widened",
         "inline(arrays_zip(sequence(start, start + size(words) - 1), kinds, words, found)) as (at, kind, old, new)",
     )
-    is_slot, is_name = f"filter (where kind != {LITERAL})", f"filter (where kind = {NAME})"
+
+    def is_consistent(among: str) -> Column:
+        slots, names = (f"filter (where {among} and {kind})" for kind in (f"kind != {LITERAL}", f"kind = {NAME}"))
+        repeats_alike = F.expr(f"size(collect_set(struct(old, new)) {slots}) = size(collect_set(old) {slots})")
+        names_differ = F.expr(f"size(collect_set(new) {names}) = size(collect_set(old) {names})")
+        return repeats_alike & names_differ
+
     alignments = tokens.groupBy("record", "item", "n_tokens", "shift").agg(
-        F.expr("collect_set(struct(at, verbatim)) as covered"),
-        F.expr(f"size(collect_set(struct(old, new)) {is_slot}) = size(collect_set(old) {is_slot}) as repeats_alike"),
-        F.expr(f"size(collect_set(new) {is_name}) = size(collect_set(old) {is_name}) as names_differ"),
+        F.expr("collect_set(struct(at, verbatim, widened)) as covered"),
+        is_consistent("true").alias("all_agree"),
+        is_consistent("not widened").alias("plain_agree"),
     )
-    counted = alignments.select("*", F.inline("covered")).where("verbatim or repeats_alike and names_differ")
+    counted = alignments.select("*", F.inline("covered")).where("verbatim or if(widened, all_agree, plain_agree)")
     totals = counted.groupBy("record", "item", "n_tokens").agg(
         F.expr("size(collect_set(at)) as n_covered"),
         F.expr("size(collect_set(at) filter (where verbatim)) as n_verbatim"),

@@ -6,6 +6,8 @@ A run of items that belong to several owners is a flat array plus ``bounds``: ow
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -82,6 +84,13 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return scramble(combined)
 
 
+def run_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the runs of items between given starts and ends, each in constant time."""
+    powers, inverses = (np.full(len(hashes), pow(int(_ODD), sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1))
+    before = np.append(np.uint64(0), (hashes * powers).cumsum())
+    return lambda starts, ends: scramble((before[ends] - before[starts]) * inverses[starts])
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of consecutive runs of the given lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from slopewise.llm.support.bit_filter import BitFilter
-from slopewise.llm.support.spans import bounds_of, hash_spans, scramble, window_hashes
+from slopewise.llm.support.spans import bounds_of, hash_spans, owners, scramble, window_hashes
 
 #: The kinds of token. All but the first are slots.
 LITERAL, NUMBER, UNIT, NAME = range(4)
@@ -43,16 +43,40 @@ class Tokens(NamedTuple):
     kinds: np.ndarray
     bounds: np.ndarray
 
+    def template(self) -> np.ndarray:
+        """The hashes of the tokens, with that of its kind for each slot."""
+        return np.where(self.kinds != LITERAL, scramble(np.arange(NAME + 1))[self.kinds], self.words)
+
     def window_keys(self, width: int) -> np.ndarray:
         """For every token, a hash of the template of the ``width`` tokens from it on.
 
-        A window that is mostly slots would match any table of numbers, so it stands for its own words only.
+        A window that is mostly slots would match any table of numbers, so it stands for its own words only. Its
+        template is matched as part of a :meth:`widened` one.
+        """
+        slots_before = bounds_of(np.append(self.kinds != LITERAL, np.zeros(width, bool)))
+        n_slots = (slots_before[width:] - slots_before[:-width])[: len(self.kinds)]
+        return np.where(2 * n_slots > width, window_hashes(self.words, width), window_hashes(self.template(), width))
+
+    def widened(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the windows that are mostly slots, grown until they hold ``width / 2`` literals.
+
+        They grow forwards, then backwards, up to their whole text. One of slots alone first takes in its whole run of
+        slots. A text of nothing but numbers and units has no wording to be known by, and gets none.
         """
-        is_slot = self.kinds != LITERAL
-        slots_before = bounds_of(np.append(is_slot, np.zeros(width, bool)))
-        n_slots = (slots_before[width:] - slots_before[:-width])[: len(is_slot)]
-        template = np.where(is_slot, scramble(np.arange(NAME + 1))[self.kinds], self.words)
-        return np.where(2 * n_slots > width, window_hashes(self.words, width), window_hashes(template, width))
+        owner, is_literal, enough = owners(self.bounds), self.kinds == LITERAL, (width + 1) // 2
+        starts, low, high = np.arange(len(owner)), self.bounds[owner], self.bounds[owner + 1]
+        ends = np.minimum(starts + width, high)
+        before, worded = bounds_of(is_literal), bounds_of(is_literal | (self.kinds == NAME))
+        n_literals = before[ends] - before[starts]
+        is_window = (ends - starts == width) | (starts == low)
+        chosen = is_window & (2 * n_literals < ends - starts) & (worded[high] > worded[low])
+
+        # The place of the n-th literal, counted from one. Those that do not exist lie outside all texts.
+        places = np.concatenate([[-1], np.flatnonzero(is_literal), [len(owner)]])
+        ends = np.minimum(places.take(before[starts] + enough, mode="clip") + 1, high)
+        starts = np.where(n_literals == 0, places[before[starts]] + 1, starts)
+        starts = np.maximum(np.minimum(starts, places.take(before[ends] - enough + 1, mode="clip")), low)
+        return tuple(np.unique([starts[chosen], ends[chosen]], axis=1))
 
 
 class Canonicalizer:

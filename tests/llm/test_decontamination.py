@@ -67,6 +67,35 @@ def test_planted_passages(flags, case):
     assert row.contaminated == row.n_items == (item is not None)
 
 
+def test_items_of_mostly_slots_are_found_with_other_values(spark):
+    # The questions are made up for the test.
+    mean = "take the mean of {} and then subtract it from {}"
+    crate = "a crate of {} apples is shared out among the children of the village in heaps of {}"
+    questions = [
+        "Convert 5 km, 300 m and 20 cm to meters",
+        mean.format(list(range(30)), list(range(40, 52))),
+        "Multiply 12 * 13 * 14 * 15",
+        "Who is Ada May King?",
+        crate.format(50, "2 2 2 2 2 2 2 2"),
+    ]
+    passages = {
+        "Convert 7 km, 450 m and 35 cm to meters": 0,
+        "Convert 7 km, 450 m or 35 cm to meters": None,
+        "Size 7 km 450 m 8 kg 35 cm 9 meters": None,
+        mean.format(list(range(100, 130)), list(range(200, 212))): 1,
+        str(list(range(100, 200))): None,
+        "Multiply 62 * 73 * 84 * 95": 2,
+        "Table 62 73 84 95": None,
+        "Where is New York City?": None,
+        crate.format(60, "3 3 3 3 3 3 3 4"): 4,
+    }
+    items = small_frame(spark, list(enumerate(questions)), "item_id long, text string")
+    docs = frame_of(spark, [(key, f"so we ask: {passage} and go on") for key, passage in enumerate(passages)])
+    rows = sorted(flag_contamination(docs, items).collect())
+    assert [row.item_id for row in rows] == list(passages.values())
+    assert all(row.reparameterized and (row.coverage == 1) == (row.item_id != 4) for row in rows if row.contaminated)
+
+
 def test_tokens_get_their_kinds():
     tokens = Canonicalizer().tokens(pa.array(["", "Ann paid $1,250.50 for two 5kg bags—東京"]))
     assert tokens.bounds.tolist() == [0, 0, 11]
