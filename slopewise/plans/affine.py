@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.optimizers import Momentum, Sgd
-from slopewise.plans.batches import example_column, to_matrix, with_positions, without_repeats
-from slopewise.plans.panels import Panels
+from slopewise.plans.batches import example_column, in_slices, to_matrix, with_positions, without_repeats
+from slopewise.plans.panels import Panels, rows_at_once
 from slopewise.plans.summaries import SUMMARY_COLUMNS, Merger, join_stretches, summary_batch
 
 
@@ -58,7 +58,7 @@ def row_step_maps(ordered: DataFrame, width: int, runs: Sequence[tuple[Sgd | Mom
                 )
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for position, batch in with_positions(without_repeats(batches)):
+        for position, batch in with_positions(without_repeats(in_slices(batches, rows_at_once(width, size)))):
             for column in columns:
                 for part, starts in merger.stretches(batch, [column]):
                     yield pa.concat_batches(list(summaries(part, starts, column, position)))
@@ -81,7 +81,7 @@ def online_step_maps(ordered: DataFrame, width: int, key: str, learning_rate: fl
     merger = Merger((2, width + 1, width + 1), _compose_with_errors)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for position, batch in with_positions(batches):
+        for position, batch in with_positions(in_slices(batches, rows_at_once(width, width + 1))):
             for part, starts in merger.stretches(batch, [key]):
                 panels = Panels(to_matrix(part["example"]), starts)
                 maps, residuals = panels.solve(learning_rate, momentum=0.0, velocity=False)

@@ -37,6 +37,11 @@ def sending_rows_of(spark: SparkSession, numbers: int) -> Iterator[None]:
         context.setLocalProperty(_BYTE_LIMIT_SETTING, previous)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, uncopied, in batches of at most ``n_rows``."""
+    return (batch.slice(start, n_rows) for batch in batches for start in range(0, batch.num_rows, n_rows))
+
+
 def with_positions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Pair each batch with the position of its first row. Positions ascend through a frame."""
     position = TaskContext.get().partitionId() << OFFSET_BITS

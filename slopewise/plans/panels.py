@@ -15,6 +15,18 @@ import numpy as np
 
 SHORTEST_PANEL = 16
 LONGEST_PANEL = 256
+#: The step maps of the panels that are solved together take about this much memory.
+SOLVED_BYTES = 8 << 20
+
+
+def panel_length(width: int) -> int:
+    """The number of rows in a full panel."""
+    return max(SHORTEST_PANEL, min(width, LONGEST_PANEL))
+
+
+def rows_at_once(width: int, map_size: int) -> int:
+    """How many consecutive rows to solve together: whole panels, as many as ``SOLVED_BYTES`` allows, or one."""
+    return panel_length(width) * max(1, SOLVED_BYTES // (8 * map_size**2))
 
 
 class Panels:
@@ -23,7 +35,7 @@ class Panels:
     def __init__(self, examples: np.ndarray, starts: np.ndarray) -> None:
         self.width = examples.shape[1] - 1
         self.stretch_lengths = lengths = np.diff(starts, append=len(examples))
-        self.length = min(int(lengths.max()), max(SHORTEST_PANEL, min(self.width, LONGEST_PANEL)))
+        self.length = min(int(lengths.max()), panel_length(self.width))
         panel_counts = -(-lengths // self.length)
         self.first_panels = np.cumsum(panel_counts) - panel_counts
         slots = np.arange(len(examples)) + np.repeat(self.first_panels * self.length - starts, lengths)

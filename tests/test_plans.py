@@ -14,10 +14,12 @@ from slopewise.jobs import all_jobs
 from slopewise.operators.blocks import partition_count
 from slopewise.operators.joins import as_of
 from slopewise.operators.selection import backtest_daily
+from slopewise.plans import affine
+from slopewise.plans.panels import Panels
 from slopewise.sources.training_sets import sourced_set
 from slopewise.sources.uploads import read_json_lines
 from tests.support import tables
-from tests.support.frames import random_examples, training_set
+from tests.support.frames import assert_trace, random_examples, train_plainly, training_set
 
 ROW_BY_ROW = ["vector_add", "vector_dot", "vector_fill", "row_gradient", "normalized_rate", "resample_blocks"]
 AGGREGATIONS = ["block_gradient_sum", "block_gradient_mean", "mean_gradient", "block_sizes"]
@@ -135,3 +137,17 @@ def test_blocks_are_laid_out_in_order_over_even_partitions(spark, tmp_path, part
     sizes = Counter(partition for _, partition in rows)
     assert list(sizes) == list(range(partitions)) and partition_count(laid_out) == partitions
     assert max(sizes.values()) <= 1.3 * len(rows) / partitions
+
+
+def test_a_long_batch_of_wide_rows_is_solved_a_few_panels_at_a_time(spark, settings, monkeypatch):
+    class FewPanels(Panels):
+        def solve(self, *arguments):
+            maps, residuals = super().solve(*arguments)
+            if maps.nbytes > 10 << 20:
+                raise MemoryError(f"{maps.nbytes} bytes of step maps at once")
+            return maps, residuals
+
+    monkeypatch.setattr(affine, "Panels", FewPanels)
+    settings("spark.sql.shuffle.partitions", "1")
+    examples, run = random_examples(2_000, 512), Sgd(1e-5, epochs=1, blocks=2)
+    assert_trace(fit(training_set(spark, examples), run).collect(), train_plainly(examples, run))
