@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir`` is the folder with
 the tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that they were given,
 whatever their names. What happens to nulls, ties and repeated rows is stated by the operator that a stage calls, and an
-empty table passes through all of them.
+empty table passes through all of them. Each stage first releases the memory that earlier jobs have left idle.
 """
 
 from __future__ import annotations
@@ -19,31 +19,37 @@ from slopewise.llm.line_dedup import drop_repeated_lines
 from slopewise.llm.near_dedup import drop_near_duplicates
 from slopewise.llm.packing import pack_documents
 from slopewise.llm.quality import drop_rejected, fit_classifier
+from slopewise.llm.support.memory import release_idle_memory
 from slopewise.storage.folders import materialize, scratch_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. A third of the labels stays unused, to audit it."""
+    release_idle_memory(spark)
     return drop_rejected(docs, fit_classifier(docs, read_labels(spark, sf_dir).where(~in_fold(3))))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the later copies of repeated runs of lines, and drop the documents that consist of nothing else."""
+    release_idle_memory(spark)
     return drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles have a similarity of 0.8 or more."""
+    release_idle_memory(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
+    release_idle_memory(spark)
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack into sequences of 2048 tokens: one row per piece, with its ids and their checksum."""
+    release_idle_memory(spark)
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 

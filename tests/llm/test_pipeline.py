@@ -55,3 +55,20 @@ def test_stages_keep_the_columns_of_any_table(spark, tmp_path, documents):
         docs = spark.read.parquet(f"{folder}/{name}")
     # Of the awkward rows, one repeats another and one is a copy without an id.
     assert docs.where("piece = 0").count() == max(0, len(documents) - 2)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_frees_what_earlier_jobs_left_and_reads_through_spark(spark, tmp_path, settings, name):
+    data_folder(spark, tmp_path, [(1, prose(random.Random(20), 80))], [])
+    store = name.replace("_", "-")
+    settings(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    folder, jvm = f"viewfs://{store}/data", spark._jvm
+
+    # Having outlived a full collection, this object is beyond the reach of the frequent small ones.
+    leftover = jvm.java.lang.Object()
+    watched = jvm.java.lang.ref.WeakReference(leftover)
+    jvm.java.lang.System.gc()
+    spark.sparkContext._gateway.detach(leftover)
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_documents(spark, folder), folder)
+    assert watched.refersTo(None)
+    assert [row.doc_id for row in result.collect()] == [1]
