@@ -181,7 +181,7 @@ class Predictors:
 
 
 class Excerpt(Predictors):
-    """Per context, what :func:`predict_cells` gave for some cells. Nibbles name a cell by its place among these."""
+    """Per context, what :class:`SparseCounts` predict for some cells. Nibbles name a cell by its place among these."""
 
     def __init__(self, odds: list[np.ndarray], familiarity: list[np.ndarray]) -> None:
         self.odds, self.familiarity = odds, familiarity
@@ -190,24 +190,41 @@ class Excerpt(Predictors):
         return _gather(familiarity, cells)
 
 
-def predict_cells(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The odds and familiarity of :class:`Predictors` for a mostly empty table, of which only ``cells`` are listed.
+class SparseCounts(NamedTuple):
+    """A mostly empty table: the rising ``buckets`` in use, their ``nibbles`` as bits, and those cells' ``counts``."""
 
-    The cells are sorted and distinct. Both results have a plain row, and then one with ``leave_out``.
-    """
-    odds, familiarity = np.empty((2, len(cells), 4), np.int8), np.empty((2, len(cells)), np.uint8)
-    buckets = _runs(cells >> 4)
-    for some in portions(buckets, BLOCK_NIBBLES):
-        part = slice(buckets[some.start], buckets[some.stop])
-        side, before = counts[part], bounds_of(counts[part])
-        for bit in reversed(range(4)):
-            alike = _runs(cells[part] >> 4 - bit)
-            both = np.repeat(np.diff(before[alike]), np.diff(alike))
-            for leave_out in (0, 1):
-                odds[leave_out, part, bit] = _log_odds(side, both - side, leave_out)
-            side = both
-        familiarity[:, part] = np.searchsorted(_DEGREE_BOUNDS, [side, side - 1])
-    return odds.view(np.int32)[:, :, 0], familiarity
+    buckets: np.ndarray
+    nibbles: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def from_cells(cls, cells: np.ndarray, counts: np.ndarray) -> SparseCounts:
+        """The table with the counts of sorted, distinct cells."""
+        firsts = np.flatnonzero(np.diff(cells >> 4, prepend=-1))
+        nibbles = np.bitwise_or.reduceat(np.uint16(1) << (cells & 15).astype(np.uint16), firsts)
+        return cls(cells[firsts] >> 4, nibbles, counts)
+
+    def predict(self, cells: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The odds and familiarity of :class:`Predictors` for any cells, counted or not."""
+        odds, familiarity = np.zeros((len(cells), 4), np.int8), np.zeros(len(cells), np.uint8)
+        firsts, before = bounds_of(np.bitwise_count(self.nibbles)), bounds_of(self.counts)
+        for start in range(0, len(cells) if len(self.buckets) else 0, BLOCK_NIBBLES):
+            part = slice(start, start + BLOCK_NIBBLES)
+            bucket, nibble = cells[part] >> 4, (cells[part] & 15).astype(np.uint16)
+            place = np.searchsorted(self.buckets[:-1], bucket)
+            first, present = firsts.take(place), self.nibbles.take(place) * (self.buckets.take(place) == bucket)
+            low = before.take(first)
+            both = before.take(first + np.bitwise_count(present)) - low
+            familiarity[part] = np.searchsorted(_DEGREE_BOUNDS, both - leave_out)
+            # Each bit halves the nibbles that are left. Their counts start at ``low`` and add up to ``both``.
+            for bit in range(4):
+                below_middle = (np.uint16(1) << ((nibble >> 3 - bit | 1) << 3 - bit)) - 1
+                zeros = before.take(first + np.bitwise_count(present & below_middle)) - low
+                is_one = nibble >> 3 - bit & 1
+                side = zeros + is_one * (both - 2 * zeros)
+                odds[part, bit] = _log_odds(side, both - side, leave_out)
+                low, both = low + is_one * zeros, side
+        return odds.view(np.int32)[:, 0], familiarity
 
 
 class Mixer:
@@ -287,11 +304,6 @@ def _log_odds(side: np.ndarray, other_side: np.ndarray, leave_out: int) -> np.nd
     return _rounded(STEPS_PER_NAT * np.log((np.maximum(side - leave_out, 0) + 0.4) / (other_side + 0.4)))
 
 
-def _runs(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal values."""
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
-
-
 def _rounded(steps: np.ndarray) -> np.ndarray:
     return np.rint(steps).astype(np.int16).clip(np.int16(-MOST_STEPS), np.int16(MOST_STEPS))
 

@@ -1,32 +1,82 @@
 """Context tables that grow with the training text, and that no single machine has to hold.
 
-Only the cells in use exist, and they are dealt over shards by their buckets. Texts are bundled into chunks. A chunk
-sends each of its distinct cells to its shard, which adds up the counts and answers with the odds. A common context
-thus travels once per chunk, and both chunks and shards keep their size while their number grows.
+Only the cells in use exist. They are dealt over shards by their buckets, and stored once. Texts are bundled into
+chunks. A chunk sends each of its distinct cells to its shard, which answers with the odds. A common context thus
+travels once per chunk, and both chunks and shards keep their size while their number grows.
+
+Even when packed, the cells of a text and their answers are several times its size. They are therefore exchanged in
+waves, each of which is finished and cleared from the disks before the next one starts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.context_mixing import N_CONTEXTS, Excerpt, Nibbles, Speller, predict_cells
-from slopewise.llm.support.spans import as_binaries, bounds_of, text_bytes
+from slopewise.llm.context_mixing import N_CONTEXTS, Excerpt, Nibbles, SparseCounts, Speller
+from slopewise.llm.support.integers import distinct_places, pack_integers, pack_sorted, unpack_integers, unpack_sorted
+from slopewise.llm.support.spans import bounds_of
 from slopewise.llm.support.tasks import text_portions
+from slopewise.storage.folders import bucketed_table
 
 #: A context has over 2 ** SPARE_BITS buckets per byte of training text, so few are shared. Empty ones cost nothing.
 SPARE_BITS = 8
-#: A chunk holds about this much text, and there is a shard for every so much.
+#: A chunk holds about this much text.
 CHUNK_BYTES = 1 << 21
+#: There is a shard for at most this many chunks of training text.
+CHUNKS_PER_SHARD = 4
+#: Cells are counted, and looked up, in at most this many waves.
+COUNTING_WAVES, LOOKUP_WAVES = 3, 8
+#: A small corpus gets only one wave for every so many chunks.
+CHUNKS_PER_WAVE = 8
 
 _CONTEXT_BITS = (N_CONTEXTS - 1).bit_length()
-_ADDRESS = "counted boolean, stream long, chunk long"
+_STREAM_BITS = 31
+_ADDRESS = "stream int, chunk long"
+
+Spelled = list[tuple[pa.RecordBatch, list[Nibbles]]]
+
+
+class Layout(NamedTuple):
+    """How the cells of a speller are dealt over ``2 ** shard_bits`` shards."""
+
+    speller: Speller
+    shard_bits: int
+
+    @classmethod
+    def for_text(cls, speller: Speller, n_bytes: int, n_cores: int, chunk_bytes: int = CHUNK_BYTES) -> Layout:
+        """Enough shards for so much training text, and one for every core."""
+        n_shards = max(n_cores, n_bytes // (CHUNKS_PER_SHARD * chunk_bytes) + 1)
+        return cls(speller, min((n_shards - 1).bit_length(), speller.table_bits))
+
+    @property
+    def n_shards(self) -> int:
+        """The number of shards."""
+        return 1 << self.shard_bits
+
+    def deal(self, cells: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the contexts' sorted cells: their order by shard, their rising keys in it, and the shards' bounds."""
+        cell_bits = self.speller.table_bits + 4 - self.shard_bits
+        key_bits, low = cell_bits + _CONTEXT_BITS, (1 << cell_bits) - 1
+        keys = np.concatenate(
+            [some >> cell_bits << key_bits | context << cell_bits | some & low for context, some in enumerate(cells)]
+        )
+        order = np.argsort(keys, kind="stable")
+        keys = keys.take(order)
+        return order, keys & (1 << key_bits) - 1, np.searchsorted(keys, np.arange(self.n_shards + 1) << key_bits)
+
+    def first_cell(self, shard: int) -> int:
+        """Where a shard begins in the table of every context."""
+        return shard << self.speller.table_bits + 4 - self.shard_bits
 
 
 def table_bits_for(n_bytes: int) -> int:
@@ -34,107 +84,147 @@ def table_bits_for(n_bytes: int) -> int:
     return n_bytes.bit_length() + SPARE_BITS
 
 
-def bundle(rows: DataFrame, counted: bool, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Each partition as a ``stream`` of numbered chunks, which must be stored to keep their numbers.
+def bundle(rows: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Each partition as a ``stream`` of chunks, which must be stored to keep their numbers.
 
-    The ``text`` of ``counted`` rows enters the tables, while that of others is only looked up.
+    The number ``chunk`` is unique. It rises through the first chunks of all streams, then the second ones, and so on.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining, stream = text_portions(batches), TaskContext.get().partitionId()
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        for chunk, portion in enumerate(remaining):
+        for number, portion in enumerate(remaining):
             sink, size = pa.BufferOutputStream(), 0
             with pa.ipc.new_stream(sink, portion.schema, options=options) as writer:
                 while portion is not None:
                     writer.write_batch(portion)
                     size += portion.nbytes
                     portion = next(remaining, None) if size < chunk_bytes else None
-            address = {"counted": counted, "stream": stream, "chunk": chunk}
+            address = {"stream": np.int32(stream), "chunk": number << _STREAM_BITS | stream}
             yield pa.RecordBatch.from_pylist([{**address, "size": size, "rows": sink.getvalue().to_pybytes()}])
 
     return rows.mapInArrow(pack, f"{_ADDRESS}, size long, rows binary")
 
 
-def look_up(chunks: DataFrame, speller: Speller, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Per chunk and shard, the predictions for the chunk's cells. Those of a counted chunk leave one nibble out."""
-    n_shards = 1 + (chunks.agg(F.sum("size")).first()[0] or 0) // chunk_bytes
-    shard_keys = -(-(1 << speller.table_bits) // n_shards) << _CONTEXT_BITS + 4
-    key_bytes = -(-shard_keys.bit_length() // 8)
+def in_waves(chunks: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> list[DataFrame]:
+    """Stored chunks in parts of about equal size, which follow each other within every stream."""
+    n_bytes = chunks.agg(F.sum("size")).first()[0] or 0
+    n_waves = min(LOOKUP_WAVES, 1 + n_bytes // (CHUNKS_PER_WAVE * chunk_bytes))
+    shares = [wave / n_waves for wave in range(1, n_waves)]
+    cuts = chunks.agg(F.percentile("chunk", shares, F.col("size"))).first()[0] if shares else []
+    edges = [-1, *sorted(set(cuts)), math.inf]
+    return [chunks.where((F.col("chunk") > low) & (F.col("chunk") <= high)) for low, high in pairwise(edges)]
+
+
+@contextmanager
+def counted_tables(chunks: DataFrame, layout: Layout, n_waves: int) -> Iterator[DataFrame]:
+    """The counts of the chunks' cells while the block runs, one row per ``shard``. Each wave counts some shards."""
+    n_waves = min(n_waves, COUNTING_WAVES, layout.n_shards)
+    edges = [layout.n_shards * wave // n_waves for wave in range(n_waves + 1)]
+    parts = (_count_shards(chunks, layout, range(first, end)) for first, end in pairwise(edges))
+    with bucketed_table(chunks.sparkSession, parts, "shard", layout.n_shards) as tables:
+        yield tables
+
+
+def look_up(chunks: DataFrame, tables: DataFrame, layout: Layout, leave_out: bool = False) -> DataFrame:
+    """Per chunk and shard, the predictions for the chunk's cells. For ``leave_out``, see ``Predictors``."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            keys, counts = _count_keys(chunk["rows"][0], speller)
-            shard, keys = np.divmod(keys, shard_keys)
-            bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
-            address = chunk.select(["counted", "stream", "chunk"]).take(np.zeros(len(bounds) - 1, np.int64))
-            low_bytes = keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
-            yield (
-                address.append_column("shard", pa.array(shard[bounds[:-1]]))
-                .append_column("keys", as_binaries(low_bytes, key_bytes * bounds))
-                .append_column("counts", as_binaries(counts * chunk["counted"][0].as_py(), bounds))
-            )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        lengths = pc.binary_length(asked["keys"]).to_numpy() // key_bytes
-        bounds = bounds_of(lengths)
-        keys = np.zeros(bounds[-1], np.int64)
-        keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes] = _joined(asked["keys"]).reshape(-1, key_bytes)
-        keys, places = np.unique(keys, return_inverse=True)
-        counts = np.bincount(places, _joined(asked["counts"]).view(np.uint32)).astype(np.int64)
-        odds, familiarity = predict_cells(keys, counts)
-        places += np.repeat(asked["counted"].to_numpy() * len(keys), lengths)
+            found = [_count(cells)[0] for cells in _by_context(_spell(chunk["rows"][0], layout.speller))]
+            _, keys, bounds = layout.deal(found)
+            shards = np.flatnonzero(np.diff(bounds))
+            packed = [pack_sorted(keys[bounds[shard] : bounds[shard + 1]]) for shard in shards]
+            address = chunk.select(["stream", "chunk"]).take(np.zeros_like(shards))
+            yield address.append_column("shard", pa.array(shards)).append_column("keys", pa.array(packed))
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        keys, odds, familiarity = [unpack_sorted(some) for some in asked["keys"].to_pylist()], [], []
+        if keys:
+            cells, places = distinct_places(np.concatenate(keys))
+            all_odds, degrees = _read_shard(shard).predict(cells, leave_out)
+            for some in np.split(places, bounds_of([len(some) for some in keys])[1:-1]):
+                odds.append(pack_integers(all_odds.view(np.uint32).take(some)))
+                familiarity.append(pack_integers(degrees.take(some)))
         return (
-            asked.drop_columns(["keys", "counts"])
-            .append_column("odds", as_binaries(odds.take(places), bounds))
-            .append_column("familiarity", as_binaries(familiarity.take(places), bounds))
+            asked.drop_columns("keys")
+            .append_column("odds", pa.array(odds, pa.binary()))
+            .append_column("familiarity", pa.array(familiarity, pa.binary()))
         )
 
-    questions = chunks.mapInArrow(ask, f"{_ADDRESS}, shard long, keys binary, counts binary")
-    return questions.groupBy("shard").applyInArrow(answer, f"{_ADDRESS}, shard long, odds binary, familiarity binary")
+    questions = chunks.mapInArrow(ask, f"{_ADDRESS}, shard long, keys binary")
+    by_shard = questions.groupBy("shard").cogroup(tables.groupBy("shard"))
+    return by_shard.applyInArrow(answer, f"{_ADDRESS}, shard long, odds binary, familiarity binary")
 
 
-def unpack(
-    rows: pa.Scalar, answers: pa.Table, speller: Speller
-) -> tuple[Excerpt, list[tuple[pa.RecordBatch, list[Nibbles]]]]:
+def unpack(rows: pa.Scalar, answers: pa.Table, layout: Layout) -> tuple[Excerpt, Spelled]:
     """The part of the tables that a chunk's ``answers`` hold, and its portions with nibbles that point into it."""
-    spelled = _spell(rows, speller)
-    cells = [nibbles.cells for _, batches in spelled for nibbles in batches]
-    keys = []
-    for context in range(N_CONTEXTS):
-        encoded = pa.chunked_array([some[context] for some in cells]).dictionary_encode()
-        keys.append(_keys(encoded.chunks[-1].dictionary.to_numpy(), context))
-        for some, places in zip(cells, encoded.chunks, strict=True):
-            some[context] = places.indices.to_numpy()
-
-    bounds, answers = bounds_of([len(some) for some in keys]), answers.sort_by("shard")
-    ranks = np.empty(bounds[-1], np.int64)
-    ranks[np.argsort(np.concatenate(keys))] = np.arange(len(ranks))
-    found = _joined(answers["odds"]).view(np.int32), _joined(answers["familiarity"])
-    return Excerpt(*(np.split(values.take(ranks), bounds[1:-1]) for values in found)), spelled
-
-
-def _spell(rows: pa.Scalar, speller: Speller) -> list[tuple[pa.RecordBatch, list[Nibbles]]]:
-    return [(portion, list(speller.spell(portion["text"]))) for portion in pa.ipc.open_stream(rows.as_py())]
+    spelled, found = _spell(rows, layout.speller), []
+    blocks = [nibbles.cells for _, batches in spelled for nibbles in batches]
+    edges = bounds_of([block.shape[1] for block in blocks])[1:-1]
+    for context, cells in enumerate(_by_context(spelled)):
+        distinct, places = distinct_places(cells)
+        found.append(distinct)
+        for block, some in zip(blocks, np.split(places, edges), strict=True):
+            block[context] = some
+
+    order, answers = layout.deal(found)[0], answers.sort_by("shard")
+
+    def by_context(name: str, data_type: type) -> list[np.ndarray]:
+        values = np.empty(len(order), data_type)
+        values[order] = np.concatenate([unpack_integers(some, data_type) for some in answers[name].to_pylist()])
+        return np.split(values, bounds_of([len(some) for some in found])[1:-1])
+
+    return Excerpt(by_context("odds", np.int32), by_context("familiarity", np.uint8)), spelled
+
+
+def _count_shards(chunks: DataFrame, layout: Layout, shards: range) -> DataFrame:
+    first, end = layout.first_cell(shards.start), layout.first_cell(shards.stop)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in batch["rows"]):
+            contexts = _by_context(_spell(rows, layout.speller))
+            found = [_count(cells.compress((first <= cells) & (cells < end))) for cells in contexts]
+            order, keys, bounds = layout.deal([cells for cells, _ in found])
+            counts = np.concatenate([times for _, times in found]).take(order)
+            filled = np.flatnonzero(np.diff(bounds))
+            parts = [slice(bounds[shard], bounds[shard + 1]) for shard in filled]
+            yield pa.record_batch(
+                {
+                    "shard": filled,
+                    "keys": pa.array([pack_sorted(keys[part]) for part in parts], pa.binary()),
+                    "counts": pa.array([pack_integers(counts[part]) for part in parts], pa.binary()),
+                }
+            )
 
+    def add(sent: pa.Table) -> pa.Table:
+        cells, places = distinct_places(np.concatenate([unpack_sorted(some) for some in sent["keys"].to_pylist()]))
+        counts = np.concatenate([unpack_integers(some) for some in sent["counts"].to_pylist()])
+        table = SparseCounts.from_cells(cells, np.bincount(places, counts).astype(np.int64))
+        packed = [pack_sorted(table.buckets)], [pack_integers(table.nibbles)], [pack_integers(table.counts)]
+        return pa.table([sent["shard"][:1], *packed], ["shard", *SparseCounts._fields])
 
-def _count_keys(rows: pa.Scalar, speller: Speller) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of a chunk's distinct cells, and how often it has each."""
-    cells = [nibbles.cells for _, batches in _spell(rows, speller) for nibbles in batches]
-    keys, counts = [], []
-    for context in range(N_CONTEXTS):
-        distinct, times = np.unique(np.concatenate([some[context] for some in cells]), return_counts=True)
-        keys.append(_keys(distinct, context))
-        counts.append(times.astype(np.uint32))
-    keys = np.concatenate(keys)
-    order = np.argsort(keys, kind="stable")
-    return keys[order], np.concatenate(counts)[order]
+    partial = chunks.mapInArrow(count, "shard long, keys binary, counts binary")
+    return partial.groupBy("shard").applyInArrow(add, "shard long, buckets binary, nibbles binary, counts binary")
+
+
+def _read_shard(shard: pa.Table) -> SparseCounts:
+    """The counts in a shard's row. A shard without counts has no row."""
+    if not len(shard):
+        return SparseCounts.from_cells(np.empty(0, np.int64), np.empty(0, np.int64))
+    buckets, nibbles, counts = (shard[name][0].as_py() for name in SparseCounts._fields)
+    return SparseCounts(unpack_sorted(buckets), unpack_integers(nibbles, np.uint16), unpack_integers(counts))
+
+
+def _spell(rows: pa.Scalar, speller: Speller) -> Spelled:
+    return [(portion, list(speller.spell(portion["text"]))) for portion in pa.ipc.open_stream(rows.as_py())]
 
 
-def _keys(cells: np.ndarray, context: int) -> np.ndarray:
-    """Numbers for the cells of all contexts, which sort by bucket, context and nibble."""
-    return (cells >> 4 << _CONTEXT_BITS | context) << 4 | cells & 15
+def _by_context(spelled: Spelled) -> Iterator[np.ndarray]:
+    """The cells of all nibbles, for one context after the other."""
+    blocks = [nibbles.cells for _, batches in spelled for nibbles in batches]
+    return (np.concatenate([block[context] for block in blocks]) for context in range(N_CONTEXTS))
 
 
-def _joined(binaries: pa.ChunkedArray) -> np.ndarray:
-    return text_bytes(binaries.combine_chunks())[0]
+def _count(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(cells, return_counts=True)

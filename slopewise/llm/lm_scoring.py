@@ -8,27 +8,40 @@ documents, and the streams' mixers are merged.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from slopewise.llm.context_mixing import N_CONTEXTS, ContextModel, Mixer, Nibbles, Predictors, Speller, byte_stream
-from slopewise.llm.context_tables import CHUNK_BYTES, bundle, look_up, table_bits_for, unpack
+from slopewise.llm.context_tables import (
+    CHUNK_BYTES,
+    Layout,
+    bundle,
+    counted_tables,
+    in_waves,
+    look_up,
+    table_bits_for,
+    unpack,
+)
 from slopewise.llm.corpus import doc_id, record, whole_text
 from slopewise.llm.support.spans import as_structs
 from slopewise.llm.support.tasks import broadcast, per_text, text_portions
 from slopewise.llm.support.totals import sum_over_tasks
 from slopewise.llm.word_counts import unigram_scores
+from slopewise.plans.execution import small_frame, union_all
 from slopewise.storage.folders import Store, scratch_tables
 
 #: One mixer learns from about this much text.
 STREAM_BYTES = 1 << 24
 
 _SCORES = "struct<score: double, bits_per_byte: double>"
+_MIXERS = "stream int, mixer binary"
 
 
 def score_with_language_model(docs: DataFrame, training: DataFrame, table_bits: int | None = None) -> DataFrame:
@@ -91,44 +104,85 @@ def _measure_distributed(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``text`` and its ``mixed`` scores."""
     byte_counts = sum_over_tasks(training.select(whole_text()), _count_bytes, 256)
-    speller = Speller(byte_counts, table_bits_for(int(byte_counts.sum())))
-    counted = bundle(_streams(training, byte_counts, stream_bytes), True, chunk_bytes)
-    chunks = store(counted.union(bundle(docs.select(doc_id(), whole_text()), False, chunk_bytes)))
-    answers = store(look_up(chunks, speller, chunk_bytes))
+    spark, n_bytes = docs.sparkSession, int(byte_counts.sum())
+    speller = Speller(byte_counts, table_bits_for(n_bytes))
+    layout = Layout.for_text(speller, n_bytes, spark.sparkContext.defaultParallelism, chunk_bytes)
 
-    def answered(condition: str, *keys: str):
-        return chunks.where(condition).groupBy(*keys).cogroup(answers.where(condition).groupBy(*keys))
+    with ExitStack() as until_scored:
+        with scratch_tables(spark) as store_until_learned:
+            counted = store_until_learned(bundle(_streams(training, byte_counts, stream_bytes), chunk_bytes))
+            waves = in_waves(counted, chunk_bytes)
+            tables = until_scored.enter_context(counted_tables(counted, layout, len(waves)))
+            summary = _learn_to_mix(waves, _n_streams(n_bytes, stream_bytes), tables, layout, store_until_learned)
+        chunks = store(bundle(docs.select(doc_id(), whole_text()), chunk_bytes))
+        costs = [store(_measure_chunks(wave, tables, layout, summary)) for wave in in_waves(chunks, chunk_bytes)]
 
-    def learn_to_mix(stream: pa.Table, found: pa.Table) -> pa.Table:
+    def with_scores(chunk: pa.Table, cost: pa.Table) -> pa.Table:
+        scores = _scores(*(cost[name][0].values.to_numpy() for name in ("bits", "n_bytes")))
+        return pa.ipc.open_stream(chunk["rows"][0].as_py()).read_all().append_column("mixed", scores)
+
+    by_chunk = chunks.groupBy("chunk").cogroup(union_all(costs).groupBy("chunk"))
+    return by_chunk.applyInArrow(with_scores, f"doc_id long, text string, mixed {_SCORES}")
+
+
+def _learn_to_mix(
+    waves: list[DataFrame], n_streams: int, tables: DataFrame, layout: Layout, store: Store
+) -> np.ndarray:
+    """The summary of all streams' mixers. In every wave, a mixer goes on from where the one before left it."""
+
+    def learn(stream: pa.Table, found: pa.Table) -> pa.Table:
         mixer = Mixer()
-        for chunk, rows in enumerate(stream.sort_by("chunk")["rows"]):
-            unbiased, spelled = unpack(rows, found.filter(pc.equal(found["chunk"], chunk)), speller)
+        for state in stream["mixer"].drop_null():
+            mixer = _restored(state)
+        chunks = stream.filter(stream["chunk"].is_valid()).sort_by("chunk")
+        for chunk, rows in zip(chunks["chunk"], chunks["rows"], strict=True):
+            unbiased, spelled = unpack(rows, found.filter(pc.equal(found["chunk"], chunk)), layout)
             while spelled:
                 for nibbles in spelled.pop(0)[1]:
                     mixer.learn(unbiased, nibbles)
-        return pa.table({"summary": [mixer.summary().tobytes()]})
+        return pa.table({"stream": stream["stream"][:1], "mixer": [pickle.dumps(vars(mixer))]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum(np.frombuffer(summary.as_py()) for batch in batches for summary in batch["summary"])
+        return sum(_restored(state).summary() for batch in batches for state in batch["mixer"])
+
+    def by_stream(frame: DataFrame) -> GroupedData:
+        # A wave waits for its slowest task, so no two streams may share one.
+        return frame.repartitionById(n_streams, "stream").groupBy("stream")
+
+    mixers = small_frame(tables.sparkSession, [], _MIXERS)
+    for wave in waves:
+        answers = by_stream(look_up(wave, tables, layout, leave_out=True))
+        mixers = store(by_stream(union_all([wave, mixers])).cogroup(answers).applyInArrow(learn, _MIXERS))
+    return sum_over_tasks(mixers, merge, Mixer.SUMMARY_SIZE)
 
-    mixers = answered("counted", "stream").applyInArrow(learn_to_mix, "summary binary")
-    summary = sum_over_tasks(mixers, merge, Mixer.SUMMARY_SIZE)
+
+def _restored(state: pa.Scalar) -> Mixer:
+    mixer = Mixer()
+    vars(mixer).update(pickle.loads(state.as_py()))
+    return mixer
+
+
+def _measure_chunks(chunks: DataFrame, tables: DataFrame, layout: Layout, summary: np.ndarray) -> DataFrame:
+    """Per ``chunk``, the ``bits`` and ``n_bytes`` of its texts."""
 
     def measure(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        predictors, spelled = unpack(chunk["rows"][0], found, speller)
+        predictors, spelled = unpack(chunk["rows"][0], found, layout)
         model = ContextModel(predictors, summary)
-        return pa.Table.from_batches(
-            portion.append_column("mixed", _scores(*model.measure_spelled(batches, len(portion))))
-            for portion, batches in spelled
-        )
+        measured = [model.measure_spelled(batches, len(portion)) for portion, batches in spelled]
+        bits, n_bytes = map(np.concatenate, zip(*measured, strict=True))
+        return pa.table({"chunk": chunk["chunk"], "bits": [bits], "n_bytes": [n_bytes]})
 
-    columns = f"doc_id long, text string, mixed {_SCORES}"
-    return answered("not counted", "stream", "chunk").applyInArrow(measure, columns)
+    answered = chunks.groupBy("chunk").cogroup(look_up(chunks, tables, layout).groupBy("chunk"))
+    return answered.applyInArrow(measure, "chunk long, bits array<double>, n_bytes array<long>")
 
 
 def _streams(training: DataFrame, byte_counts: np.ndarray, stream_bytes: int) -> DataFrame:
     shuffled = training.select(F.xxhash64(record()).alias("draw"), whole_text())
-    return shuffled.repartition(1 + int(byte_counts.sum()) // stream_bytes, "draw").sortWithinPartitions("draw")
+    return shuffled.repartition(_n_streams(int(byte_counts.sum()), stream_bytes), "draw").sortWithinPartitions("draw")
+
+
+def _n_streams(n_bytes: int, stream_bytes: int) -> int:
+    return 1 + n_bytes // stream_bytes
 
 
 def _scores(bits: np.ndarray, n_bytes: np.ndarray) -> pa.Array:

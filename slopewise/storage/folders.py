@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slopewise.plans.execution import session_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 #: A function that computes a frame once and returns it without its lineage.
 Store = Callable[[DataFrame], DataFrame]
@@ -52,6 +53,24 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda frame: _store(frame, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def bucketed_table(spark: SparkSession, parts: Iterable[DataFrame], key: str, n_buckets: int) -> Iterator[DataFrame]:
+    """The rows of one or more frames while the block runs, stored so that grouping by ``key`` needs no shuffle.
+
+    The frames are computed one after the other, and the shuffle files of each are freed before the next.
+    """
+    name = f"slopewise_scratch_{uuid.uuid4().hex}"
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with scratch_folder(spark) as folder:
+        try:
+            for part in parts:
+                with session_setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+                    part.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", "append", path=folder)
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it stays until the application ends.
 
@@ -67,7 +86,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def _store(frame: DataFrame, folder: str) -> DataFrame:
     """Write a frame and read it back. Nothing needs its shuffle files after that, so they are freed at once."""
     spark = frame.sparkSession
-    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with session_setting(spark, _FREE_SHUFFLES_SETTING, "true"):
         frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

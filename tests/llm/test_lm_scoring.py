@@ -4,6 +4,7 @@ import math
 import random
 import string
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from slopewise.llm import lm_scoring
 from slopewise.llm.context_mixing import ORDERS, ContextModel, Mixer, Nibbles, _context_hashes, byte_stream
 from slopewise.llm.lm_scoring import score_with_language_model, train_context_model
+from slopewise.llm.support.integers import distinct_places, pack_sorted, unpack_sorted
 from slopewise.llm.word_counts import unigram_scores
-from slopewise.storage.folders import scratch_tables
+from slopewise.storage.folders import scratch_tables, shared_folder
 from tests.llm.corpora import awkward, frame_of, prose, words_of
 from tests.support.compare import assert_same_rows
 
@@ -128,6 +130,39 @@ def test_distributed_tables_score_as_tables_of_their_size_in_memory(spark, train
         assert_same_rows(scores.select("doc_id", "mixed.*").collect(), expected)
 
 
+def test_lookups_go_in_waves_and_their_answers_are_not_kept(spark, monkeypatch):
+    rng, look_up = random.Random(20), lm_scoring.look_up
+    documents = [(key, prose(rng, 400)) for key in range(240)]
+    docs, n_bytes = frame_of(spark, documents).repartition(24), sum(len(text) for _, text in documents)
+    waves, tables_before = [], spark.catalog.listTables()
+
+    def weighed(chunks, *arguments, **options):
+        waves.append(chunks.agg(F.sum("size")).first()[0])
+        return look_up(chunks, *arguments, **options)
+
+    def stored_bytes():
+        return sum(file.stat().st_size for file in Path(shared_folder(spark)).rglob("*.parquet"))
+
+    monkeypatch.setattr(lm_scoring, "look_up", weighed)
+    with scratch_tables(spark) as store:
+        before = stored_bytes()
+        scores = lm_scoring._measure_distributed(docs, docs.where("doc_id < 40"), store, chunk_bytes=n_bytes // 20)
+        assert max(waves) < 0.4 * n_bytes
+        assert stored_bytes() - before < n_bytes
+        assert scores.where("mixed.score < 0").count() == len(documents)
+    assert spark.catalog.listTables() == tables_before
+
+
+@pytest.mark.parametrize("bits", [1, 20, 52, 63])
+def test_integers_of_any_width_are_told_apart_and_survive_packing(bits):
+    rng = np.random.default_rng(bits)
+    values = rng.choice(rng.integers(0, 2**bits, 3_000), 10_000)
+    distinct, places = distinct_places(values)
+    assert distinct.tolist() == sorted(set(values.tolist()))
+    assert distinct[places].tolist() == values.tolist()
+    assert unpack_sorted(pack_sorted(distinct)).tolist() == distinct.tolist()
+
+
 @pytest.mark.parametrize("table_bits", [4, None])
 def test_empty_tables(spark, table_bits):
     nothing, one = frame_of(spark, []), frame_of(spark, [(1, "")])
