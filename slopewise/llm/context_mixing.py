@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from slopewise.llm.support.spans import bounds_of, is_space, lower_ascii, text_bytes
+from slopewise.llm.support.integers import first_copies
+from slopewise.llm.support.spans import bounds_of, is_space, lower_ascii, owners, text_bytes
 from slopewise.llm.support.tasks import portions
 
 #: The contexts are this many preceding bytes, then the word so far, and then that with the word before it.
@@ -52,6 +53,15 @@ class Nibbles(NamedTuple):
     opens_byte: np.ndarray
 
 
+class Coded(NamedTuple):
+    """A ``part`` of some bytes as ``nibbles``: the first of each, then those of the ``later`` bytes' ``codes``."""
+
+    part: slice
+    nibbles: np.ndarray
+    later: np.ndarray
+    codes: np.ndarray
+
+
 class Mixed(NamedTuple):
     """Some ``nibbles`` of one gate. Per bit: the contexts' ``inputs``, the mixed ``odds``, and its place in the map."""
 
@@ -79,33 +89,57 @@ class Speller:
 
     def spell(self, texts: pa.Array) -> Iterator[Nibbles]:
         """The nibbles of the texts, a mini-batch at a time."""
+        spelling = Spelling(self, texts)
+        return spelling.nibbles([spelling.cells(context) for context in range(N_CONTEXTS)])
+
+    def encode(self, symbols: np.ndarray, part: slice) -> Coded:
+        """A part of the bytes as a mini-batch."""
+        ranks = np.frombuffer(symbols[part].tobytes().translate(self.rank_of), np.uint8)
+        second = np.flatnonzero(ranks >= 14)
+        third = second[ranks[second] >= 30]
+        later, codes = np.append(second, third), np.append(ranks[second], ranks[third] + np.uint16(256))
+        nibbles = np.append(np.minimum(ranks, 14) + (ranks >= 30), self.later_nibbles.take(codes))
+        return Coded(part, nibbles, later.astype(np.min_scalar_type(len(ranks))), codes)
+
+
+class Spelling:
+    """Texts as mini-batches of nibbles. The cells are many times larger, and so are worked out a context at a time."""
+
+    def __init__(self, speller: Speller, texts: pa.Array) -> None:
+        self.speller, self.n_texts, self.runs = speller, len(texts), []
         stream = byte_stream(texts)
         bounds = np.append(0, np.flatnonzero(stream == _END) + 1)
         for rows in portions(bounds, BATCH_BYTES):
             edges = bounds[rows.start : rows.stop + 1]
             symbols = stream[edges[0] : edges[-1]]
-            text = np.repeat(np.arange(rows.start, rows.stop, dtype=np.int32), np.diff(edges))
-            previous, contexts = np.roll(symbols, 1), _context_hashes(symbols, edges - edges[0])
-            for start in range(0, len(symbols), 2 * BATCH_BYTES):
-                part = slice(start, start + 2 * BATCH_BYTES)
-                yield self._nibbles(symbols[part], contexts[:, part], text[part], previous[part])
-
-    def _nibbles(self, symbols: np.ndarray, contexts: np.ndarray, text: np.ndarray, previous: np.ndarray) -> Nibbles:
-        """The first nibbles of all bytes, then the second and third ones of those that have them."""
-        ranks = np.frombuffer(symbols.tobytes().translate(self.rank_of), np.uint8)
-        second = np.flatnonzero(ranks >= 14)
-        third = second[ranks[second] >= 30]
-        later, codes = np.append(second, third), np.append(ranks[second], ranks[third] + np.intp(256))
-        nibbles = np.append(np.minimum(ranks, 14) + (ranks >= 30), self.later_nibbles.take(codes))
-        cells, salts = np.empty((N_CONTEXTS, len(nibbles)), np.uint64), self.salts.take(codes)
-        for row, hashes in zip(cells, contexts, strict=True):
-            np.concatenate([hashes, hashes.take(later) ^ salts], out=row)
-            row *= _SPREAD
-            row >>= 64 - self.table_bits
-            row <<= 4
-            row += nibbles
-        cells, opens_byte = cells.view(np.int64), np.repeat([True, False], [len(symbols), len(later)])
-        return Nibbles(cells, np.append(text, text.take(later)), np.append(previous, previous.take(later)), opens_byte)
+            parts = (slice(start, start + 2 * BATCH_BYTES) for start in range(0, len(symbols), 2 * BATCH_BYTES))
+            self.runs.append((rows, symbols, edges - edges[0], [speller.encode(symbols, part) for part in parts]))
+
+    @property
+    def sizes(self) -> list[int]:
+        """The number of nibbles in each mini-batch."""
+        return [len(batch.nibbles) for *_, batches in self.runs for batch in batches]
+
+    def cells(self, context: int) -> Iterator[np.ndarray]:
+        """Per mini-batch, the cells of its nibbles in one context."""
+        for _, symbols, bounds, batches in self.runs:
+            (hashes,) = _context_hashes(symbols, bounds, [context])
+            for part, nibbles, later, codes in batches:
+                cells = np.concatenate([hashes[part], hashes[part].take(later) ^ self.speller.salts.take(codes)])
+                cells *= _SPREAD
+                cells >>= 64 - self.speller.table_bits
+                cells <<= 4
+                cells += nibbles
+                yield cells.view(np.int64)
+
+    def nibbles(self, cells: list[Iterator[np.ndarray]]) -> Iterator[Nibbles]:
+        """The mini-batches, each with the next ``cells`` of every context."""
+        for rows, symbols, bounds, batches in self.runs:
+            by_byte = np.repeat(np.arange(rows.start, rows.stop, dtype=np.int32), np.diff(bounds)), np.roll(symbols, 1)
+            for part, nibbles, later, _ in batches:
+                text, previous = (np.append(known[part], known[part].take(later)) for known in by_byte)
+                opens_byte = np.arange(len(nibbles)) < len(nibbles) - len(later)
+                yield Nibbles(np.stack([next(context) for context in cells]), text, previous, opens_byte)
 
 
 def byte_stream(texts: pa.Array) -> np.ndarray:
@@ -116,27 +150,38 @@ def byte_stream(texts: pa.Array) -> np.ndarray:
     return closed[(closed != _BLANK) | ~np.roll(is_space(closed), 1)]
 
 
-def _context_hashes(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _context_hashes(
+    stream: np.ndarray, bounds: np.ndarray, contexts: Iterable[int] = range(N_CONTEXTS)
+) -> Iterator[np.ndarray]:
     """Per context and byte, a polynomial hash of what precedes the byte in its own text."""
-    contexts, values = np.empty((N_CONTEXTS, len(stream)), np.uint64), stream + np.uint64(1)
-    recent = np.zeros_like(values)
-    for order in range(1, ORDERS[-1] + 1):
-        np.multiply(recent[:-1] + values[:-1], _BASE, out=recent[1:])
+    for context in contexts:
+        if context < len(ORDERS):
+            yield _hash_recent_bytes(stream, bounds, ORDERS[context])
+        else:
+            yield _hash_word_so_far(stream, with_word_before=context > len(ORDERS))
+
+
+def _hash_recent_bytes(stream: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
+    recent, values = np.zeros(len(stream), np.uint64), stream[:-1] + np.uint64(1)
+    for _ in range(order):
+        np.multiply(recent[:-1] + values, _BASE, out=recent[1:])
         recent[bounds[:-1]] = 0
-        if order in ORDERS:
-            contexts[ORDERS.index(order)] = recent
-
-    closes_word = is_space(stream)
-    words, word = np.append(0, np.flatnonzero(closes_word) + 1), bounds_of(closes_word[:-1])
-    starts = words[:-1]
-    powers = np.full(np.diff(words).max(), _BASE, np.uint64).cumprod()
-    terms = values * powers.take(np.arange(len(stream)) - starts.take(word))
-    through = terms.cumsum()
-    before = through - terms
-    word_before = np.roll(through[words[1:] - 1] - before[starts], 1) * (stream[starts - 1] != _END)
-    contexts[-2] = before - before[starts].take(word)
-    contexts[-1] = contexts[-2] + (word_before * _SPREAD).take(word)
-    return contexts
+    return recent
+
+
+def _hash_word_so_far(stream: np.ndarray, with_word_before: bool) -> np.ndarray:
+    words = np.append(0, np.flatnonzero(is_space(stream)) + 1)
+    starts, lengths = words[:-1], np.diff(words)
+    word, powers = owners(words), np.full(lengths.max(), _BASE, np.uint64).cumprod()
+    terms = powers.take(np.arange(len(stream)) - starts.take(word))
+    terms *= stream + np.uint64(1)
+    before = np.zeros(len(stream) + 1, np.uint64)
+    terms.cumsum(out=before[1:])
+    at_words = before.take(words)
+    origins = at_words[:-1]
+    if with_word_before:
+        origins = origins - np.roll(np.diff(at_words), 1) * (stream[starts - 1] != _END) * _SPREAD
+    return before[:-1] - origins.take(word)
 
 
 class Predictors:
@@ -200,8 +245,8 @@ class SparseCounts(NamedTuple):
     @classmethod
     def from_cells(cls, cells: np.ndarray, counts: np.ndarray) -> SparseCounts:
         """The table with the counts of sorted, distinct cells."""
-        firsts = np.flatnonzero(np.diff(cells >> 4, prepend=-1))
-        nibbles = np.bitwise_or.reduceat(np.uint16(1) << (cells & 15).astype(np.uint16), firsts)
+        firsts = np.flatnonzero(first_copies(cells >> 4))
+        nibbles = np.bitwise_or.reduceat(np.uint16(1) << (cells.astype(np.uint16) & 15), firsts)
         return cls(cells[firsts] >> 4, nibbles, counts)
 
     def predict(self, cells: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:

@@ -6,12 +6,15 @@ travels once per chunk, and both chunks and shards keep their size while their n
 
 Even when packed, the cells of a text and their answers are several times its size. They are therefore exchanged in
 waves, each of which is finished and cleared from the disks before the next one starts.
+
+Unpacked, they are some fifty times its size. A task therefore works on one context of one chunk at a time, and sorts
+cells where they lie.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,8 +25,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.context_mixing import N_CONTEXTS, Excerpt, Nibbles, SparseCounts, Speller
-from slopewise.llm.support.integers import distinct_places, pack_integers, pack_sorted, unpack_integers, unpack_sorted
+from slopewise.llm.context_mixing import N_CONTEXTS, Excerpt, Nibbles, SparseCounts, Speller, Spelling
+from slopewise.llm.support.integers import (
+    distinct_places,
+    first_copies,
+    joined,
+    pack_integers,
+    pack_sorted,
+    packed_length,
+    unpack_integers,
+    unpack_sorted,
+)
 from slopewise.llm.support.spans import bounds_of
 from slopewise.llm.support.tasks import text_portions
 from slopewise.storage.folders import bucketed_table
@@ -39,11 +51,11 @@ COUNTING_WAVES, LOOKUP_WAVES = 3, 8
 #: A small corpus gets only one wave for every so many chunks.
 CHUNKS_PER_WAVE = 8
 
-_CONTEXT_BITS = (N_CONTEXTS - 1).bit_length()
 _STREAM_BITS = 31
 _ADDRESS = "stream int, chunk long"
 
-Spelled = list[tuple[pa.RecordBatch, list[Nibbles]]]
+#: Per portion of a chunk, its number of texts and its mini-batches. These can be read once, and only in order.
+Spelled = list[tuple[int, Iterator[Nibbles]]]
 
 
 class Layout(NamedTuple):
@@ -63,20 +75,23 @@ class Layout(NamedTuple):
         """The number of shards."""
         return 1 << self.shard_bits
 
-    def deal(self, cells: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the contexts' sorted cells: their order by shard, their rising keys in it, and the shards' bounds."""
-        cell_bits = self.speller.table_bits + 4 - self.shard_bits
-        key_bits, low = cell_bits + _CONTEXT_BITS, (1 << cell_bits) - 1
-        keys = np.concatenate(
-            [some >> cell_bits << key_bits | context << cell_bits | some & low for context, some in enumerate(cells)]
-        )
-        order = np.argsort(keys, kind="stable")
-        keys = keys.take(order)
-        return order, keys & (1 << key_bits) - 1, np.searchsorted(keys, np.arange(self.n_shards + 1) << key_bits)
+    @property
+    def cell_bits(self) -> int:
+        """A shard has ``2 ** cell_bits`` cells of every context."""
+        return self.speller.table_bits + 4 - self.shard_bits
+
+    def deal(self, cells: np.ndarray) -> np.ndarray:
+        """The bounds of the shards among the sorted cells of a context."""
+        return np.searchsorted(cells, np.arange(self.n_shards + 1) << self.cell_bits)
+
+    def turn_into_keys(self, cells: np.ndarray, context: int) -> None:
+        """Overwrite cells with their keys, which rise through the contexts within every shard."""
+        cells &= (1 << self.cell_bits) - 1
+        cells |= context << self.cell_bits
 
     def first_cell(self, shard: int) -> int:
         """Where a shard begins in the table of every context."""
-        return shard << self.speller.table_bits + 4 - self.shard_bits
+        return shard << self.cell_bits
 
 
 def table_bits_for(n_bytes: int) -> int:
@@ -131,19 +146,16 @@ def look_up(chunks: DataFrame, tables: DataFrame, layout: Layout, leave_out: boo
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            found = [_count(cells)[0] for cells in _by_context(_spell(chunk["rows"][0], layout.speller))]
-            _, keys, bounds = layout.deal(found)
-            shards = np.flatnonzero(np.diff(bounds))
-            packed = [pack_sorted(keys[bounds[shard] : bounds[shard + 1]]) for shard in shards]
-            address = chunk.select(["stream", "chunk"]).take(np.zeros_like(shards))
-            yield address.append_column("shard", pa.array(shards)).append_column("keys", pa.array(packed))
+            asked = _questions(chunk["rows"][0], layout)
+            address = chunk.select(["stream", "chunk"]).take(np.zeros(len(asked), np.intp))
+            yield address.append_column("shard", asked["shard"]).append_column("keys", asked["keys"])
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, odds, familiarity = [unpack_sorted(some) for some in asked["keys"].to_pylist()], [], []
-        if keys:
-            cells, places = distinct_places(np.concatenate(keys))
+        odds, familiarity = [], []
+        if len(asked):
+            cells, places = _merge_keys(asked["keys"])
             all_odds, degrees = _read_shard(shard).predict(cells, leave_out)
-            for some in np.split(places, bounds_of([len(some) for some in keys])[1:-1]):
+            for some in places:
                 odds.append(pack_integers(all_odds.view(np.uint32).take(some)))
                 familiarity.append(pack_integers(degrees.take(some)))
         return (
@@ -159,48 +171,32 @@ def look_up(chunks: DataFrame, tables: DataFrame, layout: Layout, leave_out: boo
 
 def unpack(rows: pa.Scalar, answers: pa.Table, layout: Layout) -> tuple[Excerpt, Spelled]:
     """The part of the tables that a chunk's ``answers`` hold, and its portions with nibbles that point into it."""
-    spelled, found = _spell(rows, layout.speller), []
-    blocks = [nibbles.cells for _, batches in spelled for nibbles in batches]
-    edges = bounds_of([block.shape[1] for block in blocks])[1:-1]
-    for context, cells in enumerate(_by_context(spelled)):
-        distinct, places = distinct_places(cells)
-        found.append(distinct)
-        for block, some in zip(blocks, np.split(places, edges), strict=True):
-            block[context] = some
+    spellings, answers = _spell(rows, layout.speller), answers.sort_by("shard")
+    sizes, bounds, places = [size for spelling in spellings for size in spelling.sizes], [], []
+    for context in range(N_CONTEXTS):
+        cells, found = distinct_places(joined(_cells(spellings, context), sum(sizes)), overwrite=True)
+        bounds.append(layout.deal(cells))
+        places.append(iter(np.split(found, bounds_of(sizes)[1:-1])))
+        del cells
 
-    order, answers = layout.deal(found)[0], answers.sort_by("shard")
+    # The answers go by shard, and within a shard by context.
+    edges = bounds_of(np.diff(bounds).T.ravel())
 
     def by_context(name: str, data_type: type) -> list[np.ndarray]:
-        values = np.empty(len(order), data_type)
-        values[order] = np.concatenate([unpack_integers(some, data_type) for some in answers[name].to_pylist()])
-        return np.split(values, bounds_of([len(some) for some in found])[1:-1])
+        values = joined((unpack_integers(some.as_py(), data_type) for some in answers[name]), edges[-1], data_type)
+        parts = np.split(values, edges[1:-1])
+        return [np.concatenate(parts[context::N_CONTEXTS]) for context in range(N_CONTEXTS)]
 
-    return Excerpt(by_context("odds", np.int32), by_context("familiarity", np.uint8)), spelled
+    excerpt = Excerpt(by_context("odds", np.int32), by_context("familiarity", np.uint8))
+    return excerpt, [(spelling.n_texts, spelling.nibbles(places)) for spelling in spellings]
 
 
 def _count_shards(chunks: DataFrame, layout: Layout, shards: range) -> DataFrame:
-    first, end = layout.first_cell(shards.start), layout.first_cell(shards.stop)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (rows for batch in batches for rows in batch["rows"]):
-            contexts = _by_context(_spell(rows, layout.speller))
-            found = [_count(cells.compress((first <= cells) & (cells < end))) for cells in contexts]
-            order, keys, bounds = layout.deal([cells for cells, _ in found])
-            counts = np.concatenate([times for _, times in found]).take(order)
-            filled = np.flatnonzero(np.diff(bounds))
-            parts = [slice(bounds[shard], bounds[shard + 1]) for shard in filled]
-            yield pa.record_batch(
-                {
-                    "shard": filled,
-                    "keys": pa.array([pack_sorted(keys[part]) for part in parts], pa.binary()),
-                    "counts": pa.array([pack_integers(counts[part]) for part in parts], pa.binary()),
-                }
-            )
+        return (_count_chunk(rows, layout, shards) for batch in batches for rows in batch["rows"])
 
     def add(sent: pa.Table) -> pa.Table:
-        cells, places = distinct_places(np.concatenate([unpack_sorted(some) for some in sent["keys"].to_pylist()]))
-        counts = np.concatenate([unpack_integers(some) for some in sent["counts"].to_pylist()])
-        table = SparseCounts.from_cells(cells, np.bincount(places, counts).astype(np.int64))
+        table = SparseCounts.from_cells(*_add_counts(sent))
         packed = [pack_sorted(table.buckets)], [pack_integers(table.nibbles)], [pack_integers(table.counts)]
         return pa.table([sent["shard"][:1], *packed], ["shard", *SparseCounts._fields])
 
@@ -208,6 +204,71 @@ def _count_shards(chunks: DataFrame, layout: Layout, shards: range) -> DataFrame
     return partial.groupBy("shard").applyInArrow(add, "shard long, buckets binary, nibbles binary, counts binary")
 
 
+def _count_chunk(rows: pa.Scalar, layout: Layout, shards: range) -> pa.RecordBatch:
+    """Per ``shard`` among the given ones, the ``keys`` of a chunk's cells there and their ``counts``."""
+    spellings = _spell(rows, layout.speller)
+
+    def count(context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, bounds, is_first = _distinct_keys(spellings, context, layout, shards)
+        return keys, bounds, np.diff(np.flatnonzero(np.append(is_first, True))).astype(np.uint32)
+
+    keys, bounds, counts = zip(*map(count, range(N_CONTEXTS)), strict=True)
+    filled, packed_keys = _pack_by_shard(keys, bounds, pack_sorted)
+    _, packed_counts = _pack_by_shard(counts, bounds, pack_integers)
+    return pa.record_batch({"shard": filled, "keys": packed_keys, "counts": packed_counts})
+
+
+def _questions(rows: pa.Scalar, layout: Layout) -> pa.RecordBatch:
+    """Per ``shard``, the ``keys`` of a chunk's cells there."""
+    spellings, shards = _spell(rows, layout.speller), range(layout.n_shards)
+    found = [_distinct_keys(spellings, context, layout, shards)[:2] for context in range(N_CONTEXTS)]
+    filled, packed_keys = _pack_by_shard(*zip(*found, strict=True), pack_sorted)
+    return pa.record_batch({"shard": filled, "keys": packed_keys})
+
+
+def _distinct_keys(
+    spellings: list[Spelling], context: int, layout: Layout, shards: range
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a context's cells in some shards: their keys, the shards' bounds, and which sorted cells are first copies."""
+    parts = _cells(spellings, context)
+    if len(shards) < layout.n_shards:
+        first, end = layout.first_cell(shards.start), layout.first_cell(shards.stop)
+        parts = (some.compress((first <= some) & (some < end)) for some in parts)
+    cells = joined(parts, sum(sum(spelling.sizes) for spelling in spellings))
+    cells.sort()
+    is_first = first_copies(cells)
+    keys = cells[is_first]
+    bounds = layout.deal(keys)
+    layout.turn_into_keys(keys, context)
+    return keys, bounds, is_first
+
+
+def _pack_by_shard(
+    values: Sequence[np.ndarray], bounds: Sequence[np.ndarray], pack: Callable[[np.ndarray], bytes]
+) -> tuple[np.ndarray, pa.Array]:
+    """The shards that have values in any context, and for each of them those of all contexts, packed."""
+    filled, contexts = np.flatnonzero(np.diff(bounds).any(axis=0)), list(zip(values, bounds, strict=True))
+    parts = ([some[edges[shard] : edges[shard + 1]] for some, edges in contexts] for shard in filled)
+    return filled, pa.array([pack(np.concatenate(part)) for part in parts], pa.binary())
+
+
+def _add_counts(sent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys that the chunks have sent to a shard, and their total counts."""
+    keys, places = _merge_keys(sent["keys"])
+    totals = np.zeros(len(keys), np.int64)
+    for some, counts in zip(places, sent["counts"], strict=True):
+        totals[some] += unpack_integers(counts.as_py())
+    return keys, totals
+
+
+def _merge_keys(packed: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys of several packed lists, and for each list the places of its keys among them."""
+    bounds = bounds_of([packed_length(some.as_buffer()) for some in packed])
+    keys = joined((unpack_sorted(some.as_py()) for some in packed), bounds[-1])
+    distinct, places = distinct_places(keys, overwrite=True)
+    return distinct.copy(), np.split(places, bounds[1:-1])
+
+
 def _read_shard(shard: pa.Table) -> SparseCounts:
     """The counts in a shard's row. A shard without counts has no row."""
     if not len(shard):
@@ -216,15 +277,9 @@ def _read_shard(shard: pa.Table) -> SparseCounts:
     return SparseCounts(unpack_sorted(buckets), unpack_integers(nibbles, np.uint16), unpack_integers(counts))
 
 
-def _spell(rows: pa.Scalar, speller: Speller) -> Spelled:
-    return [(portion, list(speller.spell(portion["text"]))) for portion in pa.ipc.open_stream(rows.as_py())]
-
-
-def _by_context(spelled: Spelled) -> Iterator[np.ndarray]:
-    """The cells of all nibbles, for one context after the other."""
-    blocks = [nibbles.cells for _, batches in spelled for nibbles in batches]
-    return (np.concatenate([block[context] for block in blocks]) for context in range(N_CONTEXTS))
+def _spell(rows: pa.Scalar, speller: Speller) -> list[Spelling]:
+    return [Spelling(speller, portion["text"]) for portion in pa.ipc.open_stream(rows.as_py())]
 
 
-def _count(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(cells, return_counts=True)
+def _cells(spellings: list[Spelling], context: int) -> Iterator[np.ndarray]:
+    return (cells for spelling in spellings for cells in spelling.cells(context))

@@ -59,7 +59,8 @@ def score_with_language_model(docs: DataFrame, training: DataFrame, table_bits:
     """
     with scratch_tables(docs.sparkSession) as store:
         if table_bits is None:
-            docs, mixed = _measure_distributed(docs, training, store), F.col("mixed")
+            # Stored, because two Python steps in one task double the workers that an executor keeps from then on.
+            docs, mixed = store(_measure_distributed(docs, training, store)), F.col("mixed")
         else:
             model = broadcast(docs.sparkSession, train_context_model(training, table_bits))
             mixed = per_text(lambda texts: _scores(*model.value.measure(texts)), _SCORES).alias("mixed")
@@ -136,10 +137,7 @@ def _learn_to_mix(
             mixer = _restored(state)
         chunks = stream.filter(stream["chunk"].is_valid()).sort_by("chunk")
         for chunk, rows in zip(chunks["chunk"], chunks["rows"], strict=True):
-            unbiased, spelled = unpack(rows, found.filter(pc.equal(found["chunk"], chunk)), layout)
-            while spelled:
-                for nibbles in spelled.pop(0)[1]:
-                    mixer.learn(unbiased, nibbles)
+            _learn_chunk(mixer, rows, found.filter(pc.equal(found["chunk"], chunk)), layout)
         return pa.table({"stream": stream["stream"][:1], "mixer": [pickle.dumps(vars(mixer))]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -156,6 +154,13 @@ def _learn_to_mix(
     return sum_over_tasks(mixers, merge, Mixer.SUMMARY_SIZE)
 
 
+def _learn_chunk(mixer: Mixer, rows: pa.Scalar, answers: pa.Table, layout: Layout) -> None:
+    unbiased, spelled = unpack(rows, answers, layout)
+    for _, batches in spelled:
+        for nibbles in batches:
+            mixer.learn(unbiased, nibbles)
+
+
 def _restored(state: pa.Scalar) -> Mixer:
     mixer = Mixer()
     vars(mixer).update(pickle.loads(state.as_py()))
@@ -168,7 +173,7 @@ def _measure_chunks(chunks: DataFrame, tables: DataFrame, layout: Layout, summar
     def measure(chunk: pa.Table, found: pa.Table) -> pa.Table:
         predictors, spelled = unpack(chunk["rows"][0], found, layout)
         model = ContextModel(predictors, summary)
-        measured = [model.measure_spelled(batches, len(portion)) for portion, batches in spelled]
+        measured = [model.measure_spelled(batches, n_texts) for n_texts, batches in spelled]
         bits, n_bytes = map(np.concatenate, zip(*measured, strict=True))
         return pa.table({"chunk": chunk["chunk"], "bits": [bits], "n_bytes": [n_bytes]})
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 
 #: The number of values, and how many bytes of each are kept.
 _HEADER = "<IB"
+#: Long arrays are worked on in blocks of this many values, so that no step needs a second array of their size.
+_BLOCK = 1 << 15
 
 
 def pack_integers(values: np.ndarray) -> bytes:
@@ -28,6 +31,11 @@ def unpack_integers(packed: bytes, data_type: type = np.int64) -> np.ndarray:
     return values
 
 
+def packed_length(packed: bytes) -> int:
+    """How many values were packed."""
+    return struct.unpack_from(_HEADER, packed)[0]
+
+
 def pack_sorted(values: np.ndarray) -> bytes:
     """Rising values as the packed gaps between them."""
     gaps = values.copy()
@@ -41,21 +49,49 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(gaps, out=gaps)
 
 
-def distinct_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``np.unique(values, return_inverse=True)`` for one or more 64-bit integers.
+def joined(parts: Iterable[np.ndarray], most: int, data_type: type = np.int64) -> np.ndarray:
+    """``np.concatenate`` for parts with at ``most`` so many values in all, which holds only one part at a time."""
+    values, end = np.empty(most, data_type), 0
+    for part in parts:
+        values[end : end + len(part)] = part
+        end += len(part)
+    return values[:end]
+
+
+def first_copies(ordered: np.ndarray, previous: int = -1) -> np.ndarray:
+    """Which of the sorted values differ from the one before them."""
+    return np.concatenate([ordered[:1] != previous, ordered[1:] != ordered[:-1]])
+
+
+def distinct_places(values: np.ndarray, overwrite: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique(values, return_inverse=True)`` for one or more 64-bit integers, which it may ``overwrite``.
 
     Sorting values with their places in the low bits is several times faster than sorting places by their values.
     The high bits that this pushes out are sorted in a second pass.
     """
     place_bits = len(values).bit_length()
-    order = values << place_bits
-    order |= np.arange(len(values))
-    order.view(np.uint64).sort()
-    order &= (1 << place_bits) - 1
-    if highest := int(values.max()) >> 64 - place_bits:
-        high = (values >> 64 - place_bits).astype(np.min_scalar_type(highest))
-        order = order.take(np.argsort(high.take(order), kind="stable"))
-    ordered, places = values.take(order), np.empty(len(values), np.int32)
-    is_new = np.append(True, ordered[1:] != ordered[:-1])
-    places[order] = is_new.cumsum(dtype=np.int32) - 1
-    return ordered.compress(is_new), places
+    value_bits, place_mask = 64 - place_bits, (1 << place_bits) - 1
+    blocks = [slice(start, min(start + _BLOCK, len(values))) for start in range(0, len(values), _BLOCK)]
+    if highest := int(values.max()) >> value_bits:
+        high = joined((values[block] >> value_bits for block in blocks), len(values), np.min_scalar_type(highest))
+    tagged = (values if overwrite else values.copy()).view(np.uint64)
+    for block in blocks:
+        tagged[block] <<= place_bits
+        tagged[block] |= np.arange(block.start, block.stop, dtype=np.uint64)
+    tagged.sort()
+    if highest:
+        high = joined((high[tagged[block] & place_mask] for block in blocks), len(values), high.dtype)
+        by_high = np.argsort(high, kind="stable")
+        tagged[:], high = tagged.take(by_high), high.take(by_high)
+
+    distinct, places, n_distinct, last = tagged.view(np.int64), np.empty(len(values), np.int32), 0, -1
+    for block in blocks:
+        ordered = (tagged[block] >> place_bits).view(np.int64)
+        if highest:
+            ordered |= high[block].astype(np.int64) << value_bits
+        is_new = first_copies(ordered, last)
+        places[(tagged[block] & place_mask).view(np.int64)] = is_new.cumsum(dtype=np.int32) + (n_distinct - 1)
+        new, last = ordered.compress(is_new), ordered[-1]
+        distinct[n_distinct : n_distinct + len(new)] = new
+        n_distinct += len(new)
+    return distinct[:n_distinct], places

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 import string
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -12,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slopewise.llm import lm_scoring
-from slopewise.llm.context_mixing import ORDERS, ContextModel, Mixer, Nibbles, _context_hashes, byte_stream
+from slopewise.llm.context_mixing import ORDERS, ContextModel, Mixer, Nibbles, Speller, _context_hashes, byte_stream
+from slopewise.llm.context_tables import Layout, bundle, counted_tables, look_up, unpack
 from slopewise.llm.lm_scoring import score_with_language_model, train_context_model
 from slopewise.llm.support.integers import distinct_places, pack_sorted, unpack_sorted
 from slopewise.llm.word_counts import unigram_scores
@@ -40,6 +42,14 @@ def chained(rng, n_words):
     return " ".join(words)
 
 
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     rng = random.Random(10)
@@ -153,6 +163,57 @@ def test_lookups_go_in_waves_and_their_answers_are_not_kept(spark, monkeypatch):
     assert spark.catalog.listTables() == tables_before
 
 
+def test_no_step_holds_the_cells_of_all_contexts_of_a_chunk(spark, monkeypatch):
+    rng = random.Random(21)
+    texts = [prose(rng, 400) for _ in range(500)]
+    stream = byte_stream(pa.array(texts))
+    layout = Layout(Speller(np.bincount(stream, minlength=256), table_bits=36), shard_bits=3)
+    all_cells = sum(nibbles.cells.nbytes for nibbles in layout.speller.spell(pa.array(texts)))
+    docs = frame_of(spark, list(enumerate(texts))).select("text").repartition(1)
+    map_in_arrow = type(docs).mapInArrow
+
+    def bounded(frame, work, schema):
+        def run(batches):
+            tracemalloc.start()
+            try:
+                yield from work(batches)
+                assert tracemalloc.get_traced_memory()[1] < all_cells
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(frame, run, schema)
+
+    with scratch_tables(spark) as store:
+        chunks = store(bundle(docs))
+        (rows,) = chunks.toArrow()["rows"]
+        monkeypatch.setattr(type(docs), "mapInArrow", bounded)
+        with counted_tables(chunks, layout, n_waves=1) as tables:
+            answers = look_up(chunks, tables, layout).toArrow()
+    assert with_peak_bytes(lambda: unpack(rows, answers, layout))[1] < all_cells
+
+
+def test_the_word_lookup_shares_no_task_with_another_python_step(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lm_scoring, "unigram_scores", lambda docs, *_: docs.explain() or docs)
+    docs = frame_of(spark, [(1, "one short text")])
+    score_with_language_model(docs, docs)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan
+    assert "InArrow" not in plan
+
+
+def test_distinct_integers_are_found_with_one_copy_of_them():
+    values = np.random.default_rng(22).integers(0, 2**40, 1_000_000)
+    assert with_peak_bytes(lambda: distinct_places(values))[1] < 2 * values.nbytes
+
+
+@pytest.mark.parametrize("bits", [1, 20, 52, 63])
+def test_long_runs_of_equal_integers_stay_together_when_sorted_in_place(bits):
+    rng = np.random.default_rng(bits)
+    values = rng.choice(rng.integers(0, 2**bits, 300), 200_000)
+    found = distinct_places(values.copy(), overwrite=True)
+    np.testing.assert_equal(found, np.unique(values, return_inverse=True))
+
+
 @pytest.mark.parametrize("bits", [1, 20, 52, 63])
 def test_integers_of_any_width_are_told_apart_and_survive_packing(bits):
     rng = np.random.default_rng(bits)

@@ -68,7 +68,8 @@ def test_a_stage_frees_what_earlier_jobs_left_and_reads_through_spark(spark, tmp
     leftover = jvm.java.lang.Object()
     watched = jvm.java.lang.ref.WeakReference(leftover)
     jvm.java.lang.System.gc()
-    spark.sparkContext._gateway.detach(leftover)
+    # Released at once: a detached object waits in a queue, and can still be there when the stage begins.
+    leftover._gateway_client.garbage_collect_object(leftover._target_id, enqueue=False)
     result = dict(corpus_pipeline.STAGES)[name](spark, read_documents(spark, folder), folder)
     assert watched.refersTo(None)
     assert [row.doc_id for row in result.collect()] == [1]
