@@ -16,10 +16,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from slopewise.llm.support.integers import first_copies
-from slopewise.llm.support.spans import bounds_of, is_space, lower_ascii, owners, text_bytes
+from slopewise.llm.support.integers import find_sorted, first_copies, gather
+from slopewise.llm.support.spans import bounds_of, is_space, lower_ascii, text_bytes
 from slopewise.llm.support.tasks import portions
 
 #: The contexts are this many preceding bytes, then the word so far, and then that with the word before it.
@@ -54,9 +53,11 @@ class Nibbles(NamedTuple):
 
 
 class Coded(NamedTuple):
-    """A ``part`` of some bytes as ``nibbles``: the first of each, then those of the ``later`` bytes' ``codes``."""
+    """Some bytes as ``nibbles``: the first of each, then those of the ``later`` bytes' ``codes``.
+
+    All second nibbles come before all third ones, whose codes are 256 or more.
+    """
 
-    part: slice
     nibbles: np.ndarray
     later: np.ndarray
     codes: np.ndarray
@@ -84,62 +85,65 @@ class Speller:
         self.rank_of = np.argsort(np.argsort(-byte_counts, kind="stable")).astype(np.uint8).tobytes()
         rank = np.arange(256, dtype=np.uint64)
         codes = np.where(rank < 30, 0xE00 + ((rank - 14) << 4), 0xF00 + rank)
-        self.later_nibbles = np.array([codes >> 4 & 15, codes & 15], np.uint8)
-        self.salts = np.array([codes >> 8, codes >> 4]) * 0x94D049BB133111EB
+        self.later_nibbles = np.append(codes >> 4 & 15, codes & 15).astype(np.uint8)
+        self.salts = np.append(codes >> 8, codes >> 4) * 0x94D049BB133111EB
 
     def spell(self, texts: pa.Array) -> Iterator[Nibbles]:
         """The nibbles of the texts, a mini-batch at a time."""
-        spelling = Spelling(self, texts)
-        return spelling.nibbles([spelling.cells(context) for context in range(N_CONTEXTS)])
-
-    def encode(self, symbols: np.ndarray, part: slice) -> Coded:
-        """A part of the bytes as a mini-batch."""
-        ranks = np.frombuffer(symbols[part].tobytes().translate(self.rank_of), np.uint8)
-        second = np.flatnonzero(ranks >= 14)
-        third = second[ranks[second] >= 30]
-        later, codes = np.append(second, third), np.append(ranks[second], ranks[third] + np.uint16(256))
-        nibbles = np.append(np.minimum(ranks, 14) + (ranks >= 30), self.later_nibbles.take(codes))
-        return Coded(part, nibbles, later.astype(np.min_scalar_type(len(ranks))), codes)
+        stream = byte_stream(texts)
+        bounds = _text_bounds(stream)
+        for rows in portions(bounds, BATCH_BYTES):
+            run = Spelling(self, [stream[bounds[rows.start] : bounds[rows.stop]]])
+            cells = [self.cells(hashes, run.coded) for hashes in _context_hashes(run.stream, run.bounds)]
+            yield from run.nibbles(cells, first_text=rows.start)
+
+    def encode(self, symbols: np.ndarray) -> Coded:
+        """The nibbles of some bytes."""
+        ranks = np.frombuffer(symbols.tobytes().translate(self.rank_of), np.uint8)
+        second = np.flatnonzero(ranks >= 14).astype(np.uint32)
+        escaped = gather(ranks, second)
+        third = np.flatnonzero(escaped >= 30)
+        later, codes = np.append(second, second[third]), np.append(escaped, escaped[third] + np.uint16(256))
+        return Coded(np.append(ranks.clip(0, 14) + (ranks >= 30), gather(self.later_nibbles, codes)), later, codes)
+
+    def cells(self, hashes: np.ndarray, coded: Coded) -> np.ndarray:
+        """The cells of some bytes' nibbles in the context that has these hashes before the bytes."""
+        cells = np.concatenate([hashes, gather(hashes, coded.later) ^ gather(self.salts, coded.codes)])
+        for start in range(0, len(cells), BATCH_BYTES):
+            block = cells[start : start + BATCH_BYTES]
+            block *= _SPREAD
+            block >>= 64 - self.table_bits
+            block <<= 4
+            block += coded.nibbles[start : start + BATCH_BYTES]
+        return cells.view(np.int64)
 
 
 class Spelling:
-    """Texts as mini-batches of nibbles. The cells are many times larger, and so are worked out a context at a time."""
-
-    def __init__(self, speller: Speller, texts: pa.Array) -> None:
-        self.speller, self.n_texts, self.runs = speller, len(texts), []
-        stream = byte_stream(texts)
-        bounds = np.append(0, np.flatnonzero(stream == _END) + 1)
-        for rows in portions(bounds, BATCH_BYTES):
-            edges = bounds[rows.start : rows.stop + 1]
-            symbols = stream[edges[0] : edges[-1]]
-            parts = (slice(start, start + 2 * BATCH_BYTES) for start in range(0, len(symbols), 2 * BATCH_BYTES))
-            self.runs.append((rows, symbols, edges - edges[0], [speller.encode(symbols, part) for part in parts]))
-
-    @property
-    def sizes(self) -> list[int]:
-        """The number of nibbles in each mini-batch."""
-        return [len(batch.nibbles) for *_, batches in self.runs for batch in batches]
-
-    def cells(self, context: int) -> Iterator[np.ndarray]:
-        """Per mini-batch, the cells of its nibbles in one context."""
-        for _, symbols, bounds, batches in self.runs:
-            (hashes,) = _context_hashes(symbols, bounds, [context])
-            for part, nibbles, later, codes in batches:
-                cells = np.concatenate([hashes[part], hashes[part].take(later) ^ self.speller.salts.take(codes)])
-                cells *= _SPREAD
-                cells >>= 64 - self.speller.table_bits
-                cells <<= 4
-                cells += nibbles
-                yield cells.view(np.int64)
-
-    def nibbles(self, cells: list[Iterator[np.ndarray]]) -> Iterator[Nibbles]:
-        """The mini-batches, each with the next ``cells`` of every context."""
-        for rows, symbols, bounds, batches in self.runs:
-            by_byte = np.repeat(np.arange(rows.start, rows.stop, dtype=np.int32), np.diff(bounds)), np.roll(symbols, 1)
-            for part, nibbles, later, _ in batches:
-                text, previous = (np.append(known[part], known[part].take(later)) for known in by_byte)
-                opens_byte = np.arange(len(nibbles)) < len(nibbles) - len(later)
-                yield Nibbles(np.stack([next(context) for context in cells]), text, previous, opens_byte)
+    """The texts of some byte streams as nibbles. No mini-batch reaches from one stream into the next."""
+
+    def __init__(self, speller: Speller, streams: list[np.ndarray]) -> None:
+        self.speller, self.stream = speller, np.concatenate(streams)
+        self.bounds, self.coded = _text_bounds(self.stream), speller.encode(self.stream)
+        self.batch_bounds = bounds_of([size for stream in streams for size in _batch_sizes(stream)])
+
+    def nibbles(self, cells: list[np.ndarray], first_text: int = 0) -> Iterator[Nibbles]:
+        """The mini-batches, given the ``cells`` of all nibbles in every context."""
+        later, n_bytes = self.coded.later, len(self.stream)
+        second, third = np.split(later, [np.count_nonzero(self.coded.codes < 256)])
+        edges = [
+            self.batch_bounds,
+            n_bytes + np.searchsorted(second, self.batch_bounds),
+            n_bytes + len(second) + np.searchsorted(third, self.batch_bounds),
+        ]
+        numbers = np.arange(len(self.bounds) - 1, dtype=np.int32) + first_text
+        by_byte = numbers.repeat(np.diff(self.bounds)), np.roll(self.stream, 1)
+        for starts, stops in pairwise(np.transpose(edges).tolist()):
+            parts = list(map(slice, starts, stops))
+            again = np.concatenate([later[part.start - n_bytes : part.stop - n_bytes] for part in parts[1:]])
+            text, previous = (np.append(known[parts[0]], gather(known, again)) for known in by_byte)
+            own = np.concatenate([context[part] for context in cells for part in parts]).reshape(len(cells), -1)
+            opens_byte = np.append(np.ones(stops[0] - starts[0], bool), np.zeros(len(again), bool))
+            yield Nibbles(own, text, previous, opens_byte)
 
 
 def byte_stream(texts: pa.Array) -> np.ndarray:
@@ -150,15 +154,64 @@ def byte_stream(texts: pa.Array) -> np.ndarray:
     return closed[(closed != _BLANK) | ~np.roll(is_space(closed), 1)]
 
 
-def _context_hashes(
-    stream: np.ndarray, bounds: np.ndarray, contexts: Iterable[int] = range(N_CONTEXTS)
-) -> Iterator[np.ndarray]:
+def word_bounds(stream: np.ndarray) -> np.ndarray:
+    """The bounds of the words, each with the blank after it. An end mark is a word of its own."""
+    return np.append(0, np.flatnonzero(is_space(stream)) + 1)
+
+
+def byte_windows(stream: np.ndarray) -> np.ndarray:
+    """Every byte and those before it that the ``ORDERS`` look at, as one integer. Earlier bytes are lower in it."""
+    padded = np.append(np.full(7, _END, np.uint8), stream)
+    return (np.ndarray(len(stream), "<u8", padded, strides=(1,)) >> 8 * (7 - max(ORDERS))).view(np.int64)
+
+
+def hash_windows(windows: np.ndarray, order: int) -> np.ndarray:
+    """The hash of this order that the last byte of each of the :func:`byte_windows` has in its text."""
+    hashes, in_text = np.zeros(len(windows), np.uint64), np.ones(len(windows), bool)
+    for back in range(1, order + 1):
+        earlier = window_bytes(windows, back)
+        in_text &= earlier != _END
+        hashes += (earlier + np.uint16(1)) * in_text * np.uint64(pow(_BASE, back, 1 << 64))
+    return hashes
+
+
+def window_bytes(windows: np.ndarray, back: int = 0) -> np.ndarray:
+    """Of each of the :func:`byte_windows`, the byte that is so far ``back`` from its last."""
+    return (windows >> 8 * (max(ORDERS) - back)).astype(np.uint8)
+
+
+def hash_words(stream: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per byte, the hash of its word so far. Per word, what it adds to those of the next one as the word before."""
+    lengths = np.diff(words)
+    powers = np.full(lengths.max(), _BASE, np.uint64).cumprod()
+    before = np.zeros(len(stream) + 1, np.uint64)
+    before[1:] = gather(powers, np.arange(len(stream), dtype=np.int32) - words[:-1].astype(np.int32).repeat(lengths))
+    before[1:] *= stream + np.uint16(1)
+    at_words = before.cumsum(out=before).take(words)
+    before[:-1] -= at_words[:-1].repeat(lengths)
+    return before[:-1], np.diff(at_words) * (stream[words[1:] - 1] != _END) * _SPREAD
+
+
+def _text_bounds(stream: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(stream == _END) + 1)
+
+
+def _batch_sizes(stream: np.ndarray) -> Iterator[int]:
+    """The bytes of each mini-batch. It holds whole texts, unless they make it twice as large as it should be."""
+    bounds = _text_bounds(stream)
+    for rows in portions(bounds, BATCH_BYTES):
+        start, stop = bounds[rows.start], bounds[rows.stop]
+        yield from np.diff([*range(start, stop, 2 * BATCH_BYTES), stop])
+
+
+def _context_hashes(stream: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
     """Per context and byte, a polynomial hash of what precedes the byte in its own text."""
-    for context in contexts:
-        if context < len(ORDERS):
-            yield _hash_recent_bytes(stream, bounds, ORDERS[context])
-        else:
-            yield _hash_word_so_far(stream, with_word_before=context > len(ORDERS))
+    for order in ORDERS:
+        yield _hash_recent_bytes(stream, bounds, order)
+    words = word_bounds(stream)
+    so_far, passed_on = hash_words(stream, words)
+    yield so_far
+    yield so_far + np.roll(passed_on, 1).repeat(np.diff(words))
 
 
 def _hash_recent_bytes(stream: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
@@ -169,21 +222,6 @@ def _hash_recent_bytes(stream: np.ndarray, bounds: np.ndarray, order: int) -> np
     return recent
 
 
-def _hash_word_so_far(stream: np.ndarray, with_word_before: bool) -> np.ndarray:
-    words = np.append(0, np.flatnonzero(is_space(stream)) + 1)
-    starts, lengths = words[:-1], np.diff(words)
-    word, powers = owners(words), np.full(lengths.max(), _BASE, np.uint64).cumprod()
-    terms = powers.take(np.arange(len(stream)) - starts.take(word))
-    terms *= stream + np.uint64(1)
-    before = np.zeros(len(stream) + 1, np.uint64)
-    terms.cumsum(out=before[1:])
-    at_words = before.take(words)
-    origins = at_words[:-1]
-    if with_word_before:
-        origins = origins - np.roll(np.diff(at_words), 1) * (stream[starts - 1] != _END) * _SPREAD
-    return before[:-1] - origins.take(word)
-
-
 class Predictors:
     """The log odds that the contexts give to the bits of each nibble.
 
@@ -201,16 +239,14 @@ class Predictors:
         # A bucket says little about its context until it holds clearly more than the collisions that all buckets get.
         seen = np.maximum(buckets.sum(axis=1) - leave_out, 0).reshape(N_CONTEXTS, -1)
         above_noise = seen / (1 + np.median(seen, axis=1, keepdims=True))
-        self.familiarity = np.searchsorted(_DEGREE_BOUNDS, above_noise).astype(np.uint8)
+        self.familiarity = _degree(above_noise)
 
     def mix(self, nibbles: Nibbles, weights: np.ndarray) -> Iterator[Mixed]:
         """Weigh the predictions for the nibbles, in blocks that share a gate."""
-        gates = nibbles.opens_byte.astype(np.uint8)
-        for familiarity, cells in zip(self.familiarity[-2:], nibbles.cells[-2:], strict=True):
-            gates = gates * DEGREES + self._degrees(familiarity, cells)
+        looked_up, degrees = self._look_up(nibbles.cells)
+        gates = (nibbles.opens_byte.view(np.uint8) * DEGREES + degrees[0]) * DEGREES + degrees[1]
         order = np.argsort(gates, kind="stable")
-        pairs = zip(self.odds, nibbles.cells, strict=True)
-        looked_up = np.stack([_gather(odds, _gather(cells, order)) for odds, cells in pairs])
+        looked_up = looked_up.take(order, axis=1, mode="wrap")
 
         # The multiplication repeats a nibble's 16-bit number for each of its four bits.
         middles = (_MAP_MIDDLES.take(nibbles.previous_byte.take(order)) * 0x0001_0001_0001_0001).view(np.uint16)
@@ -221,55 +257,74 @@ class Predictors:
                 odds = _rounded(weights[gate] @ inputs)
                 yield Mixed(gate, order[start:stop], inputs, odds, middles[4 * start : 4 * stop] + odds.view(np.uint16))
 
-    def _degrees(self, familiarity: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        return _gather(familiarity, cells >> 4)
+    def _look_up(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of the cells in every context, and their familiarity in the two word contexts."""
+        odds, degrees = map(gather, self.odds, cells), map(gather, self.familiarity[-2:], cells[-2:] >> 4)
+        return np.stack(list(odds)), np.stack(list(degrees))
 
 
-class Excerpt(Predictors):
-    """Per context, what :class:`SparseCounts` predict for some cells. Nibbles name a cell by its place among these."""
+class Answered(Predictors):
+    """Predictors without tables, for nibbles that carry what :class:`SparseCounts` predict in place of their cells."""
 
-    def __init__(self, odds: list[np.ndarray], familiarity: list[np.ndarray]) -> None:
-        self.odds, self.familiarity = odds, familiarity
+    def __init__(self, speller: Speller) -> None:
+        self.speller = speller
 
-    def _degrees(self, familiarity: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        return _gather(familiarity, cells)
+    def _look_up(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return cells[:N_CONTEXTS], cells[N_CONTEXTS:].astype(np.uint8)
 
 
 class SparseCounts(NamedTuple):
-    """A mostly empty table: the rising ``buckets`` in use, their ``nibbles`` as bits, and those cells' ``counts``."""
+    """A mostly empty table: the rising ``buckets`` in use, their ``nibbles`` as bits, and those cells' ``counts``.
+
+    Most buckets are counted only once. They stand apart, as their rising ``lone`` cells.
+    """
 
     buckets: np.ndarray
     nibbles: np.ndarray
     counts: np.ndarray
+    lone: np.ndarray
 
     @classmethod
     def from_cells(cls, cells: np.ndarray, counts: np.ndarray) -> SparseCounts:
         """The table with the counts of sorted, distinct cells."""
-        firsts = np.flatnonzero(first_copies(cells >> 4))
-        nibbles = np.bitwise_or.reduceat(np.uint16(1) << (cells.astype(np.uint16) & 15), firsts)
-        return cls(cells[firsts] >> 4, nibbles, counts)
+        is_first = first_copies(cells >> 4)
+        is_lone = is_first & np.roll(is_first, -1) & (counts == 1)
+        others = np.flatnonzero(~is_lone)
+        shared, firsts = gather(cells, others), np.flatnonzero(is_first.take(others))
+        nibbles = np.bitwise_or.reduceat(np.uint16(1) << (shared.astype(np.uint16) & 15), firsts)
+        return cls(gather(shared, firsts) >> 4, nibbles, gather(counts, others), cells.compress(is_lone))
 
     def predict(self, cells: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The odds and familiarity of :class:`Predictors` for any cells, counted or not."""
-        odds, familiarity = np.zeros((len(cells), 4), np.int8), np.zeros(len(cells), np.uint8)
+        """The odds and familiarity of :class:`Predictors` for rising cells.
+
+        With ``leave_out``, the cells must be counted ones. A lone one is then as good as unseen, so none is needed.
+        """
+        odds, familiarity = np.zeros(len(cells), np.int32), np.zeros(len(cells), np.uint8)
         firsts, before = bounds_of(np.bitwise_count(self.nibbles)), bounds_of(self.counts)
-        for start in range(0, len(cells) if len(self.buckets) else 0, BLOCK_NIBBLES):
-            part = slice(start, start + BLOCK_NIBBLES)
-            bucket, nibble = cells[part] >> 4, (cells[part] & 15).astype(np.uint16)
-            place = np.searchsorted(self.buckets[:-1], bucket)
-            first, present = firsts.take(place), self.nibbles.take(place) * (self.buckets.take(place) == bucket)
-            low = before.take(first)
-            both = before.take(first + np.bitwise_count(present)) - low
-            familiarity[part] = np.searchsorted(_DEGREE_BOUNDS, both - leave_out)
+        buckets, nibbles = cells >> 4, cells.astype(np.uint16) & 15
+        found, places = find_sorted(self.buckets, buckets)
+        for start in range(0, len(found), 2 * BLOCK_NIBBLES):
+            part, place = (known[start : start + 2 * BLOCK_NIBBLES] for known in (found, places))
+            nibble, first, present = gather(nibbles, part), gather(firsts, place), gather(self.nibbles, place)
+            low, bits = gather(before, first), np.empty((len(part), 4), np.int8)
+            both = gather(before, first + np.bitwise_count(present)) - low
+            familiarity[part] = _degree(both - leave_out)
             # Each bit halves the nibbles that are left. Their counts start at ``low`` and add up to ``both``.
             for bit in range(4):
                 below_middle = (np.uint16(1) << ((nibble >> 3 - bit | 1) << 3 - bit)) - 1
-                zeros = before.take(first + np.bitwise_count(present & below_middle)) - low
+                zeros = gather(before, first + np.bitwise_count(present & below_middle)) - low
                 is_one = nibble >> 3 - bit & 1
                 side = zeros + is_one * (both - 2 * zeros)
-                odds[part, bit] = _log_odds(side, both - side, leave_out)
+                bits[:, bit] = _log_odds(side, both - side, leave_out)
                 low, both = low + is_one * zeros, side
-        return odds.view(np.int32)[:, 0], familiarity
+            odds[part] = bits.view(np.int32)[:, 0]
+        if not leave_out:
+            rest = np.flatnonzero(familiarity == 0)
+            found, places = find_sorted(self.lone >> 4, gather(buckets, rest))
+            part, by_nibbles = gather(rest, found), _bit_odds(np.eye(16), leave_out).view(np.int32).ravel()
+            odds[part] = gather(by_nibbles, (gather(self.lone, places) & 15) << 4 | gather(nibbles, part))
+            familiarity[part] = _degree(np.ones(1))
+        return odds, familiarity
 
 
 class Mixer:
@@ -329,8 +384,8 @@ class ContextModel:
         for nibbles in spelled:
             blocks = [(mixed.nibbles, mixed.map_cells) for mixed in self.predictors.mix(nibbles, self.weights)]
             order, map_cells = map(np.concatenate, zip(*blocks, strict=True))
-            costs = _gather(self.costs, map_cells).reshape(-1, 4) @ np.ones(4)
-            bits += np.bincount(_gather(nibbles.text, order), costs, n_texts)
+            costs = gather(self.costs, map_cells).reshape(-1, 4) @ np.ones(4)
+            bits += np.bincount(gather(nibbles.text, order), costs, n_texts)
             n_bytes += np.diff(np.searchsorted(nibbles.text[nibbles.opens_byte], np.arange(n_texts + 1)))
         return bits, n_bytes
 
@@ -353,6 +408,5 @@ def _rounded(steps: np.ndarray) -> np.ndarray:
     return np.rint(steps).astype(np.int16).clip(np.int16(-MOST_STEPS), np.int16(MOST_STEPS))
 
 
-def _gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """``table[places]``. Arrow's unchecked loop takes narrow indices and keeps twice as many reads in flight."""
-    return pc.take(pa.array(table), pa.array(places), boundscheck=False).to_numpy()
+def _degree(seen: np.ndarray) -> np.ndarray:
+    return sum((seen > bound).view(np.uint8) for bound in _DEGREE_BOUNDS)

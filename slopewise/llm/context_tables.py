@@ -8,7 +8,7 @@ Even when packed, the cells of a text and their answers are several times its si
 waves, each of which is finished and cleared from the disks before the next one starts.
 
 Unpacked, they are some fifty times its size. A task therefore works on one context of one chunk at a time, and sorts
-cells where they lie.
+cells where they lie. What a chunk repeats is worked out only once: see ``context_cells``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
+from functools import reduce
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +26,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.context_mixing import N_CONTEXTS, Excerpt, Nibbles, SparseCounts, Speller, Spelling
+from slopewise.llm.context_cells import placed_cells, tallied_cells
+from slopewise.llm.context_mixing import N_CONTEXTS, ORDERS, Nibbles, SparseCounts, Speller, Spelling, byte_stream
 from slopewise.llm.support.integers import (
+    count_distinct,
     distinct_places,
-    first_copies,
+    gather,
     joined,
     pack_integers,
     pack_sorted,
@@ -53,9 +56,7 @@ CHUNKS_PER_WAVE = 8
 
 _STREAM_BITS = 31
 _ADDRESS = "stream int, chunk long"
-
-#: Per portion of a chunk, its number of texts and its mini-batches. These can be read once, and only in order.
-Spelled = list[tuple[int, Iterator[Nibbles]]]
+_SHARDS = "shard long, buckets binary, nibbles binary, counts binary, lone binary"
 
 
 class Layout(NamedTuple):
@@ -156,8 +157,8 @@ def look_up(chunks: DataFrame, tables: DataFrame, layout: Layout, leave_out: boo
             cells, places = _merge_keys(asked["keys"])
             all_odds, degrees = _read_shard(shard).predict(cells, leave_out)
             for some in places:
-                odds.append(pack_integers(all_odds.view(np.uint32).take(some)))
-                familiarity.append(pack_integers(degrees.take(some)))
+                odds.append(pack_integers(gather(all_odds.view(np.uint32), some)))
+                familiarity.append(pack_integers(gather(degrees, some)))
         return (
             asked.drop_columns("keys")
             .append_column("odds", pa.array(odds, pa.binary()))
@@ -165,30 +166,34 @@ def look_up(chunks: DataFrame, tables: DataFrame, layout: Layout, leave_out: boo
         )
 
     questions = chunks.mapInArrow(ask, f"{_ADDRESS}, shard long, keys binary")
-    by_shard = questions.groupBy("shard").cogroup(tables.groupBy("shard"))
+    needed = tables.withColumn("lone", F.lit(pack_sorted(np.empty(0, np.int64)))) if leave_out else tables
+    by_shard = questions.groupBy("shard").cogroup(needed.groupBy("shard"))
     return by_shard.applyInArrow(answer, f"{_ADDRESS}, shard long, odds binary, familiarity binary")
 
 
-def unpack(rows: pa.Scalar, answers: pa.Table, layout: Layout) -> tuple[Excerpt, Spelled]:
-    """The part of the tables that a chunk's ``answers`` hold, and its portions with nibbles that point into it."""
-    spellings, answers = _spell(rows, layout.speller), answers.sort_by("shard")
-    sizes, bounds, places = [size for spelling in spellings for size in spelling.sizes], [], []
-    for context in range(N_CONTEXTS):
-        cells, found = distinct_places(joined(_cells(spellings, context), sum(sizes)), overwrite=True)
+def unpack(rows: pa.Scalar, answers: pa.Table, layout: Layout) -> tuple[Iterator[Nibbles], int]:
+    """A chunk's mini-batches with its ``answers`` in them, as ``Answered`` mixes them, and its number of texts."""
+    spelling, answers = _spell(rows, layout.speller), answers.sort_by("shard")
+    bounds, routes = [], []
+    for cells, sources in placed_cells(spelling):
+        cells, places = distinct_places(cells, overwrite=True)
         bounds.append(layout.deal(cells))
-        places.append(iter(np.split(found, bounds_of(sizes)[1:-1])))
-        del cells
+        routes.append([places] if sources is None else [places, sources])
+        del cells, places, sources
 
     # The answers go by shard, and within a shard by context.
     edges = bounds_of(np.diff(bounds).T.ravel())
 
     def by_context(name: str, data_type: type) -> list[np.ndarray]:
-        values = joined((unpack_integers(some.as_py(), data_type) for some in answers[name]), edges[-1], data_type)
+        values = joined((unpack_integers(some.as_buffer(), data_type) for some in answers[name]), edges[-1], data_type)
         parts = np.split(values, edges[1:-1])
         return [np.concatenate(parts[context::N_CONTEXTS]) for context in range(N_CONTEXTS)]
 
-    excerpt = Excerpt(by_context("odds", np.int32), by_context("familiarity", np.uint8))
-    return excerpt, [(spelling.n_texts, spelling.nibbles(places)) for spelling in spellings]
+    odds, familiarity = by_context("odds", np.int32), by_context("familiarity", np.uint8)
+    per_nibble = [reduce(gather, routes[context], familiarity[context]) for context in range(len(ORDERS), N_CONTEXTS)]
+    while routes:
+        per_nibble.insert(0, reduce(gather, routes.pop(), odds.pop()))
+    return spelling.nibbles(per_nibble), len(spelling.bounds) - 1
 
 
 def _count_shards(chunks: DataFrame, layout: Layout, shards: range) -> DataFrame:
@@ -196,23 +201,24 @@ def _count_shards(chunks: DataFrame, layout: Layout, shards: range) -> DataFrame
         return (_count_chunk(rows, layout, shards) for batch in batches for rows in batch["rows"])
 
     def add(sent: pa.Table) -> pa.Table:
-        table = SparseCounts.from_cells(*_add_counts(sent))
-        packed = [pack_sorted(table.buckets)], [pack_integers(table.nibbles)], [pack_integers(table.counts)]
-        return pa.table([sent["shard"][:1], *packed], ["shard", *SparseCounts._fields])
+        return _write_shard(SparseCounts.from_cells(*_add_counts(sent))).add_column(0, "shard", sent["shard"][:1])
 
     partial = chunks.mapInArrow(count, "shard long, keys binary, counts binary")
-    return partial.groupBy("shard").applyInArrow(add, "shard long, buckets binary, nibbles binary, counts binary")
+    return partial.groupBy("shard").applyInArrow(add, _SHARDS)
 
 
 def _count_chunk(rows: pa.Scalar, layout: Layout, shards: range) -> pa.RecordBatch:
     """Per ``shard`` among the given ones, the ``keys`` of a chunk's cells there and their ``counts``."""
-    spellings = _spell(rows, layout.speller)
+    first, end = layout.first_cell(shards.start), layout.first_cell(shards.stop)
 
-    def count(context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, bounds, is_first = _distinct_keys(spellings, context, layout, shards)
-        return keys, bounds, np.diff(np.flatnonzero(np.append(is_first, True))).astype(np.uint32)
+    def count(cells: np.ndarray, times: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        if len(shards) < layout.n_shards:
+            inside = np.flatnonzero((first <= cells) & (cells < end))
+            cells, times = cells[inside], None if times is None else times[inside]
+        return count_distinct(cells, times)
 
-    keys, bounds, counts = zip(*map(count, range(N_CONTEXTS)), strict=True)
+    keys, counts = zip(*starmap(count, tallied_cells(_spell(rows, layout.speller))), strict=True)
+    bounds = _deal_as_keys(keys, layout)
     filled, packed_keys = _pack_by_shard(keys, bounds, pack_sorted)
     _, packed_counts = _pack_by_shard(counts, bounds, pack_integers)
     return pa.record_batch({"shard": filled, "keys": packed_keys, "counts": packed_counts})
@@ -220,27 +226,17 @@ def _count_chunk(rows: pa.Scalar, layout: Layout, shards: range) -> pa.RecordBat
 
 def _questions(rows: pa.Scalar, layout: Layout) -> pa.RecordBatch:
     """Per ``shard``, the ``keys`` of a chunk's cells there."""
-    spellings, shards = _spell(rows, layout.speller), range(layout.n_shards)
-    found = [_distinct_keys(spellings, context, layout, shards)[:2] for context in range(N_CONTEXTS)]
-    filled, packed_keys = _pack_by_shard(*zip(*found, strict=True), pack_sorted)
+    keys = [count_distinct(cells)[0] for cells, _ in tallied_cells(_spell(rows, layout.speller))]
+    filled, packed_keys = _pack_by_shard(keys, _deal_as_keys(keys, layout), pack_sorted)
     return pa.record_batch({"shard": filled, "keys": packed_keys})
 
 
-def _distinct_keys(
-    spellings: list[Spelling], context: int, layout: Layout, shards: range
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For a context's cells in some shards: their keys, the shards' bounds, and which sorted cells are first copies."""
-    parts = _cells(spellings, context)
-    if len(shards) < layout.n_shards:
-        first, end = layout.first_cell(shards.start), layout.first_cell(shards.stop)
-        parts = (some.compress((first <= some) & (some < end)) for some in parts)
-    cells = joined(parts, sum(sum(spelling.sizes) for spelling in spellings))
-    cells.sort()
-    is_first = first_copies(cells)
-    keys = cells[is_first]
-    bounds = layout.deal(keys)
-    layout.turn_into_keys(keys, context)
-    return keys, bounds, is_first
+def _deal_as_keys(contexts: Sequence[np.ndarray], layout: Layout) -> list[np.ndarray]:
+    """Overwrite the sorted cells of every context with their keys, and give the bounds of the shards among them."""
+    bounds = [layout.deal(cells) for cells in contexts]
+    for context, cells in enumerate(contexts):
+        layout.turn_into_keys(cells, context)
+    return bounds
 
 
 def _pack_by_shard(
@@ -257,29 +253,33 @@ def _add_counts(sent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys, places = _merge_keys(sent["keys"])
     totals = np.zeros(len(keys), np.int64)
     for some, counts in zip(places, sent["counts"], strict=True):
-        totals[some] += unpack_integers(counts.as_py())
+        np.add.at(totals, some, unpack_integers(counts.as_buffer()))
     return keys, totals
 
 
 def _merge_keys(packed: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct keys of several packed lists, and for each list the places of its keys among them."""
     bounds = bounds_of([packed_length(some.as_buffer()) for some in packed])
-    keys = joined((unpack_sorted(some.as_py()) for some in packed), bounds[-1])
+    keys = joined((unpack_sorted(some.as_buffer()) for some in packed), bounds[-1])
     distinct, places = distinct_places(keys, overwrite=True)
     return distinct.copy(), np.split(places, bounds[1:-1])
 
 
+def _write_shard(table: SparseCounts) -> pa.Table:
+    """The counts of a shard as one row."""
+    packers = pack_sorted, pack_integers, pack_integers, pack_sorted
+    return pa.table([[pack(values)] for pack, values in zip(packers, table, strict=True)], SparseCounts._fields)
+
+
 def _read_shard(shard: pa.Table) -> SparseCounts:
     """The counts in a shard's row. A shard without counts has no row."""
     if not len(shard):
         return SparseCounts.from_cells(np.empty(0, np.int64), np.empty(0, np.int64))
-    buckets, nibbles, counts = (shard[name][0].as_py() for name in SparseCounts._fields)
-    return SparseCounts(unpack_sorted(buckets), unpack_integers(nibbles, np.uint16), unpack_integers(counts))
-
-
-def _spell(rows: pa.Scalar, speller: Speller) -> list[Spelling]:
-    return [Spelling(speller, portion["text"]) for portion in pa.ipc.open_stream(rows.as_py())]
+    buckets, nibbles, counts, lone = (shard[name][0].as_buffer() for name in SparseCounts._fields)
+    return SparseCounts(
+        unpack_sorted(buckets), unpack_integers(nibbles, np.uint16), unpack_integers(counts), unpack_sorted(lone)
+    )
 
 
-def _cells(spellings: list[Spelling], context: int) -> Iterator[np.ndarray]:
-    return (cells for spelling in spellings for cells in spelling.cells(context))
+def _spell(rows: pa.Scalar, speller: Speller) -> Spelling:
+    return Spelling(speller, [byte_stream(portion["text"]) for portion in pa.ipc.open_stream(rows.as_py())])

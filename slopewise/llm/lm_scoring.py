@@ -18,7 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from slopewise.llm.context_mixing import N_CONTEXTS, ContextModel, Mixer, Nibbles, Predictors, Speller, byte_stream
+from slopewise.llm.context_mixing import (
+    N_CONTEXTS,
+    Answered,
+    ContextModel,
+    Mixer,
+    Nibbles,
+    Predictors,
+    Speller,
+    byte_stream,
+)
 from slopewise.llm.context_tables import (
     CHUNK_BYTES,
     Layout,
@@ -155,15 +164,16 @@ def _learn_to_mix(
 
 
 def _learn_chunk(mixer: Mixer, rows: pa.Scalar, answers: pa.Table, layout: Layout) -> None:
-    unbiased, spelled = unpack(rows, answers, layout)
-    for _, batches in spelled:
-        for nibbles in batches:
-            mixer.learn(unbiased, nibbles)
+    spelled, _ = unpack(rows, answers, layout)
+    for nibbles in spelled:
+        mixer.learn(Answered(layout.speller), nibbles)
 
 
 def _restored(state: pa.Scalar) -> Mixer:
     mixer = Mixer()
-    vars(mixer).update(pickle.loads(state.as_py()))
+    # Copied into fresh arrays, because ``np.add.at`` is many times slower on an unpickled one.
+    for name, values in pickle.loads(state.as_py()).items():
+        getattr(mixer, name)[:] = values
     return mixer
 
 
@@ -171,10 +181,8 @@ def _measure_chunks(chunks: DataFrame, tables: DataFrame, layout: Layout, summar
     """Per ``chunk``, the ``bits`` and ``n_bytes`` of its texts."""
 
     def measure(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        predictors, spelled = unpack(chunk["rows"][0], found, layout)
-        model = ContextModel(predictors, summary)
-        measured = [model.measure_spelled(batches, n_texts) for n_texts, batches in spelled]
-        bits, n_bytes = map(np.concatenate, zip(*measured, strict=True))
+        model = ContextModel(Answered(layout.speller), summary)
+        bits, n_bytes = model.measure_spelled(*unpack(chunk["rows"][0], found, layout))
         return pa.table({"chunk": chunk["chunk"], "bits": [bits], "n_bytes": [n_bytes]})
 
     answered = chunks.groupBy("chunk").cogroup(look_up(chunks, tables, layout).groupBy("chunk"))

@@ -4,31 +4,41 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: The number of values, and how many bytes of each are kept.
 _HEADER = "<IB"
 #: Long arrays are worked on in blocks of this many values, so that no step needs a second array of their size.
 _BLOCK = 1 << 15
+#: Rising values are searched for in runs of this many, each within the short stretch that can hold it.
+_SEARCH_RUN = 1 << 9
+_SPREAD = 0x9E3779B97F4A7C15
 
 
 def pack_integers(values: np.ndarray) -> bytes:
     """The lowest bytes of all values, then the next ones as far as any are in use, compressed."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T[:width]
+    rest, planes = values.astype(_unsigned_type(width)), np.empty((width, len(values)), np.uint8)
+    for plane in planes:
+        plane[:] = rest
+        rest >>= 8
     return struct.pack(_HEADER, len(values), width) + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def unpack_integers(packed: bytes, data_type: type = np.int64) -> np.ndarray:
     """The values that :func:`pack_integers` was given."""
     length, width = struct.unpack_from(_HEADER, packed)
-    planes = pa.decompress(memoryview(packed)[struct.calcsize(_HEADER) :], length * width, "zstd", asbytes=True)
-    values = np.zeros(length, data_type)
-    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, length)):
-        values.view(np.uint8)[place :: values.itemsize] = plane
-    return values
+    data = pa.decompress(memoryview(packed)[struct.calcsize(_HEADER) :], length * width, "zstd", asbytes=True)
+    highest, *lower = np.frombuffer(data, np.uint8).reshape(width, length)[::-1]
+    values = highest.astype(_unsigned_type(width))
+    for plane in lower:
+        values <<= 8
+        values |= plane
+    return values.astype(data_type, copy=False)
 
 
 def packed_length(packed: bytes) -> int:
@@ -63,6 +73,52 @@ def first_copies(ordered: np.ndarray, previous: int = -1) -> np.ndarray:
     return np.concatenate([ordered[:1] != previous, ordered[1:] != ordered[:-1]])
 
 
+def gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]``, read-only. Arrow's unchecked loop takes narrow indices and keeps more reads in flight."""
+    return pc.take(pa.array(table), pa.array(places), boundscheck=False).to_numpy()
+
+
+def find_sorted(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the rising ``wanted`` values a rising ``table`` holds, and where."""
+    if not len(table):
+        return np.empty(0, np.intp), np.empty(0, np.intp)
+    edges = [*table[:-1].searchsorted(wanted[::_SEARCH_RUN]).tolist(), len(table) - 1]
+    runs = zip(range(0, len(wanted), _SEARCH_RUN), pairwise(edges), strict=True)
+    parts = (low + table[low:high].searchsorted(wanted[start : start + _SEARCH_RUN]) for start, (low, high) in runs)
+    places = joined(parts, len(wanted))
+    found = np.flatnonzero(gather(table, places) == wanted)
+    return found, gather(places, found)
+
+
+def count_distinct(values: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The rising, distinct values and how often they occur, if each counts so many ``times``. Overwrites the values."""
+    if times is not None and len(values):
+        distinct, places = distinct_places(values, overwrite=True)
+        return distinct.copy(), np.bincount(places, times).astype(np.uint32)
+    values.sort()
+    bounds = np.flatnonzero(np.append(first_copies(values), True))
+    return values[bounds[:-1]], np.diff(bounds.astype(np.uint32))
+
+
+def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of one or more 64-bit integers in no particular order, and every value's place among them.
+
+    Each value claims a slot by its hash, and frequent ones mostly keep theirs. Only those that lose it are sorted.
+    """
+    slot_bits = max(1, len(values).bit_length() - 2)
+    blocks = [slice(start, start + _BLOCK) for start in range(0, len(values), _BLOCK)]
+    owners, places = np.full(1 << slot_bits, -1), np.empty(len(values), np.int32)
+    for block in blocks:
+        slots = (values[block].view(np.uint64) * _SPREAD >> 64 - slot_bits).view(np.int64)
+        owners[slots], places[block] = values[block], slots
+    losers, taken = np.flatnonzero(gather(owners, places) != values), owners >= 0
+    distinct, places[:] = owners.compress(taken), gather(taken.cumsum(dtype=np.int32) - 1, places)
+    if len(losers):
+        others, among_others = distinct_places(values[losers], overwrite=True)
+        distinct, places[losers] = np.append(distinct, others), len(distinct) + among_others
+    return distinct, places
+
+
 def distinct_places(values: np.ndarray, overwrite: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """``np.unique(values, return_inverse=True)`` for one or more 64-bit integers, which it may ``overwrite``.
 
@@ -95,3 +151,7 @@ def distinct_places(values: np.ndarray, overwrite: bool = False) -> tuple[np.nda
         distinct[n_distinct : n_distinct + len(new)] = new
         n_distinct += len(new)
     return distinct[:n_distinct], places
+
+
+def _unsigned_type(n_bytes: int) -> np.dtype:
+    return np.min_scalar_type((1 << 8 * n_bytes) - 1)

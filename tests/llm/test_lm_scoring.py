@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import string
+import time
+import timeit
 import tracemalloc
 from collections import Counter
 from pathlib import Path
@@ -12,8 +15,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from slopewise.llm import lm_scoring
-from slopewise.llm.context_mixing import ORDERS, ContextModel, Mixer, Nibbles, Speller, _context_hashes, byte_stream
+from slopewise.llm import context_tables, lm_scoring
+from slopewise.llm.context_mixing import (
+    ORDERS,
+    ContextModel,
+    Mixer,
+    Nibbles,
+    SparseCounts,
+    Speller,
+    _context_hashes,
+    byte_stream,
+)
 from slopewise.llm.context_tables import Layout, bundle, counted_tables, look_up, unpack
 from slopewise.llm.lm_scoring import score_with_language_model, train_context_model
 from slopewise.llm.support.integers import distinct_places, pack_sorted, unpack_sorted
@@ -201,6 +213,44 @@ def test_the_word_lookup_shares_no_task_with_another_python_step(spark, monkeypa
     assert "InArrow" not in plan
 
 
+def test_a_mixer_from_an_earlier_wave_learns_as_fast_as_a_new_one(model):
+    (nibbles,) = model.predictors.speller.spell(pa.array([chained(random.Random(23), 5000)]))
+    fresh = Mixer()
+    fresh.learn(model.predictors, nibbles)
+    restored = lm_scoring._restored(pa.scalar(pickle.dumps(vars(fresh))))
+
+    def seconds(mixer):
+        return timeit.timeit(lambda: mixer.learn(model.predictors, nibbles), timer=time.thread_time, number=1)
+
+    least_restored, least_fresh = np.min([(seconds(restored), seconds(fresh)) for _ in range(20)], axis=0)
+    assert least_restored < 2 * least_fresh
+    np.testing.assert_equal(restored.summary(), fresh.summary())
+
+
+def test_only_the_word_pairs_of_a_repetitive_chunk_are_sorted_nibble_by_nibble(spark, training, model, monkeypatch):
+    layout, n_sorted = Layout(model.predictors.speller, shard_bits=2), []
+    spelled = layout.speller.spell(training.toArrow()["text"].combine_chunks())
+    with scratch_tables(spark) as store:
+        chunks = store(bundle(training.select("text").repartition(1)))
+        (rows,) = chunks.toArrow()["rows"]
+        with counted_tables(chunks, layout, n_waves=1) as tables:
+            answers = look_up(chunks, tables, layout).toArrow()
+
+    def counted(values, **options):
+        n_sorted.append(len(values))
+        return distinct_places(values, **options)
+
+    monkeypatch.setattr(context_tables, "distinct_places", counted)
+    unpack(rows, answers, layout)
+    assert 0 < sum(n_sorted) < 1.1 * sum(len(nibbles.text) for nibbles in spelled)
+
+
+def test_buckets_that_were_counted_once_are_not_searched_with_the_others():
+    table = SparseCounts.from_cells(np.array([0x13, 0x25, 0x31, 0x32, 0x4F]), np.array([1, 2, 1, 1, 1]))
+    assert table.buckets.tolist() == [2, 3]
+    assert table.lone.tolist() == [0x13, 0x4F]
+
+
 def test_distinct_integers_are_found_with_one_copy_of_them():
     values = np.random.default_rng(22).integers(0, 2**40, 1_000_000)
     assert with_peak_bytes(lambda: distinct_places(values))[1] < 2 * values.nbytes
